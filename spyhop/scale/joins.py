@@ -30,44 +30,54 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if may_broadcast(rows, seen["rows"]) else rows
 
 
-class Lanes:
-    """Salting that splits each hot key into as many lanes as its size calls for.
+class GroupFigures:
+    """Figures per group, materialized, to be joined to the groups' rows however uneven they are.
 
-    ``sizes`` has one row per key, whose ``size`` column counts that key's rows. Only the list
-    of hot keys is broadcast, and :func:`fair_share` bounds its length. Other keys are not salted.
+    ``figures`` has one row per group, whose ``size`` column counts that group's rows. A table of
+    few groups is broadcast. Otherwise each hot group is salted into as many lanes as its size
+    calls for; only the list of hot groups is then broadcast, and :func:`fair_share` bounds it.
     """
 
-    def __init__(self, sizes: DataFrame, keys: Sequence[str], size: str):
-        self.sizes, seen = measured(
-            materialize, sizes, keys=F.count("*"), rows=F.sum(size), largest=F.max(size)
+    def __init__(
+        self, figures: DataFrame, keys: Sequence[str], size: str, allow_broadcast: bool = True
+    ):
+        self.figures, seen = measured(
+            materialize, figures, groups=F.count("*"), rows=F.sum(size), largest=F.max(size)
         )
-        self.key_count = seen["keys"]
+        self.is_small = allow_broadcast and may_broadcast(figures, seen["groups"])
+        self.largest = seen["largest"] or 0
         self._keys = list(keys)
         self._hot = None
-        limit = fair_share(sizes.sparkSession, seen["rows"] or 0)
-        if (seen["largest"] or 0) > limit:
+        limit = fair_share(figures.sparkSession, seen["rows"] or 0)
+        if self.largest > limit and not self.is_small:
             lanes = F.ceil(F.col(size) / limit * _LANES_PER_SHARE)
-            self._hot = self.sizes.where(F.col(size) > limit).select(*keys, lanes.alias(_LANES))
+            self._hot = self.figures.where(F.col(size) > limit).select(*keys, lanes.alias(_LANES))
 
     @property
     def join_keys(self) -> list[str]:
-        """The columns on which a scattered side meets its lookup."""
+        """The columns on which scattered rows are joined."""
         return self._keys if self._hot is None else [*self._keys, _LANE]
 
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Inner or left join of ``rows`` with the figures."""
+        return self.join_scattered(self.scatter(rows), self.figures, how)
+
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Send each row to one lane of its key."""
+        """Send each row to one lane of its group."""
         if self._hot is None:
             return rows
         # The partition number parts exact copies, and unlike a random salt survives a retry.
         salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
         return self._with_lane_count(rows).withColumn(_LANE, F.pmod(salt, _LANES)).drop(_LANES)
 
-    def join(self, scattered: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner or left join of scattered rows with ``lookup``, copied into each key's lanes."""
-        if self._hot is not None:
+    def join_scattered(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join scattered rows with any table that has a row at most for each of the groups."""
+        if self.is_small:
+            lookup = F.broadcast(lookup)
+        elif self._hot is not None:
             every_lane = F.explode(F.sequence(F.lit(0), F.col(_LANES) - 1))
             lookup = self._with_lane_count(lookup).withColumn(_LANE, every_lane).drop(_LANES)
-        return scattered.join(lookup, self.join_keys, how).drop(_LANE)
+        return rows.join(lookup, self.join_keys, how).drop(_LANE)
 
     def _with_lane_count(self, rows: DataFrame) -> DataFrame:
         counted = rows.join(F.broadcast(self._hot), self._keys, "left")
@@ -77,16 +87,8 @@ class Lanes:
 def join_group_figures(
     rows: DataFrame, figures: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
 ) -> DataFrame:
-    """Give each row the figures of its group, without gathering a hot group in one task.
-
-    This takes the place of an aggregate over a window. ``figures`` has one row per group, and
-    its ``size`` column says how many rows the group has. Few groups are broadcast; many are
-    joined in lanes.
-    """
-    lanes = Lanes(figures, keys, size)
-    if may_broadcast(figures, lanes.key_count):
-        return rows.join(F.broadcast(lanes.sizes), list(keys), how)
-    return lanes.join(lanes.scatter(rows), lanes.sizes, how)
+    """Give each row its group's figures, as a window would, without a hot group in one task."""
+    return GroupFigures(figures, keys, size).join(rows, how)
 
 
 def without_loners(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spyhop.scale.joins import Lanes, may_broadcast
+from spyhop.scale.joins import GroupFigures, may_broadcast
 from spyhop.scale.lineage import materialize, measured
 from spyhop.scale.ordered import OrderedGroups, row_number
 from spyhop.scale.skew import split_hot_groups
@@ -91,8 +91,9 @@ def _count_ranks(
     if may_broadcast(chosen, seen["entries"]):
         entries = entries.join(F.broadcast(boards), board)
     else:
-        lanes = Lanes(entries.groupBy(*board).count(), board, "count")
-        entries = lanes.join(lanes.scatter(entries), boards)
+        sizes = entries.groupBy(*board).count()
+        lanes = GroupFigures(sizes, board, "count", allow_broadcast=False)
+        entries = lanes.join_scattered(lanes.scatter(entries), boards)
 
     ranks = (
         _find_slots(entries, longest_board=k * len(scores))
