@@ -10,7 +10,7 @@ from spyhop.operators.trades import day_span, is_buy, trade_legs
 from spyhop.operators.whales import RANKS, TOTALS, WHALES_PER_SIDE, wallet_totals, whales_by_day
 from spyhop.scale.joins import broadcast_if_small
 from spyhop.scale.ordered import group_sum, in_order, row_number, running_sum
-from spyhop.scale.ranking import leaders, rank_all, top_k
+from spyhop.scale.ranking import largest_first, leaders, rank_all, top_k
 from spyhop.schemas import CONTRACT
 from spyhop.sources.inputs import read_inputs
 
@@ -90,7 +90,7 @@ def collection_top_traders(trades: DataFrame, blacklist: DataFrame, k: int = 10)
         .agg(F.count("*").alias("trade_count"), total("usd").alias("total_usd"))
     )
     unlisted = drop_listed(traders, blacklist, "address")
-    largest = top_k(unlisted, [*keys, "side"], [F.desc("total_usd"), "address"], k)
+    largest = top_k(unlisted, [*keys, "side"], [*largest_first(traders, "total_usd"), "address"], k)
     return largest.join(volume, keys).select(
         *keys,
         "side",
@@ -134,7 +134,7 @@ def daily_volume_concentration(trades: DataFrame, blacklist: DataFrame) -> DataF
     totals = legs.groupBy("day", "side", "address").agg(total("usd").alias("usd"))
     totals = drop_listed(totals, blacklist, "address").drop("address")
     usd, nth, wallets, volume = map(F.col, ("usd", "nth", "wallets", "volume"))
-    ranked = in_order(totals, ["day", "side"], [usd.desc()]).add(
+    ranked = in_order(totals, ["day", "side"], largest_first(totals, "usd")).add(
         nth=row_number(), so_far=running_sum(usd), wallets=group_sum(F.lit(1)), volume=group_sum(usd)
     )
     reaches_half = (volume > 0) & (F.col("so_far") >= volume - F.col("so_far"))

@@ -132,7 +132,9 @@ class OrderedGroups:
             .drop(_ORIGIN)
         )
         # The cuts come from a sample. Every later step, retried or not, must see the same ones.
-        return replace(self, hot=materialize(sliced), order=order)
+        sliced = materialize(sliced)
+        # A hot group compresses so well that adaptive execution would merge its slices again.
+        return replace(self, hot=sliced.repartitionById(slices, _SLICE), order=order)
 
     def add(self, **figures: Figure) -> Self:
         """Add a column per figure. A later call may build on the columns of an earlier one."""

@@ -5,12 +5,28 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from spyhop.scale.joins import GroupFigures, may_broadcast
 from spyhop.scale.lineage import materialize, measured
 from spyhop.scale.ordered import OrderedGroups, row_number
 from spyhop.scale.skew import split_hot_groups
 
+_DOUBLE_DIGITS = 15
+
+
+def largest_first(rows: DataFrame, score: str) -> list[Column]:
+    """Ascending sort keys that put the rows in exact descending order of a non-null ``score``.
+
+    Wide decimals are slow to compare. They are compared as doubles, which tell any two of up to
+    15 digits apart, and as decimals only beyond that.
+    """
+    negated, kind = -F.col(score), rows.schema[score].dataType
+    if not isinstance(kind, DecimalType):
+        return [negated]
+    rough = F.lit(0.0) - F.col(score).cast("double")
+    return [rough, F.when(F.abs(rough) >= 10.0 ** (_DOUBLE_DIGITS - kind.scale), negated)]
+
 
 def top_k(
     rows: DataFrame,
@@ -53,7 +69,8 @@ def leaders(
 
 def _number(groups: OrderedGroups, member: str, scores: Mapping[str, str]) -> DataFrame:
     for rank, score in scores.items():
-        groups = groups.sorted_by([F.desc(score), member]).add(**{rank: row_number()})
+        order = [*largest_first(groups.ordinary, score), member]
+        groups = groups.sorted_by(order).add(**{rank: row_number()})
     return groups.rows()
 
 
@@ -67,18 +84,16 @@ def _count_ranks(
     number of rows in its own slot and those before.
     """
     board = [*group, "_ranking"]
+    orders = [[*largest_first(rows, score), member] for score in scores.values()]
 
     def per_ranking(members: DataFrame) -> DataFrame:
         entries = [
-            F.struct(
-                F.lit(number).alias("_ranking"),
-                F.struct((-F.col(score)).alias("score"), member).alias("_key"),
-            )
-            for number, score in enumerate(scores.values())
+            F.struct(F.lit(number).alias("_ranking"), F.struct(*order).alias("_key"))
+            for number, order in enumerate(orders)
         ]
         return members.select("*", F.inline(F.array(*entries)))
 
-    tops = [top_k(rows, group, [F.desc(score), member], k, "_place") for score in scores.values()]
+    tops = [top_k(rows, group, order, k, "_place") for order in orders]
     chosen = per_ranking(reduce(DataFrame.unionByName, tops).drop("_place").distinct())
     in_board_order = Window.partitionBy(*board).orderBy("_key")
     chosen, seen = measured(

@@ -13,7 +13,7 @@ from spyhop.operators.blacklist import drop_listed
 from spyhop.operators.trades import distinct_dates
 from spyhop.operators.whales import TOTALS, WHALES_PER_SIDE, wallet_totals
 from spyhop.scale.lineage import materialize
-from spyhop.scale.ranking import top_k
+from spyhop.scale.ranking import largest_first, top_k
 from spyhop.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, TOKEN, TRADES, schema
 from spyhop.session import scratch_path
 from spyhop.sources.inputs import read_input
@@ -70,8 +70,8 @@ def start_daily_whales(
         totals.upsert(days.where("changed").sortWithinPartitions("day"), batch_id)
         by_side = [F.col(name).alias(side) for name, side in zip(TOTALS, ("buyer", "seller"))]
         sides = days.unpivot(list(_WALLET_DAY), by_side, "side", "total_usd")
-        best = top_k(sides, ["day", "side"], [F.desc("total_usd"), "address"], WHALES_PER_SIDE)
-        leaderboards.upsert(best, batch_id)
+        order = [*largest_first(sides, "total_usd"), "address"]
+        leaderboards.upsert(top_k(sides, ["day", "side"], order, WHALES_PER_SIDE), batch_id)
 
     return [start(trades.writeStream.foreachBatch(update), warehouse, "daily_whales", every)]
 
