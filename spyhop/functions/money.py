@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MONEY = DecimalType(24, 6)
-MONEY_TOTAL = DecimalType(34, 6)
+MONEY = DecimalType(28, 6)
+MONEY_TOTAL = DecimalType(38, 6)
 
 
 def exact_usd(amount: str = "amount_usd") -> Column:

@@ -4,10 +4,10 @@ The expected count is the collection's recent level times the whole market's fac
 weekday. Most collections trade too thinly to show a weekly pattern of their own.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spyhop.functions.money import ratio, total
+from spyhop.functions.money import total
 from spyhop.functions.periods import utc_day
 from spyhop.models.quality import report_quality
 from spyhop.operators.trades import day_span
@@ -21,49 +21,55 @@ MIN_ACTIVE_DAYS = 14
 LEVEL_HALF_LIFE_DAYS = 28
 
 
-def _weekday_factors(past: DataFrame) -> DataFrame:
-    """Each weekday's median daily trades across the market, relative to the average weekday."""
+def _weekday_factors(past: DataFrame) -> list[float]:
+    """From Monday on, the market's median trades on that weekday over those of an average one."""
     days = past.groupBy("day").agg(F.sum("trades").alias("trades"))
-    weekdays = days.groupBy(F.weekday("day").alias("weekday")).agg(F.median("trades").alias("usual"))
-    whole_week = F.sum("usual").over(Window.partitionBy())
-    return weekdays.select("weekday", (WEEK * ratio("usual", whole_week)).alias("factor"))
+    usual = dict(days.groupBy(F.weekday("day")).agg(F.median("trades")).collect())
+    return [WEEK * usual.get(weekday, 0) / (sum(usual.values()) or 1) for weekday in range(WEEK)]
 
 
-def collection_activity_forecast(trades: DataFrame, model_dir: str) -> DataFrame:
-    """The last week's ``actual`` trades per active collection and day, and their ``forecast``.
+def forecast_week(past: DataFrame, last_known_day: Column) -> DataFrame:
+    """The ``forecast`` for each active collection on the seven days after ``last_known_day``.
 
-    The error is reported beside that of repeating the week before.
+    ``past`` has each collection's ``trades`` per ``day``, up to that day.
     """
-    _, last_day = day_span(trades)
-    daily = trades.where(F.isnotnull(CONTRACT)).groupBy(CONTRACT, utc_day().alias("day"))
-    daily = materialize(daily.agg(F.count("*").alias("trades")))
-    age = F.date_diff(last_day, "day") - WEEK
-    past = daily.where(age >= 0)
-
     # A weighted mean over every day since the collection's first trade, idle days as zeros.
-    decay = 0.5 ** (1 / LEVEL_HALF_LIFE_DAYS)
+    age, decay = F.date_diff(last_known_day, "day"), 0.5 ** (1 / LEVEL_HALF_LIFE_DAYS)
     all_weights = (1 - F.pow(decay, F.max(age) + 1)) / (1 - decay)
     level = F.sum(F.col("trades") * F.pow(decay, age)) / all_weights
+    week = F.sequence(F.date_add(last_known_day, 1), F.date_add(last_known_day, WEEK))
+    expected = F.col("level") * F.lit(_weekday_factors(past))[F.weekday("day")]
     # Absolute error is least at the median, which for a Poisson count is about floor(mean + 1/3).
-    forecast = F.floor(F.col("level") * F.zeroifnull("factor") + 1 / 3).cast("double")
-    week_later = daily.select(CONTRACT, F.date_add("day", WEEK).alias("day"), "trades")
-    forecasts = materialize(
+    forecast = F.floor(expected + 1 / 3).cast("double")
+    return (
         past.groupBy(CONTRACT)
         .agg(level.alias("level"), F.count("*").alias("active_days"))
         .where(F.col("active_days") >= MIN_ACTIVE_DAYS)
-        .withColumn("day", F.explode(F.sequence(F.date_sub(last_day, WEEK - 1), last_day)))
-        .withColumn("weekday", F.weekday("day"))
-        .join(F.broadcast(_weekday_factors(past)), "weekday", "left")
-        .join(daily.where(age < 0).withColumnRenamed("trades", "actual"), [CONTRACT, "day"], "left")
-        .join(week_later.where(age < 0), [CONTRACT, "day"], "left")
-        .select(CONTRACT, "day", "actual", forecast.alias("forecast"), F.col("trades").alias("naive"))
-        .fillna(0)
+        .withColumn("day", F.explode(week))
+        .select(CONTRACT, "day", forecast.alias("forecast"))
     )
+
+
+def collection_activity_forecast(trades: DataFrame, model_dir: str) -> DataFrame:
+    """The last week's ``actual`` trades per active collection and day, and their ``forecast``.
+
+    The error is reported beside that of repeating the week before.
+    """
+    _, last_day = day_span(trades)
+    last_known_day = F.date_sub(last_day, WEEK)
+    held_out = F.col("day") > last_known_day
+    daily = trades.where(F.isnotnull(CONTRACT)).groupBy(CONTRACT, utc_day().alias("day"))
+    daily = materialize(daily.agg(F.count("*").alias("trades")))
+    checked = forecast_week(daily.where(~held_out), last_known_day)
+    for name, delay in {"actual": 0, "week_before": WEEK}.items():
+        counts = daily.withColumn("day", F.date_add("day", delay)).withColumnRenamed("trades", name)
+        checked = checked.join(counts.where(held_out), [CONTRACT, "day"], "left")
+    checked = materialize(checked.fillna(0))
     error, baseline_error = (
-        total(F.abs(F.col(estimate) - F.col("actual"))) for estimate in ("forecast", "naive")
+        total(F.abs(F.col(estimate) - F.col("actual"))) for estimate in ("forecast", "week_before")
     )
-    report_quality(forecasts, model_dir, error=error, baseline_error=baseline_error)
-    return forecasts.drop("naive")
+    report_quality(checked, model_dir, error=error, baseline_error=baseline_error)
+    return checked.select(CONTRACT, "day", "actual", "forecast")
 
 
 def query_collection_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ DERIVED_FROM_STORED_CTE = """
 sales AS (
     SELECT *, block_time::DATE AS day, date_trunc('month', block_time)::DATE AS month,
            date_trunc('week', block_time)::DATE AS week,
-           coalesce(amount_usd::DECIMAL(24, 6), 0) AS usd,
+           coalesce(amount_usd::DECIMAL(28, 6), 0) AS usd,
            least(buyer, seller) AS participant1, greatest(buyer, seller) AS participant2,
            nft_contract_address IS NOT NULL AND token_id IS NOT NULL
                AND buyer IS NOT NULL AND seller IS NOT NULL AS identified

@@ -43,12 +43,12 @@ _SIDES = f"""
 WITH {SALES_CTE},
 bought AS (
     SELECT day::TIMESTAMP AS date, buyer AS address,
-           sum(amount_usd::DECIMAL(24, 6))::DOUBLE AS total_bought_amount
+           sum(amount_usd::DECIMAL(28, 6))::DOUBLE AS total_bought_amount
     FROM sales GROUP BY ALL
 ),
 sold AS (
     SELECT day::TIMESTAMP AS date, seller AS address,
-           sum(amount_usd::DECIMAL(24, 6))::DOUBLE AS total_sold_amount
+           sum(amount_usd::DECIMAL(28, 6))::DOUBLE AS total_sold_amount
     FROM sales GROUP BY ALL
 )"""
 

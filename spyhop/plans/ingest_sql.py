@@ -30,7 +30,7 @@ combined AS (
 )
 SELECT day, count(*) - count(fetch_day) AS rows_before, count(fetch_day) AS rows_added,
        count(*) FILTER (fetch_day > day + 1) AS late_added, count(*) AS rows_after,
-       coalesce(sum(amount_usd::DECIMAL(24, 6)), 0)::DOUBLE AS usd_after
+       coalesce(sum(amount_usd::DECIMAL(28, 6)), 0)::DOUBLE AS usd_after
 FROM combined
 GROUP BY day
 """

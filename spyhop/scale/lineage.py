@@ -5,7 +5,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from spyhop.session import scratch_path, shared_folder
+from spyhop.session import shared_folder
+from spyhop.sources.files import write_working_copy
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,10 +20,7 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
     Loops need this. A checkpoint inherits its plan's size estimate, which every join multiplies.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "work")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_working_copy(rows))
 
 
 def measured(

@@ -1,6 +1,8 @@
 """The few file operations that tables need, on whichever file system a path names."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from spyhop.session import scratch_path
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,3 +34,12 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     system, location = _locate(spark, path)
     system.createNewFile(location)
+
+
+def write_working_copy(rows: DataFrame, **options: int | str) -> str:
+    """Write ``rows`` to a new scratch folder, which is removed when the application ends."""
+    path = scratch_path(rows.sparkSession, "work")
+    rows.write.options(**options).mode("errorifexists").parquet(path)
+    system, location = _locate(rows.sparkSession, path)
+    system.deleteOnExit(location)
+    return path

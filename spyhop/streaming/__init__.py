@@ -1 +1 @@
-"""Structured Streaming forms of the jobs. Their tables do not depend on the order of arrival."""
+"""Structured Streaming forms of the jobs. They take rows in any order, however late."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from spyhop.session import scratch_path
+from spyhop.sources.files import write_working_copy
 from spyhop.sources.inputs import read_input
 
 _REPLAY_FILES_PER_BATCH = 4
@@ -21,11 +21,10 @@ def read_landed(
 
 
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of ``batches`` batches, for running history through a stream job."""
+    """A stored table as a stream of several batches, to fill a new warehouse from history."""
     spark = rows.sparkSession
-    folder = scratch_path(spark, "replay")
     rows_per_file = ceil(rows.count() / (batches * _REPLAY_FILES_PER_BATCH))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    folder = write_working_copy(rows, maxRecordsPerFile=rows_per_file)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return read_landed(spark, folder, rows.schema, ceil(files / batches))
 
