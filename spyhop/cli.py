@@ -28,6 +28,13 @@ STREAMS = {
     "page-chains": (pages.start_page_chains, "holding_pages", []),
 }
 
+_PATH_HELP = {
+    "warehouse": "the folder of the stored tables",
+    "data": "a folder that holds each input table as NAME.parquet",
+    "landing": "the folder in which Parquet files arrive",
+    "output": "a new folder to write the result to",
+}
+
 
 class Commands:
     """The subcommands. A method's docstring is its help text."""
@@ -70,7 +77,8 @@ class Commands:
 
     def restate(self) -> None:
         """Correct the whale mart for trades that arrived late."""
-        whales.restate_late_days(self._trades(), self._blacklist(), self.options.warehouse)
+        inputs = self._trades(), self._blacklist(), self.options.warehouse
+        whales.restate_late_days(*inputs, self.options.loaded_since)
 
     def fetch_list(self) -> None:
         """List the wallets that each holdings run should fetch."""
@@ -176,7 +184,8 @@ def build_parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for path in (*paths, *optional):
-            added.add_argument(_flag(path), required=path in paths, metavar="PATH")
+            meaning = _PATH_HELP.get(path, f"the {path} table, as a Parquet file or folder")
+            added.add_argument(_flag(path), required=path in paths, metavar="PATH", help=meaning)
         return added
 
     stored = "trades", "blacklist"
@@ -184,11 +193,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.catch_up, "trade_responses", "warehouse")
     command(Commands.backfill, "trades", "warehouse")
     command(Commands.usage, "usage_ledger", "trade_responses", "warehouse")
-    for monthly in (Commands.wash_pairs, Commands.blacklist):
-        _add_periods(command(monthly, "warehouse", optional=stored), "--months", _month, "YYYY-MM")
+    for monthly, inputs in {Commands.wash_pairs: ["trades"], Commands.blacklist: stored}.items():
+        _add_periods(command(monthly, "warehouse", optional=inputs), "--months", _month, "YYYY-MM")
     daily = command(Commands.whales, "warehouse", optional=stored)
     _add_periods(daily, "--days", date.fromisoformat, "YYYY-MM-DD")
-    command(Commands.restate, "warehouse", optional=stored)
+    restate = command(Commands.restate, "warehouse", optional=stored)
+    restate.add_argument("--loaded-since", type=datetime.fromisoformat, metavar="TIME")
     command(Commands.fetch_list, "holding_pages", "warehouse")
 
     snapshot = command(Commands.holdings, "holding_pages", "warehouse")
@@ -200,7 +210,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.refresh, "data", "warehouse").add_argument("--run-name", required=True)
     command(Commands.publish, "holding_pages", "usage_ledger", "trade_responses")
 
-    stream = command(Commands.stream, "landing", "warehouse", optional=["blacklist", "usage_ledger"])
+    fixed = "blacklist", "usage_ledger"
+    stream = command(Commands.stream, "landing", "warehouse", optional=fixed)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int, default=1000)

@@ -34,11 +34,10 @@ def wallet_communities(trades: DataFrame, max_sweeps: int = 20) -> DataFrame:
     Where collections say little, a second search starts from every wallet on its own.
     """
     links = materialize(trade_links(trades))
+    # Each edge carries the degree of its far end, which that wallet needs to weigh a move.
     degrees = links.groupBy("counterparty").agg(F.count("*").alias("degree"))
     with Edges(join_group_figures(links, degrees, ["counterparty"], "degree")) as edges:
-        by_collection = partner_legs(trades).groupBy("address", CONTRACT).count()
-        favourites = top_k(by_collection, ["address"], [F.desc("count"), F.asc_nulls_last(CONTRACT)], 1)
-        seeded = edges.degrees.join(favourites, "address")
+        seeded = edges.degrees.join(_most_traded_collections(trades), "address")
         modularity, labels = _improve(edges, _grouped_by(seeded, CONTRACT), max_sweeps)
         if modularity < _WEAK_MODULARITY:
             unseeded = _improve(edges, _grouped_by(edges.degrees, "address"), max_sweeps)
@@ -52,6 +51,11 @@ def wallet_communities(trades: DataFrame, max_sweeps: int = 20) -> DataFrame:
     return members.select("address", "community_id", "community_wallets")
 
 
+def _most_traded_collections(trades: DataFrame) -> DataFrame:
+    counts = partner_legs(trades).groupBy("address", CONTRACT).count()
+    return top_k(counts, ["address"], [F.desc("count"), F.asc_nulls_last(CONTRACT)], 1)
+
+
 def _grouped_by(wallets: DataFrame, column: str) -> DataFrame:
     community = F.xxhash64(column).alias("community")
     return materialize_as_table(wallets.select("address", "degree", community))

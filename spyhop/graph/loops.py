@@ -1,4 +1,4 @@
-"""Trades that go round in circles, which no rule about pairs can see."""
+"""Trades that run in circles, which no rule about pairs can see."""
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +20,7 @@ COLLECTION_MONTH = ("month", CONTRACT)
 
 
 def token_arrows(trades: DataFrame) -> DataFrame:
-    """One row per month, token, seller and other wallet sold to, with its ``trades`` and ``usd``."""
+    """The ``trades`` and ``usd`` per month, token, seller and buyer, without self-trades."""
     sales = identified_trades(trades).where(F.col("buyer") != F.col("seller"))
     arrows = sales.groupBy(*TOKEN_MONTH, "seller", "buyer")
     return arrows.agg(F.count("*").alias("trades"), total("amount_usd").alias("usd"))
@@ -140,14 +140,14 @@ def _circles(arrows: DataFrame) -> DataFrame:
     lookup = GroupFigures(degrees.drop("purchases"), [*COLLECTION_MONTH, "address"], "degree")
     for party in ("seller", "buyer"):
         arrows = lookup.join(arrows.withColumn("address", F.col(party)))
-        arrows = arrows.withColumn(f"{party}_standing", F.struct("degree", "address")).drop("degree")
+        arrows = arrows.withColumn(f"{party}_rank", F.struct("degree", "address")).drop("degree")
     arrows = materialize(
         arrows.select(
             *COLLECTION_MONTH,
             "seller",
             "buyer",
             F.struct("tokens", "seller", "buyer", "trades", "usd").alias("leg"),
-            (F.col("seller_standing") < F.col("buyer_standing")).alias("upward"),
+            (F.col("seller_rank") < F.col("buyer_rank")).alias("upward"),
         )
     )
 

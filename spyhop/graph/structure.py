@@ -71,6 +71,18 @@ def trading_core(trades: DataFrame, blacklist: DataFrame, k: int = 5) -> DataFra
             )
 
 
+def _spending_shares(payments: DataFrame) -> DataFrame:
+    """Edges from each buyer to its sellers, with the ``share`` of its dollars that each got."""
+    spending = payments.groupBy("buyer").agg(
+        F.sum("usd").alias("spent"), F.count("*").alias("sellers")
+    )
+    return join_group_figures(payments, spending, ["buyer"], "sellers").select(
+        F.col("buyer").alias("address"),
+        F.col("seller").alias("counterparty"),
+        (F.col("usd") / F.col("spent")).alias("share"),
+    )
+
+
 def wallet_pagerank(
     trades: DataFrame, blacklist: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
@@ -81,12 +93,6 @@ def wallet_pagerank(
     paid = trades.where((F.col("buyer") != F.col("seller")) & (F.col("amount_usd") > 0))
     payments = paid.groupBy("buyer", "seller").agg(F.sum("amount_usd").alias("usd"))
     payments = materialize(drop_listed(payments, blacklist, "buyer", "seller"))
-    spending = payments.groupBy("buyer").agg(F.sum("usd").alias("spent"), F.count("*").alias("paid"))
-    shares = join_group_figures(payments, spending, ["buyer"], "paid").select(
-        F.col("buyer").alias("address"),
-        F.col("seller").alias("counterparty"),
-        (F.col("usd") / F.col("spent")).alias("share"),
-    )
     wallets = trade_legs(payments).groupBy("address").agg(F.bool_or(is_buy()).alias("spends"))
     wallets, seen = measured(
         materialize_as_table, wallets, wallets=F.count("*"), idle=F.count_if(~F.col("spends"))
@@ -95,12 +101,11 @@ def wallet_pagerank(
 
     # A score is what the wallet has earned along edges plus a base that is the same for all.
     earned, base, earned_by_idle = wallets.withColumn("earned", F.lit(0.0)), 1 / size, 0.0
-    with Edges(shares) as edges:
+    with Edges(_spending_shares(payments)) as edges:
         for _ in range(iterations):
-            scores = earned.where("spends").select("address", (F.col("earned") + base).alias("score"))
-            passed_on = edges.send(scores).select(
+            passed_on = edges.send(earned.where("spends")).select(
                 F.col("counterparty").alias("address"),
-                (damping * F.col("share") * F.col("score")).alias("earned"),
+                (damping * F.col("share") * (F.col("earned") + base)).alias("earned"),
             )
             base = (1 - damping + damping * (earned_by_idle + idle * base)) / size
             earned, seen = measured(

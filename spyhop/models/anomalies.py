@@ -29,12 +29,11 @@ BENEFIT_OF_DOUBT = 10
 
 def signal_counts(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Each wallet's number of ``legs`` and its total for each signal."""
-    price = ratio("amount_usd", "number_of_items")
-    priced = trades.select(
-        *TOKEN, "buyer", "seller", "block_time", utc_month().alias("month"), F.log(price).alias("log")
-    )
+    log_price = F.log(ratio("amount_usd", "number_of_items")).alias("log_price")
+    month = utc_month().alias("month")
+    priced = trades.select(*TOKEN, "buyer", "seller", "block_time", month, log_price)
     usual = priced.groupBy(CONTRACT, "month").agg(
-        F.percentile_approx("log", 0.5).alias("usual"), F.count("*").alias("sales")
+        F.percentile_approx("log_price", 0.5).alias("usual"), F.count("*").alias("sales")
     )
     legs = trade_legs(join_group_figures(priced, usual, [CONTRACT, "month"], "sales", "left"))
     legs = mark_listed(legs, blacklist, "counterparty").select(
@@ -43,7 +42,7 @@ def signal_counts(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
         "listed",
         F.floor(F.unix_seconds("block_time") / 3600).alias("hour"),
         F.when(all_present(*TOKEN), F.xxhash64(*TOKEN)).alias("token"),
-        F.abs(F.col("log") - F.col("usual")).alias("distance"),
+        F.abs(F.col("log_price") - F.col("usual")).alias("distance"),
     )
     facets = "hour", "counterparty", "token"
     by_facet = legs.groupingSets([("address", facet) for facet in facets], "address", *facets).agg(
@@ -72,18 +71,15 @@ def wallet_anomaly_scores(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
         signal_counts(trades, blacklist),
         **{name: F.zeroifnull(ratio(F.sum(name), F.sum("legs"))) for name in SIGNALS},
     )
-    legs = F.col("legs")
-    excess = {
-        name: (F.col(name) - legs * market_rate[name]) / (legs + BENEFIT_OF_DOUBT) for name in SIGNALS
-    }
+    legs, weight = F.col("legs"), F.col("legs") + BENEFIT_OF_DOUBT
+    excess = {name: (F.col(name) - legs * market_rate[name]) / weight for name in SIGNALS}
     spread = counts.agg(*[F.stddev_pop(rate).alias(name) for name, rate in excess.items()]).first()
     standard = {name: F.zeroifnull(ratio(excess[name], F.lit(spread[name]))) for name in SIGNALS}
     score = F.sqrt(sum(F.greatest(F.col(name), F.lit(0.0)) ** 2 for name in SIGNALS))
-    highest = F.greatest(*[F.struct(F.col(name).alias("z"), F.lit(name).alias("name")) for name in SIGNALS])
-    scored = counts.withColumns(standard).withColumns(
-        {"anomaly_score": score, "main_signal": F.when(highest["z"] > 0, highest["name"])}
-    )
-    return mark_listed(scored, blacklist)
+    highest = F.greatest(*SIGNALS)
+    main_signal = F.coalesce(*[F.when(F.col(name) == highest, name) for name in SIGNALS])
+    summary = {"anomaly_score": score, "main_signal": F.when(highest > 0, main_signal)}
+    return mark_listed(counts.withColumns(standard).withColumns(summary), blacklist)
 
 
 def query_wallet_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ def appraise(tokens: DataFrame, model_dir: str) -> DataFrame:
     known = join_group_figures(known, premiums, TOKEN, "token_sales", "left")
     median = F.coalesce("median_usd", F.lit(market.first()["median_usd"] or 1.0))
     predicted = median * F.exp(F.zeroifnull("drift") + F.zeroifnull("premium"))
-    return known.select(*tokens.columns, median.alias("median_usd"), predicted.alias("predicted_usd"))
+    prices = median.alias("median_usd"), predicted.alias("predicted_usd")
+    return known.select(*tokens.columns, *prices)
 
 
 def sale_price_model(trades: DataFrame, model_dir: str) -> DataFrame:

@@ -42,9 +42,9 @@ def with_chance(rows: DataFrame, name: str, model_dir: str) -> DataFrame:
 
 def report_ranking_quality(held_out: DataFrame, chance: str, label: str, model_dir: str) -> None:
     """Report the area under the ROC curve, which is null unless both outcomes occur."""
-    positives, negatives = F.count_if(label), F.count_if(~F.col(label))
+    outcomes = {"positives": F.count_if(label), "negatives": F.count_if(~F.col(label))}
     area = None
-    if all(held_out.agg(positives, negatives).first()):
+    if all(held_out.agg(*outcomes.values()).first()):
         evaluator = BinaryClassificationEvaluator(rawPredictionCol=chance, labelCol=label)
         area = evaluator.evaluate(held_out.withColumn(label, F.col(label).cast("double")))
-    report_quality(held_out, model_dir, roc_area=F.lit(area), positives=positives, negatives=negatives)
+    report_quality(held_out, model_dir, roc_area=F.lit(area), **outcomes)

@@ -1,16 +1,20 @@
-"""Suggesting collections to regular buyers by a nearest-neighbour model.
+"""Suggesting collections to regular buyers, from what buyers of the same taste bought.
 
-A buyer's taste is its few most bought collections. A collection's neighbours are those that its
-fans buy most. Every purchase is counted once per favourite of its buyer, so the work grows in
-step with the purchases, and no buyer's collections are all paired with each other.
+A buyer's taste is its three most bought collections. A collection scores by its share of the
+purchases of one such favourite's fans, whichever is highest; popularity settles ties.
+
+No buyer is compared with every collection. A buyer that owns ``n`` collections has its best ten
+new ones within the first ``n + 10`` of some favourite's list, or of the popularity list, so
+reading those gives the exact answer with work in step with the purchases.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.models.quality import report_quality, with_age
-from spyhop.scale.joins import join_group_figures
+from spyhop.scale.joins import GroupFigures
 from spyhop.scale.lineage import materialize
+from spyhop.scale.ordered import group_sum, in_order, row_number
 from spyhop.scale.ranking import rank_all, top_k
 from spyhop.schemas import CONTRACT
 from spyhop.session import scratch_path
@@ -20,70 +24,70 @@ from spyhop.sources.tables import publish
 HELD_OUT_DAYS = 14
 MIN_COLLECTIONS = 3
 SUGGESTIONS = 10
-FAVOURITES = 5
-NEIGHBOURS = 40
-# Affinities are shrunk as if a collection's fans had made this many more, unrelated purchases.
-SHRINKAGE = 30
+FAVOURITES = 3
+# Shares are shrunk as if a collection's fans had made this many more, unrelated purchases.
+SHRINKAGE = 100
 
 PURCHASE = ["address", CONTRACT]
 
 
-def _neighbour_scores(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
-    """How strongly each regular buyer's favourites point to each other collection."""
-    favourites = top_k(purchases, ["address"], [F.desc("trades"), CONTRACT], FAVOURITES)
-    taste = F.collect_list(F.struct(F.col(CONTRACT).alias("favourite"), F.col("trades").alias("love")))
-    tastes = materialize(favourites.groupBy("address").agg(taste.alias("taste")).join(buyers, "address"))
-    fans = tastes.select("address", "collections", F.inline("taste"))
-    together = (
-        join_group_figures(purchases, tastes, ["address"], "collections")
-        .select(CONTRACT, F.explode("taste.favourite").alias("favourite"))
-        .where(F.col(CONTRACT) != F.col("favourite"))
-        .groupBy("favourite", CONTRACT)
-        .count()
-    )
-    reach = fans.groupBy("favourite").agg(F.sum(F.col("collections") - 1).alias("reach"))
-    neighbours = top_k(together, ["favourite"], [F.desc("count"), CONTRACT], NEIGHBOURS)
-    affinity = F.col("count") / (F.col("reach") + SHRINKAGE)
-    neighbours = materialize(
-        neighbours.join(reach, "favourite").select("favourite", CONTRACT, affinity.alias("affinity"))
-    )
-    return (
-        fans.where(F.col("collections") >= MIN_COLLECTIONS)
-        .join(neighbours, "favourite")
-        .select(*PURCHASE, (F.col("love") * F.col("affinity")).alias("score"))
-    )
+def _popularity(purchases: DataFrame) -> GroupFigures:
+    """Each collection's ``buyers``, and its rank by them as ``popularity``."""
+    counts = purchases.groupBy(CONTRACT).agg(F.count("*").alias("buyers"))
+    one_list = counts.withColumn("list", F.lit("all"))
+    ranked = rank_all(one_list, ["list"], CONTRACT, {"popularity": "buyers"})
+    return GroupFigures(ranked.drop("list"), [CONTRACT], "buyers")
 
 
-def _popular_candidates(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
-    """For each regular buyer, so many of the most bought collections that enough are new to it."""
-    counts = purchases.groupBy(CONTRACT).count().withColumn("market", F.lit("all"))
-    ranked = rank_all(counts, ["market"], CONTRACT, {"popularity": "count"})
-    enough = F.sequence(F.lit(1), F.col("collections") + SUGGESTIONS)
-    return (
-        buyers.where(F.col("collections") >= MIN_COLLECTIONS)
-        .withColumn("popularity", F.explode(enough))
-        .join(ranked, "popularity")
-        .select(*PURCHASE, "popularity")
-    )
+def _tastes(purchases: DataFrame) -> GroupFigures:
+    """Each buyer's ``favourites``, and the number of collections that it has ``owned``."""
+    most_bought = top_k(purchases, ["address"], [F.desc("trades"), CONTRACT], FAVOURITES)
+    favourites = most_bought.groupBy("address").agg(F.collect_list(CONTRACT).alias("favourites"))
+    owned = purchases.groupBy("address").agg(F.count("*").alias("owned"))
+    return GroupFigures(favourites.join(owned, "address"), ["address"], "owned")
 
 
 def score_candidates(purchases: DataFrame) -> DataFrame:
-    """Collections that a regular buyer has not bought, with their ``score`` and ``popularity`` rank.
+    """The new collections that could make a regular buyer's list, by ``score`` or ``popularity``.
 
     ``purchases`` counts the ``trades`` of each ``address`` in each collection.
     """
-    buyers = purchases.groupBy("address").agg(F.count("*").alias("collections"))
-    offers = _neighbour_scores(purchases, buyers).unionByName(
-        _popular_candidates(purchases, buyers), allowMissingColumns=True
+    popularity, tastes = _popularity(purchases), _tastes(purchases)
+    bought_by_fans = (
+        tastes.join(purchases)
+        .withColumn("favourite", F.explode("favourites"))
+        .where(F.col(CONTRACT) != F.col("favourite"))
+        .groupBy("favourite", CONTRACT)
+        .count()
+    )
+    fan_lists = (
+        in_order(popularity.join(bought_by_fans), ["favourite"], [F.desc("count"), "popularity"])
+        .add(nth=row_number(), in_all=group_sum(F.col("count")))
+        .rows()
+        .withColumn("score", F.col("count") / (F.col("in_all") + SHRINKAGE))
+    )
+    deep_enough = F.explode(F.sequence(F.lit(1), F.col("owned") + SUGGESTIONS))
+    places = tastes.figures.where(F.col("owned") >= MIN_COLLECTIONS).withColumn("nth", deep_enough)
+    by_taste = (
+        places.withColumn("favourite", F.explode("favourites"))
+        .join(fan_lists, ["favourite", "nth"])
+        .select(*PURCHASE, "popularity", "score")
+    )
+    by_popularity = (
+        places.withColumnRenamed("nth", "popularity")
+        .join(popularity.figures, "popularity")
+        .select(*PURCHASE, "popularity", F.lit(0.0).alias("score"))
+    )
+    return (
+        by_taste.unionByName(by_popularity)
+        .groupBy(*PURCHASE)
+        .agg(F.max("score").alias("score"), F.min("popularity").alias("popularity"))
+        .join(purchases, PURCHASE, "left_anti")
     )
-    # Rounding keeps the order of summation from deciding ties.
-    score = F.round(F.sum("score"), 9).alias("score")
-    candidates = offers.groupBy(*PURCHASE).agg(score, F.min("popularity").alias("popularity"))
-    return candidates.join(purchases, PURCHASE, "left_anti")
 
 
 def collection_recommendations(trades: DataFrame, model_dir: str) -> DataFrame:
-    """Store ten new collections per regular buyer, and whether it bought them in the last two weeks.
+    """Store ten new collections per regular buyer; a ``hit`` was bought in the last two weeks.
 
     Those weeks play no part in the choice. The hits are reported beside those of simply
     suggesting the most popular collections.
@@ -95,16 +99,15 @@ def collection_recommendations(trades: DataFrame, model_dir: str) -> DataFrame:
         .groupBy(F.col("buyer").alias("address"), CONTRACT)
         .agg(F.count_if(~held_out).alias("trades"), F.bool_or(held_out).alias("hit"))
     )
-    candidates = materialize(score_candidates(bought.where(F.col("trades") > 0).drop("hit")))
-    by_popularity = [F.asc_nulls_last("popularity"), CONTRACT]
+    candidates = score_candidates(bought.where(F.col("trades") > 0).drop("hit"))
+    candidates = materialize(candidates.join(bought.where("hit"), PURCHASE, "left").fillna(False))
 
-    def suggest(*order) -> DataFrame:
+    def suggest(*order: Column | str) -> DataFrame:
         best = top_k(candidates, ["address"], order, SUGGESTIONS)
-        checked = best.join(bought.where("hit"), PURCHASE, "left").fillna(False)
-        return checked.select("address", "place", CONTRACT, "hit")
+        return best.select("address", "place", CONTRACT, "hit")
 
-    suggestions = publish(suggest(F.desc("score"), *by_popularity), f"{model_dir}/suggestions")
-    baseline = suggest(*by_popularity).withColumnRenamed("hit", "baseline_hit")
+    suggestions = publish(suggest(F.desc("score"), "popularity"), f"{model_dir}/suggestions")
+    baseline = suggest("popularity").withColumnRenamed("hit", "baseline_hit")
     report_quality(
         suggestions.unionByName(baseline, allowMissingColumns=True),
         model_dir,

@@ -37,7 +37,10 @@ def _with_logs(activity: DataFrame) -> DataFrame:
 def fit_segments(activity: DataFrame, model_dir: str, segments: int = SEGMENTS) -> None:
     """Save the scaling and the k-means centres of ``activity`` in a new ``model_dir``."""
     scaler = StandardScaler(inputCol="logs", outputCol="point", withMean=True)
-    kmeans = KMeans(featuresCol="point", predictionCol="segment", k=segments, tol=0.01, seed=1)
+    # The default solver fails when there are fewer distinct points than segments.
+    kmeans = KMeans(
+        featuresCol="point", predictionCol="segment", k=segments, tol=0.01, seed=1, solver="row"
+    )
     Pipeline(stages=[scaler, kmeans]).fit(_with_logs(activity)).save(model_dir)
 
 

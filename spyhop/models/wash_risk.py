@@ -24,6 +24,7 @@ FEATURES = (
     "wash_trades",
     "two_way_groups",
     "months_flagged",
+    "legs_so_far",
 )
 
 
@@ -60,6 +61,7 @@ def wallet_months(trades: DataFrame) -> DataFrame:
     months = months.withColumns(
         {
             "months_flagged": F.count(flagged_month).over(by_month),
+            "legs_so_far": F.sum(buys + sells).over(by_month),
             "flagged": F.lead(flagged_month).over(by_month).eqNullSafe(F.add_months("month", 1)),
         }
     )
@@ -76,7 +78,8 @@ def wash_risk_model(trades: DataFrame, model_dir: str) -> DataFrame:
     _, last_day = day_span(trades)
     scored_month = F.add_months(F.trunc(last_day, "month"), -1)
     examples = materialize(wallet_months(trades))
-    fit_classifier(examples.where(F.col("month") < scored_month), "flagged", model_dir, penalty=0.002)
+    earlier = examples.where(F.col("month") < scored_month)
+    fit_classifier(earlier, "flagged", model_dir, penalty=0.002)
     scored = with_chance(examples.where(F.col("month") == scored_month), "risk", model_dir)
     scored = materialize(scored.select("address", "risk", "flagged"))
     report_ranking_quality(scored, "risk", "flagged", model_dir)

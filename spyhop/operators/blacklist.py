@@ -12,7 +12,7 @@ def with_listing_date(
     rows: DataFrame, blacklist: DataFrame, wallet: str = "address", name: str = "written_date"
 ) -> DataFrame:
     """Add the date on which ``wallet`` was listed, null if it is not."""
-    entries = blacklist.select(F.col("participant").alias(wallet), F.col("written_date").alias(name))
+    entries = blacklist.select("participant", "written_date").toDF(wallet, name)
     return rows.join(entries, wallet, "left").select(*rows.columns, name)
 
 

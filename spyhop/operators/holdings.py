@@ -77,7 +77,7 @@ def with_contract_details(holdings: DataFrame) -> DataFrame:
 def with_queryable_json(holdings: DataFrame) -> DataFrame:
     """Add each JSON column once more as a variant, whose inner values are read without parsing.
 
-    The text stays as well, because a variant rounds integers as long as token ids.
+    The text stays as well, because a variant loses digits of integers as long as token ids.
     """
     return holdings.withColumns(
         {variant: F.try_parse_json(name) for name, variant in VARIANT_COLUMNS.items()}

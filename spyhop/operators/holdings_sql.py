@@ -5,7 +5,7 @@ from spyhop.sources.pages_sql import HOLDING_PAGES_CTE, SCAN_HOLDING_PAGES, SCAN
 
 
 def _number(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[-+0-9.eE ]+') THEN TRY_CAST({text} AS DOUBLE) END"
+    return f"if(regexp_full_match({text}, '[-+0-9.eE ]+'), TRY_CAST({text} AS DOUBLE), NULL)"
 
 
 ISO_RUN_TIME = "strftime(run_ts, '%Y-%m-%dT%H:%M:%S.%f+00:00')"

@@ -34,19 +34,19 @@ def wallet_totals(trades: DataFrame, **period: Column) -> DataFrame:
     )
 
 
-def _sum_side(trades: DataFrame, party: str, name: str) -> DataFrame:
-    keys = trade_time().alias("date"), F.col(party).alias("address")
+def _sum_side(trades: DataFrame, party: str, name: str, day_grain: bool) -> DataFrame:
+    keys = trade_time(day_grain).alias("date"), F.col(party).alias("address")
     return trades.groupBy(*keys).agg(F.sum(exact_usd()).cast("double").alias(name))
 
 
-def sum_bought(trades: DataFrame) -> DataFrame:
+def sum_bought(trades: DataFrame, day_grain: bool = True) -> DataFrame:
     """Dollars spent per day and buyer. Unknown buyers share a row; unpriced totals are null."""
-    return _sum_side(trades, "buyer", "total_bought_amount")
+    return _sum_side(trades, "buyer", "total_bought_amount", day_grain)
 
 
-def sum_sold(trades: DataFrame) -> DataFrame:
+def sum_sold(trades: DataFrame, day_grain: bool = True) -> DataFrame:
     """Dollars taken per day and seller. Unknown sellers share a row; unpriced totals are null."""
-    return _sum_side(trades, "seller", "total_sold_amount")
+    return _sum_side(trades, "seller", "total_sold_amount", day_grain)
 
 
 def join_buy_sell_totals(bought: DataFrame, sold: DataFrame) -> DataFrame:

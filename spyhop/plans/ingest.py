@@ -18,7 +18,7 @@ from spyhop.operators.trades import (
 from spyhop.scale.lineage import materialize, measured
 from spyhop.schemas import DATE, INT, LONG, TEXT, TIMESTAMP, TRADE, TRADE_RESPONSES, TRADES, schema
 from spyhop.session import scratch_path
-from spyhop.sources.feed import QUARANTINED_OUTCOMES, decode_responses, feed_rows, once_each
+from spyhop.sources.feed import decode_responses, feed_rows, is_unusable, once_each
 from spyhop.sources.inputs import input_path, read_input, read_inputs, require_columns, scan_table
 from spyhop.sources.tables import PartitionedTable, VersionedTable
 
@@ -94,7 +94,7 @@ class TradeWarehouse:
         load_id = self._receipts.next_version()
         loaded = self.receipts().select("response_id")
         fresh = decode_responses(once_each(responses).join(loaded, "response_id", "left_anti"))
-        unusable = F.col("outcome").isin(*QUARANTINED_OUTCOMES)
+        unusable = is_unusable()
         fresh, counts = measured(
             materialize,
             fresh.withColumn("body", F.when(unusable, F.col("body"))),

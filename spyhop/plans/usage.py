@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spyhop.operators.usage import QUOTA, RESERVE, response_charges, usage_ledger, with_running_usage
+from spyhop.operators.usage import (
+    QUOTA,
+    RESERVE,
+    response_charges,
+    usage_ledger,
+    with_running_usage,
+)
 from spyhop.schemas import LONG, TEXT, schema
 from spyhop.session import scratch_path
 from spyhop.sources.feed import decode_responses, once_each

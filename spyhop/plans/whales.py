@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spyhop.functions.periods import days_to_run, midnight, shifted, utc_day
+from spyhop.functions.periods import as_utc, days_to_run, midnight, shifted, utc_day
 from spyhop.operators.trades import filter_trade_days, trade_days
 from spyhop.operators.whales import RANKS, whale_listings, whales_by_day, whales_for_runs
 from spyhop.scale.lineage import materialize
@@ -74,10 +74,18 @@ def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def restate_late_days(trades: DataFrame, blacklist: DataFrame, warehouse: str) -> DataFrame:
-    """Rank the days that have late trades again, and publish and return what that changes."""
+def restate_late_days(
+    trades: DataFrame, blacklist: DataFrame, warehouse: str, loaded_since: datetime | None = None
+) -> DataFrame:
+    """Rank the days that have late trades again, and publish and return what that changes.
+
+    Pass the time of the last restatement as ``loaded_since`` to skip the days that it corrected.
+    """
     mart = whales_table(trades.sparkSession, warehouse)
-    days = trade_days(trades.where(missed_its_ranking()))
+    late = trades.where(missed_its_ranking())
+    if loaded_since:
+        late = late.where(F.col("loaded_at") >= as_utc(loaded_since))
+    days = trade_days(late)
     restated = materialize(whales_by_day(filter_trade_days(trades, days), blacklist))
     before = mart.read().where(F.col("day").isin(days))
     changes = publish(rank_changes(before, restated), f"{warehouse}/whale_restatements")

@@ -26,10 +26,11 @@ def rolling_wash_pairs(trades: DataFrame, span: timedelta = timedelta(days=30))
     """
     times = identified_trades(trades).select(*TOKEN_AND_PAIR, "block_time")
     enters = F.col("step") == 1
+    at = F.when(enters, F.col("block_time")).otherwise(shifted("block_time", span))
     moves = (
         without_loners(times, TOKEN_AND_PAIR)
         .withColumn("step", F.explode(F.lit([1, -1])))
-        .withColumn("at", F.when(enters, F.col("block_time")).otherwise(shifted("block_time", span)))
+        .withColumn("at", at)
     )
     counted = in_order(moves, TOKEN_AND_PAIR, ["at", F.desc("step")]).add(
         in_span=running_sum(F.col("step")),
@@ -49,7 +50,7 @@ def rolling_wash_pairs(trades: DataFrame, span: timedelta = timedelta(days=30))
 
 
 def round_trip_trades(trades: DataFrame, within: timedelta = timedelta(days=7)) -> DataFrame:
-    """Each sale whose buyer sold the token back to the seller ``within`` a time, and that return."""
+    """Each sale whose token was sold back to the seller ``within`` a time, and that return."""
     between_two = identified_trades(trades).where(F.col("buyer") != F.col("seller"))
     narrow = between_two.select(*TOKEN_AND_PAIR, "seller", "buyer", "block_time", "amount_usd")
     sales = distinct_sales(without_loners(narrow, TOKEN_AND_PAIR))

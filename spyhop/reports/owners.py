@@ -32,7 +32,8 @@ def reported_owners(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The non-null owners on the live pages of each snapshot, repeats included."""
     in_snapshot = join_group_figures(pages, snapshots, OWNERS_SOURCE.chain, "live_pages")
     live = in_snapshot.where(F.col("page_no") < F.col("live_pages"))
-    return scan_owner_pages(live).select(*SNAPSHOT, F.col("owner_address").alias("address")).dropna()
+    owners = scan_owner_pages(live).select(*SNAPSHOT, F.col("owner_address").alias("address"))
+    return owners.dropna()
 
 
 def implied_owners(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -91,12 +92,12 @@ def owner_churn(pages: DataFrame) -> DataFrame:
 def owners_against_trades(pages: DataFrame, trades: DataFrame, blacklist: DataFrame) -> DataFrame:
     """How each snapshot's owners agree with those that trades imply, and how many are listed."""
     snapshots = complete_snapshots(pages)
-    from_pages = reported_owners(pages, snapshots).withColumn("from_pages", F.lit(True))
-    from_trades = implied_owners(trades, snapshots).withColumn("from_pages", F.lit(False))
+    from_pages = reported_owners(pages, snapshots).withColumn("on_page", F.lit(True))
+    from_trades = implied_owners(trades, snapshots).withColumn("on_page", F.lit(False))
     owners = (
         from_pages.unionByName(from_trades)
         .groupBy(*SNAPSHOT, "address")
-        .agg(F.bool_or("from_pages").alias("reported"), (~F.bool_and("from_pages")).alias("implied"))
+        .agg(F.bool_or("on_page").alias("reported"), (~F.bool_and("on_page")).alias("implied"))
     )
     reported, implied = F.col("reported"), F.col("implied")
     figures = {

@@ -18,7 +18,7 @@ WALLET_DAY = ("owner_address", "day")
 
 
 def daily_positions(history: DataFrame) -> DataFrame:
-    """Each position with its greatest ``balance`` and ``floor``; it is ``spam`` if any row says so."""
+    """Each position's greatest ``balance`` and ``floor``; it is ``spam`` if any row says so."""
     return (
         identified_holdings(history)
         .groupBy(*WALLET_DAY, "contract_address")
@@ -62,7 +62,8 @@ def collections_held_by_side(history: DataFrame) -> DataFrame:
         .agg(*[F.count_if(side).alias(f"{side}s") for side in sides])
     )
     held = holders.groupBy("day", "contract_address").agg(
-        *[F.count_if(side).alias(f"{side}_holders") for side in sides], F.count("*").alias("holders")
+        *[F.count_if(side).alias(f"{side}_holders") for side in sides],
+        F.count("*").alias("holders"),
     )
     ranked = rank_all(held, ["day"], "contract_address", {"place": "holders"})
     shares = [ratio(f"{side}_holders", f"{side}s").alias(f"{side}_share") for side in sides]
@@ -100,8 +101,8 @@ def holding_changes(history: DataFrame) -> DataFrame:
         .when(new > old, "increased")
         .when(new < old, "decreased")
     )
-    changes = compared.agg(change.alias("change"), old.alias("old_balance"), new.alias("new_balance"))
-    return changes.where(F.isnotnull("change"))
+    balances = old.alias("old_balance"), new.alias("new_balance")
+    return compared.agg(change.alias("change"), *balances).where(F.isnotnull("change"))
 
 
 def query_portfolio_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ singles AS (
     SELECT * FROM sales WHERE nft_contract_address IS NOT NULL AND number_of_items = 1 AND usd > 0
 ),
 medians AS (
-    SELECT nft_contract_address, month, (amounts[(n + 1) // 2] + amounts[n // 2 + 1]) * 0.5 AS middle
+    SELECT nft_contract_address, month,
+           (amounts[(n + 1) // 2] + amounts[n // 2 + 1]) * 0.5 AS middle
     FROM (
         SELECT nft_contract_address, month, count(*) AS n, list(usd ORDER BY usd) AS amounts
         FROM singles GROUP BY ALL

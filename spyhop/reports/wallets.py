@@ -1,4 +1,4 @@
-"""Reports about wallets: who they are, whether they stay, what they earn and whom they deal with."""
+"""Reports about wallets: profiles, retention, realized gains and dealings with listed ones."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -33,8 +33,11 @@ SELECT month, nft_contract_address, trade_count, wash_trades,
        volume::DOUBLE AS volume_usd, wash::DOUBLE AS wash_usd,
        wash / nullif(volume, 0) AS wash_share,
        (SELECT count(DISTINCT address) FROM wash_members m
-        WHERE m.month = v.month AND m.nft_contract_address = v.nft_contract_address) AS wash_wallets,
-       row_number() OVER (PARTITION BY month ORDER BY volume DESC, nft_contract_address) AS raw_rank,
+        WHERE m.month = v.month AND m.nft_contract_address = v.nft_contract_address)
+           AS wash_wallets,
+       row_number() OVER (
+           PARTITION BY month ORDER BY volume DESC, nft_contract_address
+       ) AS raw_rank,
        row_number() OVER (
            PARTITION BY month ORDER BY volume - wash DESC, nft_contract_address
        ) AS clean_rank

@@ -135,7 +135,10 @@ def daily_volume_concentration(trades: DataFrame, blacklist: DataFrame) -> DataF
     totals = drop_listed(totals, blacklist, "address").drop("address")
     usd, nth, wallets, volume = map(F.col, ("usd", "nth", "wallets", "volume"))
     ranked = in_order(totals, ["day", "side"], largest_first(totals, "usd")).add(
-        nth=row_number(), so_far=running_sum(usd), wallets=group_sum(F.lit(1)), volume=group_sum(usd)
+        nth=row_number(),
+        so_far=running_sum(usd),
+        wallets=group_sum(F.lit(1)),
+        volume=group_sum(usd),
     )
     reaches_half = (volume > 0) & (F.col("so_far") >= volume - F.col("so_far"))
     spread = F.sum((wallets + 1 - 2 * nth) * usd)

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -46,11 +47,13 @@ def shared_folder(spark: SparkSession) -> str:
     because a folder on one machine is invisible to the others and is lost with that machine.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not is_local(spark):
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and f"{urlparse(named).path.rstrip('/')}/" not in (in_use or ""):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="spyhop-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spyhop-"))
     return context.getCheckpointDir()
 
 

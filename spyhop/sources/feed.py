@@ -15,9 +15,6 @@ from spyhop.sources.inputs import read_input
 HTTP_OK = 200
 DATAPOINTS_PER_CREDIT = 1000
 
-# The outcomes of answers that the feed called successful but that nobody can use.
-QUARANTINED_OUTCOMES = ("broken", "no_result", "missing_column")
-
 _BILLING = schema(metadata=schema(datapoint_count=TEXT))
 _RESULT = schema(_BILLING, rows=ArrayType(schema(**dict.fromkeys(FEED_ROW.names, TEXT))))
 
@@ -27,6 +24,11 @@ def is_answered() -> Column:
     return F.col("status").eqNullSafe(HTTP_OK)
 
 
+def is_unusable() -> Column:
+    """Whether a decoded response claimed success although nothing can be loaded from it."""
+    return F.col("outcome").isin("broken", "no_result", "missing_column")
+
+
 def is_complete(row: Column) -> Column:
     """Whether a decoded feed row has all its fields, those that are not stored included."""
     return all_present(*[row[name] for name in FEED_ROW.names])
@@ -98,9 +100,17 @@ def feed_rows(decoded: DataFrame) -> DataFrame:
     return present.select("response_id", "fetched_at", "row_no", "row.*")
 
 
-def scan_trade_responses(responses: DataFrame) -> DataFrame:
-    """The feed rows of all distinct responses. Refused and unusable responses have none."""
-    return feed_rows(decode_responses(once_each(responses)))
+def scan_trade_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
+    """The feed rows of all distinct responses. Refused and unreadable responses have none.
+
+    With ``strict``, a response that a load would quarantine fails the job instead.
+    """
+    decoded = decode_responses(once_each(responses))
+    if strict:
+        failure = F.raise_error(F.format_string("response %d: %s", "response_id", "outcome"))
+        usable_rows = F.when(is_unusable(), failure).otherwise(F.col("rows"))
+        decoded = decoded.withColumn("rows", usable_rows)
+    return feed_rows(decoded)
 
 
 def query_scan_trade_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,3 +165,11 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     table = VersionedTable(rows.sparkSession, path, rows.schema)
     table.publish(rows)
     return table.read()
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version that :func:`publish` finished at ``path``, with the columns it has."""
+    versions = VersionedTable(spark, path, StructType()).versions()
+    if not versions:
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    return spark.read.parquet(f"{path}/_version={versions[-1]}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spyhop.functions.money import total
-from spyhop.functions.periods import micros, shifted
+from spyhop.functions.periods import micros, shifted, utc_month
 from spyhop.functions.wallets import PAIR, all_present
 from spyhop.operators.blacklist import mark_listed
 from spyhop.operators.trades import distinct_dates, trade_legs
@@ -21,13 +21,13 @@ from spyhop.operators.wash import (
     identified_trades,
 )
 from spyhop.plans.wash import blacklist_table
-from spyhop.scale.lineage import materialize
+from spyhop.scale.lineage import materialize, measured
 from spyhop.scale.ranking import top_k
 from spyhop.schemas import CONTRACT, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema
 from spyhop.session import scratch_path
 from spyhop.sources.inputs import read_input
 from spyhop.sources.tables import PartitionedTable
-from spyhop.streaming.keyed import KeyedTable
+from spyhop.streaming.keyed import REMOVED, KeyedTable, MonthlyState
 from spyhop.streaming.runner import finish, replay_input, start
 
 SWEEP_GAP = timedelta(minutes=10)
@@ -54,6 +54,7 @@ _LISTED_ALERTS = schema(
     amount_usd=DOUBLE,
 )
 _SHOPPER = ("buyer", CONTRACT)
+_SESSION_KEY = [*_SHOPPER, "last_time"]
 _SESSIONS = schema(
     buyer=TEXT,
     nft_contract_address=TEXT,
@@ -74,9 +75,11 @@ def _advance_pairs(known: DataFrame, arrived: DataFrame) -> DataFrame:
     time = F.col("block_time")
     known_times = F.explode(F.array_compact(F.array("first_time", "alert_time")))
     times = arrived.unionByName(known.select(*WASH_GROUP, known_times.alias("block_time")))
-    earliest = top_k(times, WASH_GROUP, [time], 2).groupBy(*WASH_GROUP)
-    earliest = earliest.agg(
-        F.min(time).alias("first_time"), F.max(F.when(F.col("place") == 2, time)).alias("alert_time")
+    second_time = F.max(F.when(F.col("place") == 2, time))
+    earliest = (
+        top_k(times, WASH_GROUP, [time], 2)
+        .groupBy(*WASH_GROUP)
+        .agg(F.min(time).alias("first_time"), second_time.alias("alert_time"))
     )
     return (
         arrived.withColumns({"trade_count": F.lit(1), "last_time": time})
@@ -95,15 +98,15 @@ def start_wash_alerts(
     ``new_wallets`` counts an alert's wallets that ``blacklist``, the opening list, does not hold.
     """
     spark = trades.sparkSession
-    pairs = KeyedTable(spark, f"{warehouse}/pair_counts", _PAIR_STATE, WASH_GROUP)
+    pairs = MonthlyState(spark, f"{warehouse}/pair_counts", _PAIR_STATE, WASH_GROUP)
     alerts = wash_alerts_table(spark, warehouse)
     stored_list = blacklist_table(spark, warehouse)
     stored_list.insert_if_absent(blacklist, "participant")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(identified_trades(batch).select(*WASH_GROUP, "block_time"))
-        known = pairs.read(before=batch_id, matching=arrived.select(*WASH_GROUP).distinct())
-        known = known.where(F.col("month").isin(distinct_dates(arrived, F.col("month"))))
+        months = distinct_dates(arrived, F.col("month"))
+        known = pairs.read(months, batch_id, matching=arrived.select(*WASH_GROUP).distinct())
         touched = materialize(_advance_pairs(materialize(known), arrived))
         pairs.upsert(touched, batch_id)
 
@@ -137,8 +140,8 @@ def start_blacklisted_trades(
 
 
 def buying_sweeps_table(spark: SparkSession, warehouse: str) -> KeyedTable:
-    """The stored sweeps. A batch replaces all those of a buyer and collection that it touches."""
-    return KeyedTable(spark, f"{warehouse}/buying_sweeps", _SESSIONS, _SHOPPER)
+    """The stored sweeps, those that may still go on included."""
+    return KeyedTable(spark, f"{warehouse}/buying_sweeps", _SESSIONS, _SESSION_KEY)
 
 
 def _bursts(trades: DataFrame) -> DataFrame:
@@ -179,18 +182,26 @@ def start_buying_sweeps(
 ) -> list[StreamingQuery]:
     """Store each run of five or more purchases from one collection, at most ten minutes apart.
 
-    Shorter sessions are kept aside as well, because a late trade can join two into a sweep.
+    Shorter sessions are kept aside as well, because a late trade can join two into a sweep. They
+    are kept by the month in which they end, so a batch skips those that ended before it begins.
     """
     spark = trades.sparkSession
-    sessions = KeyedTable(spark, f"{warehouse}/buying_sessions", _SESSIONS, _SHOPPER)
+    by_month = schema(_SESSIONS, month=DATE)
+    sessions = MonthlyState(spark, f"{warehouse}/buying_sessions", by_month, _SESSION_KEY)
     sweeps = buying_sweeps_table(spark, warehouse)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_bursts(batch))
-        known = sessions.read(before=batch_id, matching=arrived.select(*_SHOPPER))
-        touched = materialize(_join_up(known.unionByName(arrived)))
-        sessions.upsert(touched, batch_id)
-        sweeps.upsert(touched.where(F.col("trade_count") >= SWEEP_TRADES), batch_id)
+        reaches_back_to = F.min(utc_month(shifted("first_time", -SWEEP_GAP)))
+        arrived, seen = measured(materialize, _bursts(batch), since=reaches_back_to)
+        months = [month for month in sessions.months() if seen["since"] and month >= seen["since"]]
+        known = materialize(sessions.read(months, batch_id, matching=arrived.select(*_SHOPPER)))
+        joined = materialize(_join_up(known.drop("month").unionByName(arrived)))
+        absorbed = known.join(joined, _SESSION_KEY, "left_anti").withColumn(REMOVED, F.lit(True))
+        changes = joined.withColumn("month", utc_month("last_time")).unionByName(
+            materialize(absorbed), allowMissingColumns=True
+        )
+        sessions.upsert(changes, batch_id)
+        sweeps.upsert(changes.where(F.col("trade_count") >= SWEEP_TRADES), batch_id)
 
     return [start(trades.writeStream.foreachBatch(update), warehouse, "buying_sweeps", every)]
 

@@ -1,14 +1,22 @@
-"""A Parquet table that micro-batches upsert into."""
+"""Parquet tables that micro-batches upsert into."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spyhop.operators.trades import distinct_dates
 from spyhop.scale.joins import join_null_safe
 from spyhop.scale.lineage import materialize
-from spyhop.sources.tables import VersionedTable
+from spyhop.schemas import BOOLEAN, schema
+from spyhop.sources import files
+from spyhop.sources.tables import VersionedTable, empty_frame
+
+# A row with this column set to true takes its key out of a table.
+REMOVED = "_removed"
 
 
 class KeyedTable:
@@ -26,7 +34,8 @@ class KeyedTable:
         keys: Sequence[str],
         compact_every: int = 16,
     ):
-        self._log = VersionedTable(spark, path, declared)
+        self._log = VersionedTable(spark, path, schema(declared, **{REMOVED: BOOLEAN}))
+        self._columns = declared.names
         self._keys = list(keys)
         self._compact_every = compact_every
 
@@ -44,15 +53,48 @@ class KeyedTable:
         if len(batches) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
-        return rows.select(*self._log.schema.names)
+        return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(*self._columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
+        if REMOVED not in rows.columns:
+            rows = rows.withColumn(REMOVED, F.lit(False))
         if self._is_whole(batch_id):
             rows = materialize(rows)
             untouched = join_null_safe(self.read(before=batch_id), rows, self._keys, "left_anti")
-            rows = untouched.unionByName(rows.select(*untouched.columns))
+            rows = rows.unionByName(untouched, allowMissingColumns=True)
         self._log.write_version(batch_id, rows)
 
     def _is_whole(self, batch_id: int) -> bool:
         return batch_id > 0 and batch_id % self._compact_every == 0
+
+
+class MonthlyState:
+    """A :class:`KeyedTable` for each value of a ``month`` column, which the keys must determine.
+
+    State that no watermark may expire grows with the whole history. Kept by month, a batch reads
+    and compacts only the months that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, declared: StructType, keys: Sequence[str]):
+        self._spark, self._path, self._declared, self._keys = spark, path, declared, keys
+
+    def months(self) -> list[date]:
+        """The months that have been written to."""
+        return sorted(map(date.fromisoformat, files.children(self._spark, self._path)))
+
+    def read(
+        self, months: Iterable[date], before: int, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """:meth:`KeyedTable.read` over some months."""
+        stored = sorted(set(months) & set(self.months()))
+        parts = [self._table(month).read(before, matching) for month in stored]
+        return reduce(DataFrame.unionByName, parts, empty_frame(self._spark, self._declared))
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch, which are read once per month and so best materialized."""
+        for month in distinct_dates(rows, F.col("month")):
+            self._table(month).upsert(rows.where(F.col("month") == month), batch_id)
+
+    def _table(self, month: date) -> KeyedTable:
+        return KeyedTable(self._spark, f"{self._path}/{month}", self._declared, self._keys)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spyhop.functions.money import MONEY_TOTAL, total
-from spyhop.functions.periods import shifted, utc_day
+from spyhop.functions.periods import months_to_run, shifted, utc_day
 from spyhop.functions.wallets import all_present
 from spyhop.operators.blacklist import drop_listed
-from spyhop.operators.trades import distinct_dates
+from spyhop.operators.trades import trade_days
 from spyhop.operators.whales import TOTALS, WHALES_PER_SIDE, wallet_totals
 from spyhop.scale.lineage import materialize
 from spyhop.scale.ranking import largest_first, top_k
@@ -18,13 +18,13 @@ from spyhop.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, TOKEN, TRAD
 from spyhop.session import scratch_path
 from spyhop.sources.inputs import read_input
 from spyhop.sources.tables import PartitionedTable
-from spyhop.streaming.keyed import KeyedTable
+from spyhop.streaming.keyed import KeyedTable, MonthlyState
 from spyhop.streaming.runner import finish, replay_input, start
 
 MAX_LOAD_DELAY = timedelta(hours=72)
 
 _WALLET_DAY = ("day", "address")
-_WALLET_TOTALS = schema(day=DATE, address=TEXT, **dict.fromkeys(TOTALS, MONEY_TOTAL))
+_WALLET_TOTALS = schema(month=DATE, day=DATE, address=TEXT, **dict.fromkeys(TOTALS, MONEY_TOTAL))
 _LEADERBOARDS = schema(day=DATE, side=TEXT, place=INT, address=TEXT, total_usd=DOUBLE)
 _WINDOWS = schema(
     market=TEXT,
@@ -54,17 +54,19 @@ def start_daily_whales(
 ) -> list[StreamingQuery]:
     """Keep each day's top 100 unlisted buyers and sellers current, however late a trade is."""
     spark = trades.sparkSession
-    totals = KeyedTable(spark, f"{warehouse}/wallet_totals", _WALLET_TOTALS, _WALLET_DAY)
+    totals = MonthlyState(spark, f"{warehouse}/wallet_totals", _WALLET_TOTALS, _WALLET_DAY)
     leaderboards = leaderboards_table(spark, warehouse)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = drop_listed(wallet_totals(batch, day=utc_day()), blacklist, "address")
-        touched = F.col("day").isin(distinct_dates(batch, utc_day()))
+        touched = trade_days(batch)
+        known = totals.read(months_to_run(touched), batch_id).where(F.col("day").isin(touched))
         days = materialize(
             arrived.withColumn("changed", F.lit(True))
-            .unionByName(totals.read(before=batch_id).where(touched), allowMissingColumns=True)
+            .unionByName(known, allowMissingColumns=True)
             .groupBy(*_WALLET_DAY)
             .agg(*[F.sum(name).alias(name) for name in TOTALS], F.max("changed").alias("changed"))
+            .withColumn("month", F.trunc("day", "month"))
         )
         # In day order, the files let later batches skip the days that they do not touch.
         totals.upsert(days.where("changed").sortWithinPartitions("day"), batch_id)

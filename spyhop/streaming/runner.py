@@ -37,7 +37,7 @@ def replay_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def start(writer: DataStreamWriter, warehouse: str, name: str, every: str | None) -> StreamingQuery:
     """Start a query that resumes where the last one of this ``name`` in ``warehouse`` stopped.
 
-    With ``every``, such as ``"1 minute"``, it keeps running. Without, it ends when it has caught up.
+    With ``every``, such as ``"1 minute"``, it keeps running; otherwise it ends once caught up.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{warehouse}/_streams/{name}"

@@ -61,7 +61,7 @@ def distances(start, onward: dict) -> dict:
 
 
 def wash_groups(trades: list[dict]) -> list[list[dict]]:
-    groups = grouped(identified(trades), lambda row: (month(row), token(row), *sorted(parties(row))))
+    groups = grouped(identified(trades), lambda r: (month(r), token(r), *sorted(parties(r))))
     return [rows for rows in groups.values() if len(rows) > 1]
 
 
@@ -91,7 +91,7 @@ def trading_core(trades: list[dict], listed: set) -> Iterable[tuple]:
 
 
 def wallet_pagerank(trades: list[dict], listed: set) -> Iterable[tuple]:
-    paid = [row for row in between_two(trades) if row["amount_usd"] and not listed & {*parties(row)}]
+    paid = [r for r in between_two(trades) if r["amount_usd"] and not listed & {*parties(r)}]
     spent = {buyer: dollars(rows) for buyer, rows in grouped(paid, lambda r: r["buyer"]).items()}
     wallets = {wallet for row in paid for wallet in parties(row)}
     scores = {wallet: 1 / len(wallets) for wallet in wallets}
@@ -99,7 +99,8 @@ def wallet_pagerank(trades: list[dict], listed: set) -> Iterable[tuple]:
         idle = sum(scores[wallet] for wallet in wallets - spent.keys())
         received = {wallet: idle / len(wallets) for wallet in wallets}
         for row in paid:
-            received[row["seller"]] += scores[row["buyer"]] * row["amount_usd"] / spent[row["buyer"]]
+            seller, buyer = parties(row)
+            received[seller] += scores[buyer] * row["amount_usd"] / spent[buyer]
         scores = {wallet: 0.15 / len(wallets) + 0.85 * received[wallet] for wallet in wallets}
     return scores.items()
 
@@ -110,7 +111,8 @@ def _sold_to(rows: list[dict]) -> dict[str, set]:
 
 
 def token_trading_loops(trades: list[dict], _listed: set) -> Iterable[tuple]:
-    for key, rows in grouped(between_two(identified(trades)), lambda r: (month(r), *token(r))).items():
+    scopes = grouped(between_two(identified(trades)), lambda row: (month(row), *token(row)))
+    for key, rows in scopes.items():
         onward = _sold_to(rows)
         reach = {wallet: distances(wallet, onward) for wallet in onward}
         loops = {frozenset(o for o in reach[w] if w in reach.get(o, ())) for w in reach}
@@ -128,7 +130,8 @@ def three_wallet_cycles(trades: list[dict], _listed: set) -> Iterable[tuple]:
                 if (c, a) in legs and a < min(b, c):
                     sides = legs[a, b], legs[b, c], legs[c, a]
                     shared = set.intersection(*[set(map(token, side)) for side in sides])
-                    yield *scope, a, b, c, sum(map(len, sides)), sum(map(dollars, sides)), len(shared)
+                    sales = [row for side in sides for row in side]
+                    yield *scope, a, b, c, len(sales), dollars(sales), len(shared)
 
 
 def modularity(linked: dict[str, set], community: dict) -> float:
@@ -175,14 +178,15 @@ def repeat_sales_index(trades: list[dict], listed: set) -> Iterable[tuple]:
     for chain, sales in grouped(usable, lambda row: row["blockchain"]).items():
         pairs, linked = [], defaultdict(list)
         for rows in grouped(sales, token).values():
-            level = {w: fmean(log(r["amount_usd"]) for r in rs) for w, rs in grouped(rows, week).items()}
+            weekly = grouped(rows, week)
+            level = {w: fmean(log(row["amount_usd"]) for row in weekly[w]) for w in weekly}
             for earlier, later in pairwise(sorted(level)):
                 pairs.append((earlier, later, level[later] - level[earlier]))
                 linked[earlier].append(later)
                 linked[later].append(earlier)
         if pairs:
             weeks = sorted(distances(min(linked), linked))
-            design = [[(w == later) - (w == earlier) for w in weeks[1:]] for earlier, later, _ in pairs]
+            design = [[(w == end) - (w == start) for w in weeks[1:]] for start, end, _ in pairs]
             fitted = np.linalg.lstsq(np.array(design), [change for *_, change in pairs])[0]
             for w, b in zip(weeks, [0, *fitted]):
                 yield chain, w, float(100 * np.exp(b)), len(linked[w])

@@ -67,7 +67,7 @@ def response(response_id: int, rows=(), datapoints=1000, fetched="2024-04-02", *
 
 def collection(address: str = "c", **other) -> dict:
     """An element of a holdings page."""
-    return {"name": f"Name {address}", "contract": {"address": address}, "totalBalance": "1", **other}
+    return {"name": "Owls", "contract": {"address": address}, "totalBalance": "1", **other}
 
 
 def holding_page(owner, page_no, collections, cursor=None, run="2024-04-01 03:00", **other) -> dict:

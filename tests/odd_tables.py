@@ -20,6 +20,7 @@ from tests.builders import (
 REGULARS = ["w0", "w1", "w2", "w3", "w4", "w5", "w6", "W1", "w2 ", "", "wé", "w😀", "wｚ"]
 CROWD = [f"x{number:03}" for number in range(140)]
 CONTRACTS = ["c0", "c0", "c0", "c1", "c2", "C1", ""]
+PRICES = [0, 0.1, 0.2, 0.3, 1, 10, 10, 10, 10, 12.3456789, 100, 2500.5, None]
 # January has no trade on its first day, and New York changes its clocks on the 10th of March.
 DAYS = ["01-30", "01-31", "02-01", "02-02", "02-08", "02-29", "03-01", "03-02", "03-09", "03-10"]
 RUNS = ["2024-03-02 03:00:00.000123", "2024-03-10 02:30", "2024-03-10 09:00"]
@@ -39,7 +40,7 @@ def _trades(random: Random) -> list[dict]:
 
     def sale(seller: str, buyer: str, day: str | None = None, **fixed) -> dict:
         varied = {
-            "usd": random.choice([0, 0.1, 0.2, 0.3, 1, 10, 10, 10, 10, 12.3456789, 100, 2500.5, None]),
+            "usd": random.choice(PRICES),
             "token": random.choice(["1", "2", "3", "", "9" * 78]),
             "contract": random.choice(CONTRACTS),
             "number_of_items": random.choice([1, 1, 1, 1, 1, 0, 2, 3]),
@@ -97,13 +98,15 @@ def _responses(random: Random) -> list[dict]:
 
 
 def _chains(random: Random, keys: list[str], page, element) -> list[dict]:
-    cursor_runs = [[None]] * 4 + [[""], ["p1", None], ["p1", "p2", "p3", "p4", "p5", None, "p9"]] * 2
+    long_with_a_stray = ["p1", "p2", "p3", "p4", "p5", None, "p9"]
+    cursor_runs = [[None]] * 4 + [[""], ["p1", None], long_with_a_stray] * 2
     cursor_runs += [["p1", "p1", "p2"], ["p1", "p2"], ["p1", "p2", "p1", None]]
     rows = []
     for key in keys:
         for run in RUNS:
             for page_no, cursor in enumerate(random.choice(cursor_runs)):
-                row = page(key, page_no, [element() for _ in range(random.randrange(4))], cursor, run)
+                elements = [element() for _ in range(random.randrange(4))]
+                row = page(key, page_no, elements, cursor, run)
                 faults = [None, row["body"][:-2], '{"error": {}}', json.dumps({"pageKey": cursor})]
                 if random.random() < 0.1:
                     row["body"] = random.choice(faults)
@@ -157,7 +160,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every input table."""
     random = Random(seed)
     ledger = [("key_a", "team", 1990), ("key_b", "Team", 2000), ("key_null", "équipe", None)]
-    ledger += [("key_c", None, 2000), ("key_d", None, 2001), ("key_e", "team", 0), ("key_a ", "", 0)]
+    ledger += [("key_c", None, 2000), ("key_d", None, 2001)]
+    ledger += [("key_e", "team", 0), ("key_a ", "", 0)]
     ranges = [("01-01", "12-31"), ("01-31", "02-01"), ("01-31", "02-01"), ("02-29", "02-29")]
     ranges += [("03-09", "03-01"), ("03-01", None), (None, "03-01"), ("06-01", "06-30")]
 

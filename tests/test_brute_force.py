@@ -9,6 +9,7 @@ import pytest
 from spyhop.graph import communities, loops, rings, structure
 from spyhop.models.price_index import query_repeat_sales_index
 from spyhop.reports.wallets import query_wallet_realized_gains
+from spyhop.schemas import CONTRACT
 from spyhop.sources.inputs import read_input
 from tests import brute_force
 from tests.builders import frame, listed, read_rows, trade, write_tables
@@ -29,7 +30,7 @@ BRUTE_FORCE = {
 
 @pytest.fixture(scope="module")
 def tangled_dir(tmp_path_factory) -> str:
-    """The odd tables, plus a long chain of wash pairs, linked loops, and weeks cut off from others."""
+    """The odd tables, plus a long chain of wash pairs, linked loops and isolated weeks."""
     tables = odd_tables()
     chain = [f"n{number:02}" for number in range(24)]
     extra = [trade("2024-02-03", one, other, token=one) for one, other in pairwise(chain)] * 2
@@ -69,7 +70,7 @@ def test_tokens_too_busy_for_one_task_give_the_same_loops(spark, tangled_dir):
 def test_communities_beat_grouping_by_collection(spark, larger_sample_dir):
     trades = brute_force.between_two(read_rows(larger_sample_dir, "trades"))
     linked = brute_force.neighbours(trades)
-    uses = Counter((w, row["nft_contract_address"]) for row in trades for w in brute_force.parties(row))
+    uses = Counter((wallet, row[CONTRACT]) for row in trades for wallet in brute_force.parties(row))
     favourite = dict(pair for pair, _ in reversed(uses.most_common()))
     found = rows_of(communities.query_wallet_communities(spark, larger_sample_dir))
     assert [address for address, *_ in found] == sorted(linked)
@@ -81,8 +82,9 @@ def test_communities_beat_grouping_by_collection(spark, larger_sample_dir):
 
 def test_communities_are_found_within_a_single_collection(spark):
     clubs = [[f"{club}{member}" for member in range(6)] for club in "abc"]
-    pairs = [pair for club in clubs for pair in combinations(club, 2)] + [("a1", "b1"), ("b2", "c2")]
-    rows = [trade("2024-01-01", *pair) for pair in pairs + [("solo", "solo"), ("lone", None)]]
+    pairs = [pair for club in clubs for pair in combinations(club, 2)]
+    pairs += [("a1", "b1"), ("b2", "c2"), ("solo", "solo"), ("lone", None)]
+    rows = [trade("2024-01-01", *pair) for pair in pairs]
     Random(1).shuffle(rows)
     found = communities.wallet_communities(frame(spark, "trades", rows))
     assert rows_of(found) == [(member, club[0], 6) for club in clubs for member in club]

@@ -21,7 +21,8 @@ def database(spark):
 
 
 def test_replace_swaps_only_its_periods_or_nothing_at_all(spark, database):
-    database.replace("mart", spark.createDataFrame([("a", ONE, 1), ("b", TWO, 2)], ROWS), "day", [ONE, TWO])
+    first_run = spark.createDataFrame([("a", ONE, 1), ("b", TWO, 2)], ROWS)
+    database.replace("mart", first_run, "day", [ONE, TWO])
     rerun = spark.createDataFrame([(None, TWO, 3)], ROWS)
     database.replace("mart", rerun, "day", [TWO])
     with pytest.raises(Py4JJavaError):

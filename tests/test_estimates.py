@@ -2,11 +2,13 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import timedelta
 from math import ceil
 
 import pytest
 
 from spyhop.reports import sketches
+from spyhop.schemas import CONTRACT
 from tests.brute_force import grouped, month, parties
 from tests.builders import frame, read_rows, trade
 from tests.compare import rows_of
@@ -20,12 +22,12 @@ def data_dir(request) -> str:
 def test_active_wallets(spark, data_dir):
     trades = [row for row in read_rows(data_dir, "trades") if row["market"] is not None]
     days = grouped(trades, lambda row: (row["market"], row["block_time"].date()))
-    wallets = {key: {w for row in rows for w in parties(row)} - {None} for key, rows in days.items()}
+    wallets = {key: {w for row in days[key] for w in parties(row)} - {None} for key in days}
     result = rows_of(sketches.query_approx_active_wallets(spark, data_dir))
     assert [row[:2] for row in result] == sorted(wallets)
     for market, day, *estimates in result:
         for span, estimate in zip((1, 7, 30), estimates):
-            within = [s for (m, d), s in wallets.items() if m == market and 0 <= (day - d).days < span]
+            within = [wallets.get((market, day - timedelta(days=n)), ()) for n in range(span)]
             exact = len(set().union(*within))
             assert abs(estimate - exact) <= ceil(0.05 * exact)
 
@@ -40,9 +42,9 @@ def test_longer_spans_come_from_the_sketches_of_earlier_runs(spark, warehouse):
 def test_price_quantiles(spark, data_dir):
     amounts = {}
     for row in read_rows(data_dir, "trades"):
-        if None not in (row["nft_contract_address"], row["amount_usd"]):
+        if None not in (row[CONTRACT], row["amount_usd"]):
             for period in (month(row), None):
-                amounts.setdefault((row["nft_contract_address"], period), []).append(row["amount_usd"])
+                amounts.setdefault((row[CONTRACT], period), []).append(row["amount_usd"])
     result = rows_of(sketches.query_approx_price_quantiles(spark, data_dir))
     assert Counter(row[:2] for row in result) == Counter(amounts.keys())
     for contract, period, count, *estimates in result:

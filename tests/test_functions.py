@@ -19,7 +19,7 @@ def evaluate(spark, expression, texts) -> dict:
 
 
 def test_periods_are_utc_whatever_the_session_zone(spark):
-    instants = [at("2024-03-10 02:30:00.000120"), at("2024-03-11 00:00"), at("1969-12-31 23:59:59.5")]
+    instants = map(at, ["2024-03-10 02:30:00.000120", "2024-03-11", "1969-12-31 23:59:59.5"])
     rows = spark.createDataFrame([(instant,) for instant in instants], "block_time timestamp")
     figures = rows.select(
         periods.utc_iso_text("block_time"),

@@ -24,7 +24,7 @@ def test_where_a_chain_ends(spark):
         "hole": {0: "p1", 2: None},
         "open": {0: "p1", 1: "p2", 2: "p1", 3: "p2"},
     }
-    rows = [holding_page(key, n, [{}], cursor) for key in cursors for n, cursor in cursors[key].items()]
+    rows = [holding_page(key, n, [{}], cursors[key][n]) for key in cursors for n in cursors[key]]
     chains = HOLDINGS_SOURCE.chains(HOLDINGS_SOURCE.heads(frame(spark, "holding_pages", rows * 2)))
     assert rows_of(chains, "owner_address", "live_pages", "has_gap", "ending", "complete") == [
         ("empty", 1, False, "complete", True),
@@ -51,11 +51,11 @@ def test_a_rerun_replaces_only_its_own_run_and_fields_combine_by_name(spark, war
     rows = [holding_page(run, 0, [element], run=run) for run in (morning, noon, evening)]
     pages = frame(spark, "holding_pages", rows)
     holdings.load_all_holdings(pages, warehouse)
-    stored = holdings.load_all_holdings(
-        frame(spark, "holding_pages", rows[:2]), warehouse, [at(noon), at(evening)], ["shortDescription"]
-    )
+    without_evening, rerun = frame(spark, "holding_pages", rows[:2]), [at(noon), at(evening)]
+    stored = holdings.load_all_holdings(without_evening, warehouse, rerun, ["shortDescription"])
     assert stored.columns == [*HOLDINGS.names, "short_description"]
-    assert rows_of(stored, "owner_address", "short_description") == [(morning, None), (noon, "rare")]
+    descriptions = rows_of(stored, "owner_address", "short_description")
+    assert descriptions == [(morning, None), (noon, "rare")]
     with pytest.raises(ValueError, match="floorPrice"):
         holdings.load_all_holdings(pages, warehouse, extra_fields=["floorPrice"])
 
@@ -87,8 +87,8 @@ def test_unreadable_live_owner_pages_are_reported(spark, warehouse, caplog):
     owners = holdings.store_contract_owners(tracked, frame(spark, "owner_pages", pages), warehouse)
     expected = [(None, "X"), ("a", "X"), ("c", "X"), ("d", "Y"), ("d", "Y")]
     assert rows_of(owners) == [(*row, "2024-04-01T04:00:00.000000+00:00") for row in expected]
-    errors = holdings.owner_errors_table(spark, warehouse).read()
-    assert rows_of(errors, "contract", "page_no", "error") == [("X", 1, "no_owners"), ("Y", 1, "broken")]
+    errors = holdings.owner_errors_table(spark, warehouse).read().drop("run_ts", "run_id")
+    assert rows_of(errors) == [("X", 1, "no_owners"), ("Y", 1, "broken")]
     assert "2 live owners pages are unreadable" in caplog.text
 
 
@@ -98,10 +98,8 @@ def test_merging_a_day_closes_changed_versions_and_can_be_repeated(spark, wareho
     def merge(*days):
         rows = [holding("w", "c", f"2024-03-0{day}", floor=floors[day]) for day in days]
         versions = merge_collection_metadata(frame(spark, "holding_history", rows), warehouse)
-        return [
-            (number, floor, start.day, end and end.day)
-            for number, floor, start, end in rows_of(versions, "version", "floor_price", "valid_from", "valid_to")
-        ]
+        valid = F.day("valid_from"), F.day("valid_to")
+        return rows_of(versions.select("version", "floor_price", *valid))
 
     assert merge(1, 2) == [(1, 5.0, 1, None)]
     assert merge(4) == [(1, 5.0, 1, 4), (2, None, 4, None)]

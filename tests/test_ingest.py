@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from spyhop.operators.trades import query_sort_trades_by_time, select_trade_columns
 from spyhop.operators.usage import response_charges
 from spyhop.plans.ingest import LoadReport, TradeWarehouse, ingest_trades
 from spyhop.plans.usage import update_usage_ledger
+from spyhop.sources.feed import scan_trade_responses
 from spyhop.sources.inputs import SchemaMismatch, input_path, read_input
 from spyhop.sources.tables import PartitionedTable, VersionedTable
 from tests.builders import Stopped, feed_row, frame, response, stop_once, trade
@@ -42,6 +44,20 @@ def test_only_complete_rows_are_stored_and_unusable_responses_are_set_aside(spar
     assert store.quarantined_responses().where("body IS NULL").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("unusable", "outcome"),
+    [
+        (response(2, body="{}"), "no_result"),
+        (response(2, [feed_row(without=["seller"])]), "missing_column"),
+    ],
+)
+def test_a_strict_scan_fails_on_an_unusable_response(spark, unusable, outcome):
+    usable = response(0, status=429, body="{}"), response(1, [feed_row()])
+    assert scan_trade_responses(responses(spark, *usable), strict=True).count() == 1
+    with pytest.raises(PySparkException, match=f"response 2: {outcome}"):
+        scan_trade_responses(responses(spark, *usable, unusable), strict=True).count()
+
+
 def test_a_feed_without_a_trade_column_is_an_error(spark):
     with pytest.raises(SchemaMismatch, match="seller is missing"):
         select_trade_columns(frame(spark, "trades", []).drop("seller"))

@@ -122,8 +122,9 @@ def test_swapping_buyer_and_seller_keeps_pairs_and_mirrors_whales(spark, odd_dir
     swapped = trades.withColumns({"buyer": trades["seller"], "seller": trades["buyer"]})
     swapped = swapped.repartition(5)
     assert rows_of(wash_trade_pairs(swapped)) == rows_of(wash_trade_pairs(trades))
-    mirrored = rows_of(ranking.daily_whales(swapped, blacklist), "date", "address", "sold_rank")
-    assert mirrored == rows_of(ranking.daily_whales(trades, blacklist), "date", "address", "bought_rank")
+    bought = rows_of(ranking.daily_whales(trades, blacklist), "date", "address", "bought_rank")
+    sold = rows_of(ranking.daily_whales(swapped, blacklist), "date", "address", "sold_rank")
+    assert sold == bought
 
 
 def test_whales_sort_by_date(spark, odd_dir):
@@ -135,13 +136,16 @@ def test_a_restatement_rewrites_only_days_with_late_trades(spark, trades, blackl
     first_files = store_daily_whales(trades, blacklist, warehouse, [JANUARY, THE_15TH]).inputFiles()
     late = trade("2024-01-15", "R", "T", 1, loaded_at=at("2024-01-16 01:45:01"))
     everything = frame(spark, "trades", [*TRADES, late])
+    assert restate_late_days(everything, blacklist, warehouse, at("2024-01-17")).isEmpty()
     changes = restate_late_days(everything, blacklist, warehouse)
-    assert rows_of(changes, "address", "change") == [("Q", "moved"), ("R", "moved"), ("T", "entered")]
+    expected = [("Q", "moved"), ("R", "moved"), ("T", "entered")]
+    assert rows_of(changes, "address", "change") == expected
 
     mart = whales_table(spark, warehouse).read()
     rebuilt = store_daily_whales(everything, blacklist, f"{warehouse}-anew", [JANUARY, THE_15TH])
     assert rows_of(mart.drop("day")) == rows_of(rebuilt)
-    assert [f"day={JANUARY}" in path for path in set(first_files) & set(mart.inputFiles())] == [True]
+    (untouched,) = set(first_files) & set(mart.inputFiles())
+    assert f"day={JANUARY}" in untouched
 
 
 def test_a_whole_run_resumes_at_the_stage_that_failed(spark, odd_dir, warehouse, monkeypatch):

@@ -49,7 +49,7 @@ def test_wash_risk(spark, trades, rows, tmp_path):
     before, last = sorted(set(map(month, rows)))[-2:]
     scored = rows_of(wash_risk.wash_risk_model(trades, str(tmp_path / "a")))
     active = {w for row in rows if month(row) == before for w in parties(row)} - {None}
-    flagged = {w for group in wash_groups(rows) if month(group[0]) == last for w in parties(group[0])}
+    flagged = {w for row, *_ in wash_groups(rows) if month(row) == last for w in parties(row)}
     assert [(w, outcome) for w, _, outcome in scored] == [(w, w in flagged) for w in sorted(active)]
     area = roc_area([row[1:] for row in scored])
     assert area > 0.8
@@ -61,15 +61,17 @@ def test_wash_risk(spark, trades, rows, tmp_path):
 
 
 def test_wash_risk_without_earlier_months_gives_even_odds(spark, tmp_path):
-    two_months = frame(spark, "trades", [trade("2024-01-05", "a", None), trade("2024-02-05", "a", "b")])
-    assert rows_of(wash_risk.wash_risk_model(two_months, str(tmp_path))) == [("a", 0.5, False)]
+    two_months = [trade("2024-01-05", "a", None), trade("2024-02-05", "a", "b")]
+    scored = wash_risk.wash_risk_model(frame(spark, "trades", two_months), str(tmp_path))
+    assert rows_of(scored) == [("a", 0.5, False)]
 
 
 def test_spam_scores(spark, larger_sample_dir, tmp_path):
     history = read_input(spark, larger_sample_dir, "holding_history")
     scored = rows_of(spam.spam_collection_model(history, str(tmp_path / "a")))
     for address, label, split, _ in scored:
-        assert split == ("unlabelled" if label is None else "test" if address[-1] in "0123" else "train")
+        if_labelled = "test" if address[-1] in "0123" else "train"
+        assert split == ("unlabelled" if label is None else if_labelled)
     area = roc_area([(score, label) for _, label, split, score in scored if split == "test"])
     assert area > 0.85
     assert quality(spark, tmp_path / "a")["roc_area"] == pytest.approx(area, abs=0.01)
@@ -81,10 +83,14 @@ def test_spam_scores(spark, larger_sample_dir, tmp_path):
 
 
 def test_appraisals(spark, trades, rows, tmp_path):
-    sales = [r for r in rows if r[CONTRACT] is not None and r["number_of_items"] == 1 and r["amount_usd"]]
+    priced = [row for row in rows if row[CONTRACT] is not None and row["amount_usd"]]
+    sales = [row for row in priced if row["number_of_items"] == 1]
     training = [row for row in sales if row["age"] >= 14]
     by_contract = grouped(training, lambda row: row[CONTRACT])
-    usual = {c: median(r["amount_usd"] for r in by_contract.get(c, training)) for c in {r[CONTRACT] for r in sales}}
+    usual = {
+        contract: median(row["amount_usd"] for row in by_contract.get(contract, training))
+        for contract in {row[CONTRACT] for row in sales}
+    }
     appraised = appraisal.sale_price_model(trades, str(tmp_path / "a"))
     prices = rows_of(appraised, CONTRACT, "amount_usd", "predicted_usd")
     assert len(prices) == len(sales) - len(training)
@@ -150,7 +156,8 @@ def test_suggestions(spark, trades, rows, tmp_path):
     assert quality(spark, tmp_path / "a") == hits
 
     craze = F.when(in_last_days(rows, 14), "craze").otherwise(F.col(CONTRACT))
-    again = recommendations.collection_recommendations(trades.withColumn(CONTRACT, craze), str(tmp_path / "b"))
+    crazed = trades.withColumn(CONTRACT, craze)
+    again = recommendations.collection_recommendations(crazed, str(tmp_path / "b"))
     assert [row[:3] for row in rows_of(again)] == [row[:3] for row in result]
 
 
@@ -170,13 +177,22 @@ def test_segments(spark, trades, rows, tmp_path):
     assert segments.assign_segments(lookalike, model_dir).first()["segment"] == result[0][6]
 
 
+@pytest.mark.parametrize("wallets", [0, 1])
+def test_segments_of_fewer_wallets_than_segments(spark, tmp_path, wallets):
+    few = frame(spark, "trades", [trade("2024-01-01", None, "a")] * wallets)
+    result = segments.wallet_segments(few, str(tmp_path / "model"))
+    assert rows_of(result, "address", "segment") == [("a", 0)] * wallets
+
+
 def test_a_planted_manipulator_is_among_the_most_unusual_wallets(spark, trades, rows):
     contract = Counter(row[CONTRACT] for row in rows).most_common(1)[0][0]
-    ramp = [trade(f"2024-02-02 10:{n:02}", "pump", "dump", 9e5, str(n), contract) for n in range(40)]
+    times = [f"2024-02-02 10:{minute:02}" for minute in range(40)]
+    ramp = [trade(time, "pump", "dump", 9e5, token=time, contract=contract) for time in times]
     planted = trades.unionByName(frame(spark, "trades", ramp))
     scores = anomalies.wallet_anomaly_scores(planted, frame(spark, "blacklist", []))
     highest = scores.orderBy(F.desc("anomaly_score")).limit(5)
-    assert {("pump", "pricing"), ("dump", "pricing")} <= set(rows_of(highest, "address", "main_signal"))
+    main_signals = dict(rows_of(highest, "address", "main_signal"))
+    assert main_signals["pump"] == main_signals["dump"] == "pricing"
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import io
+import re
 from contextlib import redirect_stdout
 from datetime import date
 
@@ -28,8 +29,8 @@ def test_a_day_filter_reaches_the_files_and_the_partitions(spark, odd_dir, wareh
     assert "GreaterThanOrEqual(block_time" in plan(cleaning.filter_trade_days(trades, day))
     store = TradeWarehouse(spark, warehouse)
     store.backfill(trades, check=False)
-    partition_filters = plan(cleaning.filter_trade_days(store.trades(), day)).split("PartitionFilters")
-    assert ">= 2024-02-01" in partition_filters[1].splitlines()[0]
+    stored_day = plan(cleaning.filter_trade_days(store.trades(), day))
+    assert re.search("PartitionFilters: .*>= 2024-02-01", stored_day)
 
 
 def test_whale_totals_read_four_columns_of_the_trades_once(spark, odd_dir):
@@ -56,9 +57,10 @@ def test_top_lists_are_cut_before_their_shuffle(spark, odd_dir):
 @pytest.mark.usefixtures("as_if_large")
 def test_nothing_that_grows_is_broadcast_beyond_its_limit(spark, odd_dir):
     trades, blacklist = read_inputs(spark, odd_dir, "trades", "blacklist")
+    rare_buyers = trades.groupBy("buyer").count().where("count < 3")
     plans = [
         unlisted_totals(trades, blacklist),
-        join_group_figures(trades, trades.groupBy("buyer").count().where("count < 3"), ["buyer"], "count"),
+        join_group_figures(trades, rare_buyers, ["buyer"], "count"),
         trades.join(broadcast_if_small(blacklist), F.col("buyer") == F.col("participant")),
     ]
     assert not any("Broadcast" in plan(rows) for rows in plans)

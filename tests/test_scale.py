@@ -1,6 +1,8 @@
 """The building blocks for skewed data give exact results, and do split the hot group."""
 
+from collections import Counter
 from datetime import timedelta
+from decimal import Decimal
 from itertools import accumulate, groupby
 from random import Random
 from types import SimpleNamespace
@@ -23,7 +25,10 @@ def skewed() -> list[tuple]:
     """Rows of group, member, and two scores with many ties; one group has half of them."""
     random = Random(3)
     groups = ["hot"] * 6 + ["warm", "warm", "", None, "a", "b"]
-    rows = [(random.choice(groups), n, random.randint(-3, 3), random.randrange(2)) for n in range(300)]
+    rows = [
+        (random.choice(groups), member, random.randint(-3, 3), random.randrange(2))
+        for member in range(300)
+    ]
     return rows + [("single", 999, 0, 0)]
 
 
@@ -59,7 +64,8 @@ def test_ordered_figures_match_a_plain_loop(spark, skewed):
             threes = [None] + [earlier[1] for earlier in rows[:i] if earlier[2] == 3]
             following = rows[i + 1][1] if i + 1 < len(rows) else None
             high = max(sums[:i], default=None)
-            expected.append((*row, i + 1, sums[i], sums[-1], threes[-1], following, high, max(sums)))
+            figures = i + 1, sums[i], sums[-1], threes[-1], following, high, max(sums)
+            expected.append(row + figures)
     assert_same_rows(rows_of(result), expected)
 
 
@@ -90,10 +96,19 @@ def test_only_a_group_beyond_one_task_s_share_is_hot(spark):
 
 def test_a_hot_group_of_exact_copies_is_cut_into_even_slices(spark):
     copies = spark.range(80_000, numPartitions=8).select(F.lit("a").alias("g"), F.lit(1).alias("x"))
-    groups = ordered.in_order(copies, ["g"], ["x"])
-    assert groups.hot.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 30_000
-    numbered = groups.add(nth=ordered.row_number()).rows()
-    assert numbered.agg(F.count_distinct("nth"), F.max("nth")).first() == (80_000, 80_000)
+    numbered = ordered.in_order(copies, ["g"], ["x"]).add(nth=ordered.row_number()).rows()
+    result = numbered.withColumn("task", F.spark_partition_id()).toArrow()
+    assert sorted(result["nth"].to_pylist()) == list(range(1, 80_001))
+    assert max(Counter(result["task"].to_pylist()).values()) <= 30_000
+
+
+@pytest.mark.usefixtures("at_any_size")
+def test_sums_too_large_for_a_double_still_rank_exactly(spark):
+    amounts = ["0", "0", "0.000001", "90000000000000", "90000000000000.000001"]
+    rows = [("day", member, Decimal(amount)) for member, amount in enumerate(amounts)]
+    totals = spark.createDataFrame(rows, "g string, member long, usd decimal(38, 6)")
+    best = leaders(totals, ["g"], "member", {"place": "usd"}, 4)
+    assert rows_of(best, "place", "member") == [(1, 4), (2, 3), (3, 2), (4, 0)]
 
 
 @pytest.mark.usefixtures("at_any_size")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from spyhop.schemas import DATE, LONG, TEXT, TIMESTAMP, schema
 from spyhop.sources.inputs import SchemaMismatch, scan_table
-from spyhop.sources.tables import PartitionedTable, Progress, VersionedTable
-from spyhop.streaming.keyed import KeyedTable
+from spyhop.sources.tables import PartitionedTable, Progress, VersionedTable, read_published
+from spyhop.streaming.keyed import REMOVED, KeyedTable, MonthlyState
 from tests.builders import Stopped, stop_once
 from tests.compare import rows_of
 
@@ -26,8 +26,9 @@ def test_a_missing_or_mistyped_column_is_an_error(spark, warehouse):
 
 
 def test_a_table_that_was_never_written_is_empty_with_every_column(spark, warehouse):
-    for table in (PartitionedTable(spark, warehouse, ROWS, ["day"]), VersionedTable(spark, warehouse, ROWS)):
-        assert (table.read().schema, table.read().count()) == (ROWS, 0)
+    for kind in (PartitionedTable, VersionedTable):
+        rows = kind(spark, warehouse, ROWS).read()
+        assert (rows.schema, rows.count()) == (ROWS, 0)
 
 
 def test_append_keeps_repeats(spark, warehouse):
@@ -63,7 +64,7 @@ def test_an_unfinished_version_leaves_the_old_one_in_force(spark, warehouse, mon
     stop_once(monkeypatch, Progress, "mark")
     with pytest.raises(Stopped):
         table.publish(renamed)
-    assert rows_of(table.read()) == [("old", ONE)]
+    assert rows_of(table.read()) == rows_of(read_published(spark, warehouse)) == [("old", ONE)]
     table.publish(renamed)
     assert (rows_of(table.read()), table.versions()) == ([("new", ONE)], [1, 2])
 
@@ -81,3 +82,16 @@ def test_upserts_replace_by_key_across_repeats_and_compaction(spark, warehouse):
     assert rows_of(table.read()) == [(None, TWO), ("a", TWO), ("a", THREE), ("b", ONE), ("c", ONE)]
     assert rows_of(table.read(before=1)) == [(None, ONE), ("a", ONE), ("b", ONE)]
     assert not any("_version=1" in path for path in table.read().inputFiles())
+    for batch_id, name in {4: "a", 5: "c"}.items():
+        removal = spark.createDataFrame([(name, None)], ROWS).withColumn(REMOVED, F.lit(True))
+        table.upsert(removal, batch_id)
+    assert rows_of(table.read()) == [(None, TWO), ("b", ONE)]
+
+
+def test_monthly_state_opens_only_the_months_asked_for(spark, warehouse):
+    declared, february = schema(name=TEXT, month=DATE), date(2024, 2, 1)
+    state = MonthlyState(spark, warehouse, declared, ["name", "month"])
+    state.upsert(spark.createDataFrame([("a", ONE), ("a", february)], declared), 0)
+    rows = state.read([february, date(2024, 3, 1)], before=1)
+    assert (state.months(), rows_of(rows)) == ([ONE, february], [("a", february)])
+    assert all(f"/{february}/" in path for path in rows.inputFiles())
