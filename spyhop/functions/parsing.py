@@ -15,6 +15,8 @@ _ZONE_TEXT = r"( UTC|Z|[+-][0-9]{2}:[0-9]{2})"
 
 # Standard JSON, plus the bare word NaN that the trade feed sends for an unknown price.
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+# How that word reads as text: unlike a JSON string, it comes with quotes.
+_BARE_NAN = '"NaN"'
 
 
 def parse_number(text: Column) -> Column:
@@ -31,9 +33,9 @@ def parse_instant(text: Column) -> Column:
 
 
 def parse_as(text: Column, kind: DataType) -> Column:
-    """The text of a JSON scalar as ``kind``."""
+    """The text of a JSON scalar as ``kind``. A bare NaN is no value of any kind."""
     if kind == TEXT:
-        return text
+        return F.nullif(text, F.lit(_BARE_NAN))
     if kind == DOUBLE:
         return parse_number(text)
     if kind == TIMESTAMP:
@@ -45,7 +47,8 @@ def parse_as(text: Column, kind: DataType) -> Column:
 
 def json_field(text: Column | str, name: str, kind: DataType = TEXT) -> Column:
     """One top-level field of a JSON object, as ``kind``."""
-    return parse_as(F.from_json(text, schema(**{name: TEXT}), _JSON_OPTIONS)[name], kind)
+    field = F.from_json(text, schema(**{name: TEXT}), _JSON_OPTIONS)[name]
+    return _evaluated_once(field, lambda value: parse_as(value, kind))
 
 
 def as_json_text(text: Column) -> Column:

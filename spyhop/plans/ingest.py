@@ -107,7 +107,7 @@ class TradeWarehouse:
         if report.responses:
             origin = {"loaded_at": F.col("fetched_at"), "day": utc_day(), "load_id": F.lit(load_id)}
             trades = drop_incomplete_rows(feed_rows(fresh)).withColumns(origin)
-            self._trades.replace(trades, load_id=[load_id])
+            self._trades.sized_for(report.rows_after).replace(trades, load_id=[load_id])
             set_aside = fresh.where(unusable).withColumnRenamed("outcome", "reason")
             self._bad_responses.write_version(load_id, set_aside)
             self._receipts.write_version(load_id, fresh)
@@ -124,12 +124,14 @@ class TradeWarehouse:
         counts = history.groupBy(utc_day().alias("day")).agg(F.count("*").alias("rows_read"))
         pending = materialize(counts.join(self._backfilled.read(), "day", "left_anti"))
         origin = {"response_id": F.lit(None), "row_no": F.lit(None), "load_id": F.lit(HISTORY_LOAD)}
-        for days in batched(distinct_dates(pending, F.col("day")), days_per_step):
+        rows_by_day = dict(pending.collect())
+        for days in batched(sorted(rows_by_day), days_per_step):
             rows = filter_trade_days(history, days).withColumn("day", utc_day())
             if check:
                 self._bad_trades.replace(rows.where(~has_every_value(TRADE)), day=days)
                 rows = rows.where(has_every_value(TRADE))
-            self._trades.replace(rows.withColumns(origin), day=days, load_id=[HISTORY_LOAD])
+            table = self._trades.sized_for(sum(rows_by_day[day] for day in days))
+            table.replace(rows.withColumns(origin), day=days, load_id=[HISTORY_LOAD])
             self._backfilled.append(pending.where(F.col("day").between(days[0], days[-1])))
 
     def reconcile_backfill(self) -> DataFrame:

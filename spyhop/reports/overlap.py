@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spyhop.functions.money import ratio
 from spyhop.operators.holdings import identified_holdings, without_spam
-from spyhop.scale.joins import join_group_figures, join_in_blocks
+from spyhop.scale.joins import GroupFigures, join_group_figures, join_in_blocks
 from spyhop.scale.lineage import materialize
 from spyhop.scale.ordered import in_order, row_number
 from spyhop.scale.ranking import top_k
@@ -121,24 +121,22 @@ def similar_portfolios(
     contents = materialize(
         join_group_figures(held, members, ["wallet"], "size").drop("wallet").distinct()
     )
-    different = _similar_sets(contents, threshold)
-    identical = (
-        members.groupBy("portfolio", "size")
-        .count()
-        .where(F.col("count") > 1)
-        .select(
-            F.col("portfolio").alias("portfolio_a"),
-            F.col("portfolio").alias("portfolio_b"),
-            F.col("size").alias("shared"),
-            F.lit(1.0).alias("jaccard"),
-        )
+    portfolios = GroupFigures(members.groupBy("portfolio", "size").count(), ["portfolio"], "count")
+    identical = portfolios.figures.where(F.col("count") > 1).select(
+        F.col("portfolio").alias("portfolio_a"),
+        F.col("portfolio").alias("portfolio_b"),
+        F.col("size").alias("shared"),
+        F.lit(1.0).alias("jaccard"),
     )
-    one, other = (_as_side(members.drop("size"), side, "portfolio", "wallet") for side in "ab")
+    similar = _similar_sets(contents, threshold).unionByName(identical)
+    wallets = members.drop("size")
+    one = _as_side(wallets, "a", *wallets.columns)
+    other = _as_side(portfolios.join(wallets), "b", *wallets.columns)
+    with_one = portfolios.join(similar.withColumn("portfolio", F.col("portfolio_b")))
+    with_one = with_one.join(one, "portfolio_a")
     once = (F.col("portfolio_a") != F.col("portfolio_b")) | (F.col("wallet_a") < F.col("wallet_b"))
     return (
-        different.unionByName(identical)
-        .join(one, "portfolio_a")
-        .join(other, "portfolio_b")
+        join_in_blocks(with_one, other, "portfolio_b", "count")
         .where(once)
         .select(
             F.least("wallet_a", "wallet_b").alias("wallet_a"),

@@ -1,6 +1,6 @@
 """Decoding the landed responses of the trade feed."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,6 +63,14 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     * ``missing_column``: some field is missing in every row, so the feed's layout has changed.
     * ``loaded``.
     """
+    for columns in _decoding_steps():
+        responses = responses.withColumns(columns)
+    return responses.drop("document")
+
+
+@cache
+def _decoding_steps() -> list[dict[str, Column]]:
+    """The columns to add, in turn. They are slow to build, and every micro-batch needs them."""
     document = F.when(is_answered(), parse_document(F.col("body"), schema(result=_RESULT)))
     typed_rows = F.transform(
         "document.result.rows",
@@ -82,8 +90,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         "rows_after": _length(F.filter("rows", is_complete)),
         "charge": _credits(F.col("document")),
     }
-    decoded = responses.withColumn("document", document).withColumn("rows", typed_rows)
-    return decoded.withColumns(figures).drop("document")
+    return [{"document": document}, {"rows": typed_rows}, figures]
 
 
 def _length(array: Column) -> Column:

@@ -4,8 +4,10 @@ Each table expects one writer at a time. Nothing here deletes a path: a rerun ha
 the partitions that it writes, and a table that changes as a whole gets a new numbered folder.
 """
 
+import dataclasses
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from pyspark.sql.types import StructType
 from spyhop.scale.lineage import materialize, measured
 from spyhop.sources import files
 
+_ROWS_THAT_FIT_ONE_FILE = 50_000
+
 
 class EmptyResult(ValueError):
     """A job found no rows where it must find some."""
@@ -48,6 +52,10 @@ class PartitionedTable:
     sort_by: Sequence[str] = ()
     small_partitions: bool = False
 
+    def sized_for(self, rows: int) -> Self:
+        """The same table, about to be given this many ``rows`` in all."""
+        return dataclasses.replace(self, small_partitions=rows <= _ROWS_THAT_FIT_ONE_FILE)
+
     def read(self) -> DataFrame:
         """The stored rows. A column that older files lack reads as null."""
         if not files.exists(self.spark, self.path):
@@ -83,6 +91,7 @@ class PartitionedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         if self.small_partitions:
+            # Left to itself, Spark would have a single task create all the small files in turn.
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
         else:
             rows = rows.hint("rebalance", *self.partition_by)

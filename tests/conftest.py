@@ -21,6 +21,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",

@@ -25,6 +25,7 @@ def responses(spark, *rows):
 def test_only_complete_rows_are_stored_and_unusable_responses_are_set_aside(spark, warehouse):
     rows = [feed_row(token_id=10**77), feed_row(market="", token_id="2"), feed_row(token_id="2")]
     rows += [feed_row(collection=None), feed_row(amount_usd=float("nan")), feed_row(block_time="?")]
+    rows += [feed_row(market=float("nan"))]
     store = TradeWarehouse(spark, warehouse)
     # The damaged bodies are made up for this test.
     landed = responses(
@@ -37,7 +38,7 @@ def test_only_complete_rows_are_stored_and_unusable_responses_are_set_aside(spar
         response(5, [feed_row(without=["seller"])]),
         response(6, []),
     )
-    assert store.load(landed) == LoadReport(responses=6, quarantined=3, rows_before=7, rows_after=3)
+    assert store.load(landed) == LoadReport(responses=6, quarantined=3, rows_before=8, rows_after=3)
     assert rows_of(store.trades(), "row_no", "token_id") == [(0, str(10**77)), (1, "2"), (2, "2")]
     reasons = [(3, "broken"), (4, "no_result"), (5, "missing_column")]
     assert rows_of(store.quarantined_responses(), "response_id", "reason") == reasons
