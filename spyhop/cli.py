@@ -101,7 +101,7 @@ class Commands:
 
     def metadata(self) -> None:
         """Merge days of holdings into the versioned collection details."""
-        metadata.merge_collection_metadata(self._read("holding_history"), self.options.warehouse)
+        metadata.merge_collection_metadata(self._history(), self.options.warehouse)
 
     def refresh(self) -> None:
         """Run every job in order, resuming a run of the same name."""
@@ -147,6 +147,11 @@ class Commands:
             return self._read("blacklist")
         return wash.blacklist_table(self.spark, self.options.warehouse).read()
 
+    def _history(self) -> DataFrame:
+        if self.options.holding_history:
+            return self._read("holding_history")
+        return holdings.holding_history(self.spark, self.options.warehouse)
+
 
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
@@ -206,7 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--keep-fields", nargs="+", default=[], metavar="FIELD")
     _add_runs(snapshot)
     _add_runs(command(Commands.owners, "tracked_contracts", "owner_pages", "warehouse"))
-    command(Commands.metadata, "holding_history", "warehouse")
+    command(Commands.metadata, "warehouse", optional=["holding_history"])
     command(Commands.refresh, "data", "warehouse").add_argument("--run-name", required=True)
     command(Commands.publish, "holding_pages", "usage_ledger", "trade_responses")
 

@@ -4,11 +4,13 @@ A wallet is removed after summing, so its counterparties keep what they traded w
 to the lesser address, a self-trade counts on both sides, and a total of zero still ranks.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.functions.money import as_doubles, exact_usd, total
-from spyhop.functions.periods import day_before, midnight, utc_day
+from spyhop.functions.periods import day_before, midnight, shifted, utc_day
 from spyhop.operators.blacklist import exclude_blacklisted
 from spyhop.operators.trades import is_buy, trade_legs
 from spyhop.operators.wash import trade_time
@@ -20,6 +22,8 @@ WHALES_PER_SIDE = 100
 TOTALS = ("total_bought_amount", "total_sold_amount")
 RANKS = {"sold_rank": "total_sold_amount", "bought_rank": "total_bought_amount"}
 SIDE_RANKS = {"seller": "sold_rank", "buyer": "bought_rank"}
+# A day is ranked this long after it begins, at 01:45 UTC on the next day.
+RANKED_AFTER = timedelta(days=1, hours=1, minutes=45)
 
 
 def wallet_totals(trades: DataFrame, **period: Column) -> DataFrame:
@@ -92,6 +96,11 @@ def whales_by_day(trades: DataFrame, blacklist: DataFrame, **ranking) -> DataFra
     return daily_whales(trades, blacklist, **ranking).withColumn("day", utc_day("date"))
 
 
+def missed_its_ranking() -> Column:
+    """Whether a trade was loaded after its day had been ranked."""
+    return F.col("loaded_at") > shifted(midnight(utc_day()), RANKED_AFTER)
+
+
 def sort_whales_by_date(whales: DataFrame) -> DataFrame:
     """The mart from its first day to its last."""
     return whales.orderBy("date", "address")

@@ -3,6 +3,7 @@
 from spyhop.operators.trades_sql import SALES_CTE
 
 UNLISTED = "address NOT IN (SELECT participant FROM blacklist)"
+MISSED_ITS_RANKING = "loaded_at > day + INTERVAL '25 hours 45 minutes'"
 
 
 def ranking(condition: str = UNLISTED) -> str:

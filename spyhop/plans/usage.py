@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spyhop.operators.usage import (
     QUOTA,
     RESERVE,
+    apply_charges,
+    meter_usage,
     response_charges,
     usage_ledger,
     with_running_usage,
@@ -18,6 +20,11 @@ from spyhop.sources.tables import PartitionedTable, publish
 CHARGES = schema(response_id=LONG, address=TEXT, charge=LONG)
 
 
+def charges_table(spark: SparkSession, warehouse: str) -> PartitionedTable:
+    """Every response that has been charged, once each."""
+    return PartitionedTable(spark, f"{warehouse}/usage_charges", CHARGES)
+
+
 def update_usage_ledger(
     opening: DataFrame,
     responses: DataFrame,
@@ -30,16 +37,22 @@ def update_usage_ledger(
     The ledger is always ``opening`` plus every response that this warehouse has been given, each
     once. Pass the same opening ledger with every batch; a repeated batch then changes nothing.
     """
-    charges = PartitionedTable(opening.sparkSession, f"{warehouse}/usage_charges", CHARGES)
+    charges = charges_table(opening.sparkSession, warehouse)
     charges.insert_if_absent(response_charges(responses), "response_id")
     ledger = usage_ledger(opening, charges.read(), quota, reserve)
     return publish(ledger, f"{warehouse}/usage_ledger")
 
 
 def ingest_run_report(opening: DataFrame, responses: DataFrame, warehouse: str) -> DataFrame:
-    """Publish one line per response: its outcome, its row counts and what it did to the quota."""
+    """Publish one line per response: its outcome, its row counts and what it did to the quota.
+
+    Usage starts from ``opening`` plus what this warehouse has charged for other batches.
+    """
+    charged = charges_table(opening.sparkSession, warehouse).read()
+    other_batches = charged.join(responses, "response_id", "left_anti")
+    ledger = apply_charges(opening, meter_usage(other_batches)).drop("charge")
     accounts = once_each(decode_responses(responses).drop("body", "rows"))
-    report = with_running_usage(accounts, opening).select(
+    report = with_running_usage(accounts, ledger).select(
         "response_id",
         "address",
         "owner",

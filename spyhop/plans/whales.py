@@ -1,23 +1,26 @@
 """The daily jobs around the whale mart: build it, correct it, and tell the fetcher whom to ask."""
 
 from collections.abc import Collection
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spyhop.functions.periods import as_utc, days_to_run, midnight, shifted, utc_day
+from spyhop.functions.periods import as_utc, days_to_run
 from spyhop.operators.trades import filter_trade_days, trade_days
-from spyhop.operators.whales import RANKS, whale_listings, whales_by_day, whales_for_runs
+from spyhop.operators.whales import (
+    RANKS,
+    missed_its_ranking,
+    whale_listings,
+    whales_by_day,
+    whales_for_runs,
+)
 from spyhop.scale.lineage import materialize
 from spyhop.schemas import DATE, WHALES, schema
 from spyhop.session import scratch_path
 from spyhop.sources.inputs import read_inputs
 from spyhop.sources.tables import PartitionedTable, publish, require_rows
 
-# A day is ranked this long after it begins, at 01:45 UTC on the next day.
-RANKED_AFTER = timedelta(days=1, hours=1, minutes=45)
-
 
 def whales_table(spark: SparkSession, warehouse: str) -> PartitionedTable:
     """The stored whale mart, by day."""
@@ -51,11 +54,6 @@ def store_daily_whales(
     return mart.read().drop("day")
 
 
-def missed_its_ranking() -> Column:
-    """Whether a trade was loaded after its day had been ranked."""
-    return F.col("loaded_at") > shifted(midnight(utc_day()), RANKED_AFTER)
-
-
 def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The whales that ``entered``, ``left`` or ``moved`` between two versions of the mart."""
 

@@ -1,8 +1,14 @@
 """DuckDB statements of what :mod:`spyhop.plans.whales` stores, for the tests to compare with."""
 
-from spyhop.operators.whales_sql import LISTINGS_CTE, UNLISTED, WHALES_CTE, top_hundred
+from spyhop.operators.whales_sql import (
+    LISTINGS_CTE,
+    MISSED_ITS_RANKING,
+    UNLISTED,
+    WHALES_CTE,
+    top_hundred,
+)
 
-_ON_TIME = f"{UNLISTED} AND loaded_at <= day + INTERVAL '25 hours 45 minutes'"
+_ON_TIME = f"{UNLISTED} AND NOT {MISSED_ITS_RANKING}"
 
 LATE_TRADE_RESTATEMENT = f"""
 WITH {WHALES_CTE}, first_ranked AS ({top_hundred(_ON_TIME)})

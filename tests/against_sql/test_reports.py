@@ -17,6 +17,8 @@ from spyhop.reports import (
     prices_sql,
     quality,
     quality_sql,
+    upkeep,
+    upkeep_sql,
     wallets,
     wallets_sql,
     wash,
@@ -47,6 +49,9 @@ SQL = {
     quality.query_holding_field_drift: quality_sql.HOLDING_FIELD_DRIFT,
     quality.query_feed_field_gaps: quality_sql.FEED_FIELD_GAPS,
     quality.query_wallet_spelling_audit: quality_sql.WALLET_SPELLING_AUDIT,
+    upkeep.query_repeated_response_bodies: upkeep_sql.REPEATED_RESPONSE_BODIES,
+    upkeep.query_load_lateness: upkeep_sql.LOAD_LATENESS,
+    upkeep.query_blacklist_review: upkeep_sql.BLACKLIST_REVIEW,
     wallets.query_wallet_profiles: wallets_sql.WALLET_PROFILES,
     wallets.query_wallet_cohort_retention: wallets_sql.WALLET_COHORT_RETENTION,
     wallets.query_blacklist_exposure: wallets_sql.BLACKLIST_EXPOSURE,

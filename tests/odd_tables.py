@@ -89,6 +89,7 @@ def _responses(random: Random) -> list[dict]:
 
     rows = [answer(90 - n, [row() for _ in range(random.randrange(6))]) for n in range(36)]
     whole = answer(0, [feed_row()])["body"]
+    # The damaged bodies, like the credential ids, are made up for the tests.
     bodies = [None, "", "<html>", whole[:-1], whole[:60], "{}", "[]", '{"result": {"rows": 5}}']
     bodies += [json.dumps(json.loads(whole), indent=2), whole, whole]
     rows += [answer(100 + n, [], body=body) for n, body in enumerate(bodies)]

@@ -8,6 +8,7 @@ from spyhop.catalog import find_queries
 from spyhop.cli import main
 from spyhop.plans.holdings import holdings_table, owners_table
 from spyhop.plans.whales import whales_table
+from spyhop.sources.tables import read_published
 from spyhop.streaming.alerts import blacklisted_trades_table
 from tests import builders
 from tests.compare import rows_of
@@ -43,11 +44,13 @@ def test_a_day_s_jobs_in_turn(spark, data_dir, warehouse):
     run("fetch-list", "holding_pages")
     run("holdings --side seller --run-time 2024-04-02", "holding_pages")
     run("owners", "tracked_contracts", "owner_pages")
-    run("metadata", "holding_history")
+    run("metadata")
     mart = whales_table(spark, warehouse).read()
     assert rows_of(mart, "address", "total_sold_amount") == [("a", 10), ("b", 0)]
     assert holdings_table(spark, warehouse, "seller_holdings").read().count() == 1
     assert owners_table(spark, warehouse).read().count() == 1
+    versions = read_published(spark, f"{warehouse}/collection_metadata")
+    assert rows_of(versions, "contract_address", "collection_name") == [("c", "Owls")]
 
 
 def test_a_stream_asks_for_the_tables_that_it_needs(spark, data_dir, warehouse):

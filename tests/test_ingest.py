@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from spyhop.operators.trades import query_sort_trades_by_time, select_trade_columns
 from spyhop.operators.usage import response_charges
 from spyhop.plans.ingest import LoadReport, TradeWarehouse, ingest_trades
-from spyhop.plans.usage import update_usage_ledger
+from spyhop.plans.usage import ingest_run_report, update_usage_ledger
 from spyhop.sources.feed import scan_trade_responses
 from spyhop.sources.inputs import SchemaMismatch, input_path, read_input
 from spyhop.sources.tables import PartitionedTable, VersionedTable
@@ -124,6 +124,7 @@ def test_costs_round_half_to_even(spark):
 
 
 def test_overlapping_batches_charge_each_response_once(spark, warehouse):
+    # The credential ids are made up for this test.
     ledger = [("key_a", "b", 1998), ("key_b", "a", 2000), ("key_c", None, 5), ("key_d", "z", None)]
     opening = spark.createDataFrame(ledger, "address string, owner string, usage long")
     first = [response(1), response(2, datapoints=500), response(3, address="key_unknown")]
@@ -137,3 +138,5 @@ def test_overlapping_batches_charge_each_response_once(spark, warehouse):
     ]
     spent = update_usage_ledger(opening, responses(spark, response(5)), warehouse)
     assert rows_of(spent.drop("owner"))[0] == ("key_a", 3, 2001, False, None)
+    report = ingest_run_report(opening, responses(spark, response(5)), warehouse)
+    assert rows_of(report, "response_id", "before_usage", "after_usage") == [(5, 2000, 2001)]
