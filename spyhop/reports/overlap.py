@@ -45,33 +45,52 @@ def co_held_collections(history: DataFrame, min_holders: int = 3) -> DataFrame:
     held = ever_held(without_spam(history))
     wallets = held.select("wallet").distinct().count()
     sized = _with_count(held, "wallet", "size").withColumn("holder", F.struct("size", "wallet"))
-    largest = (
-        top_k(sized, ["contract"], [F.desc("holder")], min_holders - 1)
-        .groupBy("contract")
-        .agg(F.collect_list("holder").alias("largest"))
-    )
-    contracts = materialize(
-        held.groupBy("contract")
-        .agg(F.count("*").alias("holders"))
-        .where(F.col("holders") >= min_holders)
-        .join(largest, "contract", "left")
-        .withColumn("largest", F.coalesce("largest", F.array()))
-    )
+    contracts = _largest_holders(sized, min_holders)
     pairing = materialize(
-        join_group_figures(sized, contracts, ["contract"], "holders")
+        contracts.join(sized)
         .where(~F.array_contains("largest", F.col("holder")))
-        .select("wallet", "size", "contract")
+        .select("wallet", "contract")
     )
-    pair = ["contract_a", "contract_b"]
     one, other = (_as_side(pairing, side, "contract") for side in "ab")
     candidates = (
-        join_in_blocks(one, other, "wallet", "size")
+        join_in_blocks(one, other, "wallet")
         .where(F.col("contract_a") < F.col("contract_b"))
-        .groupBy(*pair)
+        .groupBy("contract_a", "contract_b")
         .agg(F.count("*").alias("paired"))
-        .join(_as_side(contracts, "a", *contracts.columns), "contract_a")
-        .join(_as_side(contracts, "b", *contracts.columns), "contract_b")
     )
+    for side in "ab":
+        details = _as_side(contracts.figures, side, "contract", "holders", "largest")
+        candidates = candidates.join(details, f"contract_{side}")
+    both, holders_a, holders_b = map(F.col, ("both_holders", "holders_a", "holders_b"))
+    return (
+        _count_common_holders(candidates, held)
+        .where(both >= min_holders)
+        .select(
+            "contract_a",
+            "contract_b",
+            both,
+            holders_a,
+            holders_b,
+            (ratio(both, holders_a) * ratio(F.lit(wallets), holders_b)).alias("lift"),
+            ratio(both, holders_a + holders_b - both).alias("jaccard"),
+        )
+    )
+
+
+def _largest_holders(sized: DataFrame, min_holders: int) -> GroupFigures:
+    """Each collection with enough ``holders``, and the ``largest`` of them, one short of enough."""
+    largest = (
+        top_k(sized, ["contract"], [F.desc("holder")], min_holders)
+        .groupBy("contract")
+        .agg(F.collect_list(F.when(F.col("place") < min_holders, F.col("holder"))).alias("largest"))
+    )
+    counts = sized.groupBy("contract").agg(F.count("*").alias("holders"))
+    widely_held = counts.where(F.col("holders") >= min_holders).join(largest, "contract")
+    return GroupFigures(widely_held, ["contract"], "holders")
+
+
+def _count_common_holders(candidates: DataFrame, held: DataFrame) -> DataFrame:
+    """``both_holders`` per pair: those ``paired``, plus the largest holders who hold both."""
 
     def lookups(own: str, far: str) -> Column:
         """The large holders of one side who are small enough to hide among the other's rest."""
@@ -79,28 +98,16 @@ def co_held_collections(history: DataFrame, min_holders: int = 3) -> DataFrame:
         contract = F.col(f"contract_{far}").alias("contract")
         return F.transform(unseen, lambda h: F.struct(h["wallet"].alias("wallet"), contract))
 
+    pair = "contract_a", "contract_b", "holders_a", "holders_b"
     known = F.col("paired") + F.array_size(F.array_intersect("largest_a", "largest_b"))
-    both, holders_a, holders_b = map(F.col, ("both_holders", "holders_a", "holders_b"))
+    to_look_up = F.inline_outer(F.concat(lookups("a", "b"), lookups("b", "a")))
     return (
-        candidates.select(
-            *pair,
-            holders_a,
-            holders_b,
-            known.alias("known"),
-            F.inline_outer(F.concat(lookups("a", "b"), lookups("b", "a"))),
-        )
+        candidates.select(*pair, known.alias("known"), to_look_up)
+        # Pairs with nothing to look up would otherwise all meet under one null key.
+        .withColumn("contract", F.coalesce("contract", "contract_a"))
         .join(held.withColumn("found", F.lit(True)), ["wallet", "contract"], "left")
-        .groupBy(*pair, holders_a, holders_b)
+        .groupBy(*pair)
         .agg((F.max("known") + F.count("found")).alias("both_holders"))
-        .where(both >= min_holders)
-        .select(
-            *pair,
-            both,
-            holders_a,
-            holders_b,
-            (ratio(both, holders_a) * ratio(F.lit(wallets), holders_b)).alias("lift"),
-            ratio(both, holders_a + holders_b - both).alias("jaccard"),
-        )
     )
 
 
@@ -113,30 +120,24 @@ def similar_portfolios(
     """
     held = ever_held(history)
     hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "contract")) for seed in (1, 2)]
-    members = materialize(
-        held.groupBy("wallet")
-        .agg(F.count("*").alias("size"), F.concat_ws(":", *map(F.hex, hashes)).alias("portfolio"))
-        .where(F.col("size") >= min_size)
-    )
-    contents = materialize(
-        join_group_figures(held, members, ["wallet"], "size").drop("wallet").distinct()
+    fingerprints = held.groupBy("wallet").agg(
+        F.count("*").alias("size"), F.concat_ws(":", *map(F.hex, hashes)).alias("portfolio")
     )
-    portfolios = GroupFigures(members.groupBy("portfolio", "size").count(), ["portfolio"], "count")
-    identical = portfolios.figures.where(F.col("count") > 1).select(
+    members = GroupFigures(fingerprints.where(F.col("size") >= min_size), ["wallet"], "size")
+    contents = materialize(members.join(held).drop("wallet").distinct())
+    copies = members.figures.groupBy("portfolio", "size").count()
+    identical = copies.where(F.col("count") > 1).select(
         F.col("portfolio").alias("portfolio_a"),
         F.col("portfolio").alias("portfolio_b"),
         F.col("size").alias("shared"),
         F.lit(1.0).alias("jaccard"),
     )
     similar = _similar_sets(contents, threshold).unionByName(identical)
-    wallets = members.drop("size")
-    one = _as_side(wallets, "a", *wallets.columns)
-    other = _as_side(portfolios.join(wallets), "b", *wallets.columns)
-    with_one = portfolios.join(similar.withColumn("portfolio", F.col("portfolio_b")))
-    with_one = with_one.join(one, "portfolio_a")
+    wallets = members.figures.select("portfolio", "wallet")
+    one, other = (_as_side(wallets, side, *wallets.columns) for side in "ab")
     once = (F.col("portfolio_a") != F.col("portfolio_b")) | (F.col("wallet_a") < F.col("wallet_b"))
     return (
-        join_in_blocks(with_one, other, "portfolio_b", "count")
+        join_in_blocks(materialize(similar.join(one, "portfolio_a")), other, "portfolio_b")
         .where(once)
         .select(
             F.least("wallet_a", "wallet_b").alias("wallet_a"),
@@ -164,7 +165,7 @@ def _similar_sets(contents: DataFrame, threshold: Fraction) -> DataFrame:
         .rows()
         .withColumn("remaining", size - F.col("nth") + 1)
         .where(at_least(remaining, threshold, size))
-        .drop("nth")
+        .drop("nth", "holders")
     )
     own = "portfolio", "size", "remaining"
     smaller = _as_side(prefixes.where(at_least(remaining, 2 * overlap, size)), "a", *own)
@@ -174,7 +175,7 @@ def _similar_sets(contents: DataFrame, threshold: Fraction) -> DataFrame:
         (F.col("size_a") == F.col("size_b")) & (F.col("portfolio_a") < F.col("portfolio_b"))
     )
     candidates = (
-        join_in_blocks(smaller, larger, "contract", "holders")
+        join_in_blocks(smaller, larger, "contract")
         .where(in_size_order & at_least(F.least("remaining_a", "remaining_b"), overlap, sizes))
         .select("portfolio_a", "portfolio_b", sizes.alias("sizes"))
         .distinct()

@@ -68,7 +68,9 @@ class GroupFigures:
             return rows
         # The partition number parts exact copies, and unlike a random salt survives a retry.
         salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return self._with_lane_count(rows).withColumn(_LANE, F.pmod(salt, _LANES)).drop(_LANES)
+        salted = self._with_lane_count(rows).withColumn(_LANE, F.pmod(salt, _LANES)).drop(_LANES)
+        # With the number of tasks fixed, adaptive execution cannot merge the lanes again.
+        return salted.repartition(shuffle_partitions(rows.sparkSession), *self.join_keys)
 
     def join_scattered(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join scattered rows with any table that has a row at most for each of the groups."""
@@ -102,17 +104,21 @@ def without_loners(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_group_figures(hashed, crowded, ["_group"], "_rows").select(*rows.columns)
 
 
-def join_in_blocks(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:
-    """A many-to-many join that spreads each key's matches over tasks in proportion to its size.
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A many-to-many join in which each key's ``left`` rows are dealt to tasks in small blocks.
 
     The matches of a key grow with the square of its rows, which a split by input size would
-    not notice. Both sides carry that number of rows in their ``size`` column.
+    not notice. ``left`` is read twice, so it is best materialized.
     """
-    blocks = F.ceil(F.col(size) / _BLOCK_ROWS)
-    own_block = left.withColumn(_LANE, F.pmod(F.xxhash64(*left.columns), blocks))
-    every_block = right.withColumn(_LANE, F.explode(F.sequence(F.lit(0), blocks - 1))).drop(size)
-    spread = own_block.repartition(shuffle_partitions(left.sparkSession), key, _LANE)
-    return spread.join(every_block, [key, _LANE]).drop(_LANE)
+    sizes = GroupFigures(left.groupBy(key).agg(F.count("*").alias("_rows")), [key], "_rows")
+    blocks = F.ceil(F.col("_rows") / _BLOCK_ROWS)
+    own_block = sizes.join(left).withColumn("_block", F.pmod(F.xxhash64(*left.columns), blocks))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    return (
+        own_block.repartition(shuffle_partitions(left.sparkSession), key, "_block")
+        .join(sizes.join(right).withColumn("_block", every_block), [key, "_block"])
+        .drop("_rows", "_block")
+    )
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

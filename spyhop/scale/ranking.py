@@ -77,7 +77,7 @@ def _number(groups: OrderedGroups, member: str, scores: Mapping[str, str]) -> Da
 def _count_ranks(
     rows: DataFrame, group: Sequence[str], member: str, scores: Mapping[str, str], k: int
 ) -> DataFrame:
-    """The leaders of hot groups, without sorting or shuffling the groups.
+    """The leaders of hot groups, without shuffling the groups while their boards are few.
 
     A leader by one score can be anywhere by another, so its ranks are counted. Every row finds
     its slot on a board, the short sorted list of its group's leaders, and a leader's rank is the

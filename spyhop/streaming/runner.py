@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 from spyhop.sources.files import write_working_copy
 from spyhop.sources.inputs import read_input
 
-_REPLAY_FILES_PER_BATCH = 4
-
 
 def read_landed(
     spark: SparkSession, folder: str, declared: StructType, files_per_batch: int = 1000
@@ -23,7 +21,7 @@ def read_landed(
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches, to fill a new warehouse from history."""
     spark = rows.sparkSession
-    rows_per_file = ceil(rows.count() / (batches * _REPLAY_FILES_PER_BATCH))
+    rows_per_file = ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
     folder = write_working_copy(rows, maxRecordsPerFile=rows_per_file)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return read_landed(spark, folder, rows.schema, ceil(files / batches))

@@ -148,8 +148,8 @@ def test_a_hot_key_of_exact_copies_is_salted(spark):
 
 
 def test_blocks_neither_lose_nor_double_a_match(spark):
-    side = spark.range(700).withColumns({"key": F.lit("a"), "size": F.lit(700)})
-    joined = join_in_blocks(side, side.withColumnRenamed("id", "other"), "key", "size")
+    side = spark.range(700).withColumn("key", F.lit("a"))
+    joined = join_in_blocks(side, side.withColumnRenamed("id", "other"), "key")
     assert joined.agg(F.count("*"), F.count_distinct("id", "other")).first() == (490_000, 490_000)
 
 
