@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spyhop.operators.blacklist import mark_listed
-from spyhop.scale.joins import join_group_figures
+from spyhop.scale.joins import broadcast_if_small, join_group_figures
 from spyhop.scale.lineage import materialize
 from spyhop.schemas import CONTRACT
 from spyhop.sources.inputs import read_input, read_inputs
@@ -42,24 +42,27 @@ def implied_owners(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     Only a token's last sale between two snapshots matters. Its buyers are the owners in every
     snapshot from the next one until the token sells again.
     """
-    token = ["contract", "token_id"]
-    sales = trades.select(F.col(CONTRACT).alias("contract"), "token_id", "block_time", "buyer")
-    sales = sales.dropna()
-    time = F.col("block_time")
+    token, time = ["contract", "token_id"], F.col("block_time")
     since_previous = F.isnull("previous_run") | (time > F.col("previous_run"))
+    sales = (
+        trades.select(F.col(CONTRACT).alias("contract"), "token_id", time, "buyer")
+        .dropna()
+        .join(broadcast_if_small(snapshots), "contract")
+        .where(since_previous & (time <= F.col("run_ts")))
+        .select(*token, "snapshot_no", "snapshots", time, "buyer")
+    )
     sold_again_for = F.lead("snapshot_no").over(Window.partitionBy(*token).orderBy("snapshot_no"))
     last_sales = (
-        sales.join(snapshots, "contract")
-        .where(since_previous & (time <= F.col("run_ts")))
-        .groupBy(*token, "snapshot_no", "snapshots")
-        .agg(F.max(time).alias("block_time"), F.count("*").alias("sales"))
+        sales.groupBy(*token, "snapshot_no", "snapshots")
+        .agg(F.max(time).alias("last_time"), F.count("*").alias("sales"))
         .withColumn("held_through", F.coalesce(sold_again_for - 1, "snapshots"))
+        .drop("snapshots")
     )
     return (
-        join_group_figures(sales, last_sales, [*token, "block_time"], "sales")
-        .select(*SNAPSHOT, "held_through", F.col("buyer").alias("address"))
+        join_group_figures(sales, last_sales, [*token, "snapshot_no"], "sales")
+        .where(time >= F.col("last_time"))
         .withColumn("snapshot_no", F.explode(F.sequence("snapshot_no", "held_through")))
-        .drop("held_through")
+        .select(*SNAPSHOT, F.col("buyer").alias("address"))
     )
 
 

@@ -19,6 +19,14 @@ from spyhop.sources.tables import VersionedTable, empty_frame
 REMOVED = "_removed"
 
 
+def _in_force(changes: DataFrame, keys: Sequence[str], matching: DataFrame | None) -> DataFrame:
+    if matching is not None:
+        changes = changes.join(matching, matching.columns, "left_semi")
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"))
+    newest = changes.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
+    return newest.where(~F.col(REMOVED).eqNullSafe(True))
+
+
 class KeyedTable:
     """A table in which a batch's rows replace all earlier rows that have the same ``keys``.
 
@@ -44,16 +52,13 @@ class KeyedTable:
 
         ``matching`` has some of the key columns and narrows the read to the rows that it names.
         """
+        return _in_force(self.changes(before), self._keys, matching).select(*self._columns)
+
+    def changes(self, before: int | None = None) -> DataFrame:
+        """Every row written since the last compaction, with its batch as ``_version``."""
         batches = [batch for batch in self._log.versions() if before is None or batch < before]
         last_whole = max(filter(self._is_whole, batches), default=0)
-        batches = [batch for batch in batches if batch >= last_whole]
-        rows = self._log.read_versions(batches)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(batches) > 1:
-            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
-        return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(*self._columns)
+        return self._log.read_versions(batch for batch in batches if batch >= last_whole)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
@@ -88,8 +93,10 @@ class MonthlyState:
     ) -> DataFrame:
         """:meth:`KeyedTable.read` over some months."""
         stored = sorted(set(months) & set(self.months()))
-        parts = [self._table(month).read(before, matching) for month in stored]
-        return reduce(DataFrame.unionByName, parts, empty_frame(self._spark, self._declared))
+        if not stored:
+            return empty_frame(self._spark, self._declared)
+        changes = reduce(DataFrame.union, [self._table(month).changes(before) for month in stored])
+        return _in_force(changes, self._keys, matching).select(*self._declared.names)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch, which are read once per month and so best materialized."""
