@@ -43,6 +43,11 @@ def wallet_profiles(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
     return with_listing_date(profiles, blacklist, name="listed_on")
 
 
+def store_wallet_profiles(trades: DataFrame, blacklist: DataFrame, warehouse: str) -> DataFrame:
+    """Publish the profiles as the warehouse's lookup table, and return it."""
+    return publish(wallet_profiles(trades, blacklist), f"{warehouse}/wallet_profiles")
+
+
 def wallet_cohort_retention(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
     """For each week's new unlisted wallets, the share that trades in every week from then on."""
     _, last_day = day_span(trades)
@@ -144,8 +149,8 @@ def blacklist_exposure(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
 
 def query_wallet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lookup table of every wallet's lifetime trading."""
-    profiles = wallet_profiles(*read_inputs(spark, data_dir, "trades", "blacklist"))
-    return publish(profiles, scratch_path(spark, "wallet_profiles"))
+    trades, blacklist = read_inputs(spark, data_dir, "trades", "blacklist")
+    return store_wallet_profiles(trades, blacklist, scratch_path(spark, "warehouse"))
 
 
 def query_wallet_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

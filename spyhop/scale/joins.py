@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spyhop.scale.lineage import materialize, measured
@@ -30,6 +30,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if may_broadcast(rows, seen["rows"]) else rows
 
 
+def _copied(rows: DataFrame, number: str, copies: Column) -> DataFrame:
+    """Each row ``copies`` times, numbered from 0, for a shuffle join.
+
+    Spark's size estimate ignores the copies, so without the hint it might broadcast them all.
+    """
+    return rows.withColumn(number, F.explode(F.sequence(F.lit(0), copies - 1))).hint("merge")
+
+
 class GroupFigures:
     """Figures per group, materialized, to be joined to the groups' rows however uneven they are.
 
@@ -77,8 +85,7 @@ class GroupFigures:
         if self.is_small:
             lookup = F.broadcast(lookup)
         elif self._hot is not None:
-            every_lane = F.explode(F.sequence(F.lit(0), F.col(_LANES) - 1))
-            lookup = self._with_lane_count(lookup).withColumn(_LANE, every_lane).drop(_LANES)
+            lookup = _copied(self._with_lane_count(lookup), _LANE, F.col(_LANES)).drop(_LANES)
         return rows.join(lookup, self.join_keys, how).drop(_LANE)
 
     def _with_lane_count(self, rows: DataFrame) -> DataFrame:
@@ -113,10 +120,9 @@ def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     sizes = GroupFigures(left.groupBy(key).agg(F.count("*").alias("_rows")), [key], "_rows")
     blocks = F.ceil(F.col("_rows") / _BLOCK_ROWS)
     own_block = sizes.join(left).withColumn("_block", F.pmod(F.xxhash64(*left.columns), blocks))
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
     return (
         own_block.repartition(shuffle_partitions(left.sparkSession), key, "_block")
-        .join(sizes.join(right).withColumn("_block", every_block), [key, "_block"])
+        .join(_copied(sizes.join(right), "_block", blocks), [key, "_block"])
         .drop("_rows", "_block")
     )
 

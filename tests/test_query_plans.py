@@ -13,7 +13,7 @@ from spyhop.operators.wash import wash_trade_pairs
 from spyhop.operators.whales import unlisted_totals
 from spyhop.plans.ingest import TradeWarehouse
 from spyhop.reports.whales import query_collection_top_traders
-from spyhop.scale.joins import broadcast_if_small, join_group_figures
+from spyhop.scale.joins import GroupFigures, broadcast_if_small, join_group_figures, join_in_blocks
 from spyhop.sources.feed import decode_responses
 from spyhop.sources.inputs import read_input, read_inputs
 
@@ -54,6 +54,16 @@ def test_top_lists_are_cut_before_their_shuffle(spark, odd_dir):
     assert "row_number(), 10, Partial" in plan(query_collection_top_traders(spark, odd_dir))
 
 
+def test_a_side_that_is_copied_into_lanes_or_blocks_is_never_broadcast(spark):
+    rows = spark.range(30_000).withColumn("key", F.signum("id"))
+    sizes = GroupFigures(rows.groupBy("key").count(), ["key"], "count", allow_broadcast=False)
+    few = rows.where("id < 3").toDF("other", "key")
+    for joined in (sizes.join(rows), join_in_blocks(rows, few, "key")):
+        joined.collect()
+        as_it_ran = plan(joined).split("Initial Plan")[0]
+        assert "SortMergeJoin" in as_it_ran
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_nothing_that_grows_is_broadcast_beyond_its_limit(spark, odd_dir):
     trades, blacklist = read_inputs(spark, odd_dir, "trades", "blacklist")
