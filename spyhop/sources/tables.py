@@ -4,9 +4,8 @@ Each table expects one writer at a time. Nothing here deletes a path: a rerun ha
 the partitions that it writes, and a table that changes as a whole gets a new numbered folder.
 """
 
-import dataclasses
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -54,7 +53,7 @@ class PartitionedTable:
 
     def sized_for(self, rows: int) -> Self:
         """The same table, about to be given this many ``rows`` in all."""
-        return dataclasses.replace(self, small_partitions=rows <= _ROWS_THAT_FIT_ONE_FILE)
+        return replace(self, small_partitions=rows <= _ROWS_THAT_FIT_ONE_FILE)
 
     def read(self) -> DataFrame:
         """The stored rows. A column that older files lack reads as null."""
