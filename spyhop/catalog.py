@@ -6,20 +6,24 @@ a folder of input tables. Whatever it stores goes to a new scratch folder.
 
 import importlib
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import spyhop
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+MARKET_PACKAGES = tuple(
+    f"spyhop.{name}"
+    for name in ("graph", "models", "operators", "plans", "reports", "sources", "streaming")
+)
+
 
-def find_queries() -> dict[str, Query]:
-    """Every query of the library, module by module."""
+def find_queries(packages: Iterable[str] = MARKET_PACKAGES) -> dict[str, Query]:
+    """Every query of ``packages``, module by module."""
     found = {}
-    for module in pkgutil.walk_packages(spyhop.__path__, "spyhop."):
-        for name, value in vars(importlib.import_module(module.name)).items():
-            if name.startswith("query_") and value.__module__ == module.name:
-                found[name.removeprefix("query_")] = value
+    for package in map(importlib.import_module, packages):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, value in vars(importlib.import_module(module.name)).items():
+                if name.startswith("query_") and value.__module__ == module.name:
+                    found[name.removeprefix("query_")] = value
     return found

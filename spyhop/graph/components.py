@@ -7,9 +7,12 @@ factor per iteration however its nodes are named.
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spyhop.scale.joins import GroupFigures, join_lookup, may_broadcast
 from spyhop.scale.lineage import materialize_as_table, measured
 
 
@@ -18,38 +21,63 @@ def _priority(node: str, iteration: int) -> Column:
 
 
 def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``src_label`` and ``dst_label`` from a table of ``node`` and ``label``."""
+    """Add ``src_label`` and ``dst_label`` from a table of ``node``, ``label`` and ``degree``."""
+    lookup = GroupFigures(labels, ["node"], "degree")
     for end in ("src", "dst"):
-        edges = edges.join(labels.toDF(end, f"{end}_label"), end)
+        labelled = lookup.join(edges.withColumn("node", F.col(end)))
+        edges = labelled.withColumnRenamed("label", f"{end}_label").drop("node", "degree")
     return edges
 
 
+def _both_ends(edges: DataFrame) -> DataFrame:
+    return edges.select(F.expr("stack(2, src, dst, dst, src)").alias("node", "neighbour"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with a ``label`` that it shares with just the nodes connected to it.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    luckiest of itself and its neighbours, until no edge is left.
+    luckiest of itself and its neighbours. Once the edges left are counted to be no more than
+    could be broadcast, one task finishes them. A label is one of its component's nodes.
     """
     merges = []
     for iteration in count():
-        ends = F.expr("stack(2, src, dst, dst, src)").alias("node", "neighbour")
-        luckiest = F.min(F.least(_priority("node", iteration), _priority("neighbour", iteration)))
-        merge = edges.select(ends).groupBy("node").agg(luckiest["node"].alias("label"))
-        merges.append(materialize_as_table(merge))
-        merged = _label_ends(edges, merges[-1]).select(
-            F.least("src_label", "dst_label").alias("src"),
-            F.greatest("src_label", "dst_label").alias("dst"),
+        undirected = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
+        edges, seen = measured(
+            materialize_as_table, edges.select(*undirected).distinct(), edges=F.count("*")
         )
-        apart = merged.where(F.col("src") != F.col("dst")).distinct()
-        edges, seen = measured(materialize_as_table, apart, edges=F.count("*"))
-        if not seen["edges"]:
+        if may_broadcast(edges, seen["edges"]):
             break
+        luckiest = F.min(F.least(_priority("node", iteration), _priority("neighbour", iteration)))
+        figures = [luckiest["node"].alias("label"), F.count("*").alias("degree")]
+        merge = materialize_as_table(_both_ends(edges).groupBy("node").agg(*figures))
+        merges.append(merge.drop("degree"))
+        merged = _label_ends(edges, merge).select("src_label", "dst_label").toDF("src", "dst")
+        edges = merged.where(F.col("src") != F.col("dst"))
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        followed = earlier.join(later.toDF("label", "final"), "label", "left")
+        followed = join_lookup(earlier, later.toDF("label", "final"), ["label"], "left")
         return followed.select("node", F.coalesce("final", "label").alias("label"))
 
-    return reduce(follow, reversed(merges))
+    return reduce(follow, reversed(merges), _components_in_one_task(edges))
+
+
+def _components_in_one_task(edges: DataFrame) -> DataFrame:
+    # A local function travels with the task, so executors need not have this package installed.
+    def label(batches):
+        pairs = [batch.to_numpy() for batch in batches]
+        if not pairs:
+            return
+        ends, nodes = pd.factorize(np.concatenate(pairs).ravel())
+        ends, roots = ends.reshape(-1, 2), np.arange(len(nodes))
+        while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+            np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        yield pd.DataFrame({"node": nodes, "label": nodes[roots]})
+
+    return edges.coalesce(1).mapInPandas(label, edges.toDF("node", "label").schema)
 
 
 def edges_in_loops(edges: DataFrame) -> DataFrame:
@@ -64,9 +92,9 @@ def edges_in_loops(edges: DataFrame) -> DataFrame:
         backwards = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
         above = _luckiest_ancestors(edges, iteration).toDF("node", "above")
         below = _luckiest_ancestors(backwards, iteration).toDF("node", "below")
-        labels = materialize_as_table(
-            above.join(below, "node").select("node", F.struct("above", "below").alias("label"))
-        )
+        degrees = _both_ends(edges).groupBy("node").agg(F.count("*").alias("degree"))
+        labels = above.join(below, "node").join(degrees, "node")
+        labels = labels.select("node", F.struct("above", "below").alias("label"), "degree")
         settled = F.col("src_label.above") == F.col("src_label.below")
         agreeing, seen = measured(
             materialize_as_table,
@@ -89,7 +117,7 @@ def _luckiest_ancestors(edges: DataFrame, iteration: int) -> DataFrame:
         # An ancestor's ancestor is one too, so each label also serves as a shortcut edge.
         shortcuts = labels.select(F.col("label.node").alias("src"), F.col("node").alias("dst"))
         routes = edges.select("src", "dst").unionByName(shortcuts)
-        offers = routes.join(labels.toDF("src", "offer"), "src").select("dst", "offer")
+        offers = join_lookup(routes, labels.toDF("src", "offer"), ["src"]).select("dst", "offer")
         improved, seen = measured(
             materialize_as_table,
             labels.unionByName(offers.toDF("node", "offer"), allowMissingColumns=True)

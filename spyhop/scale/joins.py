@@ -66,16 +66,16 @@ class GroupFigures:
         """The columns on which scattered rows are joined."""
         return self._keys if self._hot is None else [*self._keys, _LANE]
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", salt_by: Sequence[str] = ()) -> DataFrame:
         """Inner or left join of ``rows`` with the figures."""
-        return self.join_scattered(self.scatter(rows), self.figures, how)
+        return self.join_scattered(self.scatter(rows, salt_by), self.figures, how)
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Send each row to one lane of its group."""
+    def scatter(self, rows: DataFrame, salt_by: Sequence[str] = ()) -> DataFrame:
+        """Send each row to one lane of its group, by a hash of ``salt_by`` or of all columns."""
         if self._hot is None:
             return rows
         # The partition number parts exact copies, and unlike a random salt survives a retry.
-        salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        salt = F.xxhash64(F.spark_partition_id(), *(salt_by or rows.columns))
         salted = self._with_lane_count(rows).withColumn(_LANE, F.pmod(salt, _LANES)).drop(_LANES)
         # With the number of tasks fixed, adaptive execution cannot merge the lanes again.
         return salted.repartition(shuffle_partitions(rows.sparkSession), *self.join_keys)
@@ -100,6 +100,26 @@ def join_group_figures(
     return GroupFigures(figures, keys, size).join(rows, how)
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] = (),
+) -> DataFrame:
+    """Join ``rows`` with a narrow table of one row per key, however often they use any one key.
+
+    A small lookup is broadcast. For a large one the keys of ``rows`` are counted first, which
+    reads them a second time, and the hot ones are salted.
+    """
+    lookup, seen = measured(materialize, lookup, rows=F.count("*"))
+    if may_broadcast(lookup, seen["rows"]):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    uses = rows.groupBy(*keys).agg(F.count("*").alias("_uses"))
+    used = GroupFigures(lookup.join(uses, list(keys)), keys, "_uses")
+    return used.join(rows, how, salt_by).drop("_uses")
+
+
 def without_loners(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Thin out rows that are alone with their ``keys``, ahead of work that needs two in a group.
 
