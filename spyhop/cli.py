@@ -8,11 +8,22 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spyhop.catalog import find_queries
-from spyhop.plans import database, holdings, ingest, metadata, refresh, usage, wash, whales
+from spyhop.plans import (
+    compaction,
+    database,
+    holdings,
+    ingest,
+    metadata,
+    refresh,
+    usage,
+    wash,
+    whales,
+)
 from spyhop.schemas import INPUT_TABLES
 from spyhop.session import build_session
 from spyhop.sources.database import URL_SETTING, Database
 from spyhop.sources.inputs import scan_table
+from spyhop.sources.trade_table import MAX_ROWS_PER_FILE, TradeTable
 from spyhop.streaming import alerts, feed, market, pages, runner
 
 # Each stream's start function, the table that lands, and the fixed tables that it also needs.
@@ -47,6 +58,16 @@ class Commands:
         """Load landed trade responses into the warehouse."""
         ingest.ingest_trades(self.spark, self.options.trade_responses, self.options.warehouse)
 
+    def screen(self) -> None:
+        """Load trade responses, quarantining rows that lack any field of their response."""
+        ingest.screen_feed_rows(self._read("trade_responses"), self.options.warehouse)
+
+    def compact(self) -> None:
+        """Merge the small files of stored trades, and print the folders that are no longer read."""
+        table = self._trade_table()
+        compaction.compact_trade_warehouse(table, self.options.days, self.options.rows_per_file)
+        print(*table.superseded_folders(), sep="\n")
+
     def catch_up(self) -> None:
         """Load a backlog of trade responses, one fetch day at a time."""
         ingest.append_new_trades(self._read("trade_responses"), self.options.warehouse)
@@ -82,7 +103,7 @@ class Commands:
 
     def fetch_list(self) -> None:
         """List the wallets that each holdings run should fetch."""
-        mart = whales.whales_table(self.spark, self.options.warehouse).read()
+        mart = whales.whales_table(self.spark, self.options.warehouse).existing().read()
         whales.whale_fetch_list(mart, self._read("holding_pages"), self.options.warehouse)
 
     def holdings(self) -> None:
@@ -90,6 +111,7 @@ class Commands:
         options, landed = self.options, self._read("holding_pages")
         scope = options.when, options.keep_fields
         if options.side:
+            whales.whales_table(self.spark, options.warehouse).existing()
             holdings.store_whale_holdings(landed, options.warehouse, options.side, *scope)
         else:
             holdings.load_all_holdings(landed, options.warehouse, *scope)
@@ -112,7 +134,7 @@ class Commands:
         """Compute the marts from the database at spark.spyhop.jdbc.url and write them back."""
         target = Database(self.spark, self.spark.conf.get(URL_SETTING))
         inputs = map(self._read, ("holding_pages", "usage_ledger", "trade_responses"))
-        database.publish_marts(target, *inputs).show()
+        database.publish_marts(target, *inputs, self.options.days).show()
 
     def stream(self) -> None:
         """Run a streaming job over the files that land in a folder."""
@@ -140,12 +162,17 @@ class Commands:
     def _trades(self) -> DataFrame:
         if self.options.trades:
             return self._read("trades")
-        return ingest.TradeWarehouse(self.spark, self.options.warehouse).trades()
+        return self._trade_table().read()
+
+    def _trade_table(self) -> TradeTable:
+        table = ingest.TradeWarehouse(self.spark, self.options.warehouse).table()
+        table.loads.existing()
+        return table
 
     def _blacklist(self) -> DataFrame:
         if self.options.blacklist:
             return self._read("blacklist")
-        return wash.blacklist_table(self.spark, self.options.warehouse).read()
+        return wash.blacklist_table(self.spark, self.options.warehouse).existing().read()
 
     def _history(self) -> DataFrame:
         if self.options.holding_history:
@@ -167,6 +194,12 @@ def _add_periods(command: argparse.ArgumentParser, flag: str, parse: Callable, s
     when.add_argument("--run-time", dest="when", type=datetime.fromisoformat, metavar="TIME")
 
 
+def _add_days(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--days", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD", help="by default, all"
+    )
+
+
 def _add_runs(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--run-time",
@@ -195,6 +228,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     stored = "trades", "blacklist"
     command(Commands.ingest, "trade_responses", "warehouse")
+    command(Commands.screen, "trade_responses", "warehouse")
+    compact = command(Commands.compact, "warehouse")
+    compact.add_argument("--rows-per-file", type=int, default=MAX_ROWS_PER_FILE)
+    _add_days(compact)
     command(Commands.catch_up, "trade_responses", "warehouse")
     command(Commands.backfill, "trades", "warehouse")
     command(Commands.usage, "usage_ledger", "trade_responses", "warehouse")
@@ -213,7 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_runs(command(Commands.owners, "tracked_contracts", "owner_pages", "warehouse"))
     command(Commands.metadata, "warehouse", optional=["holding_history"])
     command(Commands.refresh, "data", "warehouse").add_argument("--run-name", required=True)
-    command(Commands.publish, "holding_pages", "usage_ledger", "trade_responses")
+    _add_days(command(Commands.publish, "holding_pages", "usage_ledger", "trade_responses"))
 
     fixed = "blacklist", "usage_ledger"
     stream = command(Commands.stream, "landing", "warehouse", optional=fixed)

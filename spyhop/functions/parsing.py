@@ -1,13 +1,22 @@
-"""Reading values out of text that an outside service wrote. Bad text gives null, never an error."""
+"""Reading values out of text that an outside service wrote. Bad text gives null, never an error.
+
+Spark reads any JSON value into a text field, after which the string ``"12"`` and the number ``12``
+look the same. So before a document is parsed, every string in it gets a space at its start, which
+no other value has. The leaves of a parsed document are such *marked* values. Read them with
+:func:`parse_as`, :func:`as_text` or :func:`as_json_text`, and an object's with :func:`members`.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from spyhop.schemas import BOOLEAN, DOUBLE, TEXT, TIMESTAMP, schema
 
+# The shape of an object whose names are not known beforehand.
+ANY_OBJECT = MapType(TEXT, TEXT)
+
 # A cast alone is too lenient: it takes "1d" and "NaN" as numbers and "12:00" as a time today.
 _DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _CLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
@@ -17,6 +26,11 @@ _ZONE_TEXT = r"( UTC|Z|[+-][0-9]{2}:[0-9]{2})"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 # How that word reads as text: unlike a JSON string, it comes with quotes.
 _BARE_NAN = '"NaN"'
+# All up to the next number with a fraction or an exponent that is outside strings, and that number.
+_NEXT_FRACTION = (
+    r'\G((?:"[^"]*+"|[^-"0-9]++|[-0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,\]}])"
+)
 
 
 def parse_number(text: Column) -> Column:
@@ -32,8 +46,7 @@ def parse_instant(text: Column) -> Column:
     return zoned.try_cast(TIMESTAMP)
 
 
-def parse_as(text: Column, kind: DataType) -> Column:
-    """The text of a JSON scalar as ``kind``. A bare NaN is no value of any kind."""
+def _text_as(text: Column, kind: DataType) -> Column:
     if kind == TEXT:
         return F.nullif(text, F.lit(_BARE_NAN))
     if kind == DOUBLE:
@@ -48,59 +61,130 @@ def parse_as(text: Column, kind: DataType) -> Column:
 def json_field(text: Column | str, name: str, kind: DataType = TEXT) -> Column:
     """One top-level field of a JSON object, as ``kind``."""
     field = F.from_json(text, schema(**{name: TEXT}), _JSON_OPTIONS)[name]
-    return _evaluated_once(field, lambda value: parse_as(value, kind))
+    return evaluated_once(field, lambda value: _text_as(value, kind))
+
+
+def _string(value: Column) -> Column:
+    return F.when(value.startswith(" "), F.substr(value, F.lit(2)))
+
+
+def parse_as(value: Column, kind: DataType) -> Column:
+    """A marked value as ``kind``. Only a string is text, but a number may come as a string."""
+    return _string(value) if kind == TEXT else _text_as(_string(value).otherwise(value), kind)
+
+
+def parse_identifier(value: Column) -> Column:
+    """A marked string or integer as text, with every digit."""
+    return _string(value).when(value.rlike(r"^-?[0-9]+\z"), value)
+
+
+def has_value(value: Column) -> Column:
+    """Whether a marked value is anything but absent, null or a bare NaN."""
+    # That word loses its quotes in a value that is parsed a second time.
+    return value.isNotNull() & ~value.isin(_BARE_NAN, "NaN")
+
+
+def _unmarked(json: Column) -> Column:
+    """Compact JSON in which strings have lost their space, and exact numbers their quotes."""
+    return F.regexp_replace(json, r'^#|(?<!\\)(?:(") |"#([^"]*)")', "$1$2")
+
+
+def as_text(value: Column) -> Column:
+    """A marked string's content, or any other marked value's JSON."""
+    return _string(value).otherwise(_unmarked(value))
+
 
+def as_json_text(value: Column) -> Column:
+    """A marked value as JSON of the same type and content. A JSON null is null."""
+    quoted = F.to_json(F.substr(value, F.lit(2)).cast("variant"))
+    return F.when(value.startswith(" "), quoted).otherwise(_unmarked(value))
 
-def as_json_text(text: Column) -> Column:
-    """A value that was read as text, as JSON again: a plain string gets its quotes back."""
-    is_json = text.startswith("{") | text.startswith("[") | F.try_parse_json(text).isNotNull()
-    return F.when(is_json, text).otherwise(F.to_json(text.cast("variant")))
 
+def as_object(value: Column) -> Column:
+    """A marked value as :data:`ANY_OBJECT`. Anything but an object has no members."""
+    return _level_by_level(value, ANY_OBJECT)
 
-def parse_document(body: Column, shape: StructType) -> Column:
+
+def members(any_object: Column) -> Column:
+    """An :data:`ANY_OBJECT` as a map of names to marked values. A repeated name keeps its last."""
+
+    def by_name(entries: Column) -> Column:
+        names = entries["key"]
+        lasts = F.filter(entries, lambda entry, i: F.array_position(names, entry["key"]) == i + 1)
+        distinct = F.when(F.array_distinct(names) == names, entries).otherwise(lasts)
+        named = F.transform(distinct, lambda entry: F.struct(_string(entry["key"]), entry["value"]))
+        return F.map_from_entries(F.reverse(named))
+
+    return evaluated_once(F.reverse(F.map_entries(any_object)), by_name)
+
+
+def parse_document(body: Column, shape: StructType, exact_numbers: bool = False) -> Column:
     """A whole JSON document as a struct of ``shape``; null when it is broken, that is, not JSON.
 
-    The leaves of ``shape`` must be text, which keeps every digit of a long integer and keeps a
-    nested object as JSON. A part that has another shape than expected becomes null without
-    spoiling its neighbours. Only such documents are parsed more than once.
+    The leaves of ``shape`` must be text or :data:`ANY_OBJECT`, and hold marked values. Integers
+    keep every digit. Other numbers are rounded to doubles, unless ``exact_numbers`` keeps them as
+    written for :func:`as_text` and :func:`as_json_text`. A part that has another shape than
+    expected becomes null without spoiling its neighbours. Only such documents are parsed twice.
     """
-    # from_json ignores whatever follows the first value, so the body is put inside another object.
-    wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"ended":true}'))
-    first_try = F.from_json(
-        wrapped,
-        schema(document=shape, ended=BOOLEAN, rejected=TEXT),
-        {**_JSON_OPTIONS, "columnNameOfCorruptRecord": "rejected"},
-    )
 
-    def choose(parsed: Column) -> Column:
-        fits = parsed["ended"] & parsed["rejected"].isNull() & parsed["document"].isNotNull()
-        return F.when(fits, parsed["document"]).when(_is_json(body), _level_by_level(body, shape))
+    def parse(marked: Column) -> Column:
+        # from_json ignores whatever follows the first value, so the body is followed by an end
+        # mark in the same array. Its name has no space, so no body can imitate it.
+        first_try = F.from_json(
+            F.concat(F.lit('{"parts":['), marked, F.lit(',{"ended":true}]}')),
+            schema(parts=ArrayType(schema(_marked_shape(shape), ended=BOOLEAN)), rejected=TEXT),
+            {**_JSON_OPTIONS, "columnNameOfCorruptRecord": "rejected"},
+        )
+        as_values = F.concat(F.lit("["), marked, F.lit(',"ended"]'))
+        second_try = evaluated_once(
+            F.from_json(as_values, ArrayType(TEXT), _JSON_OPTIONS),
+            lambda values: F.when(F.get(values, 1) == "ended", _level_by_level(values[0], shape)),
+        )
 
-    return _evaluated_once(first_try, choose)
+        def choose(parsed: Column) -> Column:
+            document, end_mark = (F.get(parsed["parts"], position) for position in (0, 1))
+            fits = end_mark["ended"] & parsed["rejected"].isNull() & document.isNotNull()
+            return F.when(fits, document.dropFields("ended").cast(shape)).otherwise(second_try)
 
+        return evaluated_once(first_try, choose)
 
-def _is_json(text: Column) -> Column:
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(TEXT), _JSON_OPTIONS)
-    return F.array_size(values) == 1
+    return evaluated_once(_marked(body, exact_numbers), parse)
 
 
-def _level_by_level(text: Column, shape: DataType) -> Column:
+def _marked(body: Column, exact_numbers: bool) -> Column:
+    """Once escaped quotes are spelt otherwise, a space after each quote marks just the strings."""
+    for old, new in ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', '" ')):
+        body = F.replace(body, F.lit(old), F.lit(new))
+    return F.regexp_replace(body, _NEXT_FRACTION, '$1"#$2"') if exact_numbers else body
+
+
+def _marked_shape(shape: DataType) -> DataType:
+    if isinstance(shape, ArrayType):
+        return ArrayType(_marked_shape(shape.elementType))
+    if isinstance(shape, StructType):
+        return schema(**{f" {field.name}": _marked_shape(field.dataType) for field in shape})
+    return shape
+
+
+def _level_by_level(value: Column, shape: DataType) -> Column:
     """Parse one level of nesting at a time, so that a misshapen value nulls only itself."""
     if shape == TEXT:
-        return text
+        return value
     if isinstance(shape, ArrayType):
-        elements = F.from_json(text, ArrayType(TEXT), _JSON_OPTIONS)
+        elements = F.from_json(F.when(value.startswith("["), value), ArrayType(TEXT), _JSON_OPTIONS)
         return F.transform(elements, lambda element: _level_by_level(element, shape.elementType))
-    if isinstance(shape, StructType) and any(field.dataType != TEXT for field in shape):
-        return _evaluated_once(
-            F.from_json(text, schema(**dict.fromkeys(shape.names, TEXT)), _JSON_OPTIONS),
-            lambda level: F.struct(
-                *[_level_by_level(level[f.name], f.dataType).alias(f.name) for f in shape]
-            ),
-        )
-    return F.from_json(text, shape, _JSON_OPTIONS)
+    an_object = F.when(value.startswith("{"), value).otherwise("{}")
+    if shape == ANY_OBJECT:
+        return F.from_json(an_object, shape, _JSON_OPTIONS)
+    one_level = _marked_shape(schema(**dict.fromkeys(shape.names, TEXT)))
+    return evaluated_once(
+        F.from_json(an_object, one_level, _JSON_OPTIONS),
+        lambda level: F.struct(
+            *[_level_by_level(level[f" {f.name}"], f.dataType).alias(f.name) for f in shape]
+        ),
+    )
 
 
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, without computing ``value`` again for each mention."""
     return F.transform(F.array(value), use)[0]

@@ -7,16 +7,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spyhop.functions.parsing import as_json_text, json_field, parse_as, parse_number
+from spyhop.functions.parsing import as_json_text, as_text, json_field, parse_as, parse_number
 from spyhop.functions.periods import ONE_DAY, shifted, utc_day, utc_iso_text
-from spyhop.schemas import BOOLEAN, CONTRACT_OWNERS, DOUBLE, HOLDING_PAGES, HOLDINGS
+from spyhop.schemas import BOOLEAN, CONTRACT_OWNERS, DOUBLE, HOLDING_EXTRAS, HOLDING_PAGES, HOLDINGS
 from spyhop.sources.inputs import read_input
 from spyhop.sources.pages import (
     COLLECTION_FIELDS,
     HOLDINGS_SOURCE,
+    holding_elements,
     query_scan_holding_pages,
     query_scan_owner_pages,
-    scan_holding_pages,
 )
 
 # The service's field names and the warehouse columns that they become.
@@ -87,7 +87,8 @@ def with_queryable_json(holdings: DataFrame) -> DataFrame:
 def extra_columns(extra_fields: Sequence[str]) -> dict[str, str]:
     """The snake-case column of each undeclared field. One that is taken already is an error."""
     columns = {field: _WORD_BREAK.sub("_", field).lower() for field in extra_fields}
-    taken = {name.lower() for name in (*COLLECTION_FIELDS, *HOLDINGS.names, *HOLDING_PAGES.names)}
+    declared = *COLLECTION_FIELDS, *HOLDINGS.names, *HOLDING_PAGES.names, *HOLDING_EXTRAS.names
+    taken = {name.lower() for name in declared}
     clashes = [field for field, name in columns.items() if {field.lower(), name} & taken]
     if clashes:
         raise ValueError(f"these extra fields clash with declared ones: {clashes}")
@@ -95,16 +96,47 @@ def extra_columns(extra_fields: Sequence[str]) -> dict[str, str]:
 
 
 def normalise_holdings(pages: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
-    """One holdings row per collection on ``pages``; ``extra_fields`` are kept as text."""
-    extras = extra_columns(extra_fields)
-    renamed = rename_holding_columns(drop_optional_column(scan_holding_pages(pages, extra_fields)))
-    typed = (
-        coerce_numeric(renamed)
-        .withColumn("is_spam", parse_as(F.col("is_spam"), BOOLEAN))
-        .withColumns({name: as_json_text(F.col(name)) for name in JSON_COLUMNS})
+    """One holdings row per collection on ``pages``, with its ``undeclared`` fields in a map.
+
+    Those named in ``extra_fields`` also get a text column each.
+    """
+    extras, fields = extra_columns(extra_fields), F.col("fields")
+    values = {}
+    for name in (*COLLECTION_FIELDS, *extra_fields):
+        read = as_json_text if COLUMN_NAMES.get(name, name) in JSON_COLUMNS else as_text
+        values[name] = read(fields[name])
+    values["isSpam"] = parse_as(fields["isSpam"], BOOLEAN)
+    values["undeclared"] = F.transform_values(
+        F.map_filter(fields, lambda name, _: ~name.isin(*COLLECTION_FIELDS)),
+        lambda _, value: F.coalesce(as_json_text(value), F.lit("null")),
     )
+    collections = drop_optional_column(holding_elements(pages).withColumns(values))
+    typed = coerce_numeric(rename_holding_columns(collections))
     holdings = with_contract_details(stamp_previous_day(typed)).withColumnsRenamed(extras)
-    return holdings.select(*HOLDINGS.names, *extras.values())
+    return holdings.select(*HOLDINGS.names, *extras.values(), *HOLDING_EXTRAS.names)
+
+
+def undeclared_fields(holdings: DataFrame) -> DataFrame:
+    """One row per holding and undeclared field, or one of nulls for a holding that has none."""
+    json = F.col("value_json")
+    kind = (
+        F.when(json.startswith('"'), "string")
+        .when(json.startswith("{"), "object")
+        .when(json.startswith("["), "array")
+        .when(json.isin("true", "false"), "boolean")
+        .when(json == "null", "null")
+        .when(json.isNotNull(), "number")
+    )
+    content = F.from_json(F.concat(F.lit("["), json, F.lit("]")), "array<string>")[0]
+    place = "owner_address", "data_created_at", "page_no", "element_no", "contract_address"
+    fields = holdings.select(*place, F.explode_outer("undeclared").alias("field", "value_json"))
+    return fields.select(
+        *place,
+        "field",
+        kind.alias("value_type"),
+        "value_json",
+        F.when(kind.isin("string", "boolean"), content).alias("value_text"),
+    )
 
 
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
@@ -155,4 +187,5 @@ def query_stamp_utc_iso(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored holdings and the newly landed ones together, although their columns differ."""
     live = HOLDINGS_SOURCE.live_pages(read_input(spark, data_dir, "holding_pages"))
-    return union_batches([read_input(spark, data_dir, "holding_history"), normalise_holdings(live)])
+    landed = normalise_holdings(live).select(*HOLDINGS.names)
+    return union_batches([read_input(spark, data_dir, "holding_history"), landed])

@@ -10,9 +10,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spyhop.functions.periods import midnight, month_end, utc_day, utc_month
+from spyhop.functions.periods import days_of_months, midnight, month_end, utc_day, utc_month
 from spyhop.functions.wallets import PAIR, all_present, canonical_pair, pair_members
-from spyhop.operators.trades import distinct_dates
+from spyhop.operators.trades import distinct_dates, filter_trade_days
 from spyhop.schemas import TOKEN, WASH_PAIRS
 from spyhop.sources.inputs import read_input
 
@@ -159,7 +159,9 @@ def query_filter_repeat_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_filter_pair_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wash pairs of the latest month, which the next blacklist update reads."""
     trades = read_input(spark, data_dir, "trades")
-    return filter_pair_months(wash_trade_pairs(trades), distinct_dates(trades, utc_month())[-1:])
+    latest = distinct_dates(trades, utc_month())[-1:]
+    pairs = wash_trade_pairs(filter_trade_days(trades, days_of_months(latest)))
+    return filter_pair_months(pairs, latest)
 
 
 def query_explode_participants(spark: SparkSession, data_dir: str) -> DataFrame:

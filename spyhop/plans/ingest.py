@@ -16,17 +16,35 @@ from spyhop.operators.trades import (
     has_every_value,
 )
 from spyhop.scale.lineage import materialize, measured
-from spyhop.schemas import DATE, INT, LONG, TEXT, TIMESTAMP, TRADE, TRADE_RESPONSES, TRADES, schema
+from spyhop.schemas import (
+    BOOLEAN,
+    DATE,
+    INT,
+    LONG,
+    TEXT,
+    TIMESTAMP,
+    TRADE,
+    TRADE_RESPONSES,
+    TRADES,
+    schema,
+)
 from spyhop.session import scratch_path
-from spyhop.sources.feed import decode_responses, feed_rows, is_unusable, once_each
+from spyhop.sources.batch_log import BatchLog
+from spyhop.sources.feed import (
+    decode_responses,
+    feed_rows,
+    is_unusable,
+    once_each,
+    screen_responses,
+)
 from spyhop.sources.inputs import input_path, read_input, read_inputs, require_columns, scan_table
 from spyhop.sources.tables import PartitionedTable, VersionedTable
+from spyhop.sources.trade_table import TradeTable
 
 logger = logging.getLogger(__name__)
 
 HISTORY_LOAD = 0
 
-STORED_TRADES = schema(TRADES, response_id=LONG, row_no=INT, day=DATE, load_id=LONG)
 RECEIPTS = schema(
     response_id=LONG,
     address=TEXT,
@@ -34,8 +52,11 @@ RECEIPTS = schema(
     outcome=TEXT,
     rows_before=LONG,
     rows_after=LONG,
+    screened=BOOLEAN,
+    fields_checked=INT,
     charge=LONG,
 )
+DROPPED_ROWS = schema(response_id=LONG, row_no=INT, missing_fields=TEXT, content=TEXT, load_id=LONG)
 
 
 @dataclass(frozen=True)
@@ -57,10 +78,12 @@ class TradeWarehouse:
     """
 
     def __init__(self, spark: SparkSession, warehouse: str):
-        self._trades = PartitionedTable(
-            spark, f"{warehouse}/trades", STORED_TRADES, ["day", "load_id"], ["block_time"]
-        )
+        self._spark, self._warehouse = spark, warehouse
         self._receipts = VersionedTable(spark, f"{warehouse}/loaded_responses", RECEIPTS)
+        self._loaded = BatchLog(self._receipts, ["response_id"])
+        self._bad_rows = PartitionedTable(
+            spark, f"{warehouse}/quarantined_feed_rows", DROPPED_ROWS, ["load_id"]
+        )
         self._bad_responses = VersionedTable(
             spark, f"{warehouse}/quarantined_responses", schema(TRADE_RESPONSES, reason=TEXT)
         )
@@ -71,14 +94,20 @@ class TradeWarehouse:
             spark, f"{warehouse}/backfilled_days", schema(day=DATE, rows_read=LONG)
         )
 
+    def table(self) -> TradeTable:
+        """The table of trades as far as loads have finished, for compacting it."""
+        return TradeTable(self._spark, f"{self._warehouse}/trades", self._receipts.next_version())
+
     def trades(self) -> DataFrame:
         """The history and the trades of all finished loads."""
-        return self._trades.read().where(F.col("load_id") < self._receipts.next_version())
+        return self.table().read()
 
-    def receipts(self) -> DataFrame:
-        """The responses that are loaded, with their outcomes and row counts."""
-        stored = self._receipts.read_versions(self._receipts.versions())
-        return stored.withColumnRenamed("_version", "load_id")
+    def receipts(self, matching: DataFrame | None = None) -> DataFrame:
+        """The responses that are loaded, with their outcomes and row counts.
+
+        With ``matching``, receipts that cannot be of those responses may be left unread.
+        """
+        return self._loaded.read(matching=matching).withColumnRenamed("_version", "load_id")
 
     def quarantined_responses(self) -> DataFrame:
         """The responses that claimed success but were unusable, with the ``reason``."""
@@ -89,11 +118,21 @@ class TradeWarehouse:
         """The incomplete rows that backfills set aside."""
         return self._bad_trades.read()
 
-    def load(self, responses: DataFrame) -> LoadReport:
-        """Store the complete trades of those ``responses`` that are not loaded yet."""
+    def quarantined_feed_rows(self) -> DataFrame:
+        """The rows that screened loads dropped, with their content and the fields they miss."""
+        screened = self.receipts().where("screened")
+        return self._bad_rows.read().join(screened, ["response_id", "load_id"], "left_semi")
+
+    def load(self, responses: DataFrame, screen: bool = False) -> LoadReport:
+        """Store the complete trades of those ``responses`` that are not loaded yet.
+
+        A row must have the declared feed fields. With ``screen`` it must instead have every field
+        that its response carries, and is quarantined if it does not.
+        """
         load_id = self._receipts.next_version()
-        loaded = self.receipts().select("response_id")
-        fresh = decode_responses(once_each(responses).join(loaded, "response_id", "left_anti"))
+        loaded = self.receipts(matching=responses).select("response_id")
+        decode = screen_responses if screen else decode_responses
+        fresh = decode(once_each(responses).join(loaded, "response_id", "left_anti"))
         unusable = is_unusable()
         fresh, counts = measured(
             materialize,
@@ -106,34 +145,47 @@ class TradeWarehouse:
         report = LoadReport(**counts)
         if report.responses:
             origin = {"loaded_at": F.col("fetched_at"), "day": utc_day(), "load_id": F.lit(load_id)}
-            trades = drop_incomplete_rows(feed_rows(fresh)).withColumns(origin)
-            self._trades.sized_for(report.rows_after).replace(trades, load_id=[load_id])
+            rows = feed_rows(fresh).withColumns(origin)
+            if screen:
+                missing = F.array_join("missing", ",").alias("missing_fields")
+                dropped = rows.where(F.size("missing") > 0).select("*", missing)
+                self._bad_rows.replace(dropped, load_id=[load_id])
+            trades = rows.where(F.size("missing") == 0) if screen else drop_incomplete_rows(rows)
+            self.table().loads.sized_for(report.rows_after).replace(trades, load_id=[load_id])
             set_aside = fresh.where(unusable).withColumnRenamed("outcome", "reason")
             self._bad_responses.write_version(load_id, set_aside)
-            self._receipts.write_version(load_id, fresh)
+            self._loaded.append(load_id, fresh.withColumn("screened", F.lit(screen)))
         logger.info("trade load: %s", report)
         return report
 
     def backfill(self, history: DataFrame, check: bool = True, days_per_step: int = 120) -> None:
-        """Store the days of ``history`` that no earlier backfill has finished.
+        """Store the days of ``history`` that are new, or that have gained rows since last time.
 
-        With ``check``, rows that lack a trade column go to quarantine. A stop loses at most one
-        step of ``days_per_step`` days.
+        ``history`` must hold whole days, so one with fewer rows than before is an error. With
+        ``check``, rows that lack a trade column go to quarantine. A stop loses at most one step of
+        ``days_per_step`` days.
         """
         require_columns(history.schema, TRADES, "trade history")
         counts = history.groupBy(utc_day().alias("day")).agg(F.count("*").alias("rows_read"))
-        pending = materialize(counts.join(self._backfilled.read(), "day", "left_anti"))
+        counts = counts.join(self._rows_backfilled().toDF("day", "known"), "day", "left")
+        pending = materialize(counts.where(~F.col("known").eqNullSafe(F.col("rows_read"))))
+        changed = pending.collect()
+        if shrunk := sorted(str(day) for day, rows, known in changed if rows < (known or 0)):
+            raise ValueError(f"the history has fewer rows than are stored for {', '.join(shrunk)}")
         origin = {"response_id": F.lit(None), "row_no": F.lit(None), "load_id": F.lit(HISTORY_LOAD)}
-        rows_by_day = dict(pending.collect())
+        rows_by_day = {day: rows for day, rows, _ in changed}
         for days in batched(sorted(rows_by_day), days_per_step):
             rows = filter_trade_days(history, days).withColumn("day", utc_day())
             if check:
                 self._bad_trades.replace(rows.where(~has_every_value(TRADE)), day=days)
                 rows = rows.where(has_every_value(TRADE))
-            table = self._trades.sized_for(sum(rows_by_day[day] for day in days))
-            table.replace(rows.withColumns(origin), day=days, load_id=[HISTORY_LOAD])
+            count = sum(rows_by_day[day] for day in days)
+            self.table().replace_load(rows.withColumns(origin), HISTORY_LOAD, days, count)
             self._backfilled.append(pending.where(F.col("day").between(days[0], days[-1])))
 
+    def _rows_backfilled(self) -> DataFrame:
+        return self._backfilled.read().groupBy("day").agg(F.max("rows_read").alias("rows_read"))
+
     def reconcile_backfill(self) -> DataFrame:
         """Per day, the rows that backfills read beside those found stored and quarantined."""
         stored = self.trades().where(F.col("load_id") == HISTORY_LOAD).groupBy("day")
@@ -147,7 +199,7 @@ class TradeWarehouse:
         set_aside = set_aside.agg(F.count("*").alias("rows_quarantined"))
         figures = ["rows_stored", "rows_quarantined", "stored_usd"]
         return (
-            self._backfilled.read()
+            self._rows_backfilled()
             .join(stored, "day", "left")
             .join(set_aside, "day", "left")
             .fillna(0, figures)
@@ -178,6 +230,17 @@ def ingest_trades(spark: SparkSession, responses_path: str, warehouse: str) -> D
     return store.trades().select(*TRADE.names)
 
 
+def screen_feed_rows(responses: DataFrame, warehouse: str) -> DataFrame:
+    """Load ``responses`` with screening, and return the verdict on every row screened so far."""
+    store = TradeWarehouse(responses.sparkSession, warehouse)
+    store.load(responses, screen=True)
+    place = "response_id", "row_no"
+    kept = store.trades().selectExpr(*place, "'' AS missing_fields", "true AS kept")
+    dropped = store.quarantined_feed_rows().selectExpr(*place, "missing_fields", "false AS kept")
+    verdicts = kept.union(dropped).join(store.receipts().where("screened"), "response_id")
+    return verdicts.select(*place, "fields_checked", "missing_fields", "kept")
+
+
 def backfill_trade_warehouse(history: DataFrame, warehouse: str) -> DataFrame:
     """Move trade history into the warehouse, setting incomplete rows aside, and reconcile it."""
     store = TradeWarehouse(history.sparkSession, warehouse)
@@ -199,6 +262,12 @@ def query_ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_trades(spark, responses_path, scratch_path(spark, "warehouse"))
 
 
+def query_screen_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each feed row has every field that its response carries, and which it misses."""
+    responses = read_input(spark, data_dir, "trade_responses")
+    return screen_feed_rows(responses, scratch_path(spark, "warehouse"))
+
+
 def query_backfill_trade_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily reconciliation after moving the trade history into a new warehouse."""
     history = read_input(spark, data_dir, "trades")

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from spyhop.functions.periods import on_days, utc_day
 from spyhop.operators.holdings import identified_holdings
 from spyhop.operators.trades import distinct_dates
+from spyhop.scale.lineage import materialize
 from spyhop.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, schema
 from spyhop.session import scratch_path
 from spyhop.sources.inputs import read_input
-from spyhop.sources.tables import VersionedTable
+from spyhop.sources.tables import PartitionedTable, VersionedTable
 
 STATE = ("collection_name", "floor_price", "is_spam")
+STATES = schema(
+    contract_address=TEXT, collection_name=TEXT, floor_price=DOUBLE, is_spam=BOOLEAN, day=DATE
+)
 VERSIONS = schema(
     contract_address=TEXT,
     version=LONG,
@@ -30,9 +34,9 @@ def daily_states(snapshots: DataFrame) -> DataFrame:
 
 
 def merge_states(versions: DataFrame, states: DataFrame) -> DataFrame:
-    """``versions`` continued by ``states``: a change closes one version and opens the next."""
+    """``versions`` continued by later ``states``: a change closes a version and opens one."""
     known = versions.select("contract_address", F.col("valid_from").alias("day"), *STATE)
-    observed = known.join(states, ["contract_address", "day"], "left_anti").unionByName(states)
+    observed = known.unionByName(states)
     # A collection has one row a day at most, so no window grows with the number of holders.
     by_day = Window.partitionBy("contract_address").orderBy("day")
     state = F.struct(*STATE)
@@ -52,10 +56,17 @@ def merge_states(versions: DataFrame, states: DataFrame) -> DataFrame:
 def merge_collection_metadata(snapshots: DataFrame, warehouse: str) -> DataFrame:
     """Merge whole days of holdings into the stored versions, and return all versions.
 
-    New days must come in calendar order. Merging a day again changes nothing.
+    Each day's states are kept, and versions are worked out again from the earliest day merged. So
+    days may come in any order, and merging one again changes nothing.
     """
-    table = VersionedTable(snapshots.sparkSession, f"{warehouse}/collection_metadata", VERSIONS)
-    table.publish(merge_states(table.read(), daily_states(snapshots)))
+    spark = snapshots.sparkSession
+    table = VersionedTable(spark, f"{warehouse}/collection_metadata", VERSIONS)
+    stored = PartitionedTable(spark, f"{warehouse}/collection_states", STATES, ["day"])
+    states = materialize(daily_states(snapshots))
+    if days := distinct_dates(states, F.col("day")):
+        stored.replace(states, day=days)
+        settled = table.read().where(F.col("valid_from") < days[0])
+        table.publish(merge_states(settled, stored.read().where(F.col("day") >= days[0])))
     return table.read()
 
 

@@ -5,19 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from spyhop.operators.usage import (
     QUOTA,
     RESERVE,
-    apply_charges,
-    meter_usage,
     response_charges,
     usage_ledger,
     with_running_usage,
 )
-from spyhop.schemas import LONG, TEXT, schema
+from spyhop.scale.lineage import materialize
+from spyhop.schemas import LONG, TEXT, TIMESTAMP, schema
 from spyhop.session import scratch_path
 from spyhop.sources.feed import decode_responses, once_each
 from spyhop.sources.inputs import read_inputs
 from spyhop.sources.tables import PartitionedTable, publish
 
-CHARGES = schema(response_id=LONG, address=TEXT, charge=LONG)
+CHARGES = schema(response_id=LONG, address=TEXT, fetched_at=TIMESTAMP, charge=LONG)
 
 
 def charges_table(spark: SparkSession, warehouse: str) -> PartitionedTable:
@@ -46,13 +45,15 @@ def update_usage_ledger(
 def ingest_run_report(opening: DataFrame, responses: DataFrame, warehouse: str) -> DataFrame:
     """Publish one line per response: its outcome, its row counts and what it did to the quota.
 
-    Usage starts from ``opening`` plus what this warehouse has charged for other batches.
+    Usage is ``opening`` plus the charges of the responses fetched earlier, whether they are in this
+    batch or in another that this warehouse has charged. Later ones play no part.
     """
+    accounts = materialize(once_each(decode_responses(responses).drop("body", "rows")))
     charged = charges_table(opening.sparkSession, warehouse).read()
-    other_batches = charged.join(responses, "response_id", "left_anti")
-    ledger = apply_charges(opening, meter_usage(other_batches)).drop("charge")
-    accounts = once_each(decode_responses(responses).drop("body", "rows"))
-    report = with_running_usage(accounts, ledger).select(
+    other_batches = charged.join(accounts, "response_id", "left_anti")
+    every_charge = accounts.unionByName(other_batches, allowMissingColumns=True)
+    report = with_running_usage(every_charge, opening).dropna(subset="outcome")
+    report = report.select(
         "response_id",
         "address",
         "owner",

@@ -4,9 +4,9 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from spyhop.functions.money import total
+from spyhop.functions.parsing import ANY_OBJECT, members
 from spyhop.functions.periods import utc_day
 from spyhop.operators.trades import trade_legs
 from spyhop.scale.lineage import materialize
@@ -29,12 +29,13 @@ def page_chain_audit(holding_pages: DataFrame, owner_pages: DataFrame) -> DataFr
 
 def holding_field_drift(pages: DataFrame) -> DataFrame:
     """For each run, how many collections carry each field that any run has sent."""
-    collections = HOLDINGS_SOURCE.elements(MapType(TEXT, TEXT))
+    collections = HOLDINGS_SOURCE.elements(ANY_OBJECT)
     # Every collection also counts under a null field, which gives each run its total.
-    names = F.coalesce(F.array_distinct(F.map_keys("collection")), F.array())
+    names = F.coalesce(F.map_keys("collection"), F.array())
     counts = materialize(
         pages.dropDuplicates(HOLDINGS_SOURCE.page)
         .select("run_ts", F.posexplode_outer(collections).alias("position", "collection"))
+        .withColumn("collection", members(F.col("collection")))
         .withColumn("field", F.explode(F.array_append(names, F.lit(None).cast(TEXT))))
         .groupBy("run_ts", "field")
         .agg(

@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -99,6 +100,8 @@ WHALES = schema(
     bought_rank=LONG,
 )
 HOLDINGS = schema(HOLDING, contract_address=TEXT, floor_price=DOUBLE)
+# Where a stored holding came from, and every field that has no column, as JSON text by name.
+HOLDING_EXTRAS = schema(page_no=INT, element_no=INT, undeclared=MapType(TEXT, TEXT))
 CONTRACT_OWNERS = schema(owner_address=TEXT, contract=TEXT, data_created_at=TEXT)
 
 CONTRACT = "nft_contract_address"

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.scale.lineage import materialize, measured
+from spyhop.schemas import TEXT
 from spyhop.session import is_local, scratch_path
 
 URL_SETTING = "spark.spyhop.jdbc.url"
@@ -34,15 +36,22 @@ class Database:
     prefix: str = ""
     connections: int = 8
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A table, fetched over several connections in ranges of the column ``split_by``."""
-        name, ranges = self.prefix + table, {}
-        if split_by:
+    def read(
+        self, table: str, split_by: str | None = None, around: Sequence[date] = ()
+    ) -> DataFrame:
+        """A table, fetched over several connections in ranges of the column ``split_by``.
+
+        The ranges cover all rows. A caller that filters on some days names them as ``around``, so
+        that it is those days that are split evenly.
+        """
+        name, low, high = self.prefix + table, None, None
+        if around:
+            low, high = f"{min(around)} 00:00:00", f"{max(around)} 23:59:59"
+        elif split_by:
             extremes = f'SELECT MIN("{split_by}") AS "low", MAX("{split_by}") AS "high" FROM {name}'
             as_text = [F.col(bound).cast("string") for bound in ("low", "high")]
             low, high = self._load(query=extremes).select(*as_text).first()
-            if low is not None:
-                ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
+        ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high} if low else {}
         return self._load(dbtable=name, **ranges)
 
     def exists(self, table: str) -> bool:
@@ -127,7 +136,7 @@ class Database:
         rows, seen = measured(materialize, rows, rows=F.count("*"))
         staging = f"staging_{uuid.uuid4().hex}"
         options = self._options(dbtable=staging)
-        if key:
+        if key and rows.schema[key].dataType == TEXT:
             options["createTableColumnTypes"] = f"{key} {_KEY_TYPE}"
         rows.limit(0).write.format("jdbc").options(**options).save()
         try:

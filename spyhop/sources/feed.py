@@ -5,11 +5,20 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from spyhop.functions.parsing import parse_as, parse_document
+from pyspark.sql.types import ArrayType, StructType
+
+from spyhop.functions.parsing import (
+    as_json_text,
+    as_object,
+    evaluated_once,
+    has_value,
+    members,
+    parse_as,
+    parse_document,
+    parse_identifier,
+)
 from spyhop.functions.wallets import all_present
-from spyhop.schemas import FEED_ROW, LONG, TEXT, schema
+from spyhop.schemas import FEED_ROW, LONG, TEXT, TRADE, schema
 from spyhop.sources.inputs import read_input
 
 HTTP_OK = 200
@@ -68,15 +77,16 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     return responses.drop("document")
 
 
-@cache
-def _decoding_steps() -> list[dict[str, Column]]:
-    """The columns to add, in turn. They are slow to build, and every micro-batch needs them."""
-    document = F.when(is_answered(), parse_document(F.col("body"), schema(result=_RESULT)))
-    typed_rows = F.transform(
-        "document.result.rows",
-        lambda row: F.struct(*[parse_as(row[f.name], f.dataType).alias(f.name) for f in FEED_ROW]),
-    )
-    lacks_a_field = reduce(or_, [F.array_max(f"rows.{name}").isNull() for name in FEED_ROW.names])
+def _typed(row: Column, declared: StructType) -> Column:
+    def read(name: str) -> Column:
+        if name == "token_id":
+            return parse_identifier(row[name])
+        return parse_as(row[name], declared[name].dataType)
+
+    return F.struct(*[read(name).alias(name) for name in declared.names])
+
+
+def _figures(lacks_a_field: Column, complete_rows: Column, fields: Column) -> dict[str, Column]:
     outcome = (
         F.when(~is_answered(), "refused")
         .when(F.col("document").isNull(), "broken")
@@ -84,15 +94,63 @@ def _decoding_steps() -> list[dict[str, Column]]:
         .when((F.array_size("rows") > 0) & lacks_a_field, "missing_column")
         .otherwise("loaded")
     )
-    figures = {
+    return {
         "outcome": outcome,
         "rows_before": _length(F.col("rows")),
-        "rows_after": _length(F.filter("rows", is_complete)),
+        "rows_after": _length(complete_rows),
+        "fields_checked": fields,
         "charge": _credits(F.col("document")),
     }
+
+
+@cache
+def _decoding_steps() -> list[dict[str, Column]]:
+    """The columns to add, in turn. They are slow to build, and every micro-batch needs them."""
+    document = F.when(is_answered(), parse_document(F.col("body"), schema(result=_RESULT)))
+    typed_rows = F.transform("document.result.rows", lambda row: _typed(row, FEED_ROW))
+    lacks_a_field = reduce(or_, [F.array_max(f"rows.{name}").isNull() for name in FEED_ROW.names])
+    figures = _figures(lacks_a_field, F.filter("rows", is_complete), F.lit(len(FEED_ROW)))
     return [{"document": document}, {"rows": typed_rows}, figures]
 
 
+def screen_responses(responses: DataFrame) -> DataFrame:
+    """Like :func:`decode_responses`, but a row must have every field that its response carries.
+
+    Those are the trade columns and any other name in any of the response's rows, so a field that
+    the feed adds is checked without being declared. A row comes as its trade columns, the sorted
+    names that it is ``missing``, and, if there are any, its ``content`` as JSON.
+    """
+
+    def screen(element: Column, fields: Column) -> Column:
+        def judge(trade: Column) -> Column:
+            unreadable = F.array(*[F.when(trade[name].isNull(), name) for name in TRADE.names])
+            absent = F.filter("further", lambda name: ~has_value(fields[name]))
+            missing = F.sort_array(F.concat(F.array_compact(unreadable), absent))
+            return trade.withField("missing", missing)
+
+        def with_content(row: Column) -> Column:
+            content = F.coalesce(as_json_text(element), F.lit("null"))
+            return row.withField("content", F.when(F.size(row["missing"]) > 0, content))
+
+        return evaluated_once(evaluated_once(_typed(fields, TRADE), judge), with_content)
+
+    shape = schema(result=schema(_BILLING, rows=ArrayType(TEXT)))
+    document = F.when(is_answered(), parse_document(F.col("body"), shape))
+    objects = F.transform("document.result.rows", lambda element: members(as_object(element)))
+    further = F.array_except(F.flatten(F.transform("objects", F.map_keys)), F.lit(TRADE.names))
+    lacks_a_field = reduce(or_, [F.array_max(f"rows.{name}").isNull() for name in TRADE.names])
+    complete_rows = F.filter("rows", lambda row: F.size(row["missing"]) == 0)
+    return (
+        responses.withColumn("document", document)
+        .withColumn("objects", objects)
+        # Exploded, or Spark might gather the names again for every row that it checks.
+        .withColumn("further", F.explode(F.array(further)))
+        .withColumn("rows", F.zip_with("document.result.rows", "objects", screen))
+        .withColumns(_figures(lacks_a_field, complete_rows, F.array_size("further") + len(TRADE)))
+        .drop("document", "objects", "further")
+    )
+
+
 def _length(array: Column) -> Column:
     return F.coalesce(F.array_size(array), F.lit(0)).cast("long")
 

@@ -5,7 +5,6 @@ Pages land twice, late or never, and stray ones follow the last, so only the *li
 those up to and including the first whose cursor is missing, empty or the same as the one before.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from spyhop.functions.money import total
-from spyhop.functions.parsing import parse_document
+from spyhop.functions.parsing import ANY_OBJECT, as_text, members, parse_document
 from spyhop.scale.ordered import in_order, last_before, running_sum
 from spyhop.schemas import TEXT, schema
 from spyhop.sources.inputs import read_input
@@ -54,9 +53,10 @@ class PagedSource:
         """The columns that identify a page. Rows that are equal in them are copies."""
         return [*self.chain, "page_no"]
 
-    def elements(self, element: DataType) -> Column:
-        """The array in a page's body; null if the body is broken or lacks it."""
-        return parse_document(F.col("body"), schema(**{self.array: ArrayType(element)}))[self.array]
+    def elements(self, element: DataType, exact_numbers: bool = False) -> Column:
+        """The array of marked values in a page's body; null if the body is broken or lacks it."""
+        shape = schema(**{self.array: ArrayType(element)})
+        return parse_document(F.col("body"), shape, exact_numbers)[self.array]
 
     def heads(self, pages: DataFrame, **figures: Column) -> DataFrame:
         """One narrow row per distinct page: ``broken``, ``cursor`` and the count of ``elements``.
@@ -66,7 +66,7 @@ class PagedSource:
         """
         shape = schema(pageKey=TEXT, page_key=TEXT, **{self.array: ArrayType(self.brief_element)})
         parsed = pages.withColumn("document", parse_document(F.col("body"), shape))
-        cursor = F.coalesce("document.pageKey", "document.page_key")
+        cursor = as_text(F.coalesce("document.pageKey", "document.page_key"))
         return (
             parsed.withColumn("items", F.col("document")[self.array])
             .select(
@@ -135,18 +135,26 @@ HOLDINGS_SOURCE = PagedSource("owner_address", "collections", schema(isSpam=TEXT
 OWNERS_SOURCE = PagedSource("contract", "owners", TEXT)
 
 
-def scan_holding_pages(pages: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+def holding_elements(pages: DataFrame) -> DataFrame:
+    """One row per collection on each page: its ``element_no`` and its marked ``fields``."""
+    elements = F.posexplode(HOLDINGS_SOURCE.elements(ANY_OBJECT, exact_numbers=True))
+    numbered = pages.select("*", elements.alias("element_no", "fields")).drop("body")
+    return numbered.withColumn("fields", members(F.col("fields")))
+
+
+def scan_holding_pages(pages: DataFrame) -> DataFrame:
     """One row per collection on each page, with the service's field names and text values.
 
-    Nested objects come as JSON. ``extra_fields`` names undeclared fields to read as well.
+    Nested objects come as JSON.
     """
-    element = schema(**dict.fromkeys([*COLLECTION_FIELDS, *extra_fields], TEXT))
-    return pages.select("*", F.inline(HOLDINGS_SOURCE.elements(element))).drop("body")
+    texts = {name: as_text(F.col("fields")[name]) for name in COLLECTION_FIELDS}
+    return holding_elements(pages).withColumns(texts).drop("element_no", "fields")
 
 
 def scan_owner_pages(pages: DataFrame) -> DataFrame:
     """One row per owner on each page, exactly as listed."""
-    return pages.withColumn("owner_address", F.explode(OWNERS_SOURCE.elements(TEXT))).drop("body")
+    owners = pages.withColumn("owner_address", F.explode(OWNERS_SOURCE.elements(TEXT)))
+    return owners.withColumn("owner_address", as_text(F.col("owner_address"))).drop("body")
 
 
 def lookup_pages_by_key(pages: DataFrame, keys: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Each table expects one writer at a time. Nothing here deletes a path: a rerun ha
 the partitions that it writes, and a table that changes as a whole gets a new numbered folder.
 """
 
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -55,8 +56,14 @@ class PartitionedTable:
         """The same table, about to be given this many ``rows`` in all."""
         return replace(self, small_partitions=rows <= _ROWS_THAT_FIT_ONE_FILE)
 
+    def existing(self) -> Self:
+        """The table, for a job that takes it as input: one that was never written is an error."""
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self
+
     def read(self) -> DataFrame:
-        """The stored rows. A column that older files lack reads as null."""
+        """The stored rows, if any. A column that older files lack reads as null."""
         if not files.exists(self.spark, self.path):
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
@@ -104,7 +111,11 @@ class PartitionedTable:
     def _stored_subfolders(self, scope: Mapping[str, Collection]) -> set[str]:
         if not scope or not set(scope) <= set(self.partition_by):
             raise ValueError(f"name the partitions to replace by some of {self.partition_by}")
-        choices = {name: "{" + ",".join(map(str, values)) + "}" for name, values in scope.items()}
+        # A single value is given without braces, which would have all its siblings listed.
+        choices = {
+            name: ("{}" if len(values) == 1 else "{{{}}}").format(",".join(map(str, values)))
+            for name, values in scope.items()
+        }
         pattern = self._subfolder(choices.get(name, "*") for name in self.partition_by)
         found = files.matching(self.spark, f"{self.path}/{pattern}")
         return {"/".join(path.split("/")[-len(self.partition_by) :]) for path in found}
@@ -121,6 +132,10 @@ class Progress:
         """The steps marked so far."""
         return set(files.children(self.spark, self.path))
 
+    def has_finished(self, step: str) -> bool:
+        """Whether one step is marked."""
+        return files.exists(self.spark, f"{self.path}/{step}")
+
     def mark(self, step: str) -> None:
         """Record that everything ``step`` writes is in place."""
         files.touch(self.spark, f"{self.path}/{step}")
@@ -128,22 +143,40 @@ class Progress:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Numbered folders of rows. A version is visible only once it has been written in full."""
+    """Numbered folders of rows. A version is visible only once it has been written in full.
+
+    Versions count up from 0 or 1, so the last is found without listing them all. Set ``has_gaps``
+    for a table that skips numbers.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    has_gaps: bool = False
+
+    def versions(self, before: int | None = None) -> Sequence[int]:
+        """The numbers of the finished versions, or of those ``before`` one, in ascending order."""
+        found = sorted(map(int, self._progress().finished())) if self.has_gaps else self._probed()
+        return found if before is None else found[: bisect_left(found, before)]
+
+    def _probed(self) -> range:
+        def is_missing(version: int) -> bool:
+            return not self._progress().has_finished(str(version))
 
-    def versions(self) -> list[int]:
-        """The numbers of the finished versions, in ascending order."""
-        return sorted(map(int, self._progress().finished()))
+        first = beyond = int(is_missing(0))
+        while not is_missing(beyond):
+            beyond = 2 * beyond + 1
+        return range(first, bisect_left(range(beyond), True, first, key=is_missing))
 
     def next_version(self) -> int:
         """The number after the last finished version. A write that was stopped gets it again."""
-        return max(self.versions(), default=0) + 1
+        return max(self.versions()[-1:], default=0) + 1
 
     def write_version(self, version: int, rows: DataFrame) -> None:
         """Store ``rows`` as ``version``, in place of an earlier attempt at the same version."""
+        follows_on = version <= 1 or self._progress().has_finished(str(version - 1))
+        if not (follows_on or self.has_gaps):
+            raise ValueError(f"{self.path} lacks version {version - 1}, so {version} cannot follow")
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         typed.write.mode("overwrite").parquet(f"{self.path}/_version={version}")
         self._progress().mark(str(version))

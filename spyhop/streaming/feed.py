@@ -49,13 +49,15 @@ def start_usage_meter(
     a batch touches are metered again from their own charges.
     """
     spark = responses.sparkSession
-    charges = KeyedTable(spark, f"{warehouse}/metered_responses", _CHARGES, ["response_id"])
+    charges = KeyedTable(
+        spark, f"{warehouse}/metered_responses", _CHARGES, ["response_id"], bucket_by=["address"]
+    )
     meter = usage_meter_table(spark, warehouse)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(response_charges(batch).join(ledger, "address", "left_semi"))
         charges.upsert(arrived, batch_id)
-        touched = charges.read(matching=arrived.select("address").distinct())
+        touched = materialize(charges.read(matching=arrived.select("address").distinct()))
         ran_out = has_quota("before_usage") & ~has_quota("after_usage")
         readings = with_running_usage(touched, ledger).groupBy("address")
         readings = readings.agg(

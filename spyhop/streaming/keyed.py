@@ -9,29 +9,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spyhop.operators.trades import distinct_dates
-from spyhop.scale.joins import join_null_safe
-from spyhop.scale.lineage import materialize
 from spyhop.schemas import BOOLEAN, schema
 from spyhop.sources import files
+from spyhop.sources.batch_log import BatchLog
 from spyhop.sources.tables import VersionedTable, empty_frame
 
 # A row with this column set to true takes its key out of a table.
 REMOVED = "_removed"
 
 
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
+    return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
 def _in_force(changes: DataFrame, keys: Sequence[str], matching: DataFrame | None) -> DataFrame:
     if matching is not None:
         changes = changes.join(matching, matching.columns, "left_semi")
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"))
-    newest = changes.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
-    return newest.where(~F.col(REMOVED).eqNullSafe(True))
+    return _newest(changes, keys).where(~F.col(REMOVED).eqNullSafe(True))
 
 
 class KeyedTable:
     """A table in which a batch's rows replace all earlier rows that have the same ``keys``.
 
-    A batch writes only its own rows, under its own number, so repeating it changes nothing. Every
-    ``compact_every`` batches the whole table is written out, and reads start from there.
+    A batch writes only its own rows, under its own number, so repeating it changes nothing. Batches
+    are merged ``compact_every`` at a time into buckets of ``bucket_by``, by default the keys. Every
+    batch of the stream must be stored, unless the table ``has_gaps``.
     """
 
     def __init__(
@@ -41,37 +44,31 @@ class KeyedTable:
         declared: StructType,
         keys: Sequence[str],
         compact_every: int = 16,
+        bucket_by: Sequence[str] = (),
+        has_gaps: bool = False,
     ):
-        self._log = VersionedTable(spark, path, schema(declared, **{REMOVED: BOOLEAN}))
+        batches = VersionedTable(spark, path, schema(declared, **{REMOVED: BOOLEAN}), has_gaps)
+        self._log = BatchLog(batches, bucket_by or keys, compact_every)
         self._columns = declared.names
         self._keys = list(keys)
-        self._compact_every = compact_every
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a batch.
 
         ``matching`` has some of the key columns and narrows the read to the rows that it names.
         """
-        return _in_force(self.changes(before), self._keys, matching).select(*self._columns)
+        changes = self.changes(before, matching)
+        return _in_force(changes, self._keys, matching).select(*self._columns)
 
-    def changes(self, before: int | None = None) -> DataFrame:
-        """Every row written since the last compaction, with its batch as ``_version``."""
-        batches = [batch for batch in self._log.versions() if before is None or batch < before]
-        last_whole = max(filter(self._is_whole, batches), default=0)
-        return self._log.read_versions(batch for batch in batches if batch >= last_whole)
+    def changes(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows among which :meth:`read` picks the newest, with their batch as ``_version``."""
+        return self._log.read(before, matching)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        if self._is_whole(batch_id):
-            rows = materialize(rows)
-            untouched = join_null_safe(self.read(before=batch_id), rows, self._keys, "left_anti")
-            rows = rows.unionByName(untouched, allowMissingColumns=True)
-        self._log.write_version(batch_id, rows)
-
-    def _is_whole(self, batch_id: int) -> bool:
-        return batch_id > 0 and batch_id % self._compact_every == 0
+        self._log.append(batch_id, rows, lambda changes: _newest(changes, self._keys))
 
 
 class MonthlyState:
@@ -95,8 +92,9 @@ class MonthlyState:
         stored = sorted(set(months) & set(self.months()))
         if not stored:
             return empty_frame(self._spark, self._declared)
-        changes = reduce(DataFrame.union, [self._table(month).changes(before) for month in stored])
-        return _in_force(changes, self._keys, matching).select(*self._declared.names)
+        changes = [self._table(month).changes(before, matching) for month in stored]
+        in_force = _in_force(reduce(DataFrame.union, changes), self._keys, matching)
+        return in_force.select(*self._declared.names)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch, which are read once per month and so best materialized."""
@@ -104,4 +102,5 @@ class MonthlyState:
             self._table(month).upsert(rows.where(F.col("month") == month), batch_id)
 
     def _table(self, month: date) -> KeyedTable:
-        return KeyedTable(self._spark, f"{self._path}/{month}", self._declared, self._keys)
+        path = f"{self._path}/{month}"
+        return KeyedTable(self._spark, path, self._declared, self._keys, has_gaps=True)

@@ -127,20 +127,22 @@ def start_token_owners(
     trades: DataFrame, warehouse: str, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep each token's latest sale. An older sale that arrives later only adds to the count."""
-    sale = F.struct(
-        F.col("block_time").alias("acquired_at"),
-        F.col("buyer").alias("holder"),
-        F.col("amount_usd").alias("paid_usd"),
+    table = token_owners_table(trades.sparkSession, warehouse)
+    sales = trades.where(all_present(*TOKEN, "buyer")).select(
+        *TOKEN, "buyer", "block_time", "amount_usd", F.lit(1)
     )
-    owners = (
-        trades.where(all_present(*TOKEN, "buyer"))
-        .groupBy(*TOKEN)
-        .agg(F.max(sale).alias("latest"), F.count("*").alias("trade_count"))
-        .select(*TOKEN, "latest.*", "trade_count")
-    )
-    upsert = token_owners_table(trades.sparkSession, warehouse).upsert
-    writer = owners.writeStream.outputMode("update").foreachBatch(upsert)
-    return [start(writer, warehouse, "token_owners", every)]
+
+    def per_token(rows: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("acquired_at", "holder", "paid_usd")).alias("latest")
+        tokens = rows.groupBy(*TOKEN).agg(latest, F.sum("trade_count").alias("trade_count"))
+        return tokens.select(*TOKEN, "latest.*", "trade_count")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(per_token(batch.toDF(*_TOKEN_OWNERS.names)))
+        known = table.read(before=batch_id, matching=arrived.select(*TOKEN))
+        table.upsert(per_token(arrived.unionByName(known)), batch_id)
+
+    return [start(sales.writeStream.foreachBatch(update), warehouse, "token_owners", every)]
 
 
 def query_stream_daily_whales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spyhop.functions.parsing import parse_as
 from spyhop.scale.lineage import materialize
 from spyhop.scale.ranking import top_k
 from spyhop.schemas import BOOLEAN, INT, LONG, TEXT, TIMESTAMP, schema
@@ -29,16 +30,22 @@ def start_page_chains(
 ) -> list[StreamingQuery]:
     """Switch each wallet to a newer snapshot in the batch that brings its last missing page."""
     spark = pages.sparkSession
-    landed = KeyedTable(spark, f"{warehouse}/page_heads", _HEADS, HOLDINGS_SOURCE.page)
+    landed = KeyedTable(
+        spark,
+        f"{warehouse}/page_heads",
+        _HEADS,
+        HOLDINGS_SOURCE.page,
+        bucket_by=HOLDINGS_SOURCE.chain,
+    )
     snapshots = current_snapshots_table(spark, warehouse)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spam = F.array_size(F.filter("items", lambda item: item["isSpam"] == "true"))
+        spam = F.array_size(F.filter("items", lambda item: parse_as(item["isSpam"], BOOLEAN)))
         arrived = materialize(HOLDINGS_SOURCE.heads(batch, spam_collections=spam))
         landed.upsert(arrived, batch_id)
         touched = arrived.select(*HOLDINGS_SOURCE.chain).distinct()
         complete = (
-            HOLDINGS_SOURCE.chains(landed.read(matching=touched), "spam_collections")
+            HOLDINGS_SOURCE.chains(materialize(landed.read(matching=touched)), "spam_collections")
             .where("complete")
             .withColumnsRenamed({"live_pages": "pages", "elements": "collections"})
             .select(*_SNAPSHOTS.names)

@@ -5,6 +5,8 @@ import pytest
 from spyhop.operators.usage_sql import USAGE_LEDGER
 from spyhop.operators.whales_sql import DAILY_WHALES
 from spyhop.plans import (
+    compaction,
+    compaction_sql,
     database,
     database_sql,
     holdings,
@@ -27,6 +29,7 @@ from spyhop.plans import (
 from tests.compare import assert_matches_sql
 
 SQL = {
+    compaction.query_compact_trade_warehouse: compaction_sql.COMPACTED_DAYS,
     database.query_publish_marts_to_database: database_sql.PUBLISHED_ROW_COUNTS,
     holdings.query_seller_holdings: holdings_sql.SELLER_HOLDINGS,
     holdings.query_buyer_holdings: holdings_sql.BUYER_HOLDINGS,

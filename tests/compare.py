@@ -10,16 +10,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spyhop.schemas import INPUT_TABLES
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB session in UTC with the tables of ``data_dir`` as views."""
     database = duckdb.connect()
     database.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return database
 
 

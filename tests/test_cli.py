@@ -68,3 +68,20 @@ def test_any_query_can_be_listed_and_saved(spark, data_dir, tmp_path, capsys):
     output = str(Path(tmp_path, "result"))
     main(["query", "first_flagged_date", "--data", data_dir, "--output", output])
     assert rows_of(spark.read.parquet(output), "participant") == [("x",), ("y",)]
+
+
+def test_a_missing_stored_input_fails_the_job(spark, data_dir, warehouse):
+    with pytest.raises(FileNotFoundError, match="trades"):
+        main(["wash-pairs", "--months", "2024-04", "--warehouse", warehouse])
+    main(["backfill", "--trades", f"{data_dir}/trades.parquet", "--warehouse", warehouse])
+    with pytest.raises(FileNotFoundError, match="blacklist"):
+        main(["whales", "--days", "2024-04-01", "--warehouse", warehouse])
+
+
+def test_compacting_prints_the_folders_that_it_supersedes(spark, data_dir, warehouse, capsys):
+    landed = f"{data_dir}/trade_responses.parquet"
+    main(["backfill", "--trades", f"{data_dir}/trades.parquet", "--warehouse", warehouse])
+    main(["screen", "--trade-responses", landed, "--warehouse", warehouse])
+    main(["compact", "--days", "2024-04-01", "--warehouse", warehouse])
+    printed = capsys.readouterr().out.split()
+    assert [Path(line).name for line in printed] == ["load_id=0", "load_id=1"]

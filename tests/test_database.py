@@ -6,9 +6,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
+from spyhop.plans.database import publish_marts
 from spyhop.schemas import DATE, LONG, TEXT, TIMESTAMP, schema
 from spyhop.sources.database import trial_database
-from tests.builders import at
+from tests.builders import at, collection, frame, holding_page, response, trade
 from tests.compare import rows_of
 
 ROWS = schema(name=TEXT, day=DATE, amount=LONG)
@@ -59,3 +60,26 @@ def test_rows_that_a_retried_task_wrote_twice_are_not_published(spark, database,
     monkeypatch.setattr(DataFrameWriter, "save", save_with_one_retry)
     database.append("retried", spark.createDataFrame([("a", ONE, 1)], ROWS))
     assert (rows_of(database.read("retried")), len(calls)) == ([("a", ONE, 1)], 3)
+
+
+def test_two_publishes_keep_both_periods_and_both_charges(spark, database):
+    washed = [trade("2024-01-01", "x", "y"), trade("2024-01-31 23:59", "y", "x")]
+    honest = [trade("2024-01-02", "a", "x", 5), trade("2024-02-02", "b", "y", 7)]
+    database.append("trades", frame(spark, "trades", washed + honest))
+    opening = frame(spark, "usage_ledger", [{"address": "key_a", "usage": 100}])
+
+    def publish(day: date, seller: str, datapoints: int) -> None:
+        page = holding_page(seller, 0, [collection()], run=str(day))
+        pages = frame(spark, "holding_pages", [page])
+        responses = frame(spark, "trade_responses", [response(day.month, [], datapoints)])
+        publish_marts(database, pages, opening, responses, [day])
+
+    publish(TWO, "a", 1000)
+    assert rows_of(database.read("whales"), "address") == [("a",)]
+    for _ in range(2):
+        publish(date(2024, 2, 2), "b", 20_000)
+    assert rows_of(database.read("whales"), "address", "total_sold_amount") == [("a", 5), ("b", 7)]
+    assert rows_of(database.read("wash_pairs"), "participant1", "trade_count") == [("x", 2)]
+    assert rows_of(database.read("blacklist")) == [("x", ONE), ("y", ONE)]
+    assert rows_of(database.read("seller_holdings"), "owner_address") == [("a",), ("b",)]
+    assert rows_of(database.read("usage_ledger"), "usage") == [(121,)]

@@ -1,5 +1,6 @@
 """Column expressions: periods in UTC, and reading values from text."""
 
+import json
 from datetime import UTC, date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -72,7 +73,9 @@ def test_a_document_is_whole_or_broken_and_a_misshapen_part_spoils_only_itself(s
     shape = schema(rows=ArrayType(schema(a=TEXT)), n=TEXT)
     # The damaged documents are made up for this test.
     broken = ['{"n": 1', '{"n": 1} x', '{"n": 1}}', "{'n': 1}", '{"rows": [{"a": tru}]}', "", None]
+    broken += ['{"n": 1},"x":1', '{"n": 1},{"ended":true}]}', '{"n": 1}],"x":[1', '1,"ended"]']
     expected = dict.fromkeys(broken) | {
+        '{"rows": "[{}]", "n": 2}': {"rows": None, "n": "2"},
         '{"rows": [{"a": 1}, 5], "n": 2}': {"rows": [{"a": "1"}, {"a": None}], "n": "2"},
         '{"rows": {"a": 1}, "n": 2}': {"rows": None, "n": "2"},
         '{"n": ' + "9" * 78 + "}": {"rows": None, "n": "9" * 78},
@@ -82,9 +85,31 @@ def test_a_document_is_whole_or_broken_and_a_misshapen_part_spoils_only_itself(s
     assert evaluate(spark, lambda body: parsing.parse_document(body, shape), expected) == expected
 
 
-def test_a_plain_string_is_quoted_as_json(spark):
-    expected = {'a "b"': r'"a \"b\""', '{"a":1}': '{"a":1}', "1.5": "1.5", None: None}
-    assert evaluate(spark, parsing.as_json_text, expected) == expected
+def read_field(read, exact_numbers: bool = False):
+    """An expression that sends its text as a field of a document and has ``read`` read it back."""
+
+    def expression(text):
+        body = F.concat(F.lit('{"field": '), text, F.lit("}"))
+        return read(parsing.parse_document(body, schema(field=TEXT), exact_numbers)["field"])
+
+    return expression
+
+
+def test_only_a_string_is_text_and_an_integer_also_an_identifier(spark):
+    strings = {json.dumps(text): text for text in ["", " a ", "false", "[]", '"NaN"', 'é\\" \\']}
+    strings[r'"\u0022 \\u0022"'] = r'" \u0022'
+    others = dict.fromkeys(['{"a": 1}', "[]", "false", "Infinity", "NaN", "1.5", "null", "7"])
+    as_text = read_field(lambda value: parsing.parse_as(value, TEXT))
+    assert evaluate(spark, as_text, strings | others) == strings | others
+    identifiers = strings | others | {"7": "7", "9" * 78: "9" * 78}
+    assert evaluate(spark, read_field(parsing.parse_identifier), identifiers) == identifiers
+
+
+def test_json_text_keeps_type_and_digits(spark):
+    strings = map(json.dumps, ['a "b"', "123", "null", "[pending] art", "#1.5", '1.5, " "#2"'])
+    nested = r'{"a":0.123456789012345678901,"":["","\" 1.5]","\\",-2E+400,{"#":true}]}'
+    expected = {text: text for text in [*strings, nested, '{"a":1}', "1.5"]} | {"null": None}
+    assert evaluate(spark, read_field(parsing.as_json_text, True), expected) == expected
 
 
 def test_exact_sums_do_not_drift(spark):

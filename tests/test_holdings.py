@@ -104,3 +104,17 @@ def test_merging_a_day_closes_changed_versions_and_can_be_repeated(spark, wareho
     assert merge(1, 2) == [(1, 5.0, 1, None)]
     assert merge(4) == [(1, 5.0, 1, 4), (2, None, 4, None)]
     assert merge(5) == merge(5) == merge(2) == [(1, 5.0, 1, 4), (2, None, 4, 5), (3, 5.0, 5, None)]
+
+
+def test_a_late_day_takes_its_place_among_the_versions(spark, warehouse):
+    for floors in ({1: 5.0, 3: 5.0}, {2: 9.0}):
+        rows = [holding("w", "c", f"2024-03-0{day}", floor=floor) for day, floor in floors.items()]
+        versions = merge_collection_metadata(frame(spark, "holding_history", rows), warehouse)
+    assert rows_of(versions, "version", "floor_price") == [(1, 5.0), (2, 9.0), (3, 5.0)]
+
+
+def test_strings_that_look_like_other_json_stay_strings(spark, warehouse):
+    values = ['"123"', '"null"', '"[pending] art"', "[0.123456789012345678901]"]
+    body = '{"collections": [' + ",".join('{"image": ' + value + "}" for value in values) + "]}"
+    pages = frame(spark, "holding_pages", [holding_page("w", 0, [], body=body)])
+    assert rows_of(holdings.load_all_holdings(pages, warehouse), "image") == sorted(zip(values))

@@ -10,11 +10,12 @@ from pyspark.errors import PySparkException
 from spyhop.operators.trades import query_sort_trades_by_time, select_trade_columns
 from spyhop.operators.usage import response_charges
 from spyhop.plans.ingest import LoadReport, TradeWarehouse, ingest_trades
+from spyhop.plans.refresh import refresh_all_marts
 from spyhop.plans.usage import ingest_run_report, update_usage_ledger
 from spyhop.sources.feed import scan_trade_responses
 from spyhop.sources.inputs import SchemaMismatch, input_path, read_input
 from spyhop.sources.tables import PartitionedTable, VersionedTable
-from tests.builders import Stopped, feed_row, frame, response, stop_once, trade
+from tests.builders import Stopped, feed_row, frame, response, stop_once, trade, write_tables
 from tests.compare import rows_of
 
 
@@ -140,3 +141,41 @@ def test_overlapping_batches_charge_each_response_once(spark, warehouse):
     assert rows_of(spent.drop("owner"))[0] == ("key_a", 3, 2001, False, None)
     report = ingest_run_report(opening, responses(spark, response(5)), warehouse)
     assert rows_of(report, "response_id", "before_usage", "after_usage") == [(5, 2000, 2001)]
+
+
+def test_a_report_is_the_same_after_later_batches_are_charged(spark, warehouse):
+    opening = frame(spark, "usage_ledger", [{"address": "key_a", "usage": 100}])
+    first, second = response(9, fetched="2024-04-01"), response(2, [], 50_000, "2024-04-02")
+    lines = []
+    for batch in (first, second, first):
+        update_usage_ledger(opening, responses(spark, batch), warehouse)
+        report = ingest_run_report(opening, responses(spark, batch), warehouse)
+        lines += rows_of(report, "before_usage", "after_usage")
+    assert lines == [(100, 101), (101, 151), (100, 101)]
+
+
+def test_values_of_the_wrong_type_and_trailing_text_are_not_stored(spark, warehouse):
+    # The damaged rows and body are made up for this test.
+    rows = [feed_row(buyer={"a": 1}), feed_row(seller=[]), feed_row(buyer=False)]
+    rows += [feed_row(market=float("inf")), feed_row(token_id=1.5), feed_row(buyer="false")]
+    trailing = response(2, body=response(2, [feed_row()])["body"] + ',"x":1')
+    store = TradeWarehouse(spark, warehouse)
+    store.load(responses(spark, response(1, rows), trailing))
+    assert rows_of(store.trades(), "row_no", "buyer") == [(5, "false")]
+    assert rows_of(store.receipts(), "outcome", "charge") == [("broken", 0), ("loaded", 1)]
+
+
+def test_a_later_refresh_takes_up_late_trades_of_stored_days(spark, tmp_path, warehouse):
+    history = [trade("2024-01-01", "a", "b"), trade("2024-01-02", "c", "d")]
+    before = write_tables(tmp_path / "before", trades=history)
+    after = write_tables(tmp_path / "after", trades=[*history, trade("2024-01-02", "x", "y", 9e6)])
+    store = TradeWarehouse(spark, warehouse)
+    refresh_all_marts(spark, before, warehouse, "first")
+    unchanged_day = {path for path in store.trades().inputFiles() if "2024-01-01" in path}
+
+    whales = rows_of(refresh_all_marts(spark, after, warehouse, "second"))
+    assert whales == rows_of(refresh_all_marts(spark, after, str(tmp_path / "fresh"), "first"))
+    assert len(whales) == 6
+    assert unchanged_day and unchanged_day <= set(store.trades().inputFiles())
+    with pytest.raises(ValueError, match="fewer rows than are stored for 2024-01-02"):
+        store.backfill(read_input(spark, before, "trades"))

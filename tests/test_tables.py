@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spyhop.schemas import DATE, LONG, TEXT, TIMESTAMP, schema
+from spyhop.sources import files
 from spyhop.sources.inputs import SchemaMismatch, scan_table
 from spyhop.sources.tables import PartitionedTable, Progress, VersionedTable, read_published
 from spyhop.streaming.keyed import REMOVED, KeyedTable, MonthlyState
@@ -66,7 +67,7 @@ def test_an_unfinished_version_leaves_the_old_one_in_force(spark, warehouse, mon
         table.publish(renamed)
     assert rows_of(table.read()) == rows_of(read_published(spark, warehouse)) == [("old", ONE)]
     table.publish(renamed)
-    assert (rows_of(table.read()), table.versions()) == ([("new", ONE)], [1, 2])
+    assert (rows_of(table.read()), list(table.versions())) == ([("new", ONE)], [1, 2])
 
 
 def test_upserts_replace_by_key_across_repeats_and_compaction(spark, warehouse):
@@ -95,3 +96,30 @@ def test_monthly_state_opens_only_the_months_asked_for(spark, warehouse):
     rows = state.read([february, date(2024, 3, 1)], before=1)
     assert (state.months(), rows_of(rows)) == ([ONE, february], [("a", february)])
     assert all(f"/{february}/" in path for path in rows.inputFiles())
+
+
+def test_a_small_batch_opens_only_its_own_buckets_of_merged_runs(spark, warehouse, monkeypatch):
+    table = KeyedTable(spark, warehouse, ROWS, ["name"], compact_every=2)
+
+    def upsert(batch_id: int) -> None:
+        rows = [(str(name), date(2024, 1, batch_id + 1)) for name in range(batch_id, 100)]
+        table.upsert(spark.createDataFrame(rows, ROWS), batch_id)
+
+    for batch_id in range(5):
+        upsert(batch_id)
+    stop_once(monkeypatch, files, "touch", lambda _, path: "_runs" in path)
+    with pytest.raises(Stopped):
+        upsert(5)
+    before_the_merge = rows_of(table.read())
+    upsert(5)
+    assert rows_of(table.read()) == before_the_merge and len(table.read().inputFiles()) > 20
+    one = table.read(matching=spark.sql("SELECT '2' AS name"))
+    assert rows_of(one) == [("2", THREE)]
+    assert sorted(path.split("/")[-3] for path in one.inputFiles()) == ["0-3", "4-5"]
+
+
+def test_a_skipped_version_is_refused_and_a_missing_input_is_an_error(spark, warehouse):
+    with pytest.raises(FileNotFoundError):
+        PartitionedTable(spark, warehouse, ROWS).existing()
+    with pytest.raises(ValueError, match="lacks version 4"):
+        VersionedTable(spark, warehouse, ROWS).write_version(5, spark.createDataFrame([], ROWS))
