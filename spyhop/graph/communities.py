@@ -1,18 +1,24 @@
 """Communities of wallets that trade mostly among themselves.
 
-This is the local-moving phase of the Louvain method (Blondel and others, 2008), with many
-wallets moving at once. Chance comes from hashes, so the same trades give the same communities.
+This is the Louvain method (Blondel and others, 2008), with many nodes moving at once. Nodes move
+between communities, the communities are contracted to nodes, and so on until no two are worth
+merging. A sweep counts only if it raises the exact modularity, so the search ends without a limit
+on sweeps or levels. Chance comes from hashes, so the same trades give the same communities.
 """
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from itertools import count
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.functions.money import total
 from spyhop.graph.edges import Edges, partner_legs, trade_links
-from spyhop.scale.joins import join_group_figures
-from spyhop.scale.lineage import materialize, materialize_as_table, measured
+from spyhop.scale.joins import GroupFigures, join_group_figures, join_lookup
+from spyhop.scale.lineage import materialize_as_table, measured
 from spyhop.scale.ranking import top_k
 from spyhop.schemas import CONTRACT
 from spyhop.sources.inputs import read_input
@@ -20,95 +26,151 @@ from spyhop.sources.inputs import read_input
 logger = logging.getLogger(__name__)
 
 # If every wallet moved at once, neighbours would keep swapping places.
-_MOVING_SHARE = 0.7
-_MIN_GAIN = 0.002
-_PATIENCE = 2
-# Below this modularity, a grouping is commonly held to show no real structure.
-_WEAK_MODULARITY = 0.3
+_MOVING_SHARE = 0.8
+# Once a sweep gains less than this, contracting is the quicker way on.
+_SLOW_GAIN = 0.005
 
 
-def wallet_communities(trades: DataFrame, max_sweeps: int = 20) -> DataFrame:
-    """Each linked wallet with its community, named by its least address, and that one's size.
+@dataclass(frozen=True)
+class _Grouping:
+    """Each node's ``community`` and ``choice``. The score is modularity in whole units."""
 
-    Wallets start out grouped by the collection that they trade most, which saves many sweeps.
-    Where collections say little, a second search starts from every wallet on its own.
-    """
-    links = materialize(trade_links(trades))
-    # Each edge carries the degree of its far end, which that wallet needs to weigh a move.
-    degrees = links.groupBy("counterparty").agg(F.count("*").alias("degree"))
-    with Edges(join_group_figures(links, degrees, ["counterparty"], "degree")) as edges:
-        seeded = edges.degrees.join(_most_traded_collections(trades), "address")
-        modularity, labels = _improve(edges, _grouped_by(seeded, CONTRACT), max_sweeps)
-        if modularity < _WEAK_MODULARITY:
-            unseeded = _improve(edges, _grouped_by(edges.degrees, "address"), max_sweeps)
-            if unseeded[0] > modularity:
-                modularity, labels = unseeded
-    logger.info("wallet communities: modularity %.4f", modularity)
-    communities = labels.groupBy("community").agg(
-        F.min("address").alias("community_id"), F.count("*").alias("community_wallets")
-    )
-    members = join_group_figures(labels, communities, ["community"], "community_wallets")
-    return members.select("address", "community_id", "community_wallets")
+    nodes: DataFrame
+    score: int
+    restless: int
+    keenest: int | None
 
 
-def _most_traded_collections(trades: DataFrame) -> DataFrame:
+def wallet_communities(trades: DataFrame) -> DataFrame:
+    """Each linked wallet with its community, named by its least address, and that one's size.
+
+    Two searches always run, and the better one counts. One starts from the wallets grouped by the
+    collection that they trade most, and so can only improve on that grouping. The other starts
+    from every wallet on its own, and so can find communities within a collection.
+    """
+    ends = [F.xxhash64(end).alias(end) for end in ("address", "counterparty")]
+    links = trade_links(trades).select(*ends, F.lit(1).cast("long").alias("weight"))
+    links, seen = measured(materialize_as_table, links, ends=F.count("*"))
     counts = partner_legs(trades).groupBy("address", CONTRACT).count()
-    return top_k(counts, ["address"], [F.desc("count"), F.asc_nulls_last(CONTRACT)], 1)
-
-
-def _grouped_by(wallets: DataFrame, column: str) -> DataFrame:
-    community = F.xxhash64(column).alias("community")
-    return materialize_as_table(wallets.select("address", "degree", community))
-
-
-def _improve(edges: Edges, labels: DataFrame, max_sweeps: int) -> tuple[float, DataFrame]:
-    """Sweep until it stops paying, and return the best grouping seen with its modularity."""
-    link_ends = max(edges.rows.count(), 1)
-    best, idle_sweeps = (-1.0, labels), 0
-    for sweep in range(max_sweeps):
-        choices, seen = measured(
-            materialize_as_table,
-            _choices(edges, labels, link_ends),
-            inside=total("inside"),
-            by_chance=total(F.col("degree").cast("decimal(18,0)") * F.col("volume")),
-            restless=F.count_if(F.col("choice") != F.col("community")),
-        )
-        modularity = seen["inside"] / link_ends - int(seen["by_chance"]) / link_ends**2
-        idle_sweeps = 0 if modularity >= best[0] + _MIN_GAIN or best[0] <= 0 else idle_sweeps + 1
-        if modularity > best[0]:
-            best = modularity, labels
-        if not seen["restless"] or idle_sweeps >= _PATIENCE:
-            break
-        luck = F.xxhash64(F.lit(sweep), "address") / 2.0**64 + 0.5
-        moved = F.when(luck < _MOVING_SHARE, F.col("choice")).otherwise(F.col("community"))
-        labels = choices.select("address", "degree", moved.alias("community"))
-    return best
-
-
-def _choices(edges: Edges, labels: DataFrame, link_ends: int) -> DataFrame:
-    """Per wallet, its links ``inside`` its community, that one's ``volume``, and the best move."""
-    volumes = labels.groupBy("community").agg(
-        F.sum("degree").alias("volume"), F.count("*").alias("wallets")
+    wallets = materialize_as_table(
+        top_k(counts, ["address"], [F.desc("count"), F.asc_nulls_last(CONTRACT)], 1)
+        .select(F.col("address").alias("wallet"), ends[0], F.xxhash64(CONTRACT).alias("favourite"))
+        .join(links.groupBy("address").agg(F.sum("weight").alias("degree")), "address")
+    )
+    link_ends = max(seen["ends"], 1)
+    starts = [wallets.withColumn("community", F.col(seed)) for seed in ("favourite", "address")]
+    starts = [start.drop("wallet", "favourite") for start in starts]
+    # The later levels are many small jobs, so the two searches run side by side.
+    with ThreadPoolExecutor(len(starts)) as threads:
+        in_session = inheritable_thread_target(trades.sparkSession)
+        running = [threads.submit(in_session(_search), links, link_ends, start) for start in starts]
+    score, labels = max((search.result() for search in running), key=lambda found: found[0])
+    logger.info("wallet communities: modularity %.4f", score / link_ends**2)
+    labelled = materialize_as_table(wallets.join(labels, "address").select("wallet", "community"))
+    communities = labelled.groupBy("community").agg(
+        F.min("wallet").alias("community_id"), F.count("*").alias("community_wallets")
     )
-    placed = join_group_figures(labels, volumes, ["community"], "wallets").drop("wallets")
+    members = join_group_figures(labelled, communities, ["community"], "community_wallets")
+    return members.select(F.col("wallet").alias("address"), "community_id", "community_wallets")
+
+
+def _search(links: DataFrame, link_ends: int, nodes: DataFrame) -> tuple[int, DataFrame]:
+    """The score and each wallet's ``community`` once no level has anything left to gain."""
+    labels, score = nodes.select("address", "community"), 0
+    for level in count():
+        # Each edge carries the degree of its far end, which that node needs to weigh a move.
+        far_ends = nodes.select(F.col("address").alias("counterparty"), "degree")
+        with Edges(join_group_figures(links, far_ends, ["counterparty"], "degree")) as edges:
+            start = _assess(edges, nodes, link_ends)
+            end = _improve(edges, start, link_ends, level)
+        if level and end is start:
+            return score, labels
+        moves = end.nodes.select("address", "community")
+        if level:
+            merged = join_lookup(labels, moves.toDF("community", "into"), ["community"], "left")
+            moves = merged.select("address", F.coalesce("into", "community").alias("community"))
+        labels, score = moves, score + end.score - (start.score if level else 0)
+        links, nodes = _contracted(links, end.nodes)
+
+
+def _improve(edges: Edges, best: _Grouping, link_ends: int, level: int) -> _Grouping:
+    """Sweep while it pays well. After a sweep that does harm, fewer nodes move at once."""
+    share = 1.0 if level else _MOVING_SHARE
+    for sweep in count():
+        if not best.restless:
+            return best
+        luck = F.xxhash64(F.lit(level), F.lit(sweep), "address") / 2.0**64 + 0.5
+        goes = (luck < share) | (F.col("address") == best.keenest)
+        community = F.when(goes, F.col("choice")).otherwise(F.col("community")).alias("community")
+        tried = _assess(edges, best.nodes.select("address", "degree", community), link_ends)
+        if tried.score > best.score + _SLOW_GAIN * link_ends**2:
+            best = tried
+        elif tried.score > best.score:
+            return tried
+        elif share:
+            share = share / 2 if share * best.restless > 2 else 0
+        else:
+            # Even the best single move was only a rounding error.
+            return best
+
+
+def _assess(edges: Edges, nodes: DataFrame, link_ends: int) -> _Grouping:
+    """Score a grouping, and find the community in which each node would do best."""
+    volumes = nodes.groupBy("community").agg(
+        F.sum("degree").alias("volume"), F.count("*").alias("members")
+    )
+    placed = join_group_figures(nodes, volumes, ["community"], "members")
     neighbours = edges.send(placed.drop("degree")).select(
-        F.col("counterparty").alias("address"), "degree", "community", "volume"
+        F.col("counterparty").alias("address"), "degree", *volumes.columns, "weight"
     )
+    own, degree, volume = F.col("own"), F.col("degree"), F.col("volume")
+    volume_of_others = volume - F.when(own, degree).otherwise(0)
     options = (
-        placed.withColumn("own", F.lit(True))
-        .unionByName(neighbours.withColumn("own", F.lit(False)))
-        .groupBy("address", "degree", "community", "volume")
-        .agg(F.count_if(~F.col("own")).alias("links"), F.bool_or("own").alias("own"))
+        placed.unionByName(neighbours, allowMissingColumns=True)
+        .groupBy("address", "degree", *volumes.columns)
+        .agg(total("weight").alias("links"), F.bool_or(F.isnull("weight")).alias("own"))
+        .withColumn("worth", F.col("links") - degree * (volume_of_others / link_ends))
+    )
+    option = F.struct("worth", "own", "volume", "community", "members", "links")
+    choices = options.groupBy("address", "degree").agg(
+        F.max(F.when(own, option)).alias("here"), F.max(option).alias("there")
+    )
+    # Of two lone nodes only the lesser goes to the other, or the two might just swap.
+    here, there = (F.struct(f"{side}.volume", f"{side}.community") for side in ("here", "there"))
+    may_go = (here < there) | (F.col("here.members") + F.col("there.members") > 2)
+    wants_to_go = ~F.col("there.own")
+    choices, seen = measured(
+        materialize_as_table,
+        choices,
+        inside=total("here.links"),
+        by_chance=total(degree.cast("decimal(18,0)") * F.col("here.volume")),
+        restless=F.count_if(wants_to_go),
+        keenest=F.max(F.struct(F.col("there.worth") - F.col("here.worth"), "address"))["address"],
     )
-    own, degree = F.col("own"), F.col("degree")
-    volume_of_others = F.col("volume") - F.when(own, degree).otherwise(0)
-    gain = F.col("links") - degree * (volume_of_others / link_ends)
-    return options.groupBy("address", "degree").agg(
-        F.max(F.when(own, F.col("community"))).alias("community"),
-        F.max(F.when(own, F.col("links"))).alias("inside"),
-        F.max(F.when(own, F.col("volume"))).alias("volume"),
-        F.max(F.struct(gain, own, "community"))["community"].alias("choice"),
+    goes = may_go | (F.col("address") == seen["keenest"])
+    choice = F.when(goes, F.col("there.community")).otherwise(F.col("here.community"))
+    return _Grouping(
+        choices.select("address", "degree", "here.community", choice.alias("choice")),
+        seen["inside"] * link_ends - int(seen["by_chance"]),
+        seen["restless"],
+        seen["keenest"],
+    )
+
+
+def _contracted(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links between communities, and each community that has one as a node on its own."""
+    by_end = nodes.select(F.col("address").alias("end"), "community", "degree")
+    labels = GroupFigures(by_end, ["end"], "degree")
+    for end in ("address", "counterparty"):
+        labelled = labels.join(links.withColumnRenamed(end, "end"))
+        links = labelled.withColumnRenamed("community", end).drop("end", "degree")
+    between = links.where(F.col("address") != F.col("counterparty"))
+    links = materialize_as_table(
+        between.groupBy("address", "counterparty").agg(F.sum("weight").alias("weight"))
     )
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("degree"))
+    alone = volumes.select(F.col("community").alias("address"), "degree", "community")
+    return links, materialize_as_table(alone.join(links.select("address").distinct(), "address"))
 
 
 def query_wallet_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Trades that run in circles, which no rule about pairs can see."""
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,22 @@ def token_arrows(trades: DataFrame) -> DataFrame:
     return arrows.agg(F.count("*").alias("trades"), total("amount_usd").alias("usd"))
 
 
+def _passing_through(arrows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The arrows whose two wallets both buy and sell within the scope, with each one's degree."""
+    arrows = materialize(arrows)
+    degrees = (
+        trade_legs(arrows)
+        .groupBy(*scope, "address")
+        .agg(F.count("*").alias("degree"), F.count_if(is_buy()).alias("purchases"))
+        .where(F.col("purchases").between(1, F.col("degree") - 1))
+    )
+    lookup = GroupFigures(degrees.drop("purchases"), [*scope, "address"], "degree")
+    for party in ("seller", "buyer"):
+        arrows = lookup.join(arrows.withColumn("address", F.col(party)))
+        arrows = arrows.withColumnRenamed("degree", f"{party}_degree").drop("address")
+    return arrows
+
+
 def _loop_of_each_arrow(sellers: Column, buyers: Column) -> Column:
     """For one token's arrows, a wallet of the loop that each lies in, or null (Kosaraju)."""
 
@@ -61,10 +79,12 @@ def _loop_of_each_arrow(sellers: Column, buyers: Column) -> Column:
 def token_trading_loops(trades: DataFrame, max_in_task: int = MAX_ARROWS_IN_TASK) -> DataFrame:
     """The groups of wallets among which one token can get from any to any other within a month.
 
-    Tokens with up to ``max_in_task`` arrows in a month, nearly all, are each solved inside a
-    task. Larger ones, such as busy editions, are solved by joins, to the same result.
+    Arrows from a wallet that never buys the token or to one that never sells it go first, which
+    leaves few tokens. Those with up to ``max_in_task`` arrows left in a month are each solved in
+    one task. Larger ones, such as busy editions, are solved by joins, to the same result.
     """
-    arrows = materialize(token_arrows(trades))
+    arrows = token_arrows(trades)
+    arrows = materialize(_passing_through(arrows, TOKEN_MONTH).select(*arrows.columns))
     counts = arrows.groupBy(*TOKEN_MONTH).count()
     sizes = GroupFigures(counts.where(F.col("count") > 1), TOKEN_MONTH, "count")
     sized = sizes.join(arrows)
@@ -130,24 +150,14 @@ def _circles(arrows: DataFrame) -> DataFrame:
     A triangle is looked for only from its wallet with the fewest partners (Suri and
     Vassilvitskii, 2011), so the partners of a hub are never paired with each other.
     """
-    arrows = materialize(arrows)
-    degrees = (
-        trade_legs(arrows)
-        .groupBy(*COLLECTION_MONTH, "address")
-        .agg(F.count("*").alias("degree"), F.count_if(is_buy()).alias("purchases"))
-        .where(F.col("purchases").between(1, F.col("degree") - 1))
-    )
-    lookup = GroupFigures(degrees.drop("purchases"), [*COLLECTION_MONTH, "address"], "degree")
-    for party in ("seller", "buyer"):
-        arrows = lookup.join(arrows.withColumn("address", F.col(party)))
-        arrows = arrows.withColumn(f"{party}_rank", F.struct("degree", "address")).drop("degree")
+    seller_rank, buyer_rank = (F.struct(f"{party}_degree", party) for party in ("seller", "buyer"))
     arrows = materialize(
-        arrows.select(
+        _passing_through(arrows, COLLECTION_MONTH).select(
             *COLLECTION_MONTH,
             "seller",
             "buyer",
             F.struct("tokens", "seller", "buyer", "trades", "usd").alias("leg"),
-            (F.col("seller_rank") < F.col("buyer_rank")).alias("upward"),
+            (seller_rank < buyer_rank).alias("upward"),
         )
     )
 

@@ -1,74 +1,143 @@
 """Where each wallet sits in the trading graph: near the blacklist, in the core, or in the money."""
 
+from collections import defaultdict
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.functions.money import total
+from spyhop.graph.chains import chain_ends
 from spyhop.graph.edges import Edges, trade_links
 from spyhop.operators.blacklist import drop_listed, mark_listed
 from spyhop.operators.trades import is_buy, trade_legs
-from spyhop.scale.joins import join_group_figures
+from spyhop.scale.joins import join_group_figures, join_lookup, may_broadcast
 from spyhop.scale.lineage import materialize, materialize_as_table, measured
 from spyhop.sources.inputs import read_inputs
 
-# The wallets reached so far are gathered into one table this often, to keep the plan short.
-_HOPS_PER_GATHER = 32
+# The changes of all steps so far are gathered into one table this often, to keep the plan short.
+_STEPS_PER_GATHER = 32
 
 
 def blacklist_distance(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Each wallet's fewest trading links to a listed wallet, and the least such wallet.
 
-    The search spreads from all listed wallets at once, and only its front is ever shuffled.
+    Chains of unlisted wallets with two links each are first replaced by single long links. The
+    search then spreads from all listed wallets at once, and a chain's wallets take the nearer end.
     """
     wallets = mark_listed(trade_legs(trades).select("address").distinct(), blacklist)
     wallets = materialize_as_table(wallets)
-    reached = wallets.where("listed").select(
-        "address", F.lit(0).alias("hops"), F.col("address").alias("nearest_listed")
-    )
+    listed = wallets.where("listed").select("address")
     with Edges(trade_links(trades)) as links:
-        behind, front = reached, reached.join(links.degrees, "address", "left_semi")
-        for hops in count(1):
-            # Links run both ways, so a neighbour that is not new is on one of the last two fronts.
-            ahead = (
-                links.send(front)
-                .groupBy(F.col("counterparty").alias("address"))
-                .agg(F.min("nearest_listed").alias("nearest_listed"))
-                .join(behind.unionByName(front), "address", "left_anti")
+        in_chain = links.degrees.where(F.col("degree") == 2).join(listed, "address", "left_anti")
+        steps = materialize_as_table(links.send(in_chain).select(*links.rows.columns))
+        direct = links.rows.join(steps, steps.columns, "left_anti")
+        direct = direct.join(steps.toDF(*reversed(steps.columns)), steps.columns, "left_anti")
+    walks = chain_ends(steps)
+    # The wallet next to an end has one walk of length 1 back to it, and one across the chain.
+    gates = walks.where(F.col("length") == 1).select("address", F.col("end").alias("entry"))
+    across = walks.join(gates, gates.columns).select("entry", "end", "length")
+    routes = direct.withColumn("length", F.lit(1)).union(across)
+    reached = _spread(routes, listed)
+
+    from_end = join_lookup(walks, reached.toDF("end", "way"), ["end"])
+    along_chains = _shortest(from_end.select("address", _way_longer_by("length")))
+    ways = reached.unionByName(along_chains).select("address", "way.*")
+    return wallets.drop("listed").join(ways, "address", "left")
+
+
+def _way_longer_by(length: str) -> Column:
+    return F.col("way").withField("hops", F.col("way.hops") + F.col(length)).alias("way")
+
+
+def _shortest(ways: DataFrame) -> DataFrame:
+    return ways.groupBy("address").agg(F.min("way").alias("way"))
+
+
+def _spread(routes: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each reachable wallet's shortest ``way``. A step passes on and stores only what improved."""
+    own_way = F.struct(F.lit(0).alias("hops"), F.col("address").alias("nearest_listed"))
+    known = sources.select("address", own_way.alias("way"))
+    with Edges(routes) as edges:
+        front = known.join(edges.degrees, "address", "left_semi")
+        for step in count(1):
+            arriving = edges.send(front).select("counterparty", _way_longer_by("length"))
+            offers = _shortest(arriving.toDF("address", "way"))
+            no_better = (F.col("address") == F.col("held")) & (F.col("way") >= F.col("held_way"))
+            front, seen = measured(
+                materialize_as_table,
+                offers.join(known.toDF("held", "held_way"), no_better, "left_anti"),
+                wallets=F.count("*"),
             )
-            ahead, seen = measured(materialize_as_table, ahead, wallets=F.count("*"))
             if not seen["wallets"]:
-                break
-            behind, front = front, ahead.withColumn("hops", F.lit(hops))
-            reached = reached.unionByName(front)
-            if hops % _HOPS_PER_GATHER == 0:
-                reached = materialize_as_table(reached)
-    return wallets.drop("listed").join(reached, "address", "left")
+                return materialize_as_table(_shortest(known))
+            known = known.unionByName(front)
+            if step % _STEPS_PER_GATHER == 0:
+                known = materialize_as_table(_shortest(known))
 
 
 def trading_core(trades: DataFrame, blacklist: DataFrame, k: int = 5) -> DataFrame:
     """The largest set of wallets in which each has traded with at least ``k`` of the others.
 
-    Wallets with too few partners left are peeled off, and only their own links are followed.
+    Wallets with too few partners left are peeled off layer by layer. A step follows only their own
+    links and stores only the counts that change. Once the links left are counted to be no more than
+    could be broadcast, one task peels all remaining layers.
     """
-    weak = F.col("core_partners") < k
+    left = F.col("core_partners")
+    ends_of_weak = total("partners", where=left < k)
+
+    def latest(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("address", "partners").agg(F.min(left).alias("core_partners"))
+
     with Edges(trade_links(trades)) as links:
-        partners = F.col("degree")
-        left = links.degrees.select(
-            "address", partners.alias("partners"), partners.alias("core_partners")
-        )
-        while True:
-            left, seen = measured(materialize_as_table, left, weak=F.count_if(weak))
-            if not seen["weak"]:
-                return mark_listed(left, blacklist)
-            losses = links.send(left.where(weak)).groupBy(F.col("counterparty").alias("address"))
-            left = (
-                left.where(~weak)
-                .join(losses.count(), "address", "left")
-                .withColumn("core_partners", F.col("core_partners") - F.zeroifnull("count"))
-                .drop("count")
+        counts = links.degrees.selectExpr("address", "degree AS partners")
+        changed = counts = counts.withColumn("core_partners", F.col("partners"))
+        ends_left, leaving = counts.agg(total("partners"), ends_of_weak).first()
+        for step in count(1):
+            ends_left -= leaving
+            if not leaving or may_broadcast(counts, ends_left // 2):
+                break
+            losses = links.send(changed.where(left < k)).groupBy("counterparty").count()
+            touched = counts.join(losses.toDF("address", "lost"), "address")
+            changed, seen = measured(
+                materialize_as_table,
+                touched.groupBy("address", "partners", "lost")
+                .agg(F.min(left).alias("before"))
+                .where(F.col("before") >= k)
+                .selectExpr("address", "partners", "before - lost AS core_partners"),
+                leaving=ends_of_weak,
             )
+            counts, leaving = counts.unionByName(changed), seen["leaving"]
+            if step % _STEPS_PER_GATHER == 0:
+                counts = materialize_as_table(latest(counts).where(left >= k))
+        core = materialize_as_table(latest(counts).where(left >= k))
+        if leaving:
+            inner = links.send(core.select("address")).where("address < counterparty")
+            inner = inner.join(core.selectExpr("address AS counterparty"), "counterparty")
+            core = core.drop("core_partners").join(_peeled_in_one_task(inner, k), "address")
+        return mark_listed(core, blacklist)
+
+
+def _peeled_in_one_task(links: DataFrame, k: int) -> DataFrame:
+    # A local function travels with the task, so executors need not have this package installed.
+    def peel(batches):
+        partners = defaultdict(set)
+        for batch in batches:
+            for one, other in batch.itertuples(index=False):
+                partners[one].add(other)
+                partners[other].add(one)
+        weak = [wallet for wallet, others in partners.items() if len(others) < k]
+        while weak:
+            wallet = weak.pop()
+            for other in partners.pop(wallet):
+                partners[other].remove(wallet)
+                if len(partners[other]) == k - 1:
+                    weak.append(other)
+        if partners:
+            yield pd.DataFrame([(wallet, len(others)) for wallet, others in partners.items()])
+
+    return links.repartition(1).mapInPandas(peel, "address string, core_partners long")
 
 
 def _spending_shares(payments: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spyhop.models.quality import report_quality
+from spyhop.models.quality import MAX_ITERATIONS, report_convergence, report_quality
 from spyhop.scale.lineage import materialize, measured
 from spyhop.sources import files
 
@@ -27,8 +27,11 @@ def fit_classifier(examples: DataFrame, label: str, model_dir: str, penalty: flo
     if seen["outcomes"] < 2:
         files.touch(examples.sparkSession, f"{model_dir}/{_UNINFORMED}")
         return
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
-    regression.fit(examples).save(f"{model_dir}/regression")
+    model = LogisticRegression(
+        regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+    ).fit(examples)
+    model.save(f"{model_dir}/regression")
+    report_convergence(examples.sparkSession, model_dir, model.summary.totalIterations)
 
 
 def with_chance(rows: DataFrame, name: str, model_dir: str) -> DataFrame:

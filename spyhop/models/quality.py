@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from spyhop.functions.periods import utc_day
 from spyhop.operators.trades import day_span
-from spyhop.schemas import DOUBLE, TEXT, schema
+from spyhop.schemas import BOOLEAN, DOUBLE, INT, TEXT, schema
 from spyhop.sources.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
 
+# Fits end by their tolerance. This only stops one that never would, and is reported.
+MAX_ITERATIONS = 1000
+
 
 def with_age(trades: DataFrame) -> DataFrame:
     """Add ``age``: the days from a trade's UTC day to the last day that has trades."""
@@ -32,3 +35,17 @@ def report_quality(scored: DataFrame, model_dir: str, **figures: Column) -> dict
     reported = dict(table.read().collect())
     logger.info("quality of %s: %s", model_dir, reported)
     return reported
+
+
+def convergence_table(spark: SparkSession, model_dir: str) -> VersionedTable:
+    """How many iterations a model's fit took, and whether it ended because it had converged."""
+    return VersionedTable(spark, f"{model_dir}/fit", schema(iterations=INT, converged=BOOLEAN))
+
+
+def report_convergence(spark: SparkSession, model_dir: str, iterations: int) -> None:
+    """Store that beside the model, and warn if the fit ran into ``MAX_ITERATIONS``."""
+    converged = iterations < MAX_ITERATIONS
+    outcome = F.lit(iterations).alias("iterations"), F.lit(converged).alias("converged")
+    convergence_table(spark, model_dir).publish(spark.range(1, numPartitions=1).select(*outcome))
+    if not converged:
+        logger.warning("the fit of %s had not converged after %d iterations", model_dir, iterations)

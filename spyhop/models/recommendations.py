@@ -1,20 +1,22 @@
 """Suggesting collections to regular buyers, from what buyers of the same taste bought.
 
-A buyer's taste is its three most bought collections. A collection scores by its share of the
-purchases of one such favourite's fans, whichever is highest; popularity settles ties.
+Buyers and collections are sorted into tastes by all purchases. In turn, every collection joins the
+taste whose buyers favour it most beyond chance, and every buyer the taste whose collections it
+favours most, until that converges (Barber, 2007). A taste's list ranks collections by its buyers.
 
 No buyer is compared with every collection. A buyer that owns ``n`` collections has its best ten
-new ones within the first ``n + 10`` of some favourite's list, or of the popularity list, so
-reading those gives the exact answer with work in step with the purchases.
+new ones within the first ``n + 10`` of its taste's list, or of the popularity list, so reading
+those gives the exact answer with work in step with the purchases.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spyhop.functions.money import total
 from spyhop.models.quality import report_quality, with_age
-from spyhop.scale.joins import GroupFigures
-from spyhop.scale.lineage import materialize
-from spyhop.scale.ordered import group_sum, in_order, row_number
+from spyhop.scale.joins import GroupFigures, join_group_figures, join_lookup
+from spyhop.scale.lineage import materialize, materialize_as_table, measured
+from spyhop.scale.ordered import in_order, row_number
 from spyhop.scale.ranking import rank_all, top_k
 from spyhop.schemas import CONTRACT
 from spyhop.session import scratch_path
@@ -24,9 +26,8 @@ from spyhop.sources.tables import publish
 HELD_OUT_DAYS = 14
 MIN_COLLECTIONS = 3
 SUGGESTIONS = 10
-FAVOURITES = 3
-# Shares are shrunk as if a collection's fans had made this many more, unrelated purchases.
-SHRINKAGE = 100
+# Tastes have converged once a pass raises their modularity by less than this.
+TOLERANCE = 0.002
 
 PURCHASE = ["address", CONTRACT]
 
@@ -39,12 +40,45 @@ def _popularity(purchases: DataFrame) -> GroupFigures:
     return GroupFigures(ranked.drop("list"), [CONTRACT], "buyers")
 
 
-def _tastes(purchases: DataFrame) -> GroupFigures:
-    """Each buyer's ``favourites``, and the number of collections that it has ``owned``."""
-    most_bought = top_k(purchases, ["address"], [F.desc("trades"), CONTRACT], FAVOURITES)
-    favourites = most_bought.groupBy("address").agg(F.collect_list(CONTRACT).alias("favourites"))
-    owned = purchases.groupBy("address").agg(F.count("*").alias("owned"))
-    return GroupFigures(favourites.join(owned, "address"), ["address"], "owned")
+def _choose_tastes(
+    purchases: DataFrame, others: DataFrame, other: str, chooser: str, whole: int
+) -> tuple[DataFrame, float]:
+    """Each ``chooser``'s best ``taste``, given those of the other side, and the modularity."""
+    volumes = others.groupBy("taste").agg(
+        F.sum("degree").alias("volume"), F.count("*").alias("size")
+    )
+    placed = join_group_figures(others, volumes, ["taste"], "size").drop("size")
+    degree = F.col(f"{chooser}_degree").alias("degree")
+    surplus = (F.col("weight") - F.col("degree") * (F.col("volume") / whole)).alias("surplus")
+    chosen, seen = measured(
+        materialize_as_table,
+        join_group_figures(purchases, placed, [other], "degree")
+        .groupBy(chooser, degree, "taste", "volume")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(chooser, "degree")
+        .agg(F.max(F.struct(surplus, "taste")).alias("best")),
+        surplus=total(F.col("best.surplus").cast("decimal(28,6)")),
+    )
+    return chosen.select(chooser, "degree", "best.taste"), float(seen["surplus"]) / whole
+
+
+def buyer_tastes(purchases: DataFrame) -> DataFrame:
+    """Each ``address`` with its ``taste``. Every collection starts as a taste of its own."""
+    # Repeated purchases count for more, but a bot's thousands do not drown out the rest.
+    weighted = purchases.select(*PURCHASE, (F.floor(F.log2("trades")) + 1).alias("weight"))
+    for side in PURCHASE:
+        degrees = weighted.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
+        weighted = join_group_figures(weighted, degrees, [side], f"{side}_degree")
+    weighted, seen = measured(materialize_as_table, weighted, whole=total("weight"))
+    whole, best = max(seen["whole"], 1), -1.0
+    collections = weighted.selectExpr(
+        CONTRACT, f"{CONTRACT}_degree AS degree", f"xxhash64({CONTRACT}) AS taste"
+    ).distinct()
+    while True:
+        buyers, modularity = _choose_tastes(weighted, collections, CONTRACT, "address", whole)
+        if modularity < best + TOLERANCE:
+            return buyers.drop("degree")
+        collections, best = _choose_tastes(weighted, buyers, "address", CONTRACT, whole)
 
 
 def score_candidates(purchases: DataFrame) -> DataFrame:
@@ -52,32 +86,18 @@ def score_candidates(purchases: DataFrame) -> DataFrame:
 
     ``purchases`` counts the ``trades`` of each ``address`` in each collection.
     """
-    popularity, tastes = _popularity(purchases), _tastes(purchases)
-    bought_by_fans = (
-        tastes.join(purchases)
-        .withColumn("favourite", F.explode("favourites"))
-        .where(F.col(CONTRACT) != F.col("favourite"))
-        .groupBy("favourite", CONTRACT)
-        .count()
-    )
-    fan_lists = (
-        in_order(popularity.join(bought_by_fans), ["favourite"], [F.desc("count"), "popularity"])
-        .add(nth=row_number(), in_all=group_sum(F.col("count")))
-        .rows()
-        .withColumn("score", F.col("count") / (F.col("in_all") + SHRINKAGE))
-    )
+    popularity = _popularity(purchases)
+    owned = purchases.groupBy("address").agg(F.count("*").alias("owned"))
+    buyers = GroupFigures(buyer_tastes(purchases).join(owned, "address"), ["address"], "owned")
+    fans = buyers.join(purchases).groupBy("taste", CONTRACT).agg(F.count("*").alias("score"))
+    lists = in_order(materialize(popularity.join(fans)), ["taste"], [F.desc("score"), "popularity"])
     deep_enough = F.explode(F.sequence(F.lit(1), F.col("owned") + SUGGESTIONS))
-    places = tastes.figures.where(F.col("owned") >= MIN_COLLECTIONS).withColumn("nth", deep_enough)
-    by_taste = (
-        places.withColumn("favourite", F.explode("favourites"))
-        .join(fan_lists, ["favourite", "nth"])
-        .select(*PURCHASE, "popularity", "score")
-    )
-    by_popularity = (
-        places.withColumnRenamed("nth", "popularity")
-        .join(popularity.figures, "popularity")
-        .select(*PURCHASE, "popularity", F.lit(0.0).alias("score"))
-    )
+    places = buyers.figures.where(F.col("owned") >= MIN_COLLECTIONS).withColumn("nth", deep_enough)
+    by_taste = join_lookup(places, lists.add(nth=row_number()).rows(), ["taste", "nth"])
+    by_taste = by_taste.select(*PURCHASE, "popularity", "score")
+    by_popularity = join_lookup(
+        places.withColumnRenamed("nth", "popularity"), popularity.figures, ["popularity"]
+    ).select(*PURCHASE, "popularity", F.lit(0).alias("score"))
     return (
         by_taste.unionByName(by_popularity)
         .groupBy(*PURCHASE)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.functions.money import total
+from spyhop.models.quality import MAX_ITERATIONS, report_convergence
 from spyhop.operators.trades import is_buy, trade_legs
 from spyhop.scale.lineage import materialize
 from spyhop.schemas import CONTRACT
@@ -41,7 +42,9 @@ def fit_segments(activity: DataFrame, model_dir: str, segments: int = SEGMENTS)
     kmeans = KMeans(
         featuresCol="point", predictionCol="segment", k=segments, tol=0.01, seed=1, solver="row"
     )
-    Pipeline(stages=[scaler, kmeans]).fit(_with_logs(activity)).save(model_dir)
+    model = Pipeline(stages=[scaler, kmeans.setMaxIter(MAX_ITERATIONS)]).fit(_with_logs(activity))
+    model.save(model_dir)
+    report_convergence(activity.sparkSession, model_dir, model.stages[-1].summary.numIter)
 
 
 def assign_segments(activity: DataFrame, model_dir: str) -> DataFrame:

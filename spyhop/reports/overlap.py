@@ -1,23 +1,30 @@
-"""Collections that share holders, and wallets that share collections.
-
-Both are exact set joins with prefix filtering (Chaudhuri, Ganti and Kaushik, 2006; Xiao and
-others, 2008). With the elements of all sets in one order, two sets that overlap enough must share
-an element near their start. The order puts the costliest elements last, where they pair nothing.
-"""
+"""Collections that share holders, and wallets that share collections."""
 
 from fractions import Fraction
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.functions.money import ratio
 from spyhop.operators.holdings import identified_holdings, without_spam
-from spyhop.scale.joins import GroupFigures, join_group_figures, join_in_blocks
+from spyhop.scale.joins import (
+    GroupFigures,
+    join_group_figures,
+    join_in_blocks,
+    join_lookup,
+    pairs_within,
+)
 from spyhop.scale.lineage import materialize
-from spyhop.scale.ordered import in_order, row_number
 from spyhop.scale.ranking import top_k
 from spyhop.sources.inputs import read_input
 
+# The chance that two portfolios exactly at the threshold share no band. It falls fast above it.
+MISS_CHANCE = 0.001
+# Bands are as long as leaves such a pair this chance of sharing any one, so few others do.
+_BAND_CHANCE = 0.1
+_MAX_BAND_ROWS = 16
+
 
 def ever_held(history: DataFrame) -> DataFrame:
     """Each ``wallet`` with each ``contract`` that it held on any day, materialized."""
@@ -31,6 +38,14 @@ def _with_count(rows: DataFrame, key: str, name: str) -> DataFrame:
     return join_group_figures(rows, rows.groupBy(key).agg(F.count("*").alias(name)), [key], name)
 
 
+def _fingerprints(held: DataFrame) -> DataFrame:
+    """Per wallet, the ``size`` of its set of contracts and a 128-bit name for it, ``portfolio``."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "contract")) for seed in (1, 2)]
+    return held.groupBy("wallet").agg(
+        F.count("*").alias("size"), F.concat_ws(":", *map(F.hex, hashes)).alias("portfolio")
+    )
+
+
 def _as_side(rows: DataFrame, side: str, *names: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{side}" for name in names})
 
@@ -40,7 +55,8 @@ def co_held_collections(history: DataFrame, min_holders: int = 3) -> DataFrame:
 
     Such a pair has a common holder who is not among the ``min_holders - 1`` largest holders of
     either collection. So only the other holdings are paired up, and a wallet that holds nearly
-    everything pairs nothing. The largest holders are then looked up for the pairs found.
+    everything pairs nothing. Wallets that are left with the same set are paired once, with their
+    number as a weight. The largest holders are then looked up for the pairs found.
     """
     held = ever_held(without_spam(history))
     wallets = held.select("wallet").distinct().count()
@@ -51,12 +67,13 @@ def co_held_collections(history: DataFrame, min_holders: int = 3) -> DataFrame:
         .where(~F.array_contains("largest", F.col("holder")))
         .select("wallet", "contract")
     )
-    one, other = (_as_side(pairing, side, "contract") for side in "ab")
+    sets = _fingerprints(pairing).groupBy("portfolio", "size")
+    sets = sets.agg(F.min("wallet").alias("wallet"), F.count("*").alias("copies"))
+    weighted = join_group_figures(pairing, sets.drop("portfolio"), ["wallet"], "size")
     candidates = (
-        join_in_blocks(one, other, "wallet")
-        .where(F.col("contract_a") < F.col("contract_b"))
+        pairs_within(weighted, ["wallet", "copies"], "contract")
         .groupBy("contract_a", "contract_b")
-        .agg(F.count("*").alias("paired"))
+        .agg(F.sum("copies").alias("paired"))
     )
     for side in "ab":
         details = _as_side(contracts.figures, side, "contract", "holders", "largest")
@@ -116,14 +133,12 @@ def similar_portfolios(
 ) -> DataFrame:
     """The pairs of wallets whose sets of collections have a Jaccard index of ``threshold`` or more.
 
-    Wallets with the very same set are compared as one portfolio, told by a 128-bit fingerprint.
+    Wallets with the very same set are compared as one portfolio, and are always found. Different
+    portfolios are found by banded MinHash, which misses at most ``MISS_CHANCE`` of them on average,
+    and are then compared exactly.
     """
     held = ever_held(history)
-    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "contract")) for seed in (1, 2)]
-    fingerprints = held.groupBy("wallet").agg(
-        F.count("*").alias("size"), F.concat_ws(":", *map(F.hex, hashes)).alias("portfolio")
-    )
-    members = GroupFigures(fingerprints.where(F.col("size") >= min_size), ["wallet"], "size")
+    members = GroupFigures(_fingerprints(held).where(F.col("size") >= min_size), ["wallet"], "size")
     contents = materialize(members.join(held).drop("wallet").distinct())
     copies = members.figures.groupBy("portfolio", "size").count()
     identical = copies.where(F.col("count") > 1).select(
@@ -148,47 +163,46 @@ def similar_portfolios(
     )
 
 
+def candidate_portfolios(contents: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of portfolios, given by their contracts, whose MinHash signatures share a band."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    lengths = range(1, _MAX_BAND_ROWS + 1)
+    rows = max((length for length in lengths if threshold**length >= _BAND_CHANCE), default=1)
+    bands = ceil(log(MISS_CHANCE) / log(max(1 - threshold**rows, MISS_CHANCE)))
+    samples = [F.min(F.xxhash64("hashed", "band", F.lit(row))) for row in range(rows)]
+    buckets = materialize(
+        contents.select("portfolio", F.xxhash64("contract").alias("hashed"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("portfolio", "band")
+        .agg(F.xxhash64(*samples).alias("bucket"))
+        .drop("band")
+    )
+    return pairs_within(buckets, ["bucket"], "portfolio").drop("bucket").distinct()
+
+
 def _similar_sets(contents: DataFrame, threshold: Fraction) -> DataFrame:
-    """The similar pairs of different portfolios, the smaller one first."""
+    """The similar pairs of different portfolios."""
+    candidates = materialize(candidate_portfolios(contents, threshold))
+    sizes = contents.select("portfolio", "size").distinct()
+    for side in "ab":
+        own = _as_side(sizes, side, *sizes.columns)
+        candidates = join_lookup(candidates, own, [f"portfolio_{side}"])
 
-    def at_least(part: Column, share: Fraction, whole: Column) -> Column:
-        return part * share.denominator >= whole * share.numerator
+    def reaches_threshold(part: Column, whole: Column) -> Column:
+        return part * threshold.denominator >= whole * threshold.numerator
 
-    # A Jaccard index of t means sharing t / (1 + t) of the two sizes together.
-    overlap = threshold / (1 + threshold)
-    rarest_first = in_order(
-        _with_count(contents, "contract", "holders"), ["portfolio"], ["holders", "contract"]
-    )
-    size, remaining = F.col("size"), F.col("remaining")
-    prefixes = materialize(
-        rarest_first.add(nth=row_number())
-        .rows()
-        .withColumn("remaining", size - F.col("nth") + 1)
-        .where(at_least(remaining, threshold, size))
-        .drop("nth", "holders")
-    )
-    own = "portfolio", "size", "remaining"
-    smaller = _as_side(prefixes.where(at_least(remaining, 2 * overlap, size)), "a", *own)
-    larger = _as_side(prefixes, "b", *own)
-    sizes = F.col("size_a") + F.col("size_b")
-    in_size_order = (F.col("size_a") < F.col("size_b")) | (
-        (F.col("size_a") == F.col("size_b")) & (F.col("portfolio_a") < F.col("portfolio_b"))
-    )
-    candidates = (
-        join_in_blocks(smaller, larger, "contract")
-        .where(in_size_order & at_least(F.least("remaining_a", "remaining_b"), overlap, sizes))
-        .select("portfolio_a", "portfolio_b", sizes.alias("sizes"))
-        .distinct()
-    )
     one, other = (_as_side(contents.drop("size"), side, "portfolio") for side in "ab")
+    sizes_allow = reaches_threshold(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"))
+    union = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
-        candidates.join(one, "portfolio_a")
+        candidates.where(sizes_allow)
+        .join(one, "portfolio_a")
         .join(other, ["portfolio_b", "contract"])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
-        .where(at_least(F.col("shared"), overlap, F.col("sizes")))
-        .withColumn("jaccard", ratio("shared", F.col("sizes") - F.col("shared")))
-        .drop("sizes")
+        .where(reaches_threshold(F.col("shared"), union))
+        .select("portfolio_a", "portfolio_b", "shared", ratio("shared", union).alias("jaccard"))
     )
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spyhop.operators.blacklist import mark_listed
-from spyhop.scale.joins import broadcast_if_small, join_group_figures
+from spyhop.scale.asof import join_upcoming
+from spyhop.scale.joins import join_group_figures
 from spyhop.scale.lineage import materialize
 from spyhop.schemas import CONTRACT
 from spyhop.sources.inputs import read_input, read_inputs
@@ -43,13 +44,12 @@ def implied_owners(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     snapshot from the next one until the token sells again.
     """
     token, time = ["contract", "token_id"], F.col("block_time")
-    since_previous = F.isnull("previous_run") | (time > F.col("previous_run"))
-    sales = (
-        trades.select(F.col(CONTRACT).alias("contract"), "token_id", time, "buyer")
-        .dropna()
-        .join(broadcast_if_small(snapshots), "contract")
-        .where(since_previous & (time <= F.col("run_ts")))
-        .select(*token, "snapshot_no", "snapshots", time, "buyer")
+    sold = trades.select(F.col(CONTRACT).alias("contract"), "token_id", time, "buyer").dropna()
+    runs = snapshots.selectExpr("contract", "run_ts AS block_time", "snapshot_no", "snapshots")
+    sales = materialize(
+        join_upcoming(sold, runs, ["contract"], "block_time")
+        .where(F.isnotnull("match"))
+        .select(*token, "match.snapshot_no", "match.snapshots", time, "buyer")
     )
     sold_again_for = F.lead("snapshot_no").over(Window.partitionBy(*token).orderBy("snapshot_no"))
     last_sales = (

@@ -9,6 +9,7 @@ from spyhop.operators.blacklist import drop_listed, mark_listed, with_listing_da
 from spyhop.operators.trades import day_span, is_buy, trade_legs
 from spyhop.operators.whales import RANKS, TOTALS, WHALES_PER_SIDE, wallet_totals, whales_by_day
 from spyhop.scale.joins import broadcast_if_small
+from spyhop.scale.lineage import materialize
 from spyhop.scale.ordered import group_sum, in_order, row_number, running_sum
 from spyhop.scale.ranking import largest_first, leaders, rank_all, top_k
 from spyhop.schemas import CONTRACT
@@ -132,7 +133,7 @@ def daily_volume_concentration(trades: DataFrame, blacklist: DataFrame) -> DataF
     """
     legs = trade_legs(trades.withColumns({"day": utc_day(), "usd": exact_usd()}))
     totals = legs.groupBy("day", "side", "address").agg(total("usd").alias("usd"))
-    totals = drop_listed(totals, blacklist, "address").drop("address")
+    totals = materialize(drop_listed(totals, blacklist, "address").drop("address"))
     usd, nth, wallets, volume = map(F.col, ("usd", "nth", "wallets", "volume"))
     ranked = in_order(totals, ["day", "side"], largest_first(totals, "usd")).add(
         nth=row_number(),

@@ -32,6 +32,12 @@ def join_next(
     return _join_preceding(rows, events, keys, time, backwards, in_reach)
 
 
+def join_upcoming(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Like :func:`join_latest`, for the earliest event at or after ``time``, however far off."""
+    backwards = [F.desc(time), F.isnull("_event")]
+    return _join_preceding(rows, events, keys, time, backwards, F.lit(True))
+
+
 def _join_preceding(
     rows: DataFrame,
     events: DataFrame,

@@ -147,6 +147,39 @@ def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
+def pairs_within(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """Each two members of a group once, the lesser as ``<member>_a``, with the group's ``keys``.
+
+    A group is packed into arrays of a few hundred members, and each two arrays meet in one task,
+    so no pair is formed only to be discarded. ``rows`` is read twice.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    count = F.ceil(F.col("_rows") / _BLOCK_ROWS)
+    blocks = (
+        join_group_figures(rows, sizes, keys, "_rows")
+        .groupBy(*keys, "_rows", F.pmod(F.xxhash64(member), count).alias("_block"))
+        .agg(F.collect_list(member).alias("_members"))
+    )
+    meetings = (
+        blocks.withColumn("_partner", F.explode(F.sequence(F.lit(0), count - 1)))
+        .withColumn("_meeting", F.sort_array(F.array("_block", "_partner")))
+        .repartition(shuffle_partitions(rows.sparkSession), *keys, "_meeting")
+        .groupBy(*keys, "_meeting")
+        .agg(F.collect_list("_members").alias("_sides"))
+    )
+    first, second = F.get("_sides", 0), F.get("_sides", 1)
+    partners = F.coalesce(second, F.slice(first, 1, F.col("_position")))
+    return (
+        meetings.select("*", F.posexplode(first).alias("_position", "_one"))
+        .withColumn("_other", F.explode(partners))
+        .select(
+            *keys,
+            F.least("_one", "_other").alias(f"{member}_a"),
+            F.greatest("_one", "_other").alias(f"{member}_b"),
+        )
+    )
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null is a key like any other. The left side's keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -176,7 +176,10 @@ def _with_windows(rows: DataFrame, figures: Mapping[str, Figure], window: Window
 
 
 def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
-    """Put ``rows`` in ``order`` within each ``group``, ready for figures to be added."""
+    """Put ``rows`` in ``order`` within each ``group``, ready for figures to be added.
+
+    The group columns are read once more to count them. Only the rows of hot groups are stored.
+    """
     return OrderedGroups(*split_hot_groups(rows, group), group).sorted_by(order)
 
 

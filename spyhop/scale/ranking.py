@@ -1,4 +1,7 @@
-"""Exact rankings that never sort a hot group in one task."""
+"""Exact rankings that never sort a hot group in one task.
+
+What is ranked are totals. They are stored once, which costs less than summing them again.
+"""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -51,7 +54,8 @@ def rank_all(
 
     ``scores`` maps the name of each rank column to the column that it ranks by.
     """
-    return _number(OrderedGroups(*split_hot_groups(rows, group), group), member, scores)
+    groups = OrderedGroups(*split_hot_groups(materialize(rows), group), group)
+    return _number(groups, member, scores)
 
 
 def leaders(
@@ -61,7 +65,7 @@ def leaders(
 
     Groups, members and scores must not be null, and a member occurs once in its group.
     """
-    ordinary, hot = split_hot_groups(rows, group)
+    ordinary, hot = split_hot_groups(materialize(rows), group)
     ranked = _number(OrderedGroups(ordinary, None, group), member, scores)
     best = ranked.where(F.array_min(F.array(*scores)) <= k)
     return best if hot is None else best.unionByName(_count_ranks(hot, group, member, scores, k))

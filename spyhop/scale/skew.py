@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spyhop.scale.lineage import materialize, measured
-
 MAX_GROUP_ROWS_SETTING = "spark.spyhop.maxGroupRows"
 
 # Below this size, splitting a group costs more than it saves.
@@ -32,15 +30,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def split_hot_groups(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the ordinary groups, and those of the hot ones (``None`` if none is hot)."""
-    rows, seen = measured(materialize, rows, rows=F.count("*"))
-    limit = fair_share(rows.sparkSession, seen["rows"])
-    if seen["rows"] <= limit:
-        return rows, None
+    """The rows of the ordinary groups, and those of the hot ones (``None`` if none is hot).
+
+    The keys are counted in a pass of their own and nothing is stored, so rows that are costly to
+    compute, such as aggregates, are best materialized first.
+    """
+    spark = rows.sparkSession
     # Groups that share a hash are merely treated alike, so a collision does no harm.
     key = F.xxhash64(*group)
-    oversized = rows.groupBy(key.alias("key")).count().where(F.col("count") > limit)
-    hot_keys = [row["key"] for row in oversized.collect()]
+    counts = rows.groupBy(key.alias("key")).count()
+    # Those too small ever to be hot are lumped under a null key, to be part of the total.
+    may_be_hot = F.when(F.col("count") > fair_share(spark, 0), F.col("key")).alias("key")
+    sizes = counts.select(may_be_hot, "count").rollup("key").agg(F.sum("count").alias("rows"))
+    if not spark.conf.get(MAX_GROUP_ROWS_SETTING, None):
+        sizes = sizes.orderBy(F.desc("rows")).limit(shuffle_partitions(spark) + 2)
+    sizes = sizes.collect()
+    limit = fair_share(spark, max((size for _, size in sizes), default=0))
+    hot_keys = [hashed for hashed, size in sizes if hashed is not None and size > limit]
     if not hot_keys:
         return rows, None
     return rows.where(~key.isin(hot_keys)), rows.where(key.isin(hot_keys))

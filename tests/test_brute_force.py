@@ -9,6 +9,7 @@ import pytest
 from spyhop.graph import communities, loops, rings, structure
 from spyhop.models.price_index import query_repeat_sales_index
 from spyhop.reports.wallets import query_wallet_realized_gains
+from spyhop.scale import lineage
 from spyhop.schemas import CONTRACT
 from spyhop.sources.inputs import read_input
 from tests import brute_force
@@ -88,3 +89,34 @@ def test_communities_are_found_within_a_single_collection(spark):
     Random(1).shuffle(rows)
     found = communities.wallet_communities(frame(spark, "trades", rows))
     assert rows_of(found) == [(member, club[0], 6) for club in clubs for member in club]
+
+
+def test_neighbouring_cliques_merge_to_beat_grouping_by_collection(spark):
+    clubs = [[f"{club:02}{member}" for member in "abcd"] for club in range(40)]
+    rows = [
+        trade("2024-01-01", *pair, contract=club[0])
+        for club, following in zip(clubs, clubs[1:] + clubs)
+        for pair in [*combinations(club, 2), (club[3], following[0])]
+    ]
+    found = communities.wallet_communities(frame(spark, "trades", rows))
+    linked, by_club = brute_force.neighbours(rows), {w: club[0] for club in clubs for w in club}
+    modularity = brute_force.modularity(linked, dict(rows_of(found, "address", "community_id")))
+    assert modularity > brute_force.modularity(linked, by_club) + 0.03
+
+
+@pytest.mark.parametrize(
+    "query",
+    [rings.query_wash_rings, structure.query_blacklist_distance, structure.query_trading_core],
+)
+def test_long_chains_and_a_giant_hub_take_few_steps(spark, tmp_path, monkeypatch, query):
+    chain, ring, band = ([f"{kind}{number:03}" for number in range(400)] for kind in "crb")
+    pairs = [*pairwise(["hub", *chain]), *pairwise([*ring, ring[0]]), *combinations(band[:7], 2)]
+    pairs += [("hub", f"leaf{number}") for number in range(2000)]
+    # A band in which each wallet has six partners unravels from its loose end, one at a time.
+    pairs += [pair for reach in (1, 2, 3) for pair in zip(band, band[reach:])]
+    trades = [trade("2024-01-01", *pair) for pair in pairs] * 2
+    data_dir = write_tables(tmp_path, trades=trades, blacklist=listed("leaf7", "c300"))
+    steps, write = [], lineage.write_working_copy
+    monkeypatch.setattr(lineage, "write_working_copy", lambda rows: steps.append(1) or write(rows))
+    assert_matches_brute_force(query(spark, data_dir), query, data_dir)
+    assert len(steps) < 30

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spyhop.functions.periods import utc_day
 from spyhop.models import anomalies, appraisal, forecast, recommendations, segments, spam, wash_risk
 from spyhop.models.quality import quality_table
+from spyhop.models.quality import MAX_ITERATIONS, convergence_table, report_convergence
 from spyhop.schemas import CONTRACT
 from spyhop.sources.inputs import read_input
 from tests.brute_force import grouped, month, parties, wash_groups
@@ -161,6 +162,28 @@ def test_suggestions(spark, trades, rows, tmp_path):
     assert [row[:3] for row in rows_of(again)] == [row[:3] for row in result]
 
 
+def test_a_buyer_s_lesser_collections_shape_its_suggestions(spark, tmp_path):
+    def buys(buyer: str, contracts: str) -> list[dict]:
+        return [trade("2024-01-01", "s", buyer, contract=contract) for contract in contracts]
+
+    rows = [row for n in range(6) for row in buys(f"art{n}", "abcdefgh")]
+    rows += [row for n in range(6) for row in buys(f"game{n}", "mnopqrst")]
+    rows += buys("one", "xxyyzz" + "abcdefg") + buys("other", "xxyyzz" + "mnopqrs")
+    rows += [row for n in range(6) for fan in ("art", "game") for row in buys(f"{fan}{n}", "xyz")]
+    rows.append(trade("2024-02-01", "s", "later"))
+    result = recommendations.collection_recommendations(frame(spark, "trades", rows), str(tmp_path))
+    best = result.where("place = 1 AND address IN ('one', 'other')")
+    assert rows_of(best, "address", CONTRACT) == [("one", "h"), ("other", "t")]
+
+
+def test_a_fit_says_whether_it_converged(spark, trades, tmp_path, caplog):
+    segments.wallet_segments(trades, str(tmp_path / "model"))
+    assert convergence_table(spark, str(tmp_path / "model")).read().first()["converged"]
+    report_convergence(spark, str(tmp_path), MAX_ITERATIONS)
+    assert rows_of(convergence_table(spark, str(tmp_path)).read()) == [(MAX_ITERATIONS, False)]
+    assert "had not converged" in caplog.text
+
+
 def test_segments(spark, trades, rows, tmp_path):
     model_dir = str(tmp_path / "model")
     result = rows_of(segments.wallet_segments(trades, model_dir))

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from spyhop.operators import trades as cleaning
-from spyhop.operators.wash import wash_trade_pairs
+from spyhop.operators.wash import query_filter_pair_month, wash_trade_pairs
 from spyhop.operators.whales import unlisted_totals
 from spyhop.plans.ingest import TradeWarehouse
+from spyhop.reports.prices import query_collection_daily_candles
 from spyhop.reports.whales import query_collection_top_traders
 from spyhop.scale.joins import GroupFigures, broadcast_if_small, join_group_figures, join_in_blocks
 from spyhop.sources.feed import decode_responses
@@ -74,3 +75,12 @@ def test_nothing_that_grows_is_broadcast_beyond_its_limit(spark, odd_dir):
         trades.join(broadcast_if_small(blacklist), F.col("buyer") == F.col("participant")),
     ]
     assert not any("Broadcast" in plan(rows) for rows in plans)
+
+
+def test_one_month_s_pairs_scan_only_that_month(spark, odd_dir):
+    scans = re.findall("PushedFilters: .*", plan(query_filter_pair_month(spark, odd_dir)))
+    assert scans and all("GreaterThanOrEqual(block_time" in scan for scan in scans)
+
+
+def test_ordered_work_without_hot_groups_reads_the_trades_and_no_copy(spark, odd_dir):
+    assert "trades.parquet" in plan(query_collection_daily_candles(spark, odd_dir))
