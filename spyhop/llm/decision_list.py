@@ -9,7 +9,7 @@ examples; what comes back is a histogram of at most 90 bins per feature and powe
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
-from math import log2
+from math import isclose, log2
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,7 +20,6 @@ MIN_COVERAGE = 0.002
 MIN_PRECISION = 0.7
 
 _MIN_EXAMPLES = 2
-_MIN_GAIN_BITS = 1.0
 
 
 @dataclass(frozen=True)
@@ -65,27 +64,36 @@ def _two_digits(feature: str) -> Column:
     return F.when(value != 0, F.rint(value / unit) * unit).otherwise(0.0).alias(feature)
 
 
-def _splits(bins: Sequence[Row], min_flagged: float) -> Iterator[tuple[float, float, Condition]]:
-    """Each condition between two bins of one feature, after its FOIL gain and its margin."""
+def _splits(bins: Sequence[Row], min_flagged: float) -> Iterator[tuple[float, Condition]]:
+    """Each condition midway between two bins of one feature, after its merit.
+
+    The merit is the FOIL gain, up to doubled by the margin: the share of the way between the two
+    sides' means on which no example lies. Few labels are parted by many features, mostly by luck,
+    and a wide margin tells the ones that will hold.
+    """
     flagged, rows = sum(entry["flagged"] for entry in bins), sum(entry["rows"] for entry in bins)
-    flagged_below = rows_below = 0
+    mass = sum(entry["value"] * entry["rows"] for entry in bins)
+    flagged_below = rows_below = mass_below = 0
     for lower, upper in pairwise(bins):
-        flagged_below, rows_below = flagged_below + lower["flagged"], rows_below + lower["rows"]
         low, high = lower["value"], upper["value"]
-        margin = (high - low) / (abs(high) + abs(low))
+        flagged_below, rows_below = flagged_below + lower["flagged"], rows_below + lower["rows"]
+        mass_below += low * lower["rows"]
+        if isclose(low, high):
+            continue
+        mean_above = (mass - mass_below) / (rows - rows_below)
+        margin = (high - low) / (mean_above - mass_below / rows_below)
         sides = {
             "<=": (flagged_below, rows_below),
             ">": (flagged - flagged_below, rows - rows_below),
         }
         for operator, (hits, covered) in sides.items():
-            # Bins that differ only by a rounding error have no threshold between them.
-            if hits >= min_flagged and margin > 1e-4:
+            if hits >= min_flagged:
                 gain = hits * log2(hits / covered * rows / flagged)
-                yield gain, margin, Condition(lower["feature"], operator, (low + high) / 2)
+                yield gain * (1 + margin), Condition(lower["feature"], operator, (low + high) / 2)
 
 
 def _grow(examples: DataFrame, features: Sequence[str], min_flagged: float) -> Rule:
-    """Add the most informative condition until none makes the rule more precise."""
+    """Add the most informative condition for as long as it tells more than it takes to name it."""
     rule = ()
     while True:
         histogram = (
@@ -96,21 +104,23 @@ def _grow(examples: DataFrame, features: Sequence[str], min_flagged: float) -> R
         )
         by_feature = groupby(sorted(histogram.collect()), key=lambda entry: entry["feature"])
         splits = [split for _, bins in by_feature for split in _splits(list(bins), min_flagged)]
-        gain, _, condition = max(splits, key=lambda split: split[:2], default=(0, 0, None))
-        if gain < _MIN_GAIN_BITS:
+        merit, condition = max(splits, key=lambda split: split[0], default=(0, None))
+        if merit <= log2(len(splits) + 1):
             return rule
         rule += (condition,)
 
 
 def _prune(rule: Rule, examples: DataFrame, min_precision: float) -> Rule:
-    """The shortest most precise prefix on the pruning examples; nothing if even that is poor."""
+    """The shortest precise prefix that does most good on the pruning examples, if there is one."""
     prefixes = [rule[:length] for length in range(1, len(rule) + 1)]
-    flagged = F.col("_flagged").cast("double")
-    precisions = examples.agg(*[F.avg(F.when(F.expr(_sql(p)), flagged)) for p in prefixes]).first()
-    # A prefix that covers no pruning example has been neither confirmed nor refuted.
-    precisions = [min_precision if precision is None else precision for precision in precisions]
-    best = max(precisions)
-    return prefixes[precisions.index(best)] if best >= min_precision else ()
+    covers = [F.expr(_sql(prefix)) for prefix in prefixes]
+    counts = [F.array(F.count_if(cover & F.col("_flagged")), F.count_if(cover)) for cover in covers]
+    hits_less_misses = {
+        prefix: 2 * hits - covered
+        for prefix, (hits, covered) in zip(prefixes, examples.agg(*counts).first())
+        if hits >= min_precision * covered
+    }
+    return max(hits_less_misses, key=hits_less_misses.get, default=())
 
 
 def learn_decision_list(
@@ -124,14 +134,15 @@ def learn_decision_list(
 
     Learning ends at the first rule that covers under ``min_coverage`` of the flagged examples or
     is right on under ``min_precision`` of the pruning examples that it covers. Examples with a null
-    label or feature are ignored. Equal examples fall on the same side of the split, and equal gains
-    go to the wider margin. Without examples of both kinds the list is empty.
+    label or feature are ignored. Equal examples fall on the same side of the split, and ties go
+    to the feature that sorts first. Without examples of both kinds the list is empty.
     """
     grows = F.pmod(F.xxhash64(*features), F.lit(3)) > 0
     complete = examples.select(*features, flagged.alias("_flagged")).dropna()
+    binned = complete.select(*map(_two_digits, features), "_flagged", grows.alias("_grows"))
     remaining, seen = measured(
-        lambda rows: materialize_as_table(rows.hint("rebalance")),
-        complete.select(*map(_two_digits, features), "_flagged", grows.alias("_grows")),
+        materialize_as_table,
+        binned.hint("rebalance"),
         flagged=F.count_if(F.col("_flagged") & F.col("_grows")),
     )
     min_flagged = max(_MIN_EXAMPLES, min_coverage * seen["flagged"])

@@ -196,7 +196,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     References are decoded, ASCII white space within a block becomes one space, and blocks are
     joined by line breaks. A null or empty page, or one without content, gives an empty text. Broken
     markup and any depth of nesting are accepted. Pages are read one by one, so repeated rows agree
-    and an empty table gives an empty one. Other columns pass through; the two new ones are replaced.
+    and an empty table gives an empty one. Other columns pass through; these two are replaced.
     """
 
     def main_texts(htmls: pa.Array) -> pa.Array:

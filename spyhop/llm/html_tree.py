@@ -1,5 +1,6 @@
 """A page's elements and text runs as a flat list in document order, whatever its markup omits."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -29,6 +30,8 @@ _ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 _FRAME = frozenset({"html", "head", "body"})
+# Far beyond any code point, and too long for Python to read as a number.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{1000,}")
 
 
 @dataclass
@@ -94,7 +97,14 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self._add(TEXT, text=data, block=self._block)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do. The base class fails on a keyword that it lacks."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
+        # A page that is cut off within a tag or a comment would otherwise end in that markup.
+        if re.match("<[a-zA-Z/!?]", self.rawdata):
+            self.reset()
         super().close()
         self._close_through("body")
 
@@ -102,6 +112,6 @@ class _TreeBuilder(HTMLParser):
 def parse_html(html: str) -> list[Node]:
     """The nodes of a page. The first stands for the body and holds all others."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(_HUGE_REFERENCE.sub("&#0", html.removeprefix("\ufeff")))
     builder.close()
     return builder.nodes

@@ -47,7 +47,9 @@ def spanning_roots(is_settled: np.ndarray, similar: Test) -> np.ndarray:
     return roots
 
 
-def _forests(tiled: DataFrame, payloads: DataFrame, test_of: Callable[[pa.Array], Test]) -> DataFrame:
+def _forests(
+    tiled: DataFrame, payloads: DataFrame, test_of: Callable[[pa.Array], Test]
+) -> DataFrame:
     """``group``, ``node`` and ``root`` for each loose member that is linked within a tile."""
 
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,7 @@ def _exact_test(similarity: Similarity, texts: pa.Array) -> Test:
 
 
 def _clusters(originals: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """The ``node``, ``group`` and ``centrality`` of the originals that may have a near duplicate."""
+    """The ``node``, ``group`` and ``centrality`` of each original that may have a near copy."""
     banded = originals.select("node", F.explode("bands").alias("group"))
     crowds = banded.groupBy("group").count().where(F.col("count") > 1)
     crowded = GroupFigures(crowds, ["group"], "count", allow_broadcast=False).join(banded)
@@ -86,7 +86,7 @@ def _confirmed_links(
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Per row: its ``key``, ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
+    """Per row: its ``key``, ``doc_id``, ``n_shingles``, ``component_id`` and if it is ``kept``.
 
     A component is all that chains of similar documents connect. It is named by its least id, and
     exactly one of its rows is kept: one with that id. Texts are read whole, however long. One that
@@ -117,9 +117,11 @@ def near_duplicate_groups(
     labelled = join_lookup(narrow, components.toDF("original", "label"), ["original"], "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "original"))
     precedence = F.struct(F.isnull("key.doc_id").alias("is_last"), "key", "node")
-    firsts = labelled.groupBy("label").agg(F.min(precedence).alias("first"), F.count("*").alias("n"))
+    firsts = labelled.groupBy("label").agg(
+        F.min(precedence).alias("first"), F.count("*").alias("copies")
+    )
     return (
-        GroupFigures(firsts.where(F.col("n") > 1), ["label"], "n")
+        GroupFigures(firsts.where(F.col("copies") > 1), ["label"], "copies")
         .join(labelled, "left")
         .select(
             "key",

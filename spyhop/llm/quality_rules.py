@@ -26,7 +26,7 @@ RATIOS = {
     "repeated_word_share": ("n_repeat_words", "n_words"),
     "stutter_share": ("n_stutters", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
-    "non_letter_share": ("n_non_letters", "word_chars"),
+    "digit_share": ("n_digits", "word_chars"),
 }
 FEATURES = ("n_words", *RATIOS)
 
@@ -80,7 +80,7 @@ def _counts(text: Column) -> Column:
             "n_repeat_words": _repeated_words(tokens),
             "n_stutters": F.size(F.filter(tokens, lambda word, i: word == F.get(tokens, i - 1))),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D\p{L}\p{M}]")),
+            "n_digits": F.regexp_count(text, F.lit("[0-9]")),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
 

@@ -73,7 +73,8 @@ class Tokens:
 
 def _shape(classes: np.ndarray, length: np.ndarray, switches: np.ndarray) -> np.ndarray:
     """Which kinds of character there are, how many, and how often digits and letters alternate."""
-    return (classes * 8 + _LENGTH_BAND[np.minimum(length, 32)]) * 4 + np.minimum(-(-switches // 2), 3)
+    mixing = np.minimum((switches + 1) // 2, 3)
+    return (classes * 8 + _LENGTH_BAND[np.minimum(length, 32)]) * 4 + mixing
 
 
 def tokenize(texts: pa.Array) -> Tokens:
