@@ -12,8 +12,8 @@ def chain_ends(steps: DataFrame) -> DataFrame:
     """Where each link of a chain wallet leads in the end, by pointer jumping.
 
     ``steps`` has both links, from ``address`` to ``counterparty``, of every wallet within a chain.
-    Each comes back with the first ``end`` wallet beyond the chain and the ``length`` of the way
-    there. The links of a closed ring lead nowhere and are left out.
+    Each comes back with the first ``end`` wallet beyond the chain, the ``length`` of the way there,
+    and the wallet's other neighbour as ``entry``. The links of a closed ring are left out.
     """
     walks = steps.select(
         "address",

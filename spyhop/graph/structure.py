@@ -37,7 +37,7 @@ def blacklist_distance(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
     walks = chain_ends(steps)
     # The wallet next to an end has one walk of length 1 back to it, and one across the chain.
     gates = walks.where(F.col("length") == 1).select("address", F.col("end").alias("entry"))
-    across = walks.join(gates, gates.columns).select("entry", "end", "length")
+    across = walks.join(gates, gates.columns).select("entry", "end", F.col("length") + 1)
     routes = direct.withColumn("length", F.lit(1)).union(across)
     reached = _spread(routes, listed)
 
