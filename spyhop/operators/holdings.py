@@ -2,9 +2,9 @@
 
 import re
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.functions.parsing import as_json_text, as_text, json_field, parse_as, parse_number
@@ -95,21 +95,27 @@ def extra_columns(extra_fields: Sequence[str]) -> dict[str, str]:
     return columns
 
 
-def normalise_holdings(pages: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
-    """One holdings row per collection on ``pages``, with its ``undeclared`` fields in a map.
-
-    Those named in ``extra_fields`` also get a text column each.
-    """
-    extras, fields = extra_columns(extra_fields), F.col("fields")
-    values = {}
+@cache
+def _field_columns(*extra_fields: str) -> dict[str, Column]:
+    """Each field as read from an element's marked ``fields``. They are slow to build."""
+    fields, columns = F.col("fields"), {}
     for name in (*COLLECTION_FIELDS, *extra_fields):
         read = as_json_text if COLUMN_NAMES.get(name, name) in JSON_COLUMNS else as_text
-        values[name] = read(fields[name])
-    values["isSpam"] = parse_as(fields["isSpam"], BOOLEAN)
-    values["undeclared"] = F.transform_values(
+        columns[name] = read(fields[name])
+    columns["isSpam"] = parse_as(fields["isSpam"], BOOLEAN)
+    columns["undeclared"] = F.transform_values(
         F.map_filter(fields, lambda name, _: ~name.isin(*COLLECTION_FIELDS)),
         lambda _, value: F.coalesce(as_json_text(value), F.lit("null")),
     )
+    return columns
+
+
+def normalise_holdings(pages: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+    """One holdings row per collection on ``pages``, with its ``undeclared`` fields in a map.
+
+    Those named in ``extra_fields`` also get a text column each.
+    """
+    extras, values = extra_columns(extra_fields), _field_columns(*extra_fields)
     collections = drop_optional_column(holding_elements(pages).withColumns(values))
     typed = coerce_numeric(rename_holding_columns(collections))
     holdings = with_contract_details(stamp_previous_day(typed)).withColumnsRenamed(extras)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS_SETTING = "spark.spyhop.maxGroupRows"
@@ -38,15 +38,14 @@ def split_hot_groups(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame,
     spark = rows.sparkSession
     # Groups that share a hash are merely treated alike, so a collision does no harm.
     key = F.xxhash64(*group)
-    counts = rows.groupBy(key.alias("key")).count()
-    # Those too small ever to be hot are lumped under a null key, to be part of the total.
-    may_be_hot = F.when(F.col("count") > fair_share(spark, 0), F.col("key")).alias("key")
-    sizes = counts.select(may_be_hot, "count").rollup("key").agg(F.sum("count").alias("rows"))
+    counts, observation = rows.groupBy(key.alias("key")).count(), Observation()
+    counts = counts.observe(observation, F.sum("count").alias("rows"))
+    largest = counts.where(F.col("count") > fair_share(spark, 0))
     if not spark.conf.get(MAX_GROUP_ROWS_SETTING, None):
-        sizes = sizes.orderBy(F.desc("rows")).limit(shuffle_partitions(spark) + 2)
-    sizes = sizes.collect()
-    limit = fair_share(spark, max((size for _, size in sizes), default=0))
-    hot_keys = [hashed for hashed, size in sizes if hashed is not None and size > limit]
+        largest = largest.orderBy(F.desc("count")).limit(shuffle_partitions(spark))
+    sizes = largest.collect()
+    limit = fair_share(spark, observation.get["rows"]) if sizes else 0
+    hot_keys = [hashed for hashed, size in sizes if size > limit]
     if not hot_keys:
         return rows, None
     return rows.where(~key.isin(hot_keys)), rows.where(key.isin(hot_keys))

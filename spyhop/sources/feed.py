@@ -48,6 +48,7 @@ def once_each(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+@cache
 def response_cost() -> Column:
     """The credits that a response costs, read without decoding its rows."""
     return _credits(F.when(is_answered(), parse_document(F.col("body"), schema(result=_BILLING))))

@@ -6,6 +6,7 @@ those up to and including the first whose cursor is missing, empty or the same a
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,16 @@ COLLECTION_FIELDS = (
 )
 
 
+@cache
+def _document(exact_numbers: bool = False, **parts: DataType) -> Column:
+    """The named parts of a page's body. Such a column is slow to build, so each is built once."""
+    return parse_document(F.col("body"), schema(**parts), exact_numbers)
+
+
+def _cursor(document: Column) -> Column:
+    return F.nullif(as_text(F.coalesce(document["pageKey"], document["page_key"])), F.lit(""))
+
+
 @dataclass(frozen=True)
 class PagedSource:
     """A paged service: the column that was asked for, and the array that holds the answer."""
@@ -55,8 +66,7 @@ class PagedSource:
 
     def elements(self, element: DataType, exact_numbers: bool = False) -> Column:
         """The array of marked values in a page's body; null if the body is broken or lacks it."""
-        shape = schema(**{self.array: ArrayType(element)})
-        return parse_document(F.col("body"), shape, exact_numbers)[self.array]
+        return _document(exact_numbers, **{self.array: ArrayType(element)})[self.array]
 
     def heads(self, pages: DataFrame, **figures: Column) -> DataFrame:
         """One narrow row per distinct page: ``broken``, ``cursor`` and the count of ``elements``.
@@ -64,15 +74,14 @@ class PagedSource:
         An empty cursor is null, and so is the count of a missing array. Further ``figures``
         can be computed from the array ``items``.
         """
-        shape = schema(pageKey=TEXT, page_key=TEXT, **{self.array: ArrayType(self.brief_element)})
-        parsed = pages.withColumn("document", parse_document(F.col("body"), shape))
-        cursor = as_text(F.coalesce("document.pageKey", "document.page_key"))
+        array = {self.array: ArrayType(self.brief_element)}
+        parsed = pages.withColumn("document", _document(pageKey=TEXT, page_key=TEXT, **array))
         return (
             parsed.withColumn("items", F.col("document")[self.array])
             .select(
                 *self.page,
                 F.col("document").isNull().alias("broken"),
-                F.when(cursor != "", cursor).alias("cursor"),
+                _cursor(F.col("document")).alias("cursor"),
                 F.array_size("items").cast("long").alias("elements"),
                 *[figure.alias(name) for name, figure in figures.items()],
             )
@@ -80,23 +89,33 @@ class PagedSource:
         )
 
     def mark_live(self, heads: DataFrame) -> DataFrame:
-        """Add ``live``, and ``repeats`` for a cursor that is the same as the page's before."""
+        """Add ``repeats`` for a cursor that is the same as the page's before, and ``live``.
+
+        Of the copies of a page, only one is live.
+        """
+        is_copy = F.col("page_no").eqNullSafe(F.col("before.page_no"))
         repeats = F.coalesce(F.col("cursor") == F.col("before.cursor"), F.lit(False))
-        stops = (F.col("cursor").isNull() | repeats).cast("int")
+        stops = (~is_copy & (F.col("cursor").isNull() | repeats)).cast("int")
         return (
             in_order(heads, self.chain, ["page_no"])
-            .add(before=last_before(F.struct("cursor")))
+            .add(before=last_before(F.struct("page_no", "cursor")))
             .add(stops_so_far=running_sum(stops))
             .rows()
-            .withColumns({"repeats": repeats, "live": F.col("stops_so_far") == stops})
+            .withColumns({"repeats": repeats, "live": ~is_copy & (F.col("stops_so_far") == stops)})
             .drop("before", "stops_so_far")
         )
 
     def live_pages(self, pages: DataFrame, marked: DataFrame | None = None) -> DataFrame:
-        """The live pages, once each. Pass :meth:`mark_live` of their heads if it is at hand."""
-        marked = self.mark_live(self.heads(pages)) if marked is None else marked
-        live = marked.where("live").select(*self.page)
-        return pages.dropDuplicates(self.page).join(live, self.page, "left_semi")
+        """The live pages, once each. Pass :meth:`mark_live` of their heads if it is at hand.
+
+        Otherwise one shuffle drops both copies and strays, and the arrays are skipped, not built.
+        """
+        if marked is not None:
+            live = marked.where("live").select(*self.page)
+            return pages.dropDuplicates(self.page).join(live, self.page, "left_semi")
+        parsed = pages.withColumn("cursor", _document(pageKey=TEXT, page_key=TEXT))
+        with_cursor = parsed.withColumn("cursor", _cursor(F.col("cursor")))
+        return self.mark_live(with_cursor).where("live").select(*pages.columns)
 
     def chains(self, heads: DataFrame, *totals: str) -> DataFrame:
         """One row per chain: its page counts, ``has_gap``, its ``ending`` and ``complete``.
