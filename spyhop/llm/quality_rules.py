@@ -4,11 +4,10 @@ Statistics cover the whole text, however long. A null or empty text has no words
 statistics are 0 and it fails the fixed rules.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spyhop.functions.parsing import evaluated_once
 from spyhop.llm.corpus import WORD, once, read_table, row_key, text_or_empty, without_rows, words
 from spyhop.llm.decision_list import DecisionList, learn_decision_list
 from spyhop.scale.lineage import materialize_as_table
@@ -31,17 +30,31 @@ RATIOS = {
 FEATURES = ("n_words", *RATIOS)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, not again for each element that refers to it."""
-    return F.transform(F.array(value), use)[0]
+def _window_hashes(tokens: Column) -> Column:
+    """A hash of every window, built by doubling: two neighbouring halves make a whole."""
+    hashes, width = tokens, 1
+    while width < WINDOW_WORDS:
+        step = min(width, WINDOW_WORDS - width)
+        hashes, width = _paired(hashes, step), width + step
+    return hashes
+
+
+def _paired(values: Column, step: int) -> Column:
+    def pair(own: Column) -> Column:
+        count = F.size(own) - step
+        halves = F.slice(own, 1, count), F.slice(own, step + 1, count)
+        return F.zip_with(*halves, lambda left, right: F.xxhash64(left, right))
+
+    return evaluated_once(values, pair)
 
 
 def _repeated_words(tokens: Column) -> Column:
     """How many words lie in a window that occurs twice or more."""
     starts = F.sequence(F.lit(1), F.size(tokens) - WINDOW_WORDS + 1)
 
-    def window(start: Column) -> Column:
-        return F.slice(tokens, start, WINDOW_WORDS)
+    def window_at(start: Column) -> Column:
+        window = F.concat_ws(" ", F.slice(tokens, start, WINDOW_WORDS))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def with_twins(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
@@ -57,15 +70,12 @@ def _repeated_words(tokens: Column) -> Column:
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
     # Distinct hashes prove distinct windows, so most texts are spared building and sorting them.
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    all_differ = F.size(F.array_distinct(hashes)) == F.size(tokens) - WINDOW_WORDS + 1
-    windows = F.transform(
-        starts, lambda at: F.struct(F.concat_ws(" ", window(at)).alias("window"), at.alias("start"))
-    )
+    all_differ = F.size(F.array_distinct(_window_hashes(tokens))) == F.size(starts)
+    repeated = evaluated_once(F.sort_array(F.transform(starts, window_at)), with_twins)
     return (
         F.when(F.size(tokens) <= WINDOW_WORDS, 0)
         .when(all_differ, 0)
-        .otherwise(_let(_let(F.sort_array(windows), with_twins), covered))
+        .otherwise(evaluated_once(repeated, covered))
     )
 
 
@@ -85,7 +95,7 @@ def _counts(text: Column) -> Column:
         return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
 
     with_a_word = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(words(text), lambda tokens: _let(with_a_word, lambda lines: count(tokens, lines)))
+    return F.zip_with(F.array(words(text)), F.array(with_a_word), count)[0]
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
