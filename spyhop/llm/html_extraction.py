@@ -73,10 +73,8 @@ class _Page:
     def __init__(self, html: str):
         self.all = parse_html(html)
         self._count(list(self._walk(self.all[0], _is_unread)))
-        self._in_article = set()
-        for node in self.nodes:
-            if node.tag in ("article", "main") or node.parent in self._in_article:
-                self._in_article.add(node.index)
+        self._in_article = self._within("article", "main")
+        self._in_code = self._within("pre", "code")
         self._count(list(self._walk(self.all[0], self._is_furniture)))
         self.density = {node.index: self._composite_density(node.index) for node in self.nodes}
         self.density_sum = dict.fromkeys(self.density, 0.0)
@@ -95,6 +93,14 @@ class _Page:
                 yield node
                 index += 1
 
+    def _within(self, *tags: str) -> set[int]:
+        """The indexes of the nodes that have one of ``tags``, or an ancestor with one."""
+        inside = set()
+        for node in self.nodes:
+            if node.tag in tags or node.parent in inside:
+                inside.add(node.index)
+        return inside
+
     def _count(self, nodes: Sequence[Node]) -> None:
         """Sum characters, tags, link characters, links and landmarks over each subtree."""
         self.nodes = nodes
@@ -113,13 +119,14 @@ class _Page:
                 counts[parent] += counts[own]
 
     def _is_furniture(self, node: Node) -> bool:
-        """Whether to leave a node out. An article's headline and a wrapper of the page stay."""
+        """Whether to leave a node out. Code, the headline and a wrapper of the page stay."""
         if node.tag == TEXT or _is_unread(node):
             return node.tag != TEXT
         marks, own = _furniture_marks(node), node.index
-        if not marks:
+        if not marks or own in self._in_code:
             return False
-        if marks == {"header"} and own in self._in_article and self.landmarks[own]:
+        heads_article = marks == {"header"} and own in self._in_article
+        if self.landmarks[own] and (heads_article or node.tag in ("article", "main")):
             return False
         plain, all_plain = (self.chars[at] - self.link_chars[at] for at in (own, 0))
         may_wrap = node.tag == "form" or node.tag not in FURNITURE_TAGS

@@ -58,6 +58,8 @@ def test_the_threshold_admits_a_second_dense_part():
         ("<title>T</title><script>'</p>'</script><!-- c --><p hidden>h<p>seen", "seen"),
         ("<b><p>one</b> two</p></div></span><p>1 < 2", "one two\n1 < 2"),
         ("plain text", "plain text"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ('<article class="comments-open"><h1>A</h1></article><p class="comment">Long reply', "A"),
         pytest.param(f"<p>a&#{'9' * 5000};b", f"a{chr(0xFFFD)}b", id="huge reference"),
         ("<nav>Home</nav><footer>End</footer>", ""),
         (f"<ul>{LINKS}</ul>", ""),
