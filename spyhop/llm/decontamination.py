@@ -14,11 +14,11 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.llm.batches import hash_windows, hash_words, ranges, text_udf
-from spyhop.llm.corpus import read_table, row_key, without_rows
+from spyhop.llm.corpus import read_table, row_key
 from spyhop.scale.joins import join_lookup
 from spyhop.scale.lineage import materialize_as_table
 
@@ -128,6 +128,20 @@ class _Matcher:
         return pa.array(matches, pa.list_(pa.struct(_MATCH)))
 
 
+def _matches_by_block(
+    benchmark: DataFrame, error_percent: int, block_bytes: int
+) -> Iterator[Column]:
+    """For each block of items, the column that lists those found in ``text``."""
+    if not 0 <= error_percent < 100:
+        raise ValueError("the error budget must be from 0 to under 100 percent")
+    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
+    block_count = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
+    for block in range(block_count):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count)) == block)
+        matcher = _Matcher(own.distinct().toArrow(), error_percent)
+        yield text_udf(benchmark.sparkSession, matcher.match_items, _MATCHES)("text")
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -144,16 +158,10 @@ def find_leaks(
     is reported each time and a repeated item once. If either table is empty so is the result.
     Other columns are ignored, whatever their names.
     """
-    if not 0 <= error_percent < 100:
-        raise ValueError("the error budget must be from 0 to under 100 percent")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
-    total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    block_count, found = ceil(total_bytes / block_bytes), []
-    for block in range(block_count):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count)) == block)
-        matcher = _Matcher(own.distinct().toArrow(), error_percent)
-        matches = text_udf(docs.sparkSession, matcher.match_items, _MATCHES)("text")
-        found.append(materialize_as_table(docs.select(row_key(), F.inline(matches))))
+    found = [
+        materialize_as_table(docs.select(row_key(), F.inline(matches)))
+        for matches in _matches_by_block(benchmark, error_percent, block_bytes)
+    ]
     return reduce(DataFrame.unionByName, found)
 
 
@@ -173,9 +181,19 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows in which :func:`find_leaks` finds no item, with all their columns."""
-    return without_rows(docs, find_leaks(docs, benchmark))
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_percent: int = ERROR_PERCENT,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows in which :func:`find_leaks` would find no item, with all their columns.
+
+    Each block is a plain filter, so nothing is joined. Between two blocks the rows are stored.
+    """
+    for block, matches in enumerate(_matches_by_block(benchmark, error_percent, block_bytes)):
+        docs = (materialize_as_table(docs) if block else docs).where(F.size(matches) == 0)
+    return docs
 
 
 def query_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,8 +98,9 @@ def test_odd_rows(spark, at_any_size):
     report = contamination_report(docs, find_leaks(docs, items))
     flagged = rows_of(report.where("contaminated"), "doc_id", "n_items", "item_id")
     assert flagged == [(None, 1, None), *[(5, 1, 3)] * 3, (8, 1, 4)]
-    clean = drop_contaminated(docs, items)
-    assert (clean.columns, clean.count()) == (docs.columns, len(odd_documents()) - 5)
+    for block_bytes in (10**6, 2000):
+        clean = drop_contaminated(docs, items, block_bytes=block_bytes)
+        assert (clean.columns, clean.count()) == (docs.columns, len(odd_documents()) - 5)
 
 
 def test_empty_tables(spark):
