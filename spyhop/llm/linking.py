@@ -2,8 +2,9 @@
 
 A task gets a tile of bounded size and returns only a spanning forest of it. Most groups are one
 tile. A larger one is dealt into blocks that each get a copy of its most central member, which
-settles the mass of a group of near copies in linear time. Only the members that this leaves loose
-go on to meet every other block, so nothing is capped and no link is lost.
+settles the mass of a group of near copies in linear time. If many members are left loose, those
+that provably have no link are set aside, which empties a group that only shares boilerplate. The
+rest meet every other block, so nothing is capped and no link is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,15 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spyhop.functions.money import total
 from spyhop.llm.batches import limit_batch_bytes
 from spyhop.scale.joins import GroupFigures
-from spyhop.scale.lineage import materialize_as_table
+from spyhop.scale.lineage import materialize_as_table, measured
 from spyhop.scale.skew import shuffle_partitions
 
 BLOCK_BYTES = 4 * 1024 * 1024
 
 # Each member is charged this much on top of its payload, which bounds the pairs in a tile.
 _MEMBER_BYTES = 2048
+# Up to this many blocks of loose members, comparing them costs less than sifting them first.
+_FEW_BLOCKS = 4
 
 # Which of several members are similar to one, all given by their positions in a tile.
 Test = Callable[[int, np.ndarray], np.ndarray]
@@ -90,6 +94,7 @@ def link_within_groups(
     members: DataFrame,
     payloads: DataFrame,
     test_of: Callable[[pa.Array], Test],
+    isolated_among: Callable[[DataFrame], DataFrame],
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Edges ``src``, ``dst`` that connect just what the similar pairs within each group connect.
@@ -97,6 +102,7 @@ def link_within_groups(
     ``members`` is read several times and has a long ``group`` and ``node``, the ``bytes`` of the
     node's payload, and its ``centrality``, which affects only the cost. ``payloads`` has one
     ``payload`` per node. ``test_of`` makes the similarity test for the payloads of one tile.
+    ``isolated_among`` picks from a table of nodes some that are similar to none of the others.
     """
     weight = F.col("bytes") + _MEMBER_BYTES
     sizes = members.groupBy("group").agg(
@@ -116,7 +122,15 @@ def link_within_groups(
         forests = materialize_as_table(forests)
         rooted = large.join(members).join(forests, ["group", "node"], "left")
         is_loose = (F.coalesce("root", "node") != F.col("pivot")).alias("is_loose")
-        sorted_out = materialize_as_table(rooted.select("group", "node", "bytes", is_loose))
+        sorted_out, seen = measured(
+            materialize_as_table,
+            rooted.select("group", "node", "bytes", is_loose),
+            loose_bytes=total(weight, where=F.col("is_loose")),
+        )
+        if seen["loose_bytes"] > _FEW_BLOCKS * block_bytes:
+            isolated = isolated_among(sorted_out.select("node").distinct())
+            loners = isolated.withColumn("is_loose", F.lit(True))
+            sorted_out = materialize_as_table(sorted_out.join(loners, loners.columns, "left_anti"))
         further = _forests(_tile_loose_members(sorted_out, weight, block_bytes), payloads, test_of)
         forests = forests.unionByName(further)
     return forests.select(F.col("node").alias("src"), F.col("root").alias("dst"))

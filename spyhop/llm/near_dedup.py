@@ -54,8 +54,39 @@ def _exact_test(similarity: Similarity, texts: pa.Array) -> Test:
     return similar
 
 
-def _clusters(originals: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """The ``node``, ``group`` and ``centrality`` of each original that may have a near copy."""
+def _with_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``nodes``, with each one's ``key`` replaced by its ``text``."""
+    wanted = join_lookup(docs.select(row_key(), "text"), nodes, ["key"], salt_by=["key"])
+    return wanted.drop("key").dropDuplicates(["node"])
+
+
+def _isolated(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that have too many shingles to themselves to be similar to any of the others."""
+
+    def shingle_sets(batch: pa.Array) -> pa.Array:
+        sets = (shingles.view(np.int64) for shingles in similarity.shingle_sets(batch))
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    shingles = text_udf(texts.sparkSession, shingle_sets, "array<long>")("text")
+    return (
+        texts.select("node", shingles.alias("shingles"))
+        .select("node", F.size("shingles").cast("long").alias("size"), "shingles")
+        .withColumn("shingle", F.explode_outer("shingles"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *[F.max(name).alias(name) for name in ("node", "size")])
+        .where(F.col("holders") == 1)
+        .groupBy("node", "size")
+        .count()
+        .where(100 * (F.col("size") - F.col("count")) < similarity.percent * F.col("size"))
+        .select("node")
+    )
+
+
+def _clusters(
+    docs: DataFrame, originals: DataFrame, similarity: Similarity, block_bytes: int
+) -> DataFrame:
+    """The ``group`` and ``centrality`` of each original that may have a near copy."""
+    keys = originals.select("node", "key")
     banded = originals.select("node", F.explode("bands").alias("group"))
     crowds = banded.groupBy("group").count().where(F.col("count") > 1)
     crowded = GroupFigures(crowds, ["group"], "count", allow_broadcast=False).join(banded)
@@ -66,21 +97,22 @@ def _clusters(originals: DataFrame, similarity: Similarity, block_bytes: int) ->
         members.withColumn("bytes", F.lit(similarity.sketch_bits // 8)),
         originals.select("node", F.col("sketch").alias("payload")),
         partial(_sketch_test, similarity),
+        lambda nodes: _isolated(_with_texts(docs, keys.join(nodes, "node")), similarity),
         block_bytes,
     )
-    clusters = connected_components(likely).toDF("node", "group")
+    clusters = connected_components(likely).toDF("node", "group").join(keys, "node")
     return clusters.join(members.select("node", "centrality").distinct(), "node")
 
 
-def _confirmed_links(
-    docs: DataFrame, clustered: DataFrame, similarity: Similarity, block_bytes: int
-) -> DataFrame:
-    wanted = join_lookup(docs.select(row_key(), "text"), clustered, ["key"], salt_by=["key"])
-    sized = wanted.drop("key").dropDuplicates(["node"]).withColumn("bytes", F.octet_length("text"))
-    members = materialize_as_table(sized)
-    texts = members.select("node", F.col("text").alias("payload"))
-    test_of = partial(_exact_test, similarity)
-    return link_within_groups(members.drop("text"), texts, test_of, block_bytes)
+def _confirmed_links(clustered: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    members = materialize_as_table(clustered.withColumn("bytes", F.octet_length("text")))
+    return link_within_groups(
+        members.drop("text"),
+        members.select("node", F.col("text").alias("payload")),
+        partial(_exact_test, similarity),
+        lambda nodes: _isolated(members.join(nodes, "node"), similarity),
+        block_bytes,
+    )
 
 
 def near_duplicate_groups(
@@ -109,9 +141,8 @@ def near_duplicate_groups(
     )
     originals = rows.where((F.col("node") == F.col("original")) & F.isnotnull("digest"))
 
-    clustered = _clusters(originals, similarity, block_bytes)
-    clustered = clustered.join(originals.select("node", "key"), "node")
-    components = connected_components(_confirmed_links(docs, clustered, similarity, block_bytes))
+    clustered = _with_texts(docs, _clusters(docs, originals, similarity, block_bytes))
+    components = connected_components(_confirmed_links(clustered, similarity, block_bytes))
 
     narrow = rows.select("key", "n_shingles", "node", "original")
     labelled = join_lookup(narrow, components.toDF("original", "label"), ["original"], "left")

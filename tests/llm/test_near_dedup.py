@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spyhop.llm.linking import spanning_roots
+from spyhop.llm import linking
 from spyhop.llm.near_dedup import drop_near_duplicates, near_duplicate_groups, query_near_dedup
 from spyhop.llm.odd_sketch import Similarity
 from tests.compare import assert_same_rows, rows_of
@@ -61,7 +61,7 @@ def test_a_group_of_copies_takes_one_test_per_member():
         tests.extend(others)
         return np.ones(len(others), bool)
 
-    assert not spanning_roots(np.zeros(1000, bool), all_similar).any()
+    assert not linking.spanning_roots(np.zeros(1000, bool), all_similar).any()
     assert len(tests) == 999
 
 
@@ -92,6 +92,23 @@ def test_large_groups_with_outliers_lose_no_link(spark, block_bytes):
     assert_same_rows(rows_of(found, *RESULT), expected)
 
 
+def test_documents_that_only_share_boilerplate_are_not_compared_in_pairs(spark, monkeypatch):
+    texts = [f"{prose(0, 120)} {prose(seed, 45)}" for seed in range(1, 401)]
+    texts += [reworded(text, [130, 150]) for text in texts[:5]]
+    tile, still_loose = linking._tile_loose_members, []
+
+    def noting_the_loose(members, *options):
+        still_loose.append(members.where("is_loose").select("node").distinct().count())
+        return tile(members, *options)
+
+    monkeypatch.setattr(linking, "_tile_loose_members", noting_the_loose)
+    found = near_duplicate_groups(corpus(spark, numbered(texts)), block_bytes=30_000)
+    assert_same_rows(rows_of(found, *RESULT), by_brute_force(numbered(texts)))
+    # A few blocks of sketches are compared without sifting. Of the texts, only the five pairs are.
+    by_sketch, by_text = still_loose
+    assert by_sketch < 60 and by_text <= 10
+
+
 def test_odd_rows(spark, at_any_size):
     rows = odd_documents()
     longest = max((row["text"] or "" for row in rows), key=len)
