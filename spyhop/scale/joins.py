@@ -89,7 +89,7 @@ class GroupFigures:
         return rows.join(lookup, self.join_keys, how).drop(_LANE)
 
     def _with_lane_count(self, rows: DataFrame) -> DataFrame:
-        counted = rows.join(F.broadcast(self._hot), self._keys, "left")
+        counted = join_null_safe(rows, F.broadcast(self._hot), self._keys, "left")
         return counted.withColumn(_LANES, F.coalesce(_LANES, F.lit(1)))
 
 
@@ -106,18 +106,21 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     salt_by: Sequence[str] = (),
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a narrow table of one row per key, however often they use any one key.
 
-    A small lookup is broadcast. For a large one the keys of ``rows`` are counted first, which
-    reads them a second time, and the hot ones are salted.
+    A small lookup is broadcast. For a large one the keys of ``rows`` are counted first and the hot
+    ones are salted, also those that are null or that the lookup lacks. Counting reads ``rows`` a
+    second time, unless ``count_in`` is a cheaper table that has each key as often.
     """
     lookup, seen = measured(materialize, lookup, rows=F.count("*"))
     if may_broadcast(lookup, seen["rows"]):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    uses = rows.groupBy(*keys).agg(F.count("*").alias("_uses"))
-    used = GroupFigures(lookup.join(uses, list(keys)), keys, "_uses")
-    return used.join(rows, how, salt_by).drop("_uses")
+    uses = (rows if count_in is None else count_in).groupBy(*keys).agg(F.count("*").alias("_uses"))
+    much_used = uses.where(F.col("_uses") > fair_share(rows.sparkSession, 0))
+    lanes = GroupFigures(much_used, keys, "_uses", allow_broadcast=False)
+    return lanes.join_scattered(lanes.scatter(rows, salt_by), lookup, how)
 
 
 def without_loners(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
