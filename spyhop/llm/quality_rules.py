@@ -1,5 +1,8 @@
 """Quality filtering by two fixed rules and a learned decision list, with built-in functions only.
 
+The list is learned from a bounded sample of the labelled documents. Applying it is one pass over
+the corpus that shuffles and stores nothing.
+
 Statistics cover the whole text, however long. A null or empty text has no words, so all its
 statistics are 0 and it fails the fixed rules.
 """
@@ -8,14 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.functions.parsing import evaluated_once
-from spyhop.llm.corpus import WORD, once, read_table, row_key, text_or_empty, without_rows, words
+from spyhop.llm.corpus import WORD, once, read_table, text_or_empty, whole_row, words
 from spyhop.llm.decision_list import DecisionList, learn_decision_list
-from spyhop.scale.lineage import materialize_as_table
+from spyhop.scale.lineage import materialize_as_table, measured
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
 SYMBOL = "[#*$%&|<>]"
+MAX_LABELS = 50_000
 
 # What rules may test besides the number of words: each is one count over another.
 RATIOS = {
@@ -98,24 +102,41 @@ def _counts(text: Column) -> Column:
     return F.zip_with(F.array(words(text)), F.array(with_a_word), count)[0]
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: its ``key``, ``doc_id``, counts and :data:`RATIOS`."""
+def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, what is ``carried``, counts and :data:`RATIOS`."""
     ratios = {
         name: F.col(part) / F.greatest(F.col(whole), F.lit(1))
         for name, (part, whole) in RATIOS.items()
     }
-    counted = docs.select(row_key(), "doc_id", once(_counts(text_or_empty())).alias("counts"))
-    return counted.select("key", "doc_id", "counts.*").withColumns(ratios)
+    counted = docs.select("doc_id", *carried, once(_counts(text_or_empty())).alias("counts"))
+    return counted.select("*", "counts.*").drop("counts").withColumns(ratios)
 
 
-def learn_quality_rules(statistics: DataFrame, labels: DataFrame) -> DecisionList:
-    """Rules that find the documents whose ``quality`` label is 0, learned from all labelled ones.
+def sample_labels(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
+    """The ``quality`` of at most ``max_labels`` ids of ``docs``, chosen by a hash of the id.
 
     Null labels and labels of unknown or null ids are ignored. Of several for one id the lowest
-    counts. With no usable label there are no rules.
+    counts.
+    """
+    lowest = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).dropna()
+    known = lowest.join(docs.select("doc_id").distinct(), "doc_id")
+    known, seen = measured(materialize_as_table, known, labels=F.count("*"))
+    luck = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Without this filter every task would send its own first ``max_labels`` to the one that picks.
+    likely = known.where(luck * seen["labels"] <= 2 * max_labels)
+    return likely.orderBy(luck, "doc_id").limit(max_labels)
+
+
+def learn_quality_rules(
+    docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS
+) -> DecisionList:
+    """Rules that find the documents whose ``quality`` is 0, learned from :func:`sample_labels`.
+
+    Only the sampled documents are measured. With no usable label there are no rules.
     """
-    lowest = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return learn_decision_list(statistics.join(lowest, "doc_id"), FEATURES, F.col("quality") == 0)
+    sample = F.broadcast(sample_labels(docs, labels, max_labels))
+    examples = text_statistics(docs.select("doc_id", "text").join(sample, "doc_id"), "quality")
+    return learn_decision_list(examples, FEATURES, F.col("quality") == 0)
 
 
 def apply_quality_rules(statistics: DataFrame, rules: DecisionList) -> DataFrame:
@@ -127,19 +148,21 @@ def apply_quality_rules(statistics: DataFrame, rules: DecisionList) -> DataFrame
     return statistics.withColumns(verdicts).withColumn("kept", kept)
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Measure ``docs`` once, learn rules from the labelled ones, and judge them all.
+def judge_quality(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
+    """The statistics and verdict of every row, by rules learned from at most ``max_labels`` ids.
 
     A verdict depends on the text alone, so repeated rows agree and null ids do no harm. Other
     columns are ignored, whatever their names. An empty table gives an empty one.
     """
-    statistics = materialize_as_table(text_statistics(docs))
-    return apply_quality_rules(statistics, learn_quality_rules(statistics, labels))
+    rules = learn_quality_rules(docs, labels, max_labels)
+    return apply_quality_rules(text_statistics(docs), rules)
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with all their columns."""
-    return without_rows(docs, judge_quality(docs, labels).where(~F.col("kept")))
+def drop_low_quality(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps, with all their columns, by a plain filter."""
+    rules = learn_quality_rules(docs, labels, max_labels)
+    judged = apply_quality_rules(text_statistics(docs, whole_row()), rules)
+    return judged.where("kept").select("row.*")
 
 
 def query_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

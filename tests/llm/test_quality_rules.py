@@ -10,6 +10,7 @@ from spyhop.llm.quality_rules import (
     drop_low_quality,
     judge_quality,
     query_quality_rules,
+    sample_labels,
     text_statistics,
 )
 from tests.compare import assert_same_rows, rows_of
@@ -78,6 +79,27 @@ def test_rules_hold_on_documents_whose_labels_were_withheld(spark, larger_sample
     assert sum(junk) < 0.1 * len(junk)
 
 
+def test_the_sample_of_labels_is_bounded_repeatable_and_usable(spark):
+    docs = spark.range(0, 3000, 2).toDF("doc_id")
+    labels = spark.range(3000).selectExpr("id AS doc_id", "nullif(id % 3, 2) AS quality")
+    usable = [(doc_id, doc_id % 3) for doc_id in range(0, 3000, 2) if doc_id % 3 < 2]
+    assert rows_of(sample_labels(docs, labels, len(usable))) == usable
+    sample = rows_of(sample_labels(docs, labels, 100))
+    assert len(sample) == 100 and set(sample) < set(usable)
+    assert rows_of(sample_labels(docs.union(docs), labels.repartition(5), 100)) == sample
+
+
+def test_rules_from_a_sample_filter_every_row_in_place(spark, as_if_large, tmp_path, capsys):
+    texts = [prose(i) if i % 3 else prose(i).replace(" ", " ### ") for i in range(300)]
+    folder = write_corpus(tmp_path, numbered(texts))
+    labels = labelled(spark, *[(i, int(i % 3 > 0)) for i in range(200)])
+    kept = drop_low_quality(spark.read.parquet(f"{folder}/documents.parquet"), labels, 60)
+    assert rows_of(kept, "doc_id") == [(i,) for i in range(300) if i % 3]
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Python" not in plan
+
+
 def test_odd_rows_and_labels(spark, at_any_size):
     docs = with_clashes(corpus(spark, odd_documents()), "kept", "quality")
     labels = labelled(spark, (None, 0), (4, None), (5, 1), (5, 1), (77, 0))
