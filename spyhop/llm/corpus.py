@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spyhop.scale.joins import join_lookup
 from spyhop.sources.inputs import input_path
 
 TABLES = {
@@ -55,12 +54,3 @@ def whole_row() -> Column:
 def once(value: Column) -> Column:
     """``value``, computed once per row: Spark would copy a plain column into later filters."""
     return F.explode(F.array(value))
-
-
-def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``docs``, with all its columns, less the rows whose :func:`row_key` is a ``key`` of ``keys``.
-
-    The texts are shuffled only if the keys are too many to broadcast.
-    """
-    keyed, unwanted = docs.select(row_key(), whole_row()), keys.select("key").distinct()
-    return join_lookup(keyed, unwanted, ["key"], "left_anti", salt_by=["key"]).select("row.*")

@@ -3,11 +3,13 @@
 A task gets a tile of bounded size and returns only a spanning forest of it. Most groups are one
 tile. A larger one is dealt into blocks that each get a copy of its most central member, which
 settles the mass of a group of near copies in linear time. If many members are left loose, those
-that provably have no link are set aside, which empties a group that only shares boilerplate. The
-rest meet every other block, so nothing is capped and no link is lost.
+that provably have no link are set aside, which empties a group that only shares boilerplate, and a
+group whose members each have few candidates is taken apart into their buckets. The rest meet every
+other block, so nothing is capped and no link is lost.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +98,7 @@ def link_within_groups(
     test_of: Callable[[pa.Array], Test],
     isolated_among: Callable[[DataFrame], DataFrame],
     block_bytes: int = BLOCK_BYTES,
+    buckets: DataFrame | None = None,
 ) -> DataFrame:
     """Edges ``src``, ``dst`` that connect just what the similar pairs within each group connect.
 
@@ -103,6 +106,9 @@ def link_within_groups(
     node's payload, and its ``centrality``, which affects only the cost. ``payloads`` has one
     ``payload`` per node. ``test_of`` makes the similarity test for the payloads of one tile.
     ``isolated_among`` picks from a table of nodes some that are similar to none of the others.
+
+    Where no node is in two groups, ``buckets`` may give smaller, overlapping groups, of which any
+    two similar nodes share one. A node's centrality is then the summed size of its buckets.
     """
     weight = F.col("bytes") + _MEMBER_BYTES
     sizes = members.groupBy("group").agg(
@@ -117,23 +123,57 @@ def link_within_groups(
     tiled = large.join(members, "left").select(
         "group", "node", (~is_pivot).alias("is_loose"), F.explode(tiles).alias("tile")
     )
-    forests = _forests(tiled, payloads, test_of)
+    forests, edges = _forests(tiled, payloads, test_of), []
     if large.largest:
         forests = materialize_as_table(forests)
         rooted = large.join(members).join(forests, ["group", "node"], "left")
         is_loose = (F.coalesce("root", "node") != F.col("pivot")).alias("is_loose")
         sorted_out, seen = measured(
             materialize_as_table,
-            rooted.select("group", "node", "bytes", is_loose),
+            rooted.select(*members.columns, is_loose),
             loose_bytes=total(weight, where=F.col("is_loose")),
         )
         if seen["loose_bytes"] > _FEW_BLOCKS * block_bytes:
             isolated = isolated_among(sorted_out.select("node").distinct())
             loners = isolated.withColumn("is_loose", F.lit(True))
             sorted_out = materialize_as_table(sorted_out.join(loners, loners.columns, "left_anti"))
+            sorted_out, parts = _take_sparse_groups_apart(sorted_out, buckets, weight, block_bytes)
+            if parts is not None:
+                edges = [link_within_groups(parts, payloads, test_of, isolated_among, block_bytes)]
         further = _forests(_tile_loose_members(sorted_out, weight, block_bytes), payloads, test_of)
         forests = forests.unionByName(further)
-    return forests.select(F.col("node").alias("src"), F.col("root").alias("dst"))
+    return reduce(DataFrame.unionByName, edges, forests.select("node", "root").toDF("src", "dst"))
+
+
+def _take_sparse_groups_apart(
+    members: DataFrame, buckets: DataFrame | None, weight: Column, block_bytes: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The members of the dense groups, and the buckets that replace the sparse ones, if any.
+
+    A group is sparse if its many loose members have fewer candidates than it has members. Only
+    buckets with a loose member can add a link, and of those with the same members one is enough.
+    """
+    if buckets is None:
+        return members, None
+    is_loose, size = F.col("is_loose"), F.count("*").alias("size")
+    has_many = _blocks(F.when(is_loose, weight), block_bytes) > _FEW_BLOCKS
+    is_sparse = has_many & (F.avg(F.when(is_loose, F.col("centrality"))) < F.count("*"))
+    shapes = members.groupBy("group").agg(size, is_sparse.alias("is_sparse"))
+    sparse = GroupFigures(shapes.where("is_sparse"), ["group"], "size")
+    if not sparse.largest:
+        return members, None
+    dense = sparse.join(members, "left").where(F.isnull("is_sparse")).select(*members.columns)
+    regrouped = sparse.join(members).drop("group", "size").join(buckets, "node")
+    membership = F.struct(F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("all"))
+    needed = (
+        regrouped.groupBy("group")
+        .agg(size, membership.alias("membership"), F.some(is_loose).alias("is_open"))
+        .where(F.col("is_open") & (F.col("size") > 1))
+        .groupBy("size", "membership")
+        .agg(F.min("group").alias("group"))
+    )
+    parts = GroupFigures(needed.select("group", "size"), ["group"], "size").join(regrouped)
+    return dense, materialize_as_table(parts.select("group", "node", "bytes", "centrality"))
 
 
 def _tile_loose_members(members: DataFrame, weight: Column, block_bytes: int) -> DataFrame:

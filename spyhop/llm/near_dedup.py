@@ -3,9 +3,11 @@
 1. One pass signs every document. Of those with equal shingle sets only one, the original, goes on.
 2. Originals that share a band are candidates. Their odd sketches reject the unlike pairs, and the
    rest connect them into clusters. No text has moved so far.
-3. The texts of each cluster meet, and are linked by the similarity of their full sets.
+3. The texts of each cluster meet, and are linked by the similarity of their full sets. In a large,
+   sparse cluster, such as a long chain of revisions, only the texts that share a band meet.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spyhop.graph.components import connected_components
 from spyhop.llm.batches import offsets_of, ranges, text_udf
-from spyhop.llm.corpus import read_table, row_key, whole_row, without_rows
+from spyhop.llm.corpus import read_table, row_key, whole_row
 from spyhop.llm.linking import BLOCK_BYTES, Test, link_within_groups
 from spyhop.llm.odd_sketch import SIGNATURE, Similarity
 from spyhop.scale.joins import GroupFigures, join_lookup
@@ -54,9 +56,25 @@ def _exact_test(similarity: Similarity, texts: pa.Array) -> Test:
     return similar
 
 
-def _with_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``nodes``, with each one's ``key`` replaced by its ``text``."""
-    wanted = join_lookup(docs.select(row_key(), "text"), nodes, ["key"], salt_by=["key"])
+def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's ``key`` and signature, with a number of its own as ``node``."""
+    sign = text_udf(docs.sparkSession, similarity.sign, SIGNATURE)
+    signed = docs.select(row_key(), sign("text").alias("signature")).select("key", "signature.*")
+    # Written down at once, so that no retry can number the rows differently.
+    return materialize_as_table(signed.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _join_by_key(
+    keyed: DataFrame, signed: DataFrame, lookup: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join documents with ``lookup``. Hot keys are found in ``signed``, which holds no text."""
+    return join_lookup(keyed, lookup, ["key"], how, salt_by=["key"], count_in=signed)
+
+
+def _with_texts(docs: DataFrame, signed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``nodes``, which has each ``node`` once, with its ``text``."""
+    keys = nodes.join(signed.select("node", "key"), "node")
+    wanted = _join_by_key(docs.select(row_key(), "text"), signed, keys)
     return wanted.drop("key").dropDuplicates(["node"])
 
 
@@ -82,55 +100,47 @@ def _isolated(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _clusters(
-    docs: DataFrame, originals: DataFrame, similarity: Similarity, block_bytes: int
-) -> DataFrame:
-    """The ``group`` and ``centrality`` of each original that may have a near copy."""
-    keys = originals.select("node", "key")
+def _buckets(originals: DataFrame) -> DataFrame:
+    """A row for each band that a node shares: that bucket as ``group``, and its ``centrality``."""
     banded = originals.select("node", F.explode("bands").alias("group"))
     crowds = banded.groupBy("group").count().where(F.col("count") > 1)
     crowded = GroupFigures(crowds, ["group"], "count", allow_broadcast=False).join(banded)
     # The text from which the others derive is in the fullest bucket of nearly every band.
     centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
-    members = materialize_as_table(crowded.select("group", "node", centrality))
+    return materialize_as_table(crowded.select("group", "node", centrality))
+
+
+def _links(
+    originals: DataFrame,
+    with_texts: Callable[[DataFrame], DataFrame],
+    similarity: Similarity,
+    block_bytes: int,
+) -> DataFrame:
+    """Edges that connect similar originals: found by band, judged by sketch, confirmed by text."""
+    buckets = _buckets(originals)
     likely = link_within_groups(
-        members.withColumn("bytes", F.lit(similarity.sketch_bits // 8)),
+        buckets.withColumn("bytes", F.lit(similarity.sketch_bits // 8)),
         originals.select("node", F.col("sketch").alias("payload")),
         partial(_sketch_test, similarity),
-        lambda nodes: _isolated(_with_texts(docs, keys.join(nodes, "node")), similarity),
+        lambda nodes: _isolated(with_texts(nodes), similarity),
         block_bytes,
     )
-    clusters = connected_components(likely).toDF("node", "group").join(keys, "node")
-    return clusters.join(members.select("node", "centrality").distinct(), "node")
-
-
-def _confirmed_links(clustered: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    members = materialize_as_table(clustered.withColumn("bytes", F.octet_length("text")))
+    clusters = connected_components(likely).toDF("node", "group")
+    members = with_texts(clusters.join(buckets.select("node", "centrality").distinct(), "node"))
+    members = materialize_as_table(members.withColumn("bytes", F.octet_length("text")))
     return link_within_groups(
         members.drop("text"),
         members.select("node", F.col("text").alias("payload")),
         partial(_exact_test, similarity),
         lambda nodes: _isolated(members.join(nodes, "node"), similarity),
         block_bytes,
+        buckets.select("group", "node"),
     )
 
 
-def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+def _groups(
+    docs: DataFrame, signed: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
-    """Per row: its ``key``, ``doc_id``, ``n_shingles``, ``component_id`` and if it is ``kept``.
-
-    A component is all that chains of similar documents connect. It is named by its least id, and
-    exactly one of its rows is kept: one with that id. Texts are read whole, however long. One that
-    is null or has no word is linked with nothing. Rows with equal texts are linked whatever their
-    ids, so of repeated rows one is kept. A null id sorts last. An empty table gives an empty one.
-    Other columns are ignored, whatever their names.
-    """
-    sign = text_udf(docs.sparkSession, similarity.sign, SIGNATURE)
-    signed = docs.select(row_key(), sign("text").alias("signature")).select("key", "signature.*")
-    # Written down at once, so that no retry can number the rows differently.
-    signed = materialize_as_table(signed.withColumn("node", F.monotonically_increasing_id()))
-
     sets = signed.dropna(subset="digest").groupBy("digest")
     sets = sets.agg(F.min("node").alias("original"), F.count("*").alias("copies"))
     copied = GroupFigures(sets.where(F.col("copies") > 1), ["digest"], "copies")
@@ -141,8 +151,8 @@ def near_duplicate_groups(
     )
     originals = rows.where((F.col("node") == F.col("original")) & F.isnotnull("digest"))
 
-    clustered = _with_texts(docs, _clusters(docs, originals, similarity, block_bytes))
-    components = connected_components(_confirmed_links(clustered, similarity, block_bytes))
+    with_texts = partial(_with_texts, docs, signed)
+    components = connected_components(_links(originals, with_texts, similarity, block_bytes))
 
     narrow = rows.select("key", "n_shingles", "node", "original")
     labelled = join_lookup(narrow, components.toDF("original", "label"), ["original"], "left")
@@ -164,17 +174,32 @@ def near_duplicate_groups(
     )
 
 
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Per row: its ``key``, ``doc_id``, ``n_shingles``, ``component_id`` and if it is ``kept``.
+
+    A component is all that chains of similar documents connect. It is named by its least id, and
+    exactly one of its rows is kept: one with that id. Texts are read whole, however long. One that
+    is null or has no word is linked with nothing. Rows with equal texts are linked whatever their
+    ids, so of repeated rows one is kept. A null id sorts last. An empty table gives an empty one.
+    Other columns are ignored, whatever their names.
+    """
+    return _groups(docs, _signed(docs, similarity), similarity, block_bytes)
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, with all their columns."""
-    verdicts = near_duplicate_groups(docs, similarity).groupBy("key")
+    signed, keyed = _signed(docs, similarity), docs.select(row_key(), whole_row())
+    verdicts = _groups(docs, signed, similarity, BLOCK_BYTES).groupBy("key")
     verdicts = verdicts.agg(F.every("kept").alias("all_kept"), F.some("kept").alias("one_kept"))
     thinned = materialize_as_table(verdicts.where(~F.col("all_kept")))
     # A key cannot tell repeated rows apart, so they all go and one is put back.
     repeated = thinned.where("one_kept").select("key")
-    untouched = without_rows(docs, thinned)
+    untouched = _join_by_key(keyed, signed, thinned.select("key"), "left_anti").select("row.*")
     if repeated.isEmpty():
         return untouched
-    copies = join_lookup(docs.select(row_key(), whole_row()), repeated, ["key"], salt_by=["key"])
+    copies = _join_by_key(keyed, signed, repeated)
     return untouched.union(copies.dropDuplicates(["key"]).select("row.*"))
 
 

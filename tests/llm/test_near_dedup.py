@@ -41,6 +41,19 @@ def by_brute_force(rows: list[dict]) -> list[tuple]:
     return [(i, len(sets[i]), min(group), i == min(group)) for i, group in groups.items()]
 
 
+@pytest.fixture
+def still_loose(monkeypatch) -> list[int]:
+    """For each search in turn, how many members are left to meet all others of their group."""
+    tile, counts = linking._tile_loose_members, []
+
+    def noting_the_loose(members, *options):
+        counts.append(members.where("is_loose").select("node").distinct().count())
+        return tile(members, *options)
+
+    monkeypatch.setattr(linking, "_tile_loose_members", noting_the_loose)
+    return counts
+
+
 def test_sketches_estimate_high_similarity_closely():
     similarity, errors = Similarity(), {}
     for length, truth in ((304, 0.75), (384, 0.95)):
@@ -92,16 +105,9 @@ def test_large_groups_with_outliers_lose_no_link(spark, block_bytes):
     assert_same_rows(rows_of(found, *RESULT), expected)
 
 
-def test_documents_that_only_share_boilerplate_are_not_compared_in_pairs(spark, monkeypatch):
+def test_documents_that_only_share_boilerplate_are_not_compared_in_pairs(spark, still_loose):
     texts = [f"{prose(0, 120)} {prose(seed, 45)}" for seed in range(1, 401)]
     texts += [reworded(text, [130, 150]) for text in texts[:5]]
-    tile, still_loose = linking._tile_loose_members, []
-
-    def noting_the_loose(members, *options):
-        still_loose.append(members.where("is_loose").select("node").distinct().count())
-        return tile(members, *options)
-
-    monkeypatch.setattr(linking, "_tile_loose_members", noting_the_loose)
     found = near_duplicate_groups(corpus(spark, numbered(texts)), block_bytes=30_000)
     assert_same_rows(rows_of(found, *RESULT), by_brute_force(numbered(texts)))
     # A few blocks of sketches are compared without sifting. Of the texts, only the five pairs are.
@@ -109,6 +115,19 @@ def test_documents_that_only_share_boilerplate_are_not_compared_in_pairs(spark,
     assert by_sketch < 60 and by_text <= 10
 
 
+def test_a_long_chain_of_revisions_is_not_compared_in_pairs(spark, still_loose):
+    words = prose(0, 6150).split()
+    # Each revision moves on by ten words. Where two are missing, the link is just too weak.
+    texts = [" ".join(words[10 * nth : 10 * nth + 150]) for nth in range(600) if nth % 100 > 1]
+    texts += [reworded(prose(1, 150), [position]) for position in range(40)]
+    Random(0).shuffle(texts)
+    expected = by_brute_force(numbered(texts))
+    assert sum(kept for *_, kept in expected) == 7
+    found = near_duplicate_groups(corpus(spark, numbered(texts)), block_bytes=60_000)
+    assert_same_rows(rows_of(found, *RESULT), expected)
+    assert max(still_loose) < 40
+
+
 def test_odd_rows(spark, at_any_size):
     rows = odd_documents()
     longest = max((row["text"] or "" for row in rows), key=len)
