@@ -161,7 +161,7 @@ def wallet_pagerank(
     """
     paid = trades.where((F.col("buyer") != F.col("seller")) & (F.col("amount_usd") > 0))
     payments = paid.groupBy("buyer", "seller").agg(F.sum("amount_usd").alias("usd"))
-    payments = materialize(drop_listed(payments, blacklist, "buyer", "seller"))
+    payments = materialize(drop_listed(payments, blacklist, "buyer", "seller", count_in=paid))
     wallets = trade_legs(payments).groupBy("address").agg(F.bool_or(is_buy()).alias("spends"))
     wallets, seen = measured(
         materialize_as_table, wallets, wallets=F.count("*"), idle=F.count_if(~F.col("spends"))

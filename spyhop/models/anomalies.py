@@ -36,7 +36,7 @@ def signal_counts(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
         F.percentile_approx("log_price", 0.5).alias("usual"), F.count("*").alias("sales")
     )
     legs = trade_legs(join_group_figures(priced, usual, [CONTRACT, "month"], "sales", "left"))
-    legs = mark_listed(legs, blacklist, "counterparty").select(
+    legs = mark_listed(legs, blacklist, "counterparty", count_in=trade_legs(priced)).select(
         "address",
         "counterparty",
         "listed",

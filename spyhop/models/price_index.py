@@ -27,7 +27,7 @@ def weekly_resales(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
     sales = priced_single_sales(trades).where(all_present("blockchain", "token_id"))
     by_week = Window.partitionBy("blockchain", *TOKEN).orderBy("week")
     return (
-        drop_listed(sales, blacklist, "buyer", "seller")
+        drop_listed(sales, blacklist, "buyer", "seller", count_in=sales)
         .groupBy("blockchain", *TOKEN, utc_week().alias("week"))
         .agg(F.avg(F.log("amount_usd")).alias("level"))
         .withColumn("earlier_week", F.lag("week").over(by_week))

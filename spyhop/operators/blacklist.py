@@ -1,12 +1,24 @@
 """Looking wallets up in the blacklist.
 
-The list only grows, so it is never forced into a broadcast: Spark broadcasts it while it is
-under the session's threshold, and beyond that shuffles it and splits skewed partitions.
+The list only grows, so it is broadcast only while it is small and is shuffled beyond that. Totals
+per wallet spread evenly in that shuffle, but one wallet may be party to a third of all trades. For
+such rows pass ``count_in``, a cheap table with the same wallet columns: the wallets that are hot in
+it are salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spyhop.scale.joins import join_lookup
+
+
+def _join_entries(
+    rows: DataFrame, entries: DataFrame, wallet: str, how: str, count_in: DataFrame | None
+) -> DataFrame:
+    if count_in is None:
+        return rows.join(entries, wallet, how)
+    return join_lookup(rows, entries, [wallet], how, count_in=count_in)
+
 
 def with_listing_date(
     rows: DataFrame, blacklist: DataFrame, wallet: str = "address", name: str = "written_date"
@@ -17,18 +29,26 @@ def with_listing_date(
 
 
 def mark_listed(
-    rows: DataFrame, blacklist: DataFrame, wallet: str = "address", name: str = "listed"
+    rows: DataFrame,
+    blacklist: DataFrame,
+    wallet: str = "address",
+    name: str = "listed",
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Add whether ``wallet`` is listed. A null wallet is not."""
     entries = blacklist.select(F.col("participant").alias(wallet), F.lit(True).alias(name))
-    return rows.join(entries, wallet, "left").select(*rows.columns, F.isnotnull(name).alias(name))
+    joined = _join_entries(rows, entries, wallet, "left", count_in)
+    return joined.select(*rows.columns, F.isnotnull(name).alias(name))
 
 
-def drop_listed(rows: DataFrame, blacklist: DataFrame, *wallets: str) -> DataFrame:
+def drop_listed(
+    rows: DataFrame, blacklist: DataFrame, *wallets: str, count_in: DataFrame | None = None
+) -> DataFrame:
     """The rows in which none of the ``wallets`` columns holds a listed wallet."""
     kept = rows
     for wallet in wallets:
-        kept = kept.join(blacklist.select(F.col("participant").alias(wallet)), wallet, "left_anti")
+        entries = blacklist.select(F.col("participant").alias(wallet))
+        kept = _join_entries(kept, entries, wallet, "left_anti", count_in)
     return kept.select(*rows.columns)
 
 

@@ -19,8 +19,9 @@ from spyhop.sources.inputs import read_input, read_inputs
 
 def collection_daily_candles(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Each collection's daily unit prices, from priced trades with no blacklisted party."""
-    priced = F.isnotnull(CONTRACT) & (F.col("amount_usd") > 0) & (F.col("number_of_items") > 0)
-    sales = drop_listed(trades.where(priced), blacklist, "buyer", "seller").select(
+    is_priced = F.isnotnull(CONTRACT) & (F.col("amount_usd") > 0) & (F.col("number_of_items") > 0)
+    priced = trades.where(is_priced)
+    sales = drop_listed(priced, blacklist, "buyer", "seller", count_in=priced).select(
         CONTRACT,
         utc_day().alias("day"),
         "block_time",

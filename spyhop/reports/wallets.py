@@ -126,7 +126,7 @@ def blacklist_exposure(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
     listed = F.col("listed")
     largest_first = F.struct((-F.col("usd")).alias("usd"), "counterparty")
     exposed = (
-        mark_listed(dealings, blacklist, "counterparty")
+        mark_listed(dealings, blacklist, "counterparty", count_in=trade_legs(trades))
         .groupBy("address")
         .agg(
             F.count_if(listed).alias("listed_partners"),

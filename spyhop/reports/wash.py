@@ -44,7 +44,7 @@ def flag_wash_trades(trades: DataFrame, blacklist: DataFrame, warehouse: str) ->
     """Store every trade of whole months with its wash and blacklist labels; return the table."""
     labelled = mark_wash(trades.select("block_time", *TOKEN, "buyer", "seller", "amount_usd"))
     for party in ("buyer", "seller"):
-        labelled = mark_listed(labelled, blacklist, party, f"{party}_listed")
+        labelled = mark_listed(labelled, blacklist, party, f"{party}_listed", count_in=trades)
     path = f"{warehouse}/labelled_trades"
     table = PartitionedTable(trades.sparkSession, path, labelled.schema, ["month"])
     table.replace(labelled, month=distinct_dates(trades, utc_month()))

@@ -107,15 +107,18 @@ def join_lookup(
     how: str = "inner",
     salt_by: Sequence[str] = (),
     count_in: DataFrame | None = None,
+    is_narrow: bool = True,
 ) -> DataFrame:
-    """Join ``rows`` with a narrow table of one row per key, however often they use any one key.
+    """Join ``rows`` with a table of one row per key, however often they use any one key.
 
     A small lookup is broadcast. For a large one the keys of ``rows`` are counted first and the hot
     ones are salted, also those that are null or that the lookup lacks. Counting reads ``rows`` a
     second time, unless ``count_in`` is a cheaper table that has each key as often.
+
+    Unless the lookup ``is_narrow``, having few rows does not prove it small, so it counts as large.
     """
     lookup, seen = measured(materialize, lookup, rows=F.count("*"))
-    if may_broadcast(lookup, seen["rows"]):
+    if is_narrow and may_broadcast(lookup, seen["rows"]):
         return rows.join(F.broadcast(lookup), list(keys), how)
     uses = (rows if count_in is None else count_in).groupBy(*keys).agg(F.count("*").alias("_uses"))
     much_used = uses.where(F.col("_uses") > fair_share(rows.sparkSession, 0))

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -84,3 +85,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
     assert _types(actual) == _types(expected), f"{_types(actual)} against {_types(expected)}"
     assert_same_rows(_tuples(actual, frame.columns), _tuples(expected, frame.columns))
     return actual.num_rows
+
+
+def largest_partition(rows: DataFrame) -> int:
+    """The most rows that any one task produces."""
+    return max(rows_of(rows.groupBy(F.spark_partition_id()).count(), "count"))[0]

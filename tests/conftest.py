@@ -72,3 +72,16 @@ def at_any_size(request):
     """Run a test once on the paths for small data and once on those for large data."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def many_tasks(spark, as_if_large):
+    """The number of partitions of every shuffle, which are neither merged nor split afterwards."""
+    tasks = 16
+    chosen = {
+        MAX_GROUP_ROWS_SETTING: "100",
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, chosen):
+        yield tasks

@@ -3,24 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spyhop.scale.joins import join_lookup
-from spyhop.scale.skew import MAX_GROUP_ROWS_SETTING
+from spyhop.operators.blacklist import drop_listed, mark_listed
+from spyhop.scale.joins import MAX_BROADCAST_ROWS_SETTING, join_lookup
 from tests.builders import settings
-from tests.compare import rows_of
+from tests.compare import largest_partition, rows_of
 
-ROWS, TASKS = 6000, 16
-
-
-@pytest.fixture
-def many_tasks(spark, as_if_large):
-    """Shuffles into ``TASKS`` partitions that are neither merged nor split afterwards."""
-    chosen = {
-        MAX_GROUP_ROWS_SETTING: "100",
-        "spark.sql.shuffle.partitions": str(TASKS),
-        "spark.sql.adaptive.enabled": "false",
-    }
-    with settings(spark, chosen):
-        yield
+ROWS = 6000
 
 
 @pytest.mark.parametrize(
@@ -35,8 +23,30 @@ def test_a_hot_key_is_spread(spark, many_tasks, hot_key, how):
     joined = join_lookup(rows, lookup, ["key"], how)
 
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
-    per_task = rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")
-    assert max(per_task)[0] < 2 * ROWS / TASKS
+    assert largest_partition(joined) < 2 * ROWS / many_tasks
+
+
+@pytest.mark.parametrize("hot_wallet", ["2", "unlisted", None])
+def test_a_busy_wallet_is_spread_when_trades_meet_a_long_blacklist(spark, many_tasks, hot_wallet):
+    wallet = F.col("id").cast("string")
+    seller = F.when(F.col("id") % 3 == 0, F.lit(hot_wallet)).otherwise(wallet)
+    trades = spark.range(ROWS).select(wallet.alias("buyer"), seller.alias("seller"))
+    blacklist = spark.range(2, ROWS, 10).select(wallet.alias("participant"))
+    listed = {participant for (participant,) in rows_of(blacklist)}
+
+    marked = mark_listed(trades, blacklist, "seller", count_in=trades)
+    kept = drop_listed(trades, blacklist, "buyer", "seller", count_in=trades)
+
+    assert rows_of(marked) == [(*trade, trade[1] in listed) for trade in rows_of(trades)]
+    assert rows_of(kept) == [trade for trade in rows_of(trades) if listed.isdisjoint(trade)]
+    assert max(map(largest_partition, (marked, kept))) < 2 * ROWS / many_tasks
+
+
+def test_a_lookup_of_wide_rows_is_not_broadcast_for_being_short(spark, many_tasks):
+    rows, lookup = spark.range(ROWS), spark.range(3).withColumn("value", F.lit("wide"))
+    with settings(spark, {MAX_BROADCAST_ROWS_SETTING: "100"}):
+        joined = join_lookup(rows, lookup, ["id"], "left", is_narrow=False)
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
 def test_costly_rows_are_not_read_to_count_their_keys(spark, many_tasks):
