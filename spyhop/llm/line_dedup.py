@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from spyhop.llm.batches import ASCII_SPACE, text_udf
 from spyhop.llm.corpus import once, read_table, row_key, text_or_empty, whole_row
 from spyhop.llm.perfect_hash import PerfectHash
-from spyhop.scale.joins import GroupFigures
+from spyhop.scale.joins import GroupFigures, join_lookup
 from spyhop.scale.lineage import materialize_as_table, measured
+from spyhop.scale.skew import split_hot_groups
 
 MIN_KEY_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -187,10 +188,24 @@ def _probe_at_shards(
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("position")).alias("dropped"))
     )
-    joined = docs.select(row_key(), whole_row()).join(materialize_as_table(dropped), "key", "left")
+    joined = _join_dropped(docs, dropped)
     return joined.select("row", F.coalesce("dropped", F.array()).alias("dropped"))
 
 
+def _join_dropped(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Give each row the positions that it loses, with a much repeated row spread over tasks.
+
+    Such a row has a much repeated id, so most corpora are cleared by reading their ids alone.
+    """
+    keyed = docs.select(row_key(), whole_row())
+    _, suspects = split_hot_groups(keyed, ["key.doc_id"])
+    if suspects is None:
+        return keyed.join(materialize_as_table(dropped), "key", "left")
+    return join_lookup(
+        keyed, dropped, ["key"], "left", salt_by=["key"], count_in=suspects, is_narrow=False
+    )
+
+
 def drop_repeated_lines(
     docs: DataFrame,
     index: LineIndex,

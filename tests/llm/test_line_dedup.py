@@ -8,8 +8,8 @@ import pytest
 from spyhop.llm.line_dedup import build_line_index, drop_repeated_lines, query_line_dedup
 from spyhop.llm.line_dedup_sql import LINES_KEPT
 from spyhop.llm.perfect_hash import PerfectHash
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.llm.builders import corpus, numbered, odd_documents, sample_rows, with_clashes
+from tests.compare import assert_matches_sql, assert_same_rows, largest_partition, rows_of
+from tests.llm.builders import corpus, document, numbered, odd_documents, sample_rows, with_clashes
 
 
 @pytest.fixture(params=["broadcast", "at the shards"])
@@ -72,6 +72,16 @@ def test_odd_rows_match_brute_force(spark, sample_dir, dedup):
     assert_same_rows(rows_of(cleaned, "doc_id", "n_lines", "text"), by_brute_force(rows))
 
 
+@pytest.mark.parametrize("hot_id", [None, 10**6], ids=["loses its line", "keeps its line"])
+def test_a_row_that_fills_a_third_of_the_table_is_spread(spark, many_tasks, hot_id):
+    shared = "a line that every document holds"
+    rows = numbered(f"{shared}\n{i}" for i in range(2000)) + [document(hot_id, shared)] * 1000
+    docs = corpus(spark, rows).repartition(many_tasks)
+    cleaned = drop_repeated_lines(docs, build_line_index(docs), max_broadcast_keys=-1)
+    assert_same_rows(rows_of(cleaned, "doc_id", "n_lines", "text"), by_brute_force(rows))
+    assert largest_partition(cleaned) < len(rows) / 5
+
+
 def test_an_empty_table_gives_an_empty_one(spark, dedup):
     assert dedup(corpus(spark, [])).collect() == []
 
