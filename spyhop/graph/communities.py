@@ -8,16 +8,22 @@ on sweeps or levels. Chance comes from hashes, so the same trades give the same
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import count
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.functions.money import total
-from spyhop.graph.edges import Edges, partner_legs, trade_links
-from spyhop.scale.joins import GroupFigures, join_group_figures, join_lookup
+from spyhop.graph.edges import ENDS, partner_legs, wallet_pairs
+from spyhop.graph.neighbourhoods import Neighbourhoods
+from spyhop.operators.trades import wallet_numbers
+from spyhop.scale.joins import join_group_figures, join_lookup
 from spyhop.scale.lineage import materialize_as_table, measured
 from spyhop.scale.ranking import top_k
 from spyhop.schemas import CONTRACT
@@ -30,6 +36,10 @@ _MOVING_SHARE = 0.8
 # Once a sweep gains less than this, contracting is the quicker way on.
 _SLOW_GAIN = 0.005
 
+_PAIRS = "address long, counterparty long, weight long"
+_OPTION = "struct<worth double, own boolean, volume long, community long, members long, links long>"
+_CHOICES = f"address long, degree long, reach array<int>, here {_OPTION}, there {_OPTION}"
+
 
 @dataclass(frozen=True)
 class _Grouping:
@@ -48,25 +58,26 @@ def wallet_communities(trades: DataFrame) -> DataFrame:
     collection that they trade most, and so can only improve on that grouping. The other starts
     from every wallet on its own, and so can find communities within a collection.
     """
-    ends = [F.xxhash64(end).alias(end) for end in ("address", "counterparty")]
-    links = trade_links(trades).select(*ends, F.lit(1).cast("long").alias("weight"))
-    links, seen = measured(materialize_as_table, links, ends=F.count("*"))
+    numbers = wallet_numbers(trades)
+    trades = numbers.encode(trades, "buyer", "seller")
     counts = partner_legs(trades).groupBy("address", CONTRACT).count()
-    wallets = materialize_as_table(
-        top_k(counts, ["address"], [F.desc("count"), F.asc_nulls_last(CONTRACT)], 1)
-        .select(F.col("address").alias("wallet"), ends[0], F.xxhash64(CONTRACT).alias("favourite"))
-        .join(links.groupBy("address").agg(F.sum("weight").alias("degree")), "address")
-    )
-    link_ends = max(seen["ends"], 1)
-    starts = [wallets.withColumn("community", F.col(seed)) for seed in ("favourite", "address")]
-    starts = [start.drop("wallet", "favourite") for start in starts]
-    # The later levels are many small jobs, so the two searches run side by side.
-    with ThreadPoolExecutor(len(starts)) as threads:
-        in_session = inheritable_thread_target(trades.sparkSession)
-        running = [threads.submit(in_session(_search), links, link_ends, start) for start in starts]
+    with Neighbourhoods(wallet_pairs(trades).withColumn("weight", F.lit(1).cast("long"))) as graph:
+        wallets = materialize_as_table(
+            top_k(counts, ["address"], [F.desc("count"), F.asc_nulls_last(CONTRACT)], 1)
+            .select("address", F.xxhash64(CONTRACT).alias("favourite"))
+            .join(graph.nodes.withColumnRenamed("partners", "degree"), "address")
+        )
+        link_ends = max(graph.size, 1)
+        starts = [wallets.withColumn("community", F.col(seed)) for seed in ("favourite", "address")]
+        starts = [start.drop("favourite") for start in starts]
+        # The later levels are many small jobs, so the two searches run side by side.
+        with ThreadPoolExecutor(len(starts)) as threads:
+            in_session = inheritable_thread_target(trades.sparkSession)
+            running = [threads.submit(in_session(_search), graph, link_ends, at) for at in starts]
     score, labels = max((search.result() for search in running), key=lambda found: found[0])
     logger.info("wallet communities: modularity %.4f", score / link_ends**2)
-    labelled = materialize_as_table(wallets.join(labels, "address").select("wallet", "community"))
+    labelled = labels.join(numbers.table("address", "wallet"), "address")
+    labelled = materialize_as_table(labelled.select("wallet", "community"))
     communities = labelled.groupBy("community").agg(
         F.min("wallet").alias("community_id"), F.count("*").alias("community_wallets")
     )
@@ -74,26 +85,26 @@ def wallet_communities(trades: DataFrame) -> DataFrame:
     return members.select(F.col("wallet").alias("address"), "community_id", "community_wallets")
 
 
-def _search(links: DataFrame, link_ends: int, nodes: DataFrame) -> tuple[int, DataFrame]:
+def _search(graph: Neighbourhoods, link_ends: int, nodes: DataFrame) -> tuple[int, DataFrame]:
     """The score and each wallet's ``community`` once no level has anything left to gain."""
     labels, score = nodes.select("address", "community"), 0
-    for level in count():
-        # Each edge carries the degree of its far end, which that node needs to weigh a move.
-        far_ends = nodes.select(F.col("address").alias("counterparty"), "degree")
-        with Edges(join_group_figures(links, far_ends, ["counterparty"], "degree")) as edges:
-            start = _assess(edges, nodes, link_ends)
-            end = _improve(edges, start, link_ends, level)
-        if level and end is start:
-            return score, labels
-        moves = end.nodes.select("address", "community")
-        if level:
-            merged = join_lookup(labels, moves.toDF("community", "into"), ["community"], "left")
-            moves = merged.select("address", F.coalesce("into", "community").alias("community"))
-        labels, score = moves, score + end.score - (start.score if level else 0)
-        links, nodes = _contracted(links, end.nodes)
-
-
-def _improve(edges: Edges, best: _Grouping, link_ends: int, level: int) -> _Grouping:
+    with ExitStack() as own_graph:
+        for level in count():
+            start = _assess(graph, nodes, link_ends)
+            end = _improve(graph, start, link_ends, level)
+            if level and end is start:
+                return score, labels
+            moves = end.nodes.select("address", "community")
+            if level:
+                merged = join_lookup(labels, moves.toDF("community", "into"), ["community"], "left")
+                moves = merged.select("address", F.coalesce("into", "community").alias("community"))
+            labels, score = moves, score + end.score - (start.score if level else 0)
+            graph, nodes = _contracted(graph, end.nodes)
+            own_graph.close()
+            own_graph.enter_context(graph)
+
+
+def _improve(graph: Neighbourhoods, best: _Grouping, link_ends: int, level: int) -> _Grouping:
     """Sweep while it pays well. After a sweep that does harm, fewer nodes move at once."""
     share = 1.0 if level else _MOVING_SHARE
     for sweep in count():
@@ -102,7 +113,8 @@ def _improve(edges: Edges, best: _Grouping, link_ends: int, level: int) -> _Grou
         luck = F.xxhash64(F.lit(level), F.lit(sweep), "address") / 2.0**64 + 0.5
         goes = (luck < share) | (F.col("address") == best.keenest)
         community = F.when(goes, F.col("choice")).otherwise(F.col("community")).alias("community")
-        tried = _assess(edges, best.nodes.select("address", "degree", community), link_ends)
+        moved = best.nodes.select("address", "degree", "reach", community)
+        tried = _assess(graph, moved, link_ends)
         if tried.score > best.score + _SLOW_GAIN * link_ends**2:
             best = tried
         elif tried.score > best.score:
@@ -114,63 +126,108 @@ def _improve(edges: Edges, best: _Grouping, link_ends: int, level: int) -> _Grou
             return best
 
 
-def _assess(edges: Edges, nodes: DataFrame, link_ends: int) -> _Grouping:
+def _assess(graph: Neighbourhoods, nodes: DataFrame, link_ends: int) -> _Grouping:
     """Score a grouping, and find the community in which each node would do best."""
     volumes = nodes.groupBy("community").agg(
         F.sum("degree").alias("volume"), F.count("*").alias("members")
     )
     placed = join_group_figures(nodes, volumes, ["community"], "members")
-    neighbours = edges.send(placed.drop("degree")).select(
-        F.col("counterparty").alias("address"), "degree", *volumes.columns, "weight"
-    )
-    own, degree, volume = F.col("own"), F.col("degree"), F.col("volume")
-    volume_of_others = volume - F.when(own, degree).otherwise(0)
-    options = (
-        placed.unionByName(neighbours, allowMissingColumns=True)
-        .groupBy("address", "degree", *volumes.columns)
-        .agg(total("weight").alias("links"), F.bool_or(F.isnull("weight")).alias("own"))
-        .withColumn("worth", F.col("links") - degree * (volume_of_others / link_ends))
-    )
-    option = F.struct("worth", "own", "volume", "community", "members", "links")
-    choices = options.groupBy("address", "degree").agg(
-        F.max(F.when(own, option)).alias("here"), F.max(option).alias("there")
-    )
+    choices = _choices_in_blocks(graph, placed, link_ends)
+    if graph.hubs is not None:
+        choices = choices.unionByName(_choices_of_hubs(graph, placed, link_ends))
     # Of two lone nodes only the lesser goes to the other, or the two might just swap.
     here, there = (F.struct(f"{side}.volume", f"{side}.community") for side in ("here", "there"))
     may_go = (here < there) | (F.col("here.members") + F.col("there.members") > 2)
     wants_to_go = ~F.col("there.own")
+    node = "address", "degree", "reach"
+    wish = "here.community", F.col("there.community").alias("wish"), may_go.alias("may_go")
     choices, seen = measured(
-        materialize_as_table,
+        lambda rows: materialize_as_table(rows.select(*node, *wish)),
         choices,
         inside=total("here.links"),
-        by_chance=total(degree.cast("decimal(18,0)") * F.col("here.volume")),
+        by_chance=total(F.col("degree").cast("decimal(18,0)") * F.col("here.volume")),
         restless=F.count_if(wants_to_go),
         keenest=F.max(F.struct(F.col("there.worth") - F.col("here.worth"), "address"))["address"],
     )
-    goes = may_go | (F.col("address") == seen["keenest"])
-    choice = F.when(goes, F.col("there.community")).otherwise(F.col("here.community"))
+    goes = F.col("may_go") | (F.col("address") == seen["keenest"])
+    choice = F.when(goes, F.col("wish")).otherwise(F.col("community"))
     return _Grouping(
-        choices.select("address", "degree", "here.community", choice.alias("choice")),
+        choices.select(*node, "community", choice.alias("choice")),
         seen["inside"] * link_ends - int(seen["by_chance"]),
         seen["restless"],
         seen["keenest"],
     )
 
 
-def _contracted(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The links between communities, and each community that has one as a node on its own."""
-    by_end = nodes.select(F.col("address").alias("end"), "community", "degree")
-    labels = GroupFigures(by_end, ["end"], "degree")
-    for end in ("address", "counterparty"):
-        labelled = labels.join(links.withColumnRenamed(end, "end"))
-        links = labelled.withColumnRenamed("community", end).drop("end", "degree")
-    between = links.where(F.col("address") != F.col("counterparty"))
-    links = materialize_as_table(
-        between.groupBy("address", "counterparty").agg(F.sum("weight").alias("weight"))
+def _choices_in_blocks(graph: Neighbourhoods, placed: DataFrame, link_ends: int) -> DataFrame:
+    """Each ordinary node's own community as ``here`` and its best one as ``there``."""
+
+    # A local function travels with the task, so executors need not have this package installed.
+    def weigh(links: pa.Table, nodes: pa.Table) -> pa.Table:
+        address, degree, community, volume, members = (
+            nodes[name].fill_null(0).to_numpy()
+            for name in ("address", "degree", "community", "volume", "members")
+        )
+        near, far = map(pd.Index(address).get_indexer, (links[end].to_numpy() for end in ENDS))
+        movers = np.flatnonzero(np.bincount(near))
+        # A community goes by its first node here. A node's own is an option even without a link.
+        _, firsts, which = np.unique(community, return_index=True, return_inverse=True)
+        options = np.r_[near, movers] * len(address) + firsts[which][np.r_[far, movers]]
+        option_of_link, options = pd.factorize(options)
+        node, peer = np.divmod(options, len(address))
+        weight = np.bincount(option_of_link[: len(near)], links["weight"].to_numpy(), len(options))
+        own = community[node] == community[peer]
+        worth = weight - degree[node] * ((volume[peer] - own * degree[node]) / link_ends)
+        option = {"worth": worth, "own": own, "volume": volume[peer], "community": community[peer]}
+        order = np.lexsort([*reversed(option.values()), node])
+        option |= {"members": members[peer], "links": weight.astype(np.int64)}
+        here, there = (
+            pa.StructArray.from_arrays([part[order[at]] for part in option.values()], list(option))
+            for at in (own[order], np.diff(node[order], append=-1) != 0)
+        )
+        choices = nodes.select(["address", "degree", "reach"]).take(movers)
+        return choices.append_column("here", here).append_column("there", there)
+
+    return graph.visit(~F.col("of_hub"), placed, weigh, _CHOICES, "community", private=["degree"])
+
+
+def _choices_of_hubs(graph: Neighbourhoods, placed: DataFrame, link_ends: int) -> DataFrame:
+    """The same for the hubs, whose links are summed across the blocks."""
+    hubs = placed.join(F.broadcast(graph.hubs), "address")
+    figures = "community", "volume", "members"
+    far_ends = placed.select(F.col("address").alias("counterparty"), *figures)
+    neighbours = graph.links.where("of_hub").join(far_ends, "counterparty")
+    own, degree, volume = F.col("own"), F.col("degree"), F.col("volume")
+    volume_of_others = volume - F.when(own, degree).otherwise(0)
+    options = (
+        hubs.unionByName(neighbours, allowMissingColumns=True)
+        .groupBy("address", *figures)
+        .agg(total("weight").alias("links"), F.bool_or(F.isnull("weight")).alias("own"))
+        .join(F.broadcast(hubs.drop(*figures)), "address")
+        .withColumn("worth", F.col("links") - degree * (volume_of_others / link_ends))
     )
+    option = F.struct("worth", "own", "volume", "community", "members", "links")
+    return options.groupBy("address", "degree", "reach").agg(
+        F.max(F.when(own, option)).alias("here"), F.max(option).alias("there")
+    )
+
+
+def _contracted(graph: Neighbourhoods, nodes: DataFrame) -> tuple[Neighbourhoods, DataFrame]:
+    """The links between communities, and each community that has one as a node on its own."""
+
+    def relabel(links: pa.Table, ends: pa.Table) -> pa.Table:
+        place, community = pd.Index(ends["address"].to_numpy()), ends["community"].to_numpy()
+        pair = [community[place.get_indexer(links[end].to_numpy())] for end in ENDS]
+        return pa.table([np.minimum(*pair), np.maximum(*pair), links["weight"]], [*ENDS, "weight"])
+
+    ascending = F.col("address") < F.col("counterparty")
+    labels = nodes.select("address", "reach", "community")
+    pairs = graph.visit(ascending, labels, relabel, _PAIRS, "community")
+    between = pairs.where(ascending).groupBy(*ENDS).agg(F.sum("weight").alias("weight"))
+    graph = Neighbourhoods(between)
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("degree"))
     alone = volumes.select(F.col("community").alias("address"), "degree", "community")
-    return links, materialize_as_table(alone.join(links.select("address").distinct(), "address"))
+    return graph, materialize_as_table(alone.join(graph.nodes.drop("partners"), "address"))
 
 
 def query_wallet_communities(spark: SparkSession, data_dir: str) -> DataFrame:

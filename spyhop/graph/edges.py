@@ -1,8 +1,9 @@
 """Edges laid out for algorithms that pass values along them many times."""
 
+from math import ceil
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.operators.trades import trade_legs
@@ -10,15 +11,40 @@ from spyhop.scale.joins import GroupFigures
 from spyhop.scale.lineage import materialize_as_table
 from spyhop.scale.skew import shuffle_partitions
 
+ENDS = ("address", "counterparty")
+
+_EDGES_PER_TASK = 2_000_000
+
 
 def partner_legs(trades: DataFrame) -> DataFrame:
     """Both legs of the trades between two different, known wallets."""
     return trade_legs(trades.where(F.col("buyer") != F.col("seller")))
 
 
+def wallet_pairs(trades: DataFrame) -> DataFrame:
+    """Each two wallets that ever traded with each other, once, the lesser as ``address``."""
+    ends = F.least("buyer", "seller"), F.greatest("buyer", "seller")
+    return trades.where(F.col("buyer") != F.col("seller")).select(*ends).toDF(*ENDS).distinct()
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair once in each direction, with its other columns."""
+    ends = F.stack(F.lit(2), *ENDS, *reversed(ENDS)).alias(*ENDS)
+    return pairs.select(ends, *pairs.drop(*ENDS).columns)
+
+
 def trade_links(trades: DataFrame) -> DataFrame:
     """Each two wallets that ever traded with each other, once in each direction."""
-    return partner_legs(trades).select("address", "counterparty").distinct()
+    return both_ways(wallet_pairs(trades))
+
+
+def edge_tasks(spark: SparkSession, edges: int) -> int:
+    """As few tasks as keep the cores busy and the edges in memory.
+
+    A wallet's value is shuffled once per task that holds an edge of it, so more tasks move more.
+    """
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(cores, ceil(edges / _EDGES_PER_TASK))
 
 
 class Edges:

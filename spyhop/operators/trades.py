@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spyhop.functions.periods import day_before, on_days, utc_day, utc_month
+from spyhop.scale.numbering import Numbering
 from spyhop.schemas import CONTRACT, DOUBLE, FEED_ROW, TRADE
 from spyhop.sources.feed import query_scan_trade_responses
 from spyhop.sources.inputs import read_input, require_columns
@@ -88,6 +89,14 @@ def trade_legs(trades: DataFrame) -> DataFrame:
     return legs.where(F.col("address").isNotNull())
 
 
+def wallet_numbers(trades: DataFrame, blacklist: DataFrame | None = None) -> Numbering:
+    """Numbers for the parties of ``trades``, and for the wallets of ``blacklist`` if given."""
+    wallets = trade_legs(trades).select("address")
+    if blacklist is not None:
+        wallets = wallets.union(blacklist.select("participant"))
+    return Numbering(wallets)
+
+
 def is_buy() -> Column:
     """Whether a leg is the buyer's."""
     return F.col("side") == "buyer"

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spyhop.session import scratch_path
 
+# Most stored bytes are hexadecimal text, which this codec halves and Spark's default cannot shrink.
+CODEC = "zstd"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,7 +42,7 @@ def touch(spark: SparkSession, path: str) -> None:
 def write_working_copy(rows: DataFrame, **options: int | str) -> str:
     """Write ``rows`` to a new scratch folder, which is removed when the application ends."""
     path = scratch_path(rows.sparkSession, "work")
-    rows.write.options(**options).mode("errorifexists").parquet(path)
+    rows.write.options(**options).mode("errorifexists").parquet(path, compression=CODEC)
     system, location = _locate(rows.sparkSession, path)
     system.deleteOnExit(location)
     return path
