@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spyhop.scale.lineage import materialize, measured
+from spyhop.scale.sieve import Sieve
 from spyhop.scale.skew import fair_share, shuffle_partitions
 
 MAX_BROADCAST_ROWS_SETTING = "spark.spyhop.maxBroadcastRows"
@@ -129,12 +130,10 @@ def join_lookup(
 def without_loners(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Thin out rows that are alone with their ``keys``, ahead of work that needs two in a group.
 
-    Groups are counted by hash, which keeps that shuffle narrow. A loner that shares its hash
-    with another group stays; a row that has company is never dropped.
+    Groups are counted by hash, and the rows themselves are not shuffled. A few loners stay; a row
+    that has company is never dropped.
     """
-    hashed = rows.withColumn("_group", F.xxhash64(*keys))
-    crowded = hashed.groupBy("_group").agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
-    return join_group_figures(hashed, crowded, ["_group"], "_rows").select(*rows.columns)
+    return Sieve.of_repeats(rows, keys).keep(rows, keys)
 
 
 def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -80,3 +80,7 @@ def cost_of(spark, market_dir, tmp_path):
 
 def test_community_sweeps_do_not_shuffle_the_links(cost_of):
     assert cost_of("wallet_communities").moved < 400 * TRADES
+
+
+def test_rolling_pairs_shuffle_only_the_trades_that_repeat(cost_of):
+    assert cost_of("rolling_wash_pairs").moved < 60 * TRADES
