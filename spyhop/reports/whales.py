@@ -9,7 +9,7 @@ from spyhop.operators.blacklist import drop_listed, mark_listed, with_listing_da
 from spyhop.operators.trades import day_span, is_buy, trade_legs
 from spyhop.operators.whales import RANKS, TOTALS, WHALES_PER_SIDE, wallet_totals, whales_by_day
 from spyhop.scale.joins import broadcast_if_small
-from spyhop.scale.lineage import materialize
+from spyhop.scale.lineage import materialize, materialize_as_table
 from spyhop.scale.ordered import group_sum, in_order, row_number, running_sum
 from spyhop.scale.ranking import largest_first, leaders, rank_all, top_k
 from spyhop.schemas import CONTRACT
@@ -106,23 +106,36 @@ def collection_top_traders(trades: DataFrame, blacklist: DataFrame, k: int = 10)
 def rolling_week_whales(
     trades: DataFrame, blacklist: DataFrame, days: int = 7, k: int = WHALES_PER_SIDE
 ) -> DataFrame:
-    """Each day's whales by their totals over that day and the ``days - 1`` before it."""
+    """Each day's whales by their totals over that day and the ``days - 1`` before it.
+
+    A day's totals enter a wallet's running sums on that day and leave them ``days`` later. The sums
+    hold until its next move.
+    """
     _, last_day = day_span(trades)
-    counts_towards = F.sequence("day", F.least(F.date_add("day", days - 1), last_day))
+    enters, by_move = F.col("step") == 1, Window.partitionBy("address").orderBy("day")
+    so_far = by_move.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bought, sold = (F.sum(F.when(enters, F.col(name)).otherwise(-F.col(name))) for name in TOTALS)
     rolling = (
         drop_listed(wallet_totals(trades, day=utc_day()), blacklist, "address")
         # A wallet has a row a day at most, and with its days together they fan out unshuffled.
         .repartition("address")
-        .withColumn("day", F.explode(counts_towards))
-        .groupBy("day", "address")
-        .agg(
-            F.sum("total_bought_amount").alias("bought_usd"),
-            F.sum("total_sold_amount").alias("sold_usd"),
-            F.count("*").alias("active_days"),
+        .withColumn("step", F.explode(F.lit([1, -1])))
+        .withColumn("day", F.when(enters, F.col("day")).otherwise(F.date_add("day", days)))
+        .select(
+            "day",
+            "address",
+            bought.over(so_far).alias("bought_usd"),
+            sold.over(so_far).alias("sold_usd"),
+            F.sum("step").over(so_far).alias("active_days"),
+            F.least(F.date_sub(F.lead("day").over(by_move), 1), last_day).alias("until"),
         )
+        .where((F.col("active_days") > 0) & (F.col("day") <= F.col("until")))
+        .withColumn("day", F.explode(F.sequence("day", "until")))
+        .drop("until")
     )
     scores = {"bought_rank": "bought_usd", "sold_rank": "sold_usd"}
-    whales = leaders(rolling, ["day"], "address", scores, k)
+    # Neighbouring rows differ in little but the day, so stored by column they take little room.
+    whales = leaders(rolling, ["day"], "address", scores, k, keep=materialize_as_table)
     return whales.select("day", "address", *as_doubles(*scores.values()), "active_days", *scores)
 
 

@@ -3,7 +3,7 @@
 What is ranked are totals. They are stored once, which costs less than summing them again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,8 @@ from spyhop.scale.ordered import OrderedGroups, row_number
 from spyhop.scale.skew import split_hot_groups
 
 _DOUBLE_DIGITS = 15
+# One member in this many sets the bar, so about this many times ``k`` rows of a group clear it.
+_BAR_STRIDE = 16
 
 
 def largest_first(rows: DataFrame, score: str) -> list[Column]:
@@ -59,13 +61,24 @@ def rank_all(
 
 
 def leaders(
-    rows: DataFrame, group: Sequence[str], member: str, scores: Mapping[str, str], k: int
+    rows: DataFrame,
+    group: Sequence[str],
+    member: str,
+    scores: Mapping[str, str],
+    k: int,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """The rows of :func:`rank_all` that have some rank of ``k`` or better.
 
-    Groups, members and scores must not be null, and a member occurs once in its group.
+    Groups, members and scores must not be null, and a member occurs once in its group. The rows are
+    stored by ``keep``. Where groups are much larger than ``k``, they are not shuffled.
     """
-    ordinary, hot = split_hot_groups(materialize(rows), group)
+    groups = F.approx_count_distinct(F.xxhash64(*group))
+    rows, seen = measured(keep, rows, rows=F.count("*"), groups=groups)
+    places = seen["groups"] * k * len(scores)
+    if seen["rows"] > _BAR_STRIDE * places and may_broadcast(rows, places * len(scores)):
+        return _count_ranks(rows, group, member, scores, k)
+    ordinary, hot = split_hot_groups(rows, group)
     ranked = _number(OrderedGroups(ordinary, None, group), member, scores)
     best = ranked.where(F.array_min(F.array(*scores)) <= k)
     return best if hot is None else best.unionByName(_count_ranks(hot, group, member, scores, k))
@@ -78,10 +91,27 @@ def _number(groups: OrderedGroups, member: str, scores: Mapping[str, str]) -> Da
     return groups.rows()
 
 
+def _contenders(
+    rows: DataFrame, group: Sequence[str], member: str, order: Sequence[Column | str], k: int
+) -> DataFrame:
+    """A few rows among which are all of each group's first ``k``, so the rest need no sorting.
+
+    The bar is the ``k``-th of some of the members. A row behind it has ``k`` rows ahead of it.
+    """
+    key = F.struct(*order)
+    some = rows.where(F.xxhash64(member) % _BAR_STRIDE == 0)
+    last = top_k(some, group, order, k, "_place").where(F.col("_place") == k)
+    bars, seen = measured(materialize, last.select(*group, key.alias("_bar")), bars=F.count("*"))
+    if not seen["bars"] or not may_broadcast(bars, seen["bars"]):
+        return rows
+    clears = F.isnull("_bar") | (key <= F.col("_bar"))
+    return rows.join(F.broadcast(bars), list(group), "left").where(clears).select(*rows.columns)
+
+
 def _count_ranks(
     rows: DataFrame, group: Sequence[str], member: str, scores: Mapping[str, str], k: int
 ) -> DataFrame:
-    """The leaders of hot groups, without shuffling the groups while their boards are few.
+    """The leaders of large groups, without shuffling the groups while their boards are few.
 
     A leader by one score can be anywhere by another, so its ranks are counted. Every row finds
     its slot on a board, the short sorted list of its group's leaders, and a leader's rank is the
@@ -97,7 +127,10 @@ def _count_ranks(
         ]
         return members.select("*", F.inline(F.array(*entries)))
 
-    tops = [top_k(rows, group, order, k, "_place") for order in orders]
+    tops = [
+        top_k(_contenders(rows, group, member, order, k), group, order, k, "_place")
+        for order in orders
+    ]
     chosen = per_ranking(reduce(DataFrame.unionByName, tops).drop("_place").distinct())
     in_board_order = Window.partitionBy(*board).orderBy("_key")
     chosen, seen = measured(
