@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spyhop.operators.trades import trade_legs
 from spyhop.scale.joins import GroupFigures
-from spyhop.scale.lineage import materialize_as_table
+from spyhop.scale.lineage import materialize_as_table, measured
 from spyhop.scale.skew import shuffle_partitions
 
 ENDS = ("address", "counterparty")
@@ -56,7 +56,7 @@ class Edges:
     """
 
     def __init__(self, edges: DataFrame):
-        self.rows = materialize_as_table(edges)
+        self.rows, seen = measured(materialize_as_table, edges, edges=F.count("*"))
         degrees = self.rows.groupBy("address").agg(F.count("*").alias("degree"))
         self._lanes = GroupFigures(degrees, ["address"], "degree")
         self.degrees = self._lanes.figures
@@ -64,12 +64,14 @@ class Edges:
         if not self._lanes.is_small:
             keys = self._lanes.join_keys
             scattered = self._lanes.scatter(self.rows)
-            placed = scattered.repartition(shuffle_partitions(edges.sparkSession), *keys)
+            placed = scattered.repartition(edge_tasks(edges.sparkSession, seen["edges"]), *keys)
             self._placed = placed.sortWithinPartitions(*keys).persist()
+            # Spark relies on the layout of cached rows only once they are computed.
+            self._placed.count()
 
-    def send(self, values: DataFrame) -> DataFrame:
+    def send(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """The edges joined with ``values``, which has a row at most for each wallet with edges."""
-        return self._lanes.join_scattered(self._placed, values)
+        return self._lanes.join_scattered(self._placed, values, how)
 
     def __enter__(self) -> Self:
         return self

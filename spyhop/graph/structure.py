@@ -11,9 +11,9 @@ from spyhop.functions.money import total
 from spyhop.graph.chains import chain_ends
 from spyhop.graph.edges import Edges, trade_links
 from spyhop.operators.blacklist import drop_listed, mark_listed
-from spyhop.operators.trades import is_buy, trade_legs
+from spyhop.operators.trades import trade_legs, wallet_numbers
 from spyhop.scale.joins import join_group_figures, join_lookup, may_broadcast
-from spyhop.scale.lineage import materialize, materialize_as_table, measured
+from spyhop.scale.lineage import materialize_as_table, measured
 from spyhop.sources.inputs import read_inputs
 
 # The changes of all steps so far are gathered into one table this often, to keep the plan short.
@@ -160,32 +160,31 @@ def wallet_pagerank(
     A wallet that bought nothing spreads its score evenly over all wallets.
     """
     paid = trades.where((F.col("buyer") != F.col("seller")) & (F.col("amount_usd") > 0))
+    numbers = wallet_numbers(paid, blacklist)
+    paid, listed = numbers.encode(paid, "buyer", "seller"), numbers.encode(blacklist, "participant")
     payments = paid.groupBy("buyer", "seller").agg(F.sum("amount_usd").alias("usd"))
-    payments = materialize(drop_listed(payments, blacklist, "buyer", "seller", count_in=paid))
-    wallets = trade_legs(payments).groupBy("address").agg(F.bool_or(is_buy()).alias("spends"))
-    wallets, seen = measured(
-        materialize_as_table, wallets, wallets=F.count("*"), idle=F.count_if(~F.col("spends"))
-    )
-    size, idle = max(seen["wallets"], 1), seen["idle"]
+    payments = materialize_as_table(drop_listed(payments, listed, "buyer", "seller", count_in=paid))
+    wallets = trade_legs(payments).select("address").distinct()
+    wallets, seen = measured(materialize_as_table, wallets, wallets=F.count("*"))
+    size = max(seen["wallets"], 1)
 
-    # A score is what the wallet has earned along edges plus a base that is the same for all.
-    earned, base, earned_by_idle = wallets.withColumn("earned", F.lit(0.0)), 1 / size, 0.0
+    # A score is what the wallet has earned along edges, if any, plus a base that is equal for all.
+    earned, base = wallets.withColumn("earned", F.lit(0.0)), 1 / size
     with Edges(_spending_shares(payments)) as edges:
         for _ in range(iterations):
-            passed_on = edges.send(earned.where("spends")).select(
-                F.col("counterparty").alias("address"),
-                (damping * F.col("share") * (F.col("earned") + base)).alias("earned"),
-            )
-            base = (1 - damping + damping * (earned_by_idle + idle * base)) / size
+            passed_on = damping * F.col("share") * (F.zeroifnull("earned") + base)
             earned, seen = measured(
                 materialize_as_table,
-                wallets.unionByName(passed_on, allowMissingColumns=True)
-                .groupBy("address")
-                .agg(F.max("spends").alias("spends"), total("earned").alias("earned")),
-                by_idle=total("earned", where=~F.col("spends")),
+                edges.send(earned, "left")
+                .groupBy(F.col("counterparty").alias("address"))
+                .agg(F.sum(passed_on).alias("earned")),
+                earned=total("earned"),
             )
-            earned_by_idle = seen["by_idle"]
-    return earned.select("address", (F.col("earned") + base).alias("score"))
+            # Scores sum to one, and whatever did not travel along an edge is shared evenly.
+            base = (1 - seen["earned"]) / size
+    score = (F.zeroifnull("earned") + base).alias("score")
+    scores = wallets.join(earned, "address", "left").select("address", score)
+    return numbers.decode(scores, "address")
 
 
 def query_blacklist_distance(spark: SparkSession, data_dir: str) -> DataFrame:

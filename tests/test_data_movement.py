@@ -84,3 +84,7 @@ def test_community_sweeps_do_not_shuffle_the_links(cost_of):
 
 def test_rolling_pairs_shuffle_only_the_trades_that_repeat(cost_of):
     assert cost_of("rolling_wash_pairs").moved < 60 * TRADES
+
+
+def test_pagerank_iterations_move_numbers_and_no_addresses(cost_of):
+    assert cost_of("wallet_pagerank").moved < 300 * TRADES
