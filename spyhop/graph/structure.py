@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from spyhop.functions.money import total
 from spyhop.graph.chains import chain_ends
-from spyhop.graph.edges import Edges, trade_links
+from spyhop.graph.edges import Edges, both_ways, trade_links, wallet_pairs
 from spyhop.operators.blacklist import drop_listed, mark_listed
 from spyhop.operators.trades import trade_legs, wallet_numbers
 from spyhop.scale.joins import join_group_figures, join_lookup, may_broadcast
 from spyhop.scale.lineage import materialize_as_table, measured
+from spyhop.scale.ordered import in_order, row_number
 from spyhop.sources.inputs import read_inputs
 
 # The changes of all steps so far are gathered into one table this often, to keep the plan short.
@@ -26,25 +27,34 @@ def blacklist_distance(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
     Chains of unlisted wallets with two links each are first replaced by single long links. The
     search then spreads from all listed wallets at once, and a chain's wallets take the nearer end.
     """
-    wallets = mark_listed(trade_legs(trades).select("address").distinct(), blacklist)
-    wallets = materialize_as_table(wallets)
-    listed = wallets.where("listed").select("address")
-    with Edges(trade_links(trades)) as links:
-        in_chain = links.degrees.where(F.col("degree") == 2).join(listed, "address", "left_anti")
-        steps = materialize_as_table(links.send(in_chain).select(*links.rows.columns))
-        direct = links.rows.join(steps, steps.columns, "left_anti")
-        direct = direct.join(steps.toDF(*reversed(steps.columns)), steps.columns, "left_anti")
+    numbers = wallet_numbers(trades)
+    wallets = numbers.table("address", "wallet")
+    # A listed wallet's place among the listed stands in for it where the least one is wanted.
+    listed = materialize_as_table(mark_listed(wallets, blacklist, "wallet").where("listed"))
+    listed = in_order(listed, ["listed"], ["wallet"]).add(source=row_number()).rows()
+    listed = materialize_as_table(listed)
+    links = both_ways(materialize_as_table(wallet_pairs(numbers.encode(trades, "buyer", "seller"))))
+    neighbours = F.array(F.min("counterparty"), F.max("counterparty")).alias("neighbours")
+    in_chain = materialize_as_table(
+        links.groupBy("address")
+        .agg(F.count("*").alias("degree"), neighbours)
+        .where(F.col("degree") == 2)
+        .join(listed, "address", "left_anti")
+    )
+    steps = in_chain.select("address", F.explode("neighbours").alias("counterparty"))
     walks = chain_ends(steps)
     # The wallet next to an end has one walk of length 1 back to it, and one across the chain.
     gates = walks.where(F.col("length") == 1).select("address", F.col("end").alias("entry"))
     across = walks.join(gates, gates.columns).select("entry", "end", F.col("length") + 1)
-    routes = direct.withColumn("length", F.lit(1)).union(across)
-    reached = _spread(routes, listed)
+    routes = links.withColumn("length", F.lit(1)).union(across)
+    reached = _spread(routes, listed, closed=in_chain.select("address"))
 
     from_end = join_lookup(walks, reached.toDF("end", "way"), ["end"])
     along_chains = _shortest(from_end.select("address", _way_longer_by("length")))
     ways = reached.unionByName(along_chains).select("address", "way.*")
-    return wallets.drop("listed").join(ways, "address", "left")
+    sources = listed.select("source", F.col("wallet").alias("nearest_listed"))
+    named = wallets.join(join_lookup(ways, sources, ["source"]), "address", "left")
+    return named.select(F.col("wallet").alias("address"), "hops", "nearest_listed")
 
 
 def _way_longer_by(length: str) -> Column:
@@ -55,15 +65,18 @@ def _shortest(ways: DataFrame) -> DataFrame:
     return ways.groupBy("address").agg(F.min("way").alias("way"))
 
 
-def _spread(routes: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each reachable wallet's shortest ``way``. A step passes on and stores only what improved."""
-    own_way = F.struct(F.lit(0).alias("hops"), F.col("address").alias("nearest_listed"))
+def _spread(routes: DataFrame, sources: DataFrame, closed: DataFrame) -> DataFrame:
+    """Each reachable wallet's shortest ``way`` that enters no ``closed`` wallet.
+
+    A step passes on and stores only what improved.
+    """
+    own_way = F.struct(F.lit(0).alias("hops"), "source")
     known = sources.select("address", own_way.alias("way"))
     with Edges(routes) as edges:
         front = known.join(edges.degrees, "address", "left_semi")
         for step in count(1):
             arriving = edges.send(front).select("counterparty", _way_longer_by("length"))
-            offers = _shortest(arriving.toDF("address", "way"))
+            offers = _shortest(arriving.toDF("address", "way")).join(closed, "address", "left_anti")
             no_better = (F.col("address") == F.col("held")) & (F.col("way") >= F.col("held_way"))
             front, seen = measured(
                 materialize_as_table,

@@ -88,3 +88,7 @@ def test_rolling_pairs_shuffle_only_the_trades_that_repeat(cost_of):
 
 def test_pagerank_iterations_move_numbers_and_no_addresses(cost_of):
     assert cost_of("wallet_pagerank").moved < 300 * TRADES
+
+
+def test_the_search_from_the_blacklist_places_its_links_once(cost_of):
+    assert cost_of("blacklist_distance").moved < 160 * TRADES
