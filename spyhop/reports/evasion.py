@@ -11,6 +11,7 @@ from spyhop.functions.wallets import PAIR
 from spyhop.operators.wash import MIN_TRADES, distinct_sales, identified_trades
 from spyhop.scale.asof import join_next
 from spyhop.scale.joins import without_loners
+from spyhop.scale.lineage import materialize
 from spyhop.scale.ordered import in_order, last_before, running_sum
 from spyhop.schemas import TOKEN
 from spyhop.sources.inputs import read_input
@@ -53,7 +54,7 @@ def round_trip_trades(trades: DataFrame, within: timedelta = timedelta(days=7))
     """Each sale whose token was sold back to the seller ``within`` a time, and that return."""
     between_two = identified_trades(trades).where(F.col("buyer") != F.col("seller"))
     narrow = between_two.select(*TOKEN_AND_PAIR, "seller", "buyer", "block_time", "amount_usd")
-    sales = distinct_sales(without_loners(narrow, TOKEN_AND_PAIR))
+    sales = materialize(distinct_sales(without_loners(narrow, TOKEN_AND_PAIR)))
     returns = sales.withColumns({"seller": F.col("buyer"), "buyer": F.col("seller")})
     keys = [*TOKEN, "seller", "buyer"]
     return (

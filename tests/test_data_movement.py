@@ -92,3 +92,7 @@ def test_pagerank_iterations_move_numbers_and_no_addresses(cost_of):
 
 def test_the_search_from_the_blacklist_places_its_links_once(cost_of):
     assert cost_of("blacklist_distance").moved < 160 * TRADES
+
+
+def test_round_trips_shuffle_only_the_trades_that_repeat(cost_of):
+    assert cost_of("round_trip_trades").moved < 60 * TRADES
