@@ -6,7 +6,8 @@ favours most, until that converges (Barber, 2007). A taste's list ranks collecti
 
 No buyer is compared with every collection. A buyer that owns ``n`` collections has its best ten
 new ones within the first ``n + 10`` of its taste's list, or of the popularity list, so reading
-those gives the exact answer with work in step with the purchases.
+those gives the exact answer with work in step with the purchases. Until the suggestions are
+stored, buyers go by numbers and collections by their popularity, which are short to shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from spyhop.functions.money import total
 from spyhop.models.quality import report_quality, with_age
 from spyhop.scale.joins import GroupFigures, join_group_figures, join_lookup
 from spyhop.scale.lineage import materialize, materialize_as_table, measured
+from spyhop.scale.numbering import Numbering
 from spyhop.scale.ordered import in_order, row_number
 from spyhop.scale.ranking import rank_all, top_k
 from spyhop.schemas import CONTRACT
@@ -29,15 +31,18 @@ SUGGESTIONS = 10
 # Tastes have converged once a pass raises their modularity by less than this.
 TOLERANCE = 0.002
 
-PURCHASE = ["address", CONTRACT]
+PURCHASE = ["address", "popularity"]
 
 
-def _popularity(purchases: DataFrame) -> GroupFigures:
-    """Each collection's ``buyers``, and its rank by them as ``popularity``."""
-    counts = purchases.groupBy(CONTRACT).agg(F.count("*").alias("buyers"))
-    one_list = counts.withColumn("list", F.lit("all"))
+def _popularity(bought: DataFrame, contracts: Numbering) -> GroupFigures:
+    """Each ``collection`` with its contract, and its rank by earlier buyers as ``popularity``."""
+    counts = bought.groupBy("collection").agg(
+        F.count_if(F.col("trades") > 0).alias("buyers"), F.count("*").alias("size")
+    )
+    named = counts.where("buyers > 0").join(contracts.table("collection", CONTRACT), "collection")
+    one_list = named.withColumn("list", F.lit("all"))
     ranked = rank_all(one_list, ["list"], CONTRACT, {"popularity": "buyers"})
-    return GroupFigures(ranked.drop("list"), [CONTRACT], "buyers")
+    return GroupFigures(ranked.drop("list"), ["collection"], "size")
 
 
 def _choose_tastes(
@@ -62,7 +67,7 @@ def _choose_tastes(
     return chosen.select(chooser, "degree", "best.taste"), float(seen["surplus"]) / whole
 
 
-def buyer_tastes(purchases: DataFrame) -> DataFrame:
+def buyer_tastes(purchases: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each ``address`` with its ``taste``. Every collection starts as a taste of its own."""
     # Repeated purchases count for more, but a bot's thousands do not drown out the rest.
     weighted = purchases.select(*PURCHASE, (F.floor(F.log2("trades")) + 1).alias("weight"))
@@ -71,38 +76,41 @@ def buyer_tastes(purchases: DataFrame) -> DataFrame:
         weighted = join_group_figures(weighted, degrees, [side], f"{side}_degree")
     weighted, seen = measured(materialize_as_table, weighted, whole=total("weight"))
     whole, best = max(seen["whole"], 1), -1.0
-    collections = weighted.selectExpr(
-        CONTRACT, f"{CONTRACT}_degree AS degree", f"xxhash64({CONTRACT}) AS taste"
-    ).distinct()
+    degrees = weighted.selectExpr("popularity", "popularity_degree AS degree").distinct()
+    own_tastes = contracts.select("popularity", F.xxhash64(CONTRACT).alias("taste"))
+    collections = degrees.join(own_tastes, "popularity")
     while True:
-        buyers, modularity = _choose_tastes(weighted, collections, CONTRACT, "address", whole)
+        buyers, modularity = _choose_tastes(weighted, collections, "popularity", "address", whole)
         if modularity < best + TOLERANCE:
             return buyers.drop("degree")
-        collections, best = _choose_tastes(weighted, buyers, "address", CONTRACT, whole)
+        collections, best = _choose_tastes(weighted, buyers, "address", "popularity", whole)
 
 
-def score_candidates(purchases: DataFrame) -> DataFrame:
+def score_candidates(purchases: DataFrame, contracts: DataFrame) -> DataFrame:
     """The new collections that could make a regular buyer's list, by ``score`` or ``popularity``.
 
-    ``purchases`` counts the ``trades`` of each ``address`` in each collection.
+    ``purchases`` counts the ``trades`` of each ``address`` in each collection, which goes by its
+    ``popularity``. ``contracts`` has the contract of each such rank.
     """
-    popularity = _popularity(purchases)
     owned = purchases.groupBy("address").agg(F.count("*").alias("owned"))
-    buyers = GroupFigures(buyer_tastes(purchases).join(owned, "address"), ["address"], "owned")
-    fans = buyers.join(purchases).groupBy("taste", CONTRACT).agg(F.count("*").alias("score"))
-    lists = in_order(materialize(popularity.join(fans)), ["taste"], [F.desc("score"), "popularity"])
+    tastes = buyer_tastes(purchases, contracts)
+    buyers = GroupFigures(tastes.join(owned, "address"), ["address"], "owned")
+    fans = buyers.join(purchases).groupBy("taste", "popularity").agg(F.count("*").alias("score"))
+    lists = in_order(materialize(fans), ["taste"], [F.desc("score"), "popularity"])
     deep_enough = F.explode(F.sequence(F.lit(1), F.col("owned") + SUGGESTIONS))
     places = buyers.figures.where(F.col("owned") >= MIN_COLLECTIONS).withColumn("nth", deep_enough)
     by_taste = join_lookup(places, lists.add(nth=row_number()).rows(), ["taste", "nth"])
-    by_taste = by_taste.select(*PURCHASE, "popularity", "score")
-    by_popularity = join_lookup(
-        places.withColumnRenamed("nth", "popularity"), popularity.figures, ["popularity"]
-    ).select(*PURCHASE, "popularity", F.lit(0).alias("score"))
+    by_popularity = places.where(F.col("nth") <= contracts.count()).select(
+        "address", F.col("nth").alias("popularity"), F.lit(0).alias("score")
+    )
     return (
-        by_taste.unionByName(by_popularity)
+        by_taste.select(*PURCHASE, "score")
+        .unionByName(by_popularity)
+        .unionByName(purchases.select(*PURCHASE), allowMissingColumns=True)
         .groupBy(*PURCHASE)
-        .agg(F.max("score").alias("score"), F.min("popularity").alias("popularity"))
-        .join(purchases, PURCHASE, "left_anti")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        .where(~F.col("is_owned"))
+        .drop("is_owned")
     )
 
 
@@ -113,21 +121,27 @@ def collection_recommendations(trades: DataFrame, model_dir: str) -> DataFrame:
     suggesting the most popular collections.
     """
     held_out = F.col("age") < HELD_OUT_DAYS
-    bought = materialize(
-        with_age(trades)
-        .dropna(subset=["buyer", CONTRACT])
-        .groupBy(F.col("buyer").alias("address"), CONTRACT)
+    purchases = with_age(trades).dropna(subset=["buyer", CONTRACT])
+    buyers, contracts = (Numbering(purchases.select(name)) for name in ("buyer", CONTRACT))
+    bought = materialize_as_table(
+        contracts.encode(buyers.encode(purchases, "buyer"), CONTRACT)
+        .groupBy(F.col("buyer").alias("address"), F.col(CONTRACT).alias("collection"))
         .agg(F.count_if(~held_out).alias("trades"), F.bool_or(held_out).alias("hit"))
     )
-    candidates = score_candidates(bought.where(F.col("trades") > 0).drop("hit"))
-    candidates = materialize(candidates.join(bought.where("hit"), PURCHASE, "left").fillna(False))
+    popularity = _popularity(bought, contracts)
+    ranks = popularity.figures.select("popularity", CONTRACT)
+    bought = materialize_as_table(popularity.join(bought).select(*PURCHASE, "trades", "hit"))
+    candidates = score_candidates(bought.where(F.col("trades") > 0).drop("hit"), ranks)
+    hits = bought.where("hit").drop("trades")
+    candidates = materialize_as_table(candidates.join(hits, PURCHASE, "left").fillna(False))
 
     def suggest(*order: Column | str) -> DataFrame:
-        best = top_k(candidates, ["address"], order, SUGGESTIONS)
-        return best.select("address", "place", CONTRACT, "hit")
+        return top_k(candidates, ["address"], order, SUGGESTIONS).select(*PURCHASE, "place", "hit")
 
-    suggestions = publish(suggest(F.desc("score"), "popularity"), f"{model_dir}/suggestions")
-    baseline = suggest("popularity").withColumnRenamed("hit", "baseline_hit")
+    best = materialize_as_table(buyers.decode(suggest(F.desc("score"), "popularity"), "address"))
+    best = join_lookup(best, ranks, ["popularity"]).select("address", "place", CONTRACT, "hit")
+    suggestions = publish(best, f"{model_dir}/suggestions")
+    baseline = suggest("popularity").select(F.col("hit").alias("baseline_hit"))
     report_quality(
         suggestions.unionByName(baseline, allowMissingColumns=True),
         model_dir,

@@ -96,3 +96,7 @@ def test_the_search_from_the_blacklist_places_its_links_once(cost_of):
 
 def test_round_trips_shuffle_only_the_trades_that_repeat(cost_of):
     assert cost_of("round_trip_trades").moved < 60 * TRADES
+
+
+def test_tastes_are_learned_without_moving_addresses(cost_of):
+    assert cost_of("collection_recommendations").moved < 50 * TRADES
