@@ -1,6 +1,7 @@
 """Trades that run in circles, which no rule about pairs can see."""
 
 from collections.abc import Sequence
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from spyhop.operators.trades import is_buy, trade_legs
 from spyhop.operators.wash import identified_trades
 from spyhop.scale.joins import GroupFigures
 from spyhop.scale.lineage import materialize
+from spyhop.scale.sieve import Sieve
 from spyhop.schemas import CONTRACT, TOKEN
 from spyhop.sources.inputs import read_input
 
@@ -120,7 +122,7 @@ def token_trading_loops(trades: DataFrame, max_in_task: int = MAX_ARROWS_IN_TASK
 
 def three_wallet_cycles(trades: DataFrame) -> DataFrame:
     """Three wallets that sell to each other in a circle within one collection and month."""
-    by_token = materialize(token_arrows(trades))
+    by_token = materialize(token_arrows(_near_circles(trades)))
     cycles = _circles(
         by_token.groupBy(*COLLECTION_MONTH, "seller", "buyer").agg(
             F.count("*").alias("tokens"), F.sum("trades").alias("trades"), F.sum("usd").alias("usd")
@@ -144,39 +146,58 @@ def three_wallet_cycles(trades: DataFrame) -> DataFrame:
     )
 
 
-def _circles(arrows: DataFrame) -> DataFrame:
-    """Each directed triangle once: its ``wallets`` from the least, and its ``legs`` by size.
+def _near_circles(trades: DataFrame) -> DataFrame:
+    """All trades along a circle and few others, found by a search that shuffles only hashes."""
+    sales = identified_trades(trades).where(F.col("buyer") != F.col("seller"))
+    ends = {"seller_hash": "seller", "buyer_hash": "buyer"}
+    # A shared hash can only add circles, unless the two ends of one arrow share it.
+    for salt in map(F.lit, count()):
+        hashes = {end: F.xxhash64(salt, *COLLECTION_MONTH, party) for end, party in ends.items()}
+        hashed = sales.withColumns(hashes)
+        if not hashed.where(F.col("seller_hash") == F.col("buyer_hash")).count():
+            break
+    found = _triangles(hashed.select(*ends).toDF(*ends.values()).distinct(), scope=())
+    legs = found.select(F.stack(F.lit(3), *"xyyzzx").alias(*ends)).distinct()
+    return Sieve.of(legs, legs.columns).keep(hashed, legs.columns).select(*trades.columns)
+
+
+def _triangles(arrows: DataFrame, scope: Sequence[str], leg: Sequence[str] = ()) -> DataFrame:
+    """Each directed triangle ``x``, ``y``, ``z`` once, with ``leg`` columns in ``xy`` and so on.
 
     A triangle is looked for only from its wallet with the fewest partners (Suri and
     Vassilvitskii, 2011), so the partners of a hub are never paired with each other.
     """
     seller_rank, buyer_rank = (F.struct(f"{party}_degree", party) for party in ("seller", "buyer"))
+    details = [F.struct(*leg).alias("leg")] if leg else []
     arrows = materialize(
-        _passing_through(arrows, COLLECTION_MONTH).select(
-            *COLLECTION_MONTH,
-            "seller",
-            "buyer",
-            F.struct("tokens", "seller", "buyer", "trades", "usd").alias("leg"),
-            (seller_rank < buyer_rank).alias("upward"),
+        _passing_through(arrows, scope).select(
+            *scope, "seller", "buyer", *details, (seller_rank < buyer_rank).alias("upward")
         )
     )
 
     def named(subset: DataFrame, seller: str, buyer: str) -> DataFrame:
-        return subset.drop("upward").toDF(*COLLECTION_MONTH, seller, buyer, f"{seller}{buyer}")
+        names = {"seller": seller, "buyer": buyer, "leg": f"{seller}{buyer}"}
+        subset = subset.drop("upward")
+        return subset.toDF(*[names.get(name, name) for name in subset.columns])
 
+    return (
+        named(arrows.where("upward"), "x", "y")
+        .join(named(arrows.where(~F.col("upward")), "z", "x"), [*scope, "x"])
+        .join(named(arrows, "y", "z"), [*scope, "y", "z"])
+    )
+
+
+def _circles(arrows: DataFrame) -> DataFrame:
+    """Each directed triangle once: its ``wallets`` from the least, and its ``legs`` by size."""
     rotations = [
         F.struct(*[F.col(wallet).alias(f"wallet_{name}") for wallet, name in zip(turn, "abc")])
         for turn in ("xyz", "yzx", "zxy")
     ]
-    return (
-        named(arrows.where("upward"), "x", "y")
-        .join(named(arrows.where(~F.col("upward")), "z", "x"), [*COLLECTION_MONTH, "x"])
-        .join(named(arrows, "y", "z"), [*COLLECTION_MONTH, "y", "z"])
-        .select(
-            *COLLECTION_MONTH,
-            F.least(*rotations).alias("wallets"),
-            F.sort_array(F.array("xy", "yz", "zx")).alias("legs"),
-        )
+    leg = "tokens", "seller", "buyer", "trades", "usd"
+    return _triangles(arrows, COLLECTION_MONTH, leg).select(
+        *COLLECTION_MONTH,
+        F.least(*rotations).alias("wallets"),
+        F.sort_array(F.array("xy", "yz", "zx")).alias("legs"),
     )
 
 

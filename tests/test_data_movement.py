@@ -100,3 +100,7 @@ def test_round_trips_shuffle_only_the_trades_that_repeat(cost_of):
 
 def test_tastes_are_learned_without_moving_addresses(cost_of):
     assert cost_of("collection_recommendations").moved < 50 * TRADES
+
+
+def test_circles_are_searched_among_hashes(cost_of):
+    assert cost_of("three_wallet_cycles").moved < 200 * TRADES
