@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from spyhop.functions.money import as_doubles, exact_usd, ratio, total
 from spyhop.functions.periods import utc_day, utc_week
+from spyhop.graph.edges import trade_links
 from spyhop.operators.blacklist import drop_listed, mark_listed, with_listing_date
-from spyhop.operators.trades import day_span, is_buy, trade_legs
+from spyhop.operators.trades import day_span, is_buy, trade_legs, wallet_numbers
 from spyhop.operators.wash import is_identified
+from spyhop.scale.numbering import Numbering
 from spyhop.scale.ordered import group_max, group_sum, in_order, max_before, running_sum
 from spyhop.schemas import CONTRACT, TOKEN
 from spyhop.session import scratch_path
@@ -16,12 +18,19 @@ from spyhop.sources.tables import publish
 
 
 def wallet_profiles(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """One row of lifetime figures per wallet. All distinct counts are exact."""
-    legs = trade_legs(trades.withColumn("day", utc_day()))
-    legs = legs.withColumn("partner", F.nullif("counterparty", "address"))
-    facets = "day", CONTRACT, "partner", "market"
-    # One pass gives a row per wallet and value of each facet, so distinct counts are row counts.
-    by_facet = legs.groupingSets([("address", facet) for facet in facets], "address", *facets).agg(
+    """One row of lifetime figures per wallet. All distinct counts are exact.
+
+    Each count is taken by itself and over numbers, so that it shuffles just two narrow columns.
+    """
+    wallets, contracts = wallet_numbers(trades), Numbering(trades.select(CONTRACT))
+    trades = contracts.encode(wallets.encode(trades, "buyer", "seller"), CONTRACT)
+    legs = trade_legs(trades)
+    facets = {
+        "active_days": legs.select("address", utc_day().alias("day")).dropna().distinct(),
+        "collections": legs.select("address", CONTRACT).dropna().distinct(),
+        "partners": trade_links(trades),
+    }
+    figures = legs.groupBy("address", "market").agg(
         F.min("block_time").alias("first_seen"),
         F.max("block_time").alias("last_seen"),
         F.count_if(is_buy()).alias("buys"),
@@ -29,18 +38,18 @@ def wallet_profiles(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
         total("amount_usd", where=is_buy()).alias("bought_usd"),
         total("amount_usd", where=~is_buy()).alias("sold_usd"),
     )
-    sums = "buys", "sells", "bought_usd", "sold_usd"
+    for name, values in facets.items():
+        counts = values.groupBy("address").agg(F.count("*").alias(name))
+        figures = figures.unionByName(counts, allowMissingColumns=True)
+    sums = "active_days", "buys", "sells", "bought_usd", "sold_usd", "collections", "partners"
     most_used_first = F.struct((-F.col("buys") - F.col("sells")).alias("legs"), "market")
-    profiles = by_facet.groupBy("address").agg(
+    profiles = figures.groupBy("address").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
-        F.count("day").alias("active_days"),
-        *[total(name, where=F.isnotnull("day")).alias(name) for name in sums],
-        F.count(CONTRACT).alias("collections"),
-        F.count("partner").alias("partners"),
+        *[total(name).alias(name) for name in sums],
         F.min(F.when(F.isnotnull("market"), most_used_first))["market"].alias("main_market"),
     )
-    return with_listing_date(profiles, blacklist, name="listed_on")
+    return with_listing_date(wallets.decode(profiles, "address"), blacklist, name="listed_on")
 
 
 def store_wallet_profiles(trades: DataFrame, blacklist: DataFrame, warehouse: str) -> DataFrame:

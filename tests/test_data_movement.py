@@ -104,3 +104,7 @@ def test_tastes_are_learned_without_moving_addresses(cost_of):
 
 def test_circles_are_searched_among_hashes(cost_of):
     assert cost_of("three_wallet_cycles").moved < 200 * TRADES
+
+
+def test_profiles_count_distinct_values_over_narrow_rows(cost_of):
+    assert cost_of("wallet_profiles").moved < 120 * TRADES
