@@ -103,7 +103,7 @@ class PartitionedTable:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows.write.partitionBy(*self.partition_by)
+        return rows.write.option("compression", files.CODEC).partitionBy(*self.partition_by)
 
     def _subfolder(self, values: Iterable) -> str:
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))
@@ -178,7 +178,8 @@ class VersionedTable:
         if not (follows_on or self.has_gaps):
             raise ValueError(f"{self.path} lacks version {version - 1}, so {version} cannot follow")
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        typed.write.mode("overwrite").parquet(f"{self.path}/_version={version}")
+        writer = typed.write.option("compression", files.CODEC)
+        writer.mode("overwrite").parquet(f"{self.path}/_version={version}")
         self._progress().mark(str(version))
 
     def read_versions(self, versions: Iterable[int]) -> DataFrame:

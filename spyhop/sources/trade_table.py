@@ -2,15 +2,19 @@
 
 import secrets
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.functions.periods import utc_day
 from spyhop.operators.trades import distinct_dates
-from spyhop.scale.ordered import in_order, row_number
+from spyhop.scale.joins import broadcast_if_small
+from spyhop.scale.lineage import materialize
+from spyhop.scale.ordered import in_order, row_number, running_sum
 from spyhop.scale.skew import shuffle_partitions
 from spyhop.schemas import DATE, INT, LONG, TRADES, schema
 from spyhop.sources import files
@@ -95,7 +99,8 @@ class TradeTable:
         if compacted:
             others = self.read().where(F.col("load_id") != load_id)
             redone = others.unionByName(rows.select(*STORED_TRADES.names))
-            self._publish_copies(redone.where(F.col("day").isin(*compacted)), MAX_ROWS_PER_FILE)
+            redone = redone.where(F.col("day").isin(*compacted))
+            self._publish_copies(redone, MAX_ROWS_PER_FILE, stored_by_day=False)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader opens. Remove them once running jobs have ended."""
@@ -110,21 +115,31 @@ class TradeTable:
     def _folder(self, day: date, copy: int | str) -> str:
         return f"{self._copies}/day={day}/copy={copy}"
 
-    def _publish_copies(self, rows: DataFrame, max_rows_per_file: int) -> None:
-        """Store whole days. Their rows are numbered first, so a large day has a task per file."""
+    def _publish_copies(
+        self, rows: DataFrame, max_rows_per_file: int, stored_by_day: bool = True
+    ) -> None:
+        """Store whole days, with a task per file.
+
+        Where ``rows`` are ``stored_by_day``, a day that fits one file is merged without a shuffle.
+        """
         copy = secrets.randbits(63)
-        numbered = in_order(rows, ["day"], ["block_time"]).add(nth=row_number()).rows()
-        file_no = F.expr(f"(nth - 1) div {max_rows_per_file:d}")
-        (
-            numbered.repartition(shuffle_partitions(self._spark), "day", file_no)
-            .withColumn("copy", F.lit(copy))
-            .sortWithinPartitions("day", "copy", "nth")
-            .select(*[F.col(field.name).cast(field.dataType) for field in STORED_TRADES], "copy")
-            .write.partitionBy("day", "copy")
-            .option("maxRecordsPerFile", max_rows_per_file)
-            .parquet(self._copies, mode="append")
+        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in STORED_TRADES])
+        written = materialize(
+            rows.groupBy("day").agg(F.max("load_id").alias("newest"), F.count("*").alias("rows"))
         )
-        written = rows.groupBy("day").agg(F.max("load_id").alias("newest"))
+        sizes = dict(written.select("day", "rows").collect())
+        small = [day for day, size in sizes.items() if stored_by_day and size <= max_rows_per_file]
+        self._merge_days(rows, small, copy)
+        if others := sizes.keys() - small:
+            (
+                _with_file_numbers(rows.where(F.col("day").isin(*others)), max_rows_per_file)
+                .repartition(shuffle_partitions(self._spark), "day", "file_no")
+                .select(*STORED_TRADES.names, F.lit(copy).alias("copy"))
+                .sortWithinPartitions("day", "copy", "block_time")
+                .write.partitionBy("day", "copy")
+                .option("maxRecordsPerFile", max_rows_per_file)
+                .parquet(self._copies, mode="append", compression=files.CODEC)
+            )
         self._compacted.publish(
             written.join(self._compacted.read(), "day", "full").select(
                 "day",
@@ -132,3 +147,48 @@ class TradeTable:
                 F.greatest("newest", "last_load").alias("last_load"),
             )
         )
+
+    def _merge_days(self, rows: DataFrame, days: Collection[date], copy: int) -> None:
+        def merge(day: date) -> None:
+            merged = rows.where(F.col("day") == day).drop("day").coalesce(1)
+            writer = merged.sortWithinPartitions("block_time").write
+            writer.parquet(self._folder(day, copy), compression=files.CODEC)
+
+        with ThreadPoolExecutor(self._spark.sparkContext.defaultParallelism) as threads:
+            jobs = [
+                threads.submit(inheritable_thread_target(self._spark)(merge), day) for day in days
+            ]
+        for job in jobs:
+            job.result()
+
+
+def _with_file_numbers(rows: DataFrame, max_rows_per_file: int) -> DataFrame:
+    """Add the ``file_no`` that each row has when its day's files are filled in order of time.
+
+    Counts per instant tell where the files are cut. Only the rows of those very instants are
+    shuffled to be numbered.
+    """
+
+    def file_after(count: str) -> Column:
+        return F.expr(f"({count}) div {max_rows_per_file:d}")
+
+    instants = materialize(rows.groupBy("day", "block_time").count())
+    cuts = (
+        in_order(instants, ["day"], ["block_time"])
+        .add(through=running_sum(F.col("count")))
+        .rows()
+        .withColumn("before", F.col("through") - F.col("count"))
+        .where(file_after("before") < file_after("through"))
+        .groupBy("day")
+        .agg(F.collect_list(F.struct("block_time", "before", "through")).alias("cuts"))
+    )
+    last_cut = F.array_max(F.filter("cuts", lambda cut: cut["block_time"] <= F.col("block_time")))
+    placed = rows.join(broadcast_if_small(cuts), "day", "left").withColumn("cut", last_cut)
+    on_cut = F.col("cut.block_time").eqNullSafe(F.col("block_time"))
+    tied = in_order(materialize(placed.where(on_cut)), ["day", "block_time"], rows.columns)
+    tied = tied.add(nth=row_number()).rows()
+    parts = [(tied, "cut.before + nth - 1"), (placed.where(~on_cut), "zeroifnull(cut.through)")]
+    tied, others = (
+        part.select(*rows.columns, file_after(count).alias("file_no")) for part, count in parts
+    )
+    return tied.unionByName(others)

@@ -108,3 +108,7 @@ def test_circles_are_searched_among_hashes(cost_of):
 
 def test_profiles_count_distinct_values_over_narrow_rows(cost_of):
     assert cost_of("wallet_profiles").moved < 120 * TRADES
+
+
+def test_compaction_merges_small_days_without_a_shuffle(cost_of):
+    assert cost_of("compact_trade_warehouse").moved < 175 * TRADES
