@@ -112,3 +112,7 @@ def test_profiles_count_distinct_values_over_narrow_rows(cost_of):
 
 def test_compaction_merges_small_days_without_a_shuffle(cost_of):
     assert cost_of("compact_trade_warehouse").moved < 175 * TRADES
+
+
+def test_replays_are_sought_only_among_the_trades_that_repeat(cost_of):
+    assert cost_of("replayed_load_false_flags").moved < 60 * TRADES
