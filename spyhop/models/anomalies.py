@@ -9,16 +9,17 @@ Each signal is a rate per trade leg:
 * ``company``: legs whose counterparty is blacklisted.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.functions.money import ratio, total
 from spyhop.functions.periods import utc_month
 from spyhop.functions.wallets import all_present
 from spyhop.operators.blacklist import mark_listed
-from spyhop.operators.trades import trade_legs
+from spyhop.operators.trades import trade_legs, wallet_numbers
 from spyhop.scale.joins import join_group_figures
 from spyhop.scale.lineage import materialize, measured
+from spyhop.scale.numbering import Numbering
 from spyhop.schemas import CONTRACT, TOKEN
 from spyhop.sources.inputs import read_inputs
 
@@ -27,38 +28,53 @@ SIGNALS = ("timing", "pricing", "partners", "recycling", "company")
 BENEFIT_OF_DOUBT = 10
 
 
-def signal_counts(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Each wallet's number of ``legs`` and its total for each signal."""
+def _price_distances(trades: DataFrame) -> DataFrame:
+    """Each wallet's total for the ``pricing`` signal."""
     log_price = F.log(ratio("amount_usd", "number_of_items")).alias("log_price")
-    month = utc_month().alias("month")
-    priced = trades.select(*TOKEN, "buyer", "seller", "block_time", month, log_price)
+    priced = trades.select(CONTRACT, "buyer", "seller", utc_month().alias("month"), log_price)
+    priced = Numbering(priced.select(CONTRACT)).encode(priced, CONTRACT)
     usual = priced.groupBy(CONTRACT, "month").agg(
         F.percentile_approx("log_price", 0.5).alias("usual"), F.count("*").alias("sales")
     )
     legs = trade_legs(join_group_figures(priced, usual, [CONTRACT, "month"], "sales", "left"))
-    legs = mark_listed(legs, blacklist, "counterparty", count_in=trade_legs(priced)).select(
-        "address",
-        "counterparty",
-        "listed",
-        F.floor(F.unix_seconds("block_time") / 3600).alias("hour"),
-        F.when(all_present(*TOKEN), F.xxhash64(*TOKEN)).alias("token"),
-        F.abs(F.col("log_price") - F.col("usual")).alias("distance"),
+    distance = F.abs(F.col("log_price") - F.col("usual"))
+    return legs.groupBy("address").agg(total(distance).alias("pricing"))
+
+
+def signal_counts(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Each wallet's number of ``legs`` and its total for each signal.
+
+    Each signal is counted by itself and over numbers, so that it shuffles only narrow rows.
+    """
+    wallets = wallet_numbers(trades, blacklist)
+    trades = wallets.encode(trades, "buyer", "seller")
+    listed, legs = wallets.encode(blacklist, "participant"), trade_legs(trades)
+
+    def legs_by(facet: Column | str) -> DataFrame:
+        return legs.groupBy("address", facet).agg(F.count("*").alias("legs"))
+
+    def beyond(usual: int, facet: str) -> Column:
+        return total(F.greatest(F.col("legs") - usual, F.lit(0)), where=F.isnotnull(facet))
+
+    by_hour = legs_by(F.floor(F.unix_seconds("block_time") / 3600).alias("hour"))
+    by_partner = mark_listed(legs_by("counterparty"), listed, "counterparty", count_in=legs)
+    by_token = legs_by(F.when(all_present(*TOKEN), F.xxhash64(*TOKEN)).alias("token"))
+    timing = by_hour.groupBy("address").agg(
+        total("legs").alias("legs"), beyond(1, "hour").alias("timing")
     )
-    facets = "hour", "counterparty", "token"
-    by_facet = legs.groupingSets([("address", facet) for facet in facets], "address", *facets).agg(
-        F.count("*").alias("legs"),
-        total("distance").alias("distance"),
-        F.count_if("listed").alias("listed"),
+    partners = by_partner.groupBy("address").agg(
+        beyond(1, "counterparty").alias("partners"),
+        total("legs", where=F.col("listed")).alias("company"),
     )
-    per_hour, per_partner, per_token = map(F.isnotnull, facets)
-    return by_facet.groupBy("address").agg(
-        total("legs", where=per_hour).alias("legs"),
-        total(F.col("legs") - 1, where=per_hour).alias("timing"),
-        total("distance", where=per_hour).alias("pricing"),
-        total(F.col("legs") - 1, where=per_partner).alias("partners"),
-        total(F.greatest(F.col("legs") - 2, F.lit(0)), where=per_token).alias("recycling"),
-        total("listed", where=per_hour).alias("company"),
+    recycled = by_token.where(F.col("legs") > 2)
+    recycling = recycled.groupBy("address").agg(beyond(2, "token").alias("recycling"))
+    counts = (
+        timing.join(_price_distances(trades), "address")
+        .join(partners, "address")
+        .join(recycling, "address", "left")
+        .fillna(0, ["recycling"])
     )
+    return wallets.decode(counts.select("address", "legs", *SIGNALS), "address")
 
 
 def wallet_anomaly_scores(trades: DataFrame, blacklist: DataFrame) -> DataFrame:

@@ -116,3 +116,7 @@ def test_compaction_merges_small_days_without_a_shuffle(cost_of):
 
 def test_replays_are_sought_only_among_the_trades_that_repeat(cost_of):
     assert cost_of("replayed_load_false_flags").moved < 60 * TRADES
+
+
+def test_anomaly_signals_are_counted_over_narrow_rows(cost_of):
+    assert cost_of("wallet_anomaly_scores").moved < 280 * TRADES
