@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spyhop.functions.periods import days_of_months, midnight, month_end, utc_day, utc_month
 from spyhop.functions.wallets import PAIR, all_present, canonical_pair, pair_members
 from spyhop.operators.trades import distinct_dates, filter_trade_days
+from spyhop.scale.joins import without_loners
 from spyhop.schemas import TOKEN, WASH_PAIRS
 from spyhop.sources.inputs import read_input
 
@@ -115,7 +116,7 @@ def wash_groups(trades: DataFrame, **figures: Column) -> DataFrame:
     a trade whose token or counterparty is unknown.
     """
     named = [figure.alias(name) for name, figure in figures.items()]
-    groups = identified_trades(trades).groupBy(*WASH_GROUP)
+    groups = without_loners(identified_trades(trades), WASH_GROUP).groupBy(*WASH_GROUP)
     return filter_repeat_pairs(groups.agg(F.count("*").alias("trade_count"), *named))
 
 

@@ -17,9 +17,10 @@ from spyhop.operators.wash import (
     per_wallet,
     wash_groups,
 )
-from spyhop.scale.joins import broadcast_if_small, join_group_figures, without_loners
+from spyhop.scale.joins import GroupFigures, broadcast_if_small, may_broadcast, without_loners
 from spyhop.scale.lineage import materialize
 from spyhop.scale.ranking import rank_all
+from spyhop.scale.sieve import Sieve
 from spyhop.schemas import CONTRACT, TOKEN, TRADE
 from spyhop.session import scratch_path
 from spyhop.sources.inputs import read_input, read_inputs
@@ -31,7 +32,12 @@ def mark_wash(trades: DataFrame) -> DataFrame:
     pair = {name: F.when(is_identified(), wallet) for name, wallet in canonical_pair().items()}
     keyed = trades.withColumns({"month": utc_month(), **pair})
     # Only the repeats are joined back: any other identified trade is alone in its group.
-    counted = join_group_figures(keyed, wash_groups(trades), WASH_GROUP, "trade_count", "left")
+    repeats = GroupFigures(wash_groups(trades), WASH_GROUP, "trade_count")
+    if repeats.is_small:
+        counted = repeats.join(keyed, "left")
+    else:
+        suspects, alone = Sieve.of(repeats.figures, WASH_GROUP).split(keyed, WASH_GROUP)
+        counted = repeats.join(suspects, "left").unionByName(alone, allowMissingColumns=True)
     return counted.select(
         *trades.columns,
         "month",
@@ -40,11 +46,35 @@ def mark_wash(trades: DataFrame) -> DataFrame:
     )
 
 
+def _mark_listed_parties(rows: DataFrame, blacklist: DataFrame, trades: DataFrame) -> DataFrame:
+    """Add ``buyer_listed`` and ``seller_listed`` to ``rows``, which has a row for each trade.
+
+    Against a long list, only the trades that may have a listed party are shuffled.
+    """
+    labels = {"buyer": "buyer_listed", "seller": "seller_listed"}
+
+    def look_up(some: DataFrame, count_in: DataFrame) -> DataFrame:
+        for party, label in labels.items():
+            some = mark_listed(some, blacklist, party, label, count_in=count_in)
+        return some
+
+    def screen(some: DataFrame) -> DataFrame:
+        for party, label in labels.items():
+            some = sieve.mark(some, [party], label)
+        return some
+
+    if may_broadcast(blacklist, blacklist.count()):
+        return look_up(rows, trades)
+    sieve = Sieve.of(blacklist, ["participant"])
+    screened, suspect = screen(rows), F.col("buyer_listed") | F.col("seller_listed")
+    suspects = screened.where(suspect).drop(*labels.values())
+    return look_up(suspects, screen(trades).where(suspect)).unionByName(screened.where(~suspect))
+
+
 def flag_wash_trades(trades: DataFrame, blacklist: DataFrame, warehouse: str) -> DataFrame:
     """Store every trade of whole months with its wash and blacklist labels; return the table."""
     labelled = mark_wash(trades.select("block_time", *TOKEN, "buyer", "seller", "amount_usd"))
-    for party in ("buyer", "seller"):
-        labelled = mark_listed(labelled, blacklist, party, f"{party}_listed", count_in=trades)
+    labelled = _mark_listed_parties(labelled, blacklist, trades)
     path = f"{warehouse}/labelled_trades"
     table = PartitionedTable(trades.sparkSession, path, labelled.schema, ["month"])
     table.replace(labelled, month=distinct_dates(trades, utc_month()))

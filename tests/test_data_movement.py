@@ -120,3 +120,7 @@ def test_replays_are_sought_only_among_the_trades_that_repeat(cost_of):
 
 def test_anomaly_signals_are_counted_over_narrow_rows(cost_of):
     assert cost_of("wallet_anomaly_scores").moved < 280 * TRADES
+
+
+def test_labelling_shuffles_honest_trades_only_to_store_them(cost_of):
+    assert cost_of("flag_wash_trades").moved < 300 * TRADES
