@@ -19,6 +19,7 @@ from spyhop.operators.wash import (
 )
 from spyhop.scale.joins import GroupFigures, broadcast_if_small, may_broadcast, without_loners
 from spyhop.scale.lineage import materialize
+from spyhop.scale.numbering import Numbering
 from spyhop.scale.ranking import rank_all
 from spyhop.scale.sieve import Sieve
 from spyhop.schemas import CONTRACT, TOKEN, TRADE
@@ -134,8 +135,10 @@ def market_volume_rollup(trades: DataFrame) -> DataFrame:
     needed = "block_time", *TOKEN, "buyer", "seller", "amount_usd", "blockchain", "market"
     dimensions = "month", "blockchain", "market"
     finest = [F.when(F.grouping(name) == 0, name) for name in reversed(dimensions)]
+    # A buyer is shuffled once for each subtotal that counts it, so it goes by a number.
+    buyers = Numbering(trades.select("buyer"))
     return (
-        mark_wash(trades.select(*needed))
+        buyers.encode(mark_wash(trades.select(*needed)), "buyer")
         .rollup(*dimensions)
         .agg(
             F.coalesce(*finest, F.lit("all")).alias("level"),

@@ -124,3 +124,7 @@ def test_anomaly_signals_are_counted_over_narrow_rows(cost_of):
 
 def test_labelling_shuffles_honest_trades_only_to_store_them(cost_of):
     assert cost_of("flag_wash_trades").moved < 300 * TRADES
+
+
+def test_the_rollup_shuffles_no_honest_trade(cost_of):
+    assert cost_of("market_volume_rollup").moved < 90 * TRADES
