@@ -1,6 +1,7 @@
 """Cutting lineage: results kept in the shared folder outlive the executors that made them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -23,6 +24,15 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(write_working_copy(rows))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` on the executors for a ``with`` block. What is lost there is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def measured(
     keep: Callable[[DataFrame], DataFrame], rows: DataFrame, /, **figures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

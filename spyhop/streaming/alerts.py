@@ -21,8 +21,9 @@ from spyhop.operators.wash import (
     identified_trades,
 )
 from spyhop.plans.wash import blacklist_table
-from spyhop.scale.lineage import materialize, measured
+from spyhop.scale.lineage import cached, materialize
 from spyhop.scale.ranking import top_k
+from spyhop.scale.skew import split_hot_groups
 from spyhop.schemas import CONTRACT, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema
 from spyhop.session import scratch_path
 from spyhop.sources.inputs import read_input
@@ -144,13 +145,13 @@ def buying_sweeps_table(spark: SparkSession, warehouse: str) -> KeyedTable:
     return KeyedTable(spark, f"{warehouse}/buying_sweeps", _SESSIONS, _SESSION_KEY)
 
 
-def _bursts(trades: DataFrame) -> DataFrame:
+def _bursts(purchases: DataFrame) -> DataFrame:
     """Purchases per clock slot as long as the gap, which always belong to one session.
 
     However much a wallet buys, the calendar bounds its number of bursts and sessions.
     """
     slot = F.expr(f"unix_micros(block_time) div {micros(SWEEP_GAP)}").alias("slot")
-    slots = trades.where(all_present(*_SHOPPER)).groupBy(*_SHOPPER, slot)
+    slots = purchases.groupBy(*_SHOPPER, slot)
     return slots.agg(
         F.min("block_time").alias("first_time"),
         F.max("block_time").alias("last_time"),
@@ -159,8 +160,27 @@ def _bursts(trades: DataFrame) -> DataFrame:
     ).drop("slot")
 
 
-def _join_up(stretches: DataFrame) -> DataFrame:
-    """Merge the stretches of a buyer and collection that overlap or lie within the gap."""
+def _stretches(purchases: DataFrame) -> DataFrame:
+    """Each purchase as a stretch of time. Only those too many for one task become bursts first."""
+    ordinary, hot = split_hot_groups(purchases, _SHOPPER)
+    single = ordinary.select(
+        *_SHOPPER,
+        F.col("block_time").alias("first_time"),
+        F.col("block_time").alias("last_time"),
+        F.lit(1).alias("trade_count"),
+        F.zeroifnull("amount_usd").alias("spent_usd"),
+    )
+    return single if hot is None else single.unionByName(_bursts(hot))
+
+
+def _join_up(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Merge the stretches of a buyer and collection that overlap or lie within the gap.
+
+    A session is ``resumed`` if one of the ``known`` went into it.
+    """
+    stretches = known.withColumn("resumed", F.lit(True)).unionByName(
+        arrived.withColumn("resumed", F.lit(False))
+    )
     by_start = Window.partitionBy(*_SHOPPER).orderBy("first_time")
     reached = F.max("last_time").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -172,6 +192,7 @@ def _join_up(stretches: DataFrame) -> DataFrame:
             F.max("last_time").alias("last_time"),
             F.sum("trade_count").alias("trade_count"),
             F.sum("spent_usd").alias("spent_usd"),
+            F.bool_or("resumed").alias("resumed"),
         )
         .drop("session")
     )
@@ -191,17 +212,21 @@ def start_buying_sweeps(
     sweeps = buying_sweeps_table(spark, warehouse)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        reaches_back_to = F.min(utc_month(shifted("first_time", -SWEEP_GAP)))
-        arrived, seen = measured(materialize, _bursts(batch), since=reaches_back_to)
-        months = [month for month in sessions.months() if seen["since"] and month >= seen["since"]]
-        known = materialize(sessions.read(months, batch_id, matching=arrived.select(*_SHOPPER)))
-        joined = materialize(_join_up(known.drop("month").unionByName(arrived)))
-        absorbed = known.join(joined, _SESSION_KEY, "left_anti").withColumn(REMOVED, F.lit(True))
-        changes = joined.withColumn("month", utc_month("last_time")).unionByName(
-            materialize(absorbed), allowMissingColumns=True
-        )
-        sessions.upsert(changes, batch_id)
-        sweeps.upsert(changes.where(F.col("trade_count") >= SWEEP_TRADES), batch_id)
+        needed = batch.where(all_present(*_SHOPPER)).select(*_SHOPPER, "block_time", "amount_usd")
+        with cached(needed) as purchases:
+            advance(purchases, batch_id)
+
+    def advance(purchases: DataFrame, batch_id: int) -> None:
+        (since,) = purchases.agg(F.min(utc_month(shifted("block_time", -SWEEP_GAP)))).first()
+        months = [month for month in sessions.months() if since and month >= since]
+        known = materialize(sessions.read(months, batch_id, matching=purchases.select(*_SHOPPER)))
+        with cached(_join_up(known.drop("month"), _stretches(purchases))) as joined:
+            absorbed = known.join(joined.where("resumed"), _SESSION_KEY, "left_anti")
+            changes = joined.withColumn("month", utc_month("last_time")).unionByName(
+                materialize(absorbed.withColumn(REMOVED, F.lit(True))), allowMissingColumns=True
+            )
+            sessions.upsert(changes, batch_id)
+            sweeps.upsert(changes.where(F.col("trade_count") >= SWEEP_TRADES), batch_id)
 
     return [start(trades.writeStream.foreachBatch(update), warehouse, "buying_sweeps", every)]
 

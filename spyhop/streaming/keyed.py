@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spyhop.operators.trades import distinct_dates
+from spyhop.scale.sieve import Sieve
 from spyhop.schemas import BOOLEAN, schema
 from spyhop.sources import files
 from spyhop.sources.batch_log import BatchLog
@@ -29,6 +30,15 @@ def _in_force(changes: DataFrame, keys: Sequence[str], matching: DataFrame | Non
     return _newest(changes, keys).where(~F.col(REMOVED).eqNullSafe(True))
 
 
+def _overlap(changes: DataFrame, matching: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables without most of the rows whose keys the other lacks. Only hashes are shuffled."""
+    keys = matching.columns
+    matching = matching.select(*[F.col(key).cast(changes.schema[key].dataType) for key in keys])
+    stored, wanted = (rows.select(F.xxhash64(*keys).alias("key")) for rows in (changes, matching))
+    common = Sieve(stored.distinct().join(wanted.distinct(), "key"))
+    return common.keep(changes, keys), common.keep(matching, keys).distinct()
+
+
 class KeyedTable:
     """A table in which a batch's rows replace all earlier rows that have the same ``keys``.
 
@@ -93,8 +103,10 @@ class MonthlyState:
         if not stored:
             return empty_frame(self._spark, self._declared)
         changes = [self._table(month).changes(before, matching) for month in stored]
-        in_force = _in_force(reduce(DataFrame.union, changes), self._keys, matching)
-        return in_force.select(*self._declared.names)
+        changes = reduce(DataFrame.union, changes)
+        if matching is not None:
+            changes, matching = _overlap(changes, matching)
+        return _in_force(changes, self._keys, matching).select(*self._declared.names)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch, which are read once per month and so best materialized."""

@@ -128,3 +128,7 @@ def test_labelling_shuffles_honest_trades_only_to_store_them(cost_of):
 
 def test_the_rollup_shuffles_no_honest_trade(cost_of):
     assert cost_of("market_volume_rollup").moved < 90 * TRADES
+
+
+def test_a_batch_of_purchases_is_shuffled_once(cost_of):
+    assert cost_of("stream_buying_sweeps").moved < 280 * TRADES
