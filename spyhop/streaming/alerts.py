@@ -23,6 +23,7 @@ from spyhop.operators.wash import (
 from spyhop.plans.wash import blacklist_table
 from spyhop.scale.lineage import cached, materialize
 from spyhop.scale.ranking import top_k
+from spyhop.scale.sieve import Sieve
 from spyhop.scale.skew import split_hot_groups
 from spyhop.schemas import CONTRACT, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema
 from spyhop.session import scratch_path
@@ -91,6 +92,17 @@ def _advance_pairs(known: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
+def _opened_pairs(alone: DataFrame) -> DataFrame:
+    """What :func:`_advance_pairs` gives for trades that are each the only one of their group."""
+    return alone.select(
+        *WASH_GROUP,
+        F.lit(1).alias("trade_count"),
+        F.col("block_time").alias("first_time"),
+        F.lit(None).alias("alert_time"),
+        F.col("block_time").alias("last_time"),
+    )
+
+
 def start_wash_alerts(
     trades: DataFrame, blacklist: DataFrame, warehouse: str, every: str | None = None
 ) -> list[StreamingQuery]:
@@ -105,11 +117,14 @@ def start_wash_alerts(
     stored_list.insert_if_absent(blacklist, "participant")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(identified_trades(batch).select(*WASH_GROUP, "block_time"))
-        months = distinct_dates(arrived, F.col("month"))
-        known = pairs.read(months, batch_id, matching=arrived.select(*WASH_GROUP).distinct())
-        touched = materialize(_advance_pairs(materialize(known), arrived))
-        pairs.upsert(touched, batch_id)
+        with cached(identified_trades(batch).select(*WASH_GROUP, "block_time")) as arrived:
+            months, groups = distinct_dates(arrived, F.col("month")), arrived.select(*WASH_GROUP)
+            known = materialize(pairs.read(months, batch_id, matching=groups))
+            # Most trades are the first of their group, and are stored without being shuffled.
+            crowded = Sieve.of_repeats(groups.union(known.select(*WASH_GROUP)), WASH_GROUP)
+            repeating, alone = crowded.split(arrived, WASH_GROUP)
+            touched = materialize(_advance_pairs(known, repeating))
+            pairs.upsert(touched.unionByName(_opened_pairs(alone)), batch_id)
 
         repeats = filter_repeat_pairs(touched)
         judged = repeats

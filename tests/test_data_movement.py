@@ -132,3 +132,7 @@ def test_the_rollup_shuffles_no_honest_trade(cost_of):
 
 def test_a_batch_of_purchases_is_shuffled_once(cost_of):
     assert cost_of("stream_buying_sweeps").moved < 280 * TRADES
+
+
+def test_the_first_trade_of_a_pair_is_stored_without_a_shuffle(cost_of):
+    assert cost_of("stream_wash_alerts").moved < 200 * TRADES
