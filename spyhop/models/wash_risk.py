@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 
 from spyhop.functions.money import total
 from spyhop.functions.periods import utc_month
-from spyhop.functions.wallets import all_present
+from spyhop.functions.wallets import PAIR
 from spyhop.models.classifier import fit_classifier, report_ranking_quality, with_chance
 from spyhop.operators.trades import day_span, is_buy, trade_legs
-from spyhop.operators.wash import MIN_TRADES
+from spyhop.operators.wash import per_wallet, wash_groups
 from spyhop.scale.lineage import materialize
-from spyhop.schemas import TOKEN
 from spyhop.session import scratch_path
 from spyhop.sources.inputs import read_input
 
@@ -35,27 +34,28 @@ def wallet_months(trades: DataFrame) -> DataFrame:
     """
     buys, sells = F.col("buys"), F.col("sells")
     with_itself = F.col("address").eqNullSafe(F.col("counterparty"))
-    trade_count = F.when(with_itself, buys).otherwise(buys + sells)
-    is_wash = all_present(*TOKEN, "counterparty") & (trade_count >= MIN_TRADES)
-    months = (
+    activity = (
         trade_legs(trades)
-        .groupBy("address", utc_month().alias("month"), *TOKEN, "counterparty")
+        .groupBy("address", utc_month().alias("month"))
         .agg(
             F.count_if(is_buy()).alias("buys"),
             F.count_if(~is_buy()).alias("sells"),
-            total("amount_usd").alias("usd"),
+            (total("amount_usd") / 1000).alias("thousands_usd"),
+            F.count_if(is_buy() & with_itself).alias("self_trades"),
         )
+    )
+    first_sold, second_sold = (F.bool_or(F.col("seller") == F.col(wallet)) for wallet in PAIR)
+    washing = (
+        per_wallet(wash_groups(trades, two_way=first_sold & second_sold))
         .groupBy("address", "month")
         .agg(
-            total(buys).alias("buys"),
-            total(sells).alias("sells"),
-            (total("usd") / 1000).alias("thousands_usd"),
-            total(buys, where=with_itself).alias("self_trades"),
-            F.count_if(is_wash).alias("wash_groups"),
-            total(trade_count, where=is_wash).alias("wash_trades"),
-            F.count_if(is_wash & (F.least(buys, sells) > 0)).alias("two_way_groups"),
+            F.count("*").alias("wash_groups"),
+            F.sum("trade_count").alias("wash_trades"),
+            F.count_if("two_way").alias("two_way_groups"),
         )
     )
+    months = activity.join(washing, ["address", "month"], "left")
+    months = months.fillna(0, ["wash_groups", "wash_trades", "two_way_groups"])
     by_month = Window.partitionBy("address").orderBy("month")
     flagged_month = F.when(F.col("wash_groups") > 0, F.col("month"))
     months = months.withColumns(

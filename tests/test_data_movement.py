@@ -136,3 +136,7 @@ def test_a_batch_of_purchases_is_shuffled_once(cost_of):
 
 def test_the_first_trade_of_a_pair_is_stored_without_a_shuffle(cost_of):
     assert cost_of("stream_wash_alerts").moved < 200 * TRADES
+
+
+def test_risk_features_keep_no_group_for_each_trade(cost_of):
+    assert cost_of("wash_risk_model").moved < 70 * TRADES
