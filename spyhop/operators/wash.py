@@ -73,8 +73,11 @@ def wash_trade_pairs(
     With ``require_anchor``, a month without a trade on its first day yields nothing.
     """
     months = month_anchor(trades, day_grain) if require_anchor else month_bounds(trades)
-    counts = count_pair_trades(join_month_range(trades, months, day_grain))
-    return filter_repeat_pairs(counts, min_trades).select(*WASH_PAIRS.names)
+    bounded = join_month_range(trades, months, day_grain)
+    if min_trades > 1:
+        paired = bounded.withColumns(canonical_pair())
+        bounded = without_loners(paired, ["start_date", *TOKEN, *PAIR])
+    return filter_repeat_pairs(count_pair_trades(bounded), min_trades).select(*WASH_PAIRS.names)
 
 
 def filter_pair_months(pairs: DataFrame, months: Collection[date]) -> DataFrame:

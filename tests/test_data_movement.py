@@ -140,3 +140,7 @@ def test_the_first_trade_of_a_pair_is_stored_without_a_shuffle(cost_of):
 
 def test_risk_features_keep_no_group_for_each_trade(cost_of):
     assert cost_of("wash_risk_model").moved < 70 * TRADES
+
+
+def test_the_wash_mart_shuffles_only_the_trades_that_repeat(cost_of):
+    assert cost_of("wash_trade_pairs").moved < 20 * TRADES
