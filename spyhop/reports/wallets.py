@@ -20,13 +20,12 @@ from spyhop.sources.tables import publish
 def wallet_profiles(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
     """One row of lifetime figures per wallet. All distinct counts are exact.
 
-    Each count is taken by itself and over numbers, so that it shuffles just two narrow columns.
+    Each count is taken by itself and over numbers, so that it shuffles only narrow rows.
     """
     wallets, contracts = wallet_numbers(trades), Numbering(trades.select(CONTRACT))
     trades = contracts.encode(wallets.encode(trades, "buyer", "seller"), CONTRACT)
     legs = trade_legs(trades)
     facets = {
-        "active_days": legs.select("address", utc_day().alias("day")).dropna().distinct(),
         "collections": legs.select("address", CONTRACT).dropna().distinct(),
         "partners": trade_links(trades),
     }
@@ -35,9 +34,14 @@ def wallet_profiles(trades: DataFrame, blacklist: DataFrame) -> DataFrame:
         F.max("block_time").alias("last_seen"),
         F.count_if(is_buy()).alias("buys"),
         F.count_if(~is_buy()).alias("sells"),
+    )
+    by_day = legs.groupBy("address", utc_day().alias("day")).agg(
         total("amount_usd", where=is_buy()).alias("bought_usd"),
         total("amount_usd", where=~is_buy()).alias("sold_usd"),
     )
+    dollars = [F.sum(name).alias(name) for name in ("bought_usd", "sold_usd")]
+    days = by_day.groupBy("address").agg(F.count("day").alias("active_days"), *dollars)
+    figures = figures.unionByName(days, allowMissingColumns=True)
     for name, values in facets.items():
         counts = values.groupBy("address").agg(F.count("*").alias(name))
         figures = figures.unionByName(counts, allowMissingColumns=True)
