@@ -160,32 +160,33 @@ def buying_sweeps_table(spark: SparkSession, warehouse: str) -> KeyedTable:
     return KeyedTable(spark, f"{warehouse}/buying_sweeps", _SESSIONS, _SESSION_KEY)
 
 
-def _bursts(purchases: DataFrame) -> DataFrame:
-    """Purchases per clock slot as long as the gap, which always belong to one session.
+def _bursts(stretches: DataFrame) -> DataFrame:
+    """Stretches per clock slot as long as the gap, which always belong to one session.
 
     However much a wallet buys, the calendar bounds its number of bursts and sessions.
     """
-    slot = F.expr(f"unix_micros(block_time) div {micros(SWEEP_GAP)}").alias("slot")
-    slots = purchases.groupBy(*_SHOPPER, slot)
+    slot = F.expr(f"unix_micros(first_time) div {micros(SWEEP_GAP)}").alias("slot")
+    slots = stretches.groupBy(*_SHOPPER, "resumed", slot)
     return slots.agg(
-        F.min("block_time").alias("first_time"),
-        F.max("block_time").alias("last_time"),
-        F.count("*").alias("trade_count"),
-        total("amount_usd").alias("spent_usd"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("trade_count").alias("trade_count"),
+        F.sum("spent_usd").alias("spent_usd"),
     ).drop("slot")
 
 
 def _stretches(purchases: DataFrame) -> DataFrame:
     """Each purchase as a stretch of time. Only those too many for one task become bursts first."""
-    ordinary, hot = split_hot_groups(purchases, _SHOPPER)
-    single = ordinary.select(
+    single = purchases.select(
         *_SHOPPER,
+        F.lit(False).alias("resumed"),
         F.col("block_time").alias("first_time"),
         F.col("block_time").alias("last_time"),
         F.lit(1).alias("trade_count"),
         F.zeroifnull("amount_usd").alias("spent_usd"),
     )
-    return single if hot is None else single.unionByName(_bursts(hot))
+    ordinary, hot = split_hot_groups(single, _SHOPPER)
+    return ordinary if hot is None else ordinary.unionByName(_bursts(hot))
 
 
 def _join_up(known: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -193,9 +194,8 @@ def _join_up(known: DataFrame, arrived: DataFrame) -> DataFrame:
 
     A session is ``resumed`` if one of the ``known`` went into it.
     """
-    stretches = known.withColumn("resumed", F.lit(True)).unionByName(
-        arrived.withColumn("resumed", F.lit(False))
-    )
+    together = known.withColumn("resumed", F.lit(True)).unionByName(arrived)
+    stretches = _bursts(together.repartition(*_SHOPPER))
     by_start = Window.partitionBy(*_SHOPPER).orderBy("first_time")
     reached = F.max("last_time").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
