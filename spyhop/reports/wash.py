@@ -18,7 +18,7 @@ from spyhop.operators.wash import (
     wash_groups,
 )
 from spyhop.scale.joins import GroupFigures, broadcast_if_small, may_broadcast, without_loners
-from spyhop.scale.lineage import materialize
+from spyhop.scale.lineage import materialize, materialize_as_table
 from spyhop.scale.numbering import Numbering
 from spyhop.scale.ranking import rank_all
 from spyhop.scale.sieve import Sieve
@@ -178,26 +178,52 @@ def wash_threshold_sweep(trades: DataFrame, blacklist: DataFrame, highest: int =
     )
 
 
+def _count_replays(trades: DataFrame) -> DataFrame:
+    """The wash group and the ``replays`` of each identified trade that a later load repeated.
+
+    Loads are compared by a hash of the trade first, so only likely replays are shuffled whole.
+    """
+    loads = trades.groupBy(F.xxhash64(*TRADE.names)).agg(
+        (F.min("loaded_at") < F.max("loaded_at")).alias("several")
+    )
+    reloaded = Sieve(loads.where("several").drop("several"))
+    counts = (
+        reloaded.keep(trades, TRADE.names)
+        .groupBy(*TRADE.names, "loaded_at")
+        .agg(F.count("loaded_at").alias("copies"))
+        .groupBy(*TRADE.names)
+        .agg((F.sum("copies") - F.min_by("copies", "loaded_at")).alias("replays"))
+    )
+    return identified_trades(counts).where(F.col("replays") > 0).select(*WASH_GROUP, "replays")
+
+
 def replayed_load_false_flags(trades: DataFrame) -> DataFrame:
     """The wallets of wash groups that exist only because a load ran again.
 
     Of rows that are equal in all trade columns, those of the earliest load are genuine and the
     others replays. A wallet is ``cleared`` when it has no group of two genuine trades either.
     """
-    same_trade = list(dict.fromkeys([*WASH_GROUP, *TRADE.names]))
+    repeating = without_loners(identified_trades(trades), WASH_GROUP)
+    replayed = materialize_as_table(_count_replays(repeating))
+    # A wallet without a replay has no false group, so groups of two such wallets need no count.
+    affected = Sieve.of(per_wallet(replayed), ["address"])
+    for wallet in PAIR:
+        repeating = affected.mark(repeating, [wallet], f"{wallet}_affected")
+    stored = repeating.where("participant1_affected OR participant2_affected").select(
+        *WASH_GROUP,
+        F.lit(1).alias("trade_count"),
+        F.when(F.isnotnull("loaded_at"), 1).alias("genuine"),
+    )
+    deducted = replayed.select(*WASH_GROUP, (-F.col("replays")).alias("genuine"))
     groups = (
-        without_loners(identified_trades(trades), WASH_GROUP)
-        .groupBy(*same_trade, "loaded_at")
-        .count()
-        .groupBy(*same_trade)
-        .agg(F.sum("count").alias("stored"), F.min_by("count", "loaded_at").alias("genuine"))
+        stored.unionByName(deducted, allowMissingColumns=True)
         .groupBy(*WASH_GROUP)
-        .agg(F.sum("stored").alias("trade_count"), F.sum("genuine").alias("genuine"))
+        .agg(F.sum("trade_count").alias("trade_count"), F.sum("genuine").alias("genuine"))
     )
     is_false = F.col("genuine") < MIN_TRADES
     replays = F.col("trade_count") - F.col("genuine")
     return (
-        per_wallet(filter_repeat_pairs(groups))
+        affected.keep(per_wallet(filter_repeat_pairs(groups)), ["address"])
         .groupBy("address")
         .agg(
             F.count_if(is_false).alias("false_groups"),

@@ -95,6 +95,23 @@ def test_only_copies_from_a_later_load_are_replays(check):
     check(wash.query_replayed_load_false_flags, expected, trades=trades)
 
 
+def test_a_wallet_with_a_false_group_has_all_its_other_groups_counted(check):
+    later = at("2024-03-01")
+    loaded_twice = [trade(JANUARY, "m", "m"), trade(JANUARY, "m", "n"), trade(JANUARY, "m", "o")]
+    trades = loaded_twice + [row | {"loaded_at": later} for row in loaded_twice]
+    trades += [trade(JANUARY, "o", "m")]
+    trades += [trade(FEBRUARY, *pair) for pair in ("am", "ma", "mz", "zm", "az", "za")]
+    # These two hash alike, since a hash skips nulls, but they are different trades.
+    trades += [trade(JANUARY, "m", "p", market=None, trade_category="x")]
+    trades += [trade(JANUARY, "m", "p", market="x", trade_category=None, loaded_at=later)]
+    expected = [("m", 2, 4, 2, False), ("n", 1, 0, 1, True)]
+    check(wash.query_replayed_load_false_flags, expected, trades=trades)
+
+
+def test_without_a_replay_no_flag_is_false(check):
+    check(wash.query_replayed_load_false_flags, [], trades=TRADES)
+
+
 def test_each_blacklist_entry_gets_its_finding(check):
     blacklist = listed("a", "x", "nobody") + listed("b", on=date(2024, 1, 1))
     expected = [

@@ -9,7 +9,7 @@ import pytest
 
 from spyhop.catalog import find_queries
 from spyhop.scale.joins import MAX_BROADCAST_ROWS_SETTING
-from tests.builders import at, listed, settings, trade, write_tables
+from tests.builders import at, listed, read_rows, settings, trade, write_tables
 
 TRADES = 20_000
 
@@ -38,11 +38,20 @@ def market_dir(tmp_path_factory) -> str:
     return write_tables(folder, trades=rows, blacklist=listed(*wallets[:8]))
 
 
+@pytest.fixture(scope="module")
+def washed_market_dir(market_dir, tmp_path_factory) -> str:
+    """As many trades, none of them alone: a few sales are loaded again, the others sold back."""
+    sales = read_rows(market_dir, "trades")[::2]
+    returns = [sale | {"buyer": sale["seller"], "seller": sale["buyer"]} for sale in sales]
+    returns[::200] = [sale | {"loaded_at": at("2024-03-01")} for sale in sales[::200]]
+    return write_tables(tmp_path_factory.mktemp("washed"), trades=sales + returns)
+
+
 @pytest.fixture
 def cost_of(spark, market_dir, tmp_path):
     """Run a query by name, and take its cost from an event log of that run."""
 
-    def run(name: str, broadcast_rows: int = 0) -> Cost:
+    def run(name: str, broadcast_rows: int = 0, data_dir: str = market_dir) -> Cost:
         context, java = spark.sparkContext._jsc.sc(), spark._jvm
         plain = context.getConf().set("spark.eventLog.compress", "false")
         log = java.org.apache.spark.scheduler.EventLoggingListener(
@@ -59,7 +68,7 @@ def cost_of(spark, market_dir, tmp_path):
         context.addSparkListener(log)
         try:
             with settings(spark, large):
-                result = find_queries()[name](spark, market_dir)
+                result = find_queries()[name](spark, data_dir)
                 result.write.format("noop").mode("overwrite").save()
             context.listenerBus().waitUntilEmpty()
         finally:
@@ -118,6 +127,10 @@ def test_replays_are_sought_only_among_the_trades_that_repeat(cost_of):
     assert cost_of("replayed_load_false_flags").moved < 60 * TRADES
 
 
+def test_wash_trades_that_were_loaded_once_are_not_shuffled_whole(cost_of, washed_market_dir):
+    assert cost_of("replayed_load_false_flags", data_dir=washed_market_dir).moved < 80 * TRADES
+
+
 def test_anomaly_signals_are_counted_over_narrow_rows(cost_of):
     assert cost_of("wallet_anomaly_scores").moved < 280 * TRADES
 
